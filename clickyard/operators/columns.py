@@ -1,0 +1,13 @@
+"""Control over when Spark evaluates a column."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that is costly and that later filters look at.
+
+    Catalyst pushes a filter below a projection by pasting in the column's expression, once for
+    every mention. It never pastes a generator, and a one-element ``explode`` costs next to nothing.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
