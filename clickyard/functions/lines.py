@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.events import TEXT_FIELDS
 
+# Texts are matched before they are cast: a cast that fails costs far more than a pattern that does.
+_DECIMAL = r"(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
+_HEXADECIMAL = r"0[xX](\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
+_JAVA_DOUBLE = rf"\A[\x00- ]*+[+-]?(({_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)[\x00- ]*+\z"
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?\z"
 
 
@@ -46,18 +50,14 @@ def split_line(line: Column) -> Column:
     """
     opening = line.startswith("(").cast("int")
     closing = line.endswith(")").cast("int")
-    body = F.substring(line, opening + 1, F.length(line) - opening - closing)
-    return F.split(F.nullif(F.rtrim(body, F.lit(",")), F.lit("")), ",")
+    # Brackets are single bytes, and cutting bytes spares Spark counting the characters.
+    body = F.substring(line.cast("binary"), opening + 1, F.octet_length(line) - opening - closing)
+    return F.split(F.nullif(F.rtrim(body.cast("string"), F.lit(",")), F.lit("")), ",")
 
 
 def parse_price(text: Column) -> Column:
-    """A double by Java's text rules, else null.
-
-    Spark's cast follows those rules, but also takes ``inf``, ``nan`` and ``infinity`` in any
-    letter case. Java knows only ``NaN``, ``Infinity`` and numbers that overflow.
-    """
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < float("inf")) | text.rlike("NaN|Infinity|[0-9]"), value)
+    """A double by Java's text rules, else null. A bare cast would also take ``inf`` and ``nan``."""
+    return F.when(text.rlike(_JAVA_DOUBLE), text.try_cast("double"))
 
 
 def parse_time(text: Column) -> Column:

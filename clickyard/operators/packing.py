@@ -11,7 +11,6 @@ of the same kind. Walking that list tells each piece its entry state, and all pi
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -70,7 +69,7 @@ def _entry_states(leading: DataFrame, key: str, capacity: int, span: int) -> Dat
     """The state that each of these pieces leaves behind, at the first place of the next piece."""
     leading = leading.select(key, "_piece", "_place", *_STEP)
     shortcuts = leading.groupBy(key, "_piece").applyInPandas(
-        partial(_shortcuts, capacity=capacity), leading.schema
+        lambda piece: _shortcuts(piece, capacity), leading.schema
     )
     walked = _walk(materialize(shortcuts), key, capacity, span * _PIECES_PER_LEVEL)
     next_piece_start = (quotient(F.col("_place") - 1, span) + 1) * span + 1
@@ -81,7 +80,7 @@ def _entry_states(leading: DataFrame, key: str, capacity: int, span: int) -> Dat
     )
 
 
-def _shortcuts(piece: pd.DataFrame, *, capacity: int) -> pd.DataFrame:
+def _shortcuts(piece: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Extend the steps that can be taken first, by pointer jumping, to the end of the piece."""
     piece = piece.sort_values("_place").drop_duplicates("_end")
     end, next_limit, opens = (piece[name].to_numpy(copy=True) for name in _STEP)

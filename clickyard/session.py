@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a UTC session. Master, memory and shuffle width are left to the launcher."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording a Python call site for every column triples the time it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("clickyard")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

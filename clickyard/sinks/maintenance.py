@@ -45,9 +45,8 @@ def merge_new_rows(delivery: DataFrame, table: str, id_column: str, key: str) ->
     finish_pending(spark, table)
     stored = read_stored(spark, table, delivery.schema)
     with scratch_space(spark):
-        known = _in_folders(stored, key, _folder_values(delivery, key)).select(id_column)
-        # Stored first: otherwise Spark would join before it drops the copies of a hot id.
-        new = materialize(materialize(delivery.distinct()).join(known, id_column, "left_anti"))
+        known = _in_folders(stored, key, _folder_values(delivery, key))
+        new = materialize(_unknown(delivery, known, id_column))
         changed = _folder_values(new, key)
         if changed:
             merged = _in_folders(stored, key, changed).unionByName(new)
@@ -66,12 +65,16 @@ def append_numbered(load: DataFrame, table: str, id_column: str, order: Sequence
     stored = read_stored(spark, table, load.select(id_column).schema.add("row_no", "long"))
     start = (stored.agg(F.max("row_no")).first()[0] or 0) + 1
     with scratch_space(spark):
-        new = materialize(load.distinct()).join(stored.select(id_column), id_column, "left_anti")
-        numbered = with_row_number(new, order, start=start)
+        numbered = with_row_number(_unknown(load, stored, id_column), order, start=start)
         with replacing_folders(spark, table) as staging:
             write_table(numbered.withColumn("from_row_no", F.lit(start)), staging, ["from_row_no"])
 
 
+def _unknown(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """One row for each id that is not stored. The join reuses the shuffle that drops the copies."""
+    return rows.dropDuplicates([id_column]).join(stored.select(id_column), id_column, "left_anti")
+
+
 def _folder_values(rows: DataFrame, key: str) -> list:
     """One value per folder: never more than Spark itself keeps in order to plan the table's scan."""
     return [row[key] for row in rows.select(key).distinct().collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
-from clickyard.sinks.layout import is_complete, write_table
+from clickyard.sinks.layout import write_table
 from clickyard.sources.tables import stream_files
 
 
@@ -40,13 +40,10 @@ def replay(
     lies in the inbox is not sent again, so an interrupted replay can simply be repeated.
     """
     spark = deliveries[0].sparkSession
-    folders.make_folder(spark, inbox)
     for delivery_no, delivery in enumerate(deliveries, start=1):
         path = f"{inbox}/delivery-{delivery_no}"
-        if not is_complete(spark, path):
-            write_table(delivery, path)
-        elif delivery_no < len(deliveries) and folders.exists(
-            spark, f"{inbox}/delivery-{delivery_no + 1}"
-        ):
-            continue
+        if not folders.exists(spark, path):
+            # Written under another name first, so that the job never sees half a delivery.
+            write_table(delivery, f"{inbox}/on-its-way")
+            folders.move(spark, f"{inbox}/on-its-way", path)
         start_job(stream_files(spark, f"{inbox}/delivery-*", delivery.schema)).awaitTermination()

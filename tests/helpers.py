@@ -60,6 +60,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, rows_of(expected))
 
 
+def assert_near(count: int, expected: float) -> None:
+    """A random count lies within six standard deviations of its expected value."""
+    assert abs(count - expected) <= 6 * math.sqrt(expected) + 3
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
