@@ -1,50 +1,73 @@
 """Folder operations on whatever file system Spark itself reads and writes."""
 
-from pyspark.sql import SparkSession
-
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-def locate(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
-    file_system, location = locate(spark, folder)
+    file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = locate(spark, folder)
+    file_system, location = _locate(spark, folder)
     if not file_system.mkdirs(location):
         raise OSError(f"could not make the folder {folder}")
 
 
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if there already is one."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a name that is still free."""
-    file_system, old = locate(spark, source)
-    _, new = locate(spark, target)
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
     file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
+
+
+def unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove it when the block ends.
+
+    This is the only place where the library deletes anything.
+    """
+    folder = unused_path(parent, label)
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

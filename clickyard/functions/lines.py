@@ -10,13 +10,13 @@ _DECIMAL = r"(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
 _HEXADECIMAL = r"0[xX](\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
 _JAVA_DOUBLE = rf"\A[\x00- ]*+[+-]?(({_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)[\x00- ]*+\z"
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?\z"
+_UP_TO_MILLISECONDS = r"[^.]++\.(?:\d{0,2}[1-9]|0)"
 
 
 def format_time(ts: Column) -> Column:
     """Date, time and one to three digits of milliseconds, without needless trailing zeros."""
-    parts = F.split(ts.cast("string"), r"\.")
-    millis = F.rtrim(F.substring(F.get(parts, 1), 1, 3), F.lit("0"))
-    return F.concat(F.get(parts, 0), F.lit("."), F.when(millis != "", millis).otherwise("0"))
+    # The cast leaves out a fraction of zero, so one is put behind it for the pattern to fall back on.
+    return F.regexp_extract(F.concat(ts.cast("string"), F.lit(".0")), _UP_TO_MILLISECONDS, 0)
 
 
 def format_price(price: Column) -> Column:

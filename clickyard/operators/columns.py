@@ -1,9 +1,14 @@
-"""Control over when Spark evaluates a column."""
+"""Naming a column exactly, and controlling when Spark evaluates it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name. ``col`` would take a dot in it for a step into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a value that is costly and that later filters look at.
 

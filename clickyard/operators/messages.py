@@ -4,9 +4,12 @@
 billion in an ``int`` field just disappears. These operators tell such losses from absent values.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from clickyard.functions.times import day_of
 from clickyard.operators.columns import with_computed_once
@@ -32,21 +35,27 @@ def parse_messages(messages: DataFrame, schema: str | StructType) -> DataFrame:
     value is null), ``not_object`` or ``blank``. The last two leave all fields null.
     """
     declared = as_struct(schema)
-    with_error = StructType([*declared, StructField(_ERROR, StringType())])
+    # Every overflow costs Spark's parser an exception, so 32-bit fields are read with 64 bits.
+    narrow = [field.name for field in declared if field.dataType == IntegerType()]
+    widened = (StructField(f.name, LongType()) if f.name in narrow else f for f in declared)
+    as_read = StructType([*widened, StructField(_ERROR, StringType())])
     read = F.col("_read")
+    overflows = reduce(operator.or_, (~fits_32_bits(read[name]) for name in narrow), F.lit(False))
     # Spark flags misfits and broken syntax alike, and may keep what it read before the break.
     # A second look that asks for no field can fail on syntax only.
     status = (
         F.when(read.isNull(), "blank")
-        .when(read[_ERROR].isNull(), "clean")
+        .when(read[_ERROR].isNull(), F.when(overflows, "mismatch").otherwise("clean"))
         .when(_field_as(_ERROR, "string").isNull(), "mismatch")
         .otherwise("not_object")
     )
-    parsed = with_computed_once(messages, "_read", F.from_json("payload", with_error, _OPTIONS))
+    values = {name: read[name] for name in declared.names}
+    values |= {name: F.when(fits_32_bits(read[name]), read[name].cast("int")) for name in narrow}
+    parsed = with_computed_once(messages, "_read", F.from_json("payload", as_read, _OPTIONS))
     is_object = F.col("status").isin("clean", "mismatch")
     return with_computed_once(parsed, "status", status).select(
         *messages.columns,
-        *(F.when(is_object, read[name]).alias(name) for name in declared.names),
+        *(F.when(is_object, value).alias(name) for name, value in values.items()),
         "status",
     )
 

@@ -43,21 +43,21 @@ def compare_engines(latencies: DataFrame) -> DataFrame:
         F.coalesce(faster, slower).isNotNull().alias("contested"),
     )
     contested = materialize(raced.filter("contested").drop("contested"))
+    return latency_summary(contested, "engine", F.count_if("won").alias("wins"))
 
-    summary = contested.groupBy("engine").agg(
-        F.count("*").alias("line_count"),
-        F.count_if("won").alias("wins"),
-        F.avg("latency_ms").alias("mean_ms"),
-        F.max("latency_ms").alias("max_ms"),
+
+def latency_summary(latencies: DataFrame, by: str, *further: Column) -> DataFrame:
+    """Per group: its lines, any ``further`` aggregates, and exact statistics of ``latency_ms``."""
+    summary = latencies.groupBy(by).agg(
+        F.count("*").alias("line_count"), *further, F.avg("latency_ms").alias("mean_ms")
     )
+    wanted = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
     percentiles = (
-        exact_percentiles(contested, "latency_ms", ["engine"])
-        .groupBy("engine")
-        .agg(*(_latency_at(percent).alias(f"p{percent}_ms") for percent in (50, 99)))
-    )
-    return summary.join(percentiles, "engine").select(
-        "engine", "line_count", "wins", "mean_ms", "p50_ms", "p99_ms", "max_ms"
+        exact_percentiles(latencies, "latency_ms", [by])
+        .groupBy(by)
+        .agg(*(_latency_at(percent).alias(name) for name, percent in wanted.items()))
     )
+    return summary.join(percentiles, by)
 
 
 def minute_throughput(log: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def sample_by_key(
     fraction keeps everything that a smaller one did.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}|"), F.col(key).cast("string")))
-    ticket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return rows.filter(ticket < math.ceil(fraction * 2**32))
+    last_ticket = min(math.ceil(fraction * 2**32), 2**32) - 1
+    # Hexadecimal texts of equal length are in the order of their numbers.
+    return rows.filter(F.substring(digest, 1, 8) <= f"{last_ticket:08x}")
 
 
 def estimated_totals(

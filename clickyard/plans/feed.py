@@ -16,7 +16,13 @@ from clickyard.operators.feed import (
     parse_lines,
     round_trip_outcomes,
 )
-from clickyard.sinks.layout import data_files, read_with_files, write_aligned, write_table
+from clickyard.sinks.layout import (
+    data_files,
+    read_with_files,
+    write_aligned,
+    write_split,
+    write_table,
+)
 from clickyard.sinks.quarantine import (
     OUTPUT,
     accepted_path,
@@ -45,7 +51,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
         as_struct(EVENT_SCHEMA).names,
         as_struct(REFUSED_SCHEMA).names,
     )
-    write_table(routed, output_dir, [OUTPUT])
+    write_split(routed, output_dir, [OUTPUT])
     return read_stored(spark, quarantine_path(output_dir), REFUSED_SCHEMA)
 
 

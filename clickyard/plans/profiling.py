@@ -14,7 +14,7 @@ from clickyard.operators.skew import (
     hot_keys,
     split_overfull_buckets,
 )
-from clickyard.sinks.layout import write_table
+from clickyard.sinks.layout import write_split
 from clickyard.sinks.quarantine import OUTPUT, quarantine_path, route
 from clickyard.sources.tables import ID_RECORDS, SHOP_EVENTS, read_stored
 from clickyard.workspace import fresh_folder
@@ -50,7 +50,7 @@ def event_domain_validation(
     events = SHOP_EVENTS.read(spark, data_dir).distinct()
     checked = with_violations(events)
     routed = route(checked, F.size("violations") == 0, events.columns, checked.columns)
-    write_table(routed, output_dir, [OUTPUT])
+    write_split(routed, output_dir, [OUTPUT])
     failing = read_stored(spark, quarantine_path(output_dir), checked.schema)
     return failing.select("event_id", F.inline("violations"))
 

@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.functions.times import moment
 from clickyard.sinks.layout import data_files, read_with_files
 from clickyard.sources.replay import cut_at, cut_evenly, replay
 from clickyard.sources.tables import FEED_LINES, JSON_MESSAGES, SHOP_EVENTS, Table, read_stored
@@ -41,7 +40,7 @@ def stream_ingest_restart(
     """Drill a restart of the ingest partway through the feed; show where every line ended up."""
     output_dir = output_dir or fresh_folder(spark, "restart")
     table = f"{output_dir}/table"
-    deliveries = cut_at(FEED_LINES.read(spark, data_dir), "received_at", [moment(restart_at)])
+    deliveries = cut_at(FEED_LINES.read(spark, data_dir), "received_at", [restart_at])
     replay(deliveries, f"{output_dir}/inbox", partial(start_ingest, output_dir=table))
     events = read_events(spark, table).withColumn("accepted", F.lit(True))
     refused = read_quarantine(spark, table).withColumn("accepted", F.lit(False))
@@ -81,20 +80,24 @@ def stream_day_table(
     """Replay the events in several deliveries into a table by event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "streamed-days")
     table = f"{output_dir}/table"
-    parts = cut_evenly(SHOP_EVENTS.read(spark, data_dir), "event_id", deliveries)
+    parts = cut_evenly(SHOP_EVENTS.read(spark, data_dir), "logged_at", deliveries)
     replay(parts, f"{output_dir}/inbox", partial(start_day_table, output_dir=table))
-    return (
-        read_with_files(spark, table, f"{SHOP_EVENTS.schema}, event_day date, batch_no bigint")
-        .groupBy("event_day")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct("batch_no").alias("batches"),
-            data_files(),
-        )
+    columns = "event_id bigint, ts timestamp_ntz, event_day date, batch_no bigint"
+    stored = read_with_files(spark, table, columns)
+    # Several distinct counts in one aggregation would copy every row once for each of them.
+    events = stored.groupBy("event_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("event_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    files = (
+        stored.select(F.col("event_day").alias("day"), "batch_no", "file")
+        .distinct()
+        .groupBy("day")
+        .agg(F.count_distinct("batch_no").alias("batches"), F.count("*").alias("data_files"))
+    )
+    return events.join(files, F.col("event_day").eqNullSafe(F.col("day"))).drop("day")
 
 
 def stream_feed_health(

@@ -1,8 +1,8 @@
 """Partitioned Parquet writes that control how many files each folder gets.
 
 A plain ``partitionBy`` lets every task open a file in every folder: 100 tasks and 20 folders make
-2,000 small files. The writers here bring each folder's rows together first. All of them use
-Spark's overwrite mode, so running one again replaces its earlier output.
+2,000 small files. The writers here bring each folder's rows together first. Running one again
+replaces its earlier output, in the way that :mod:`clickyard.sinks.swap` describes.
 """
 
 from collections.abc import Sequence
@@ -16,30 +16,33 @@ from clickyard.functions.numbers import quotient
 from clickyard.operators.lookup import join_lookup
 from clickyard.operators.ordering import with_row_number
 from clickyard.session import session_settings, task_count
+from clickyard.sinks.swap import replacing_output
 from clickyard.sources.tables import as_struct, no_rows
 from clickyard.workspace import materialize, scratch_space
 
 # Beyond this much shuffled data, one file and the one task behind it are no longer workable.
 MAX_FILE_BYTES = 4 << 30
 
+_OPEN_FILES_PER_TASK = 4
+
 
 def write_table(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str] = (),
-    keep_other_folders: bool = False,
-    max_file_rows: int = 0,
+    rows: DataFrame, path: str, keys: Sequence[str] = (), max_file_rows: int = 0
 ) -> None:
-    """Write rows as they lie, one folder per value of ``keys``.
-
-    With ``keep_other_folders`` only the folders that get rows are replaced.
-    """
+    """Write rows as they lie, one folder per value of ``keys``."""
     options = {
-        "partitionOverwriteMode": "dynamic" if keep_other_folders else "static",
         "maxRecordsPerFile": max_file_rows,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     }
-    rows.write.mode("overwrite").options(**options).partitionBy(*keys).parquet(path)
+    with replacing_output(rows.sparkSession, path) as empty_folder:
+        rows.write.mode("append").options(**options).partitionBy(*keys).parquet(empty_folder)
+
+
+def write_split(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write to two or three folders. Tasks keep a file open in each, instead of sorting."""
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK)}
+    with session_settings(rows.sparkSession, settings):
+        write_table(rows, path, keys)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -48,11 +51,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_aligned(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    keep_other_folders: bool = False,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    rows: DataFrame, path: str, keys: Sequence[str], max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:
     """Write one file per folder, in one shuffle.
 
@@ -66,8 +65,7 @@ def write_aligned(
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(rows.sparkSession, settings):
-        aligned = rows.hint("rebalance", *(F.col(key) for key in keys))
-        write_table(aligned, path, keys, keep_other_folders)
+        write_table(rows.hint("rebalance", *(F.col(key) for key in keys)), path, keys)
 
 
 def write_capped(rows: DataFrame, path: str, key: str, max_file_rows: int) -> None:

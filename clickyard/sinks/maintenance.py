@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.operators.columns import named
 from clickyard.operators.file_costs import TARGET_FILE_BYTES
 from clickyard.operators.ordering import with_row_number
-from clickyard.session import session_settings
 from clickyard.sinks.layout import write_aligned, write_table
 from clickyard.sinks.swap import finish_pending, partition_folders, replacing_folders
 from clickyard.sources.listing import list_data_files
@@ -28,9 +28,9 @@ def compact_table(spark: SparkSession, table: str, key: str) -> int:
     if not crowded:
         return 0
 
-    # The key stays text, so that a folder such as hour=07 is not renamed to hour=7.
-    with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        stored = spark.read.option("mergeSchema", True).parquet(table)
+    in_files = spark.read.option("mergeSchema", True).parquet(table).drop(key).schema
+    # The key is read as text, so that a folder such as hour=07 is not renamed to hour=7.
+    stored = read_stored(spark, table, in_files.add(key, "string"))
     _rewrite(_in_folders(stored, key, crowded), table, key, may_add_folders=False)
     return len(crowded)
 
@@ -101,6 +101,8 @@ def _rewrite(rows: DataFrame, table: str, key: str, may_add_folders: bool) -> No
 def _fingerprint(rows: DataFrame) -> tuple:
     """The row count and a sum of row hashes, which is the same for any order of the same rows."""
     # Spark cannot hash maps, and it skips nulls, so which values are null is hashed as well.
-    values = [F.to_json(name) if "map<" in kind else F.col(name) for name, kind in rows.dtypes]
+    values = [
+        F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in rows.dtypes
+    ]
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
     return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())

@@ -1,17 +1,17 @@
-"""Replacing some folders of a stored table so that a stop at any moment loses no rows.
+"""Replacing a stored output, or some of its folders, so that a stop at any moment loses no rows.
 
-New folders are written and verified beside the table, in ``<table>.changes/<change>/new``. A marker
-then declares the change ready, and each folder takes its place by renaming. Before the marker the
-table is untouched; after it, the next run finishes whatever renames are left.
+Spark's overwrite mode deletes first and writes afterwards: a failed job leaves nothing, and a
+mistyped path is wiped. Here new files are written beside the output, in
+``<output>.changes/<change>/new``, and take their place by renaming once they are complete.
 
-Nothing is deleted. Replaced folders are kept in ``<table>.changes/<change>/old``, so a change can
-be undone for as long as the table's owner keeps them. A table has one writer at a time, on a file
+Nothing is deleted. What was replaced is kept in ``<output>.changes/<change>/old``, so a change can
+be undone for as long as the output's owner keeps it. An output has one writer at a time, on a file
 system that renames folders atomically.
 """
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -21,14 +21,36 @@ _READY = "_READY"
 _DONE = "_DONE"
 
 
-def changes_path(table: str) -> str:
-    return f"{table.rstrip('/')}.changes"
+def changes_path(output: str) -> str:
+    return f"{output.rstrip('/')}.changes"
+
+
+def new_change(output: str) -> str:
+    """The path for the files of one change. Its name begins with the time, in UTC."""
+    return folders.unused_path(changes_path(output), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+
+
+@contextmanager
+def replacing_output(spark: SparkSession, output: str) -> Iterator[str]:
+    """Yield an empty place to write to. If the block succeeds, ``output`` holds only its files."""
+    finish_pending(spark, output)
+    if not folders.names_in(spark, output):
+        yield output
+        return
+    change = new_change(output)
+    yield f"{change}/new"
+    put_in_place(spark, f"{change}/new", output, f"{change}/old")
+    spark.catalog.refreshByPath(output)
 
 
 @contextmanager
 def replacing_folders(spark: SparkSession, table: str) -> Iterator[str]:
-    """Yield a path to write partition folders to; they enter the table if the block succeeds."""
-    change = f"{changes_path(table)}/{uuid.uuid4().hex}"
+    """Yield a path to write partition folders to; they enter the table if the block succeeds.
+
+    That takes many renames, so a marker first declares the change ready. Before the marker the
+    table is untouched; after it, the next writer finishes whatever renames are left.
+    """
+    change = new_change(table)
     yield f"{change}/new"
     folders.make_marker(spark, f"{change}/{_READY}")
     _swap_in(spark, table, change)
@@ -43,6 +65,13 @@ def finish_pending(spark: SparkSession, table: str) -> None:
             _swap_in(spark, table, change)
 
 
+def put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
+    """Rename ``new`` to ``live``. If something is there already, it is kept as ``old``."""
+    if folders.exists(spark, live):
+        folders.move(spark, live, old)
+    folders.move(spark, new, live)
+
+
 def partition_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of the ``key=value`` folders directly under ``path``."""
     return [name for name in folders.names_in(spark, path) if "=" in name]
@@ -50,8 +79,6 @@ def partition_folders(spark: SparkSession, path: str) -> list[str]:
 
 def _swap_in(spark: SparkSession, table: str, change: str) -> None:
     for folder in partition_folders(spark, f"{change}/new"):
-        live = f"{table}/{folder}"
-        if folders.exists(spark, live):
-            folders.move(spark, live, f"{change}/old/{folder}")
-        folders.move(spark, f"{change}/new/{folder}", live)
+        put_in_place(spark, f"{change}/new/{folder}", f"{table}/{folder}", f"{change}/old/{folder}")
     folders.make_marker(spark, f"{change}/{_DONE}")
+    spark.catalog.refreshByPath(table)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from clickyard.functions.lines import format_line, holds_line_break
 from clickyard.sinks.layout import write_table
+from clickyard.sinks.swap import replacing_output
 
 
 def write_text_feed(events: DataFrame, path: str, set_aside_path: str | None = None) -> DataFrame:
@@ -13,7 +14,8 @@ def write_text_feed(events: DataFrame, path: str, set_aside_path: str | None = N
     and stored as Parquet under ``set_aside_path`` if that is given.
     """
     sent = events.filter(~holds_line_break()).withColumn("line", format_line())
-    sent.select("line").write.mode("overwrite").text(path)
+    with replacing_output(events.sparkSession, path) as empty_folder:
+        sent.select("line").write.mode("append").text(empty_folder)
     if set_aside_path:
         write_table(events.filter(holds_line_break()), set_aside_path)
     return sent

@@ -14,7 +14,7 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 def list_data_files(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per data file, in the shape of ``file_listing``. No file is opened.
 
-    ``keys`` names partition columns to take from the folder names; they come as text. Markers,
+    ``keys`` names none or all of the table's partition columns; they come as text. Markers,
     checksums and files of zero bytes are not listed.
     """
     schema = StructType.fromDDL(_FILE_COLUMNS)
@@ -22,6 +22,8 @@ def list_data_files(spark: SparkSession, path: str, keys: Sequence[str] = ()) ->
         schema.add(key, StringType())
     reader = spark.read.format("binaryFile").schema(schema)
     files = reader.option("recursiveFileLookup", not keys).load(path)
+    if unnamed := set(files.columns) - set(schema.names):
+        raise ValueError(f"{path} is also partitioned by {sorted(unnamed)}")
     return files.select(
         F.col("path").alias("file_path"),
         F.lit(path).alias("dataset"),

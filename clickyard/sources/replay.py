@@ -1,34 +1,43 @@
 """Playing a stored table back to a streaming job, for backfills and restart drills."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
-from clickyard.sinks.layout import write_table
+from clickyard.functions.times import moment
+from clickyard.sinks.layout import is_complete, write_split
 from clickyard.sources.tables import stream_files
 
+_DELIVERY = "delivery"
+_SAMPLE_PER_DELIVERY = 300
 
-def cut_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFrame]:
+
+def cut_at(rows: DataFrame, column: str, cuts: Sequence[int | datetime]) -> list[DataFrame]:
     """Split all rows into consecutive deliveries; each cut opens a new one. Nulls come first."""
-    value = F.col(column)
     if not cuts:
         return [rows]
+    value = F.col(column)
+    starts = [moment(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
     return [
-        rows.filter(value.isNull() | (value < cuts[0])),
-        *(rows.filter((value >= low) & (value < high)) for low, high in pairwise(cuts)),
-        rows.filter(value >= cuts[-1]),
+        rows.filter(value.isNull() | (value < starts[0])),
+        *(rows.filter((value >= low) & (value < high)) for low, high in pairwise(starts)),
+        rows.filter(value >= starts[-1]),
     ]
 
 
-def cut_evenly(rows: DataFrame, id_column: str, deliveries: int) -> list[DataFrame]:
-    """Split all rows into deliveries of about equal size along an integer column."""
-    shares = [place / deliveries for place in range(1, deliveries)]
-    last_ids = rows.approxQuantile(id_column, shares, 0.01) if shares else []
-    return cut_at(rows, id_column, [F.lit(min(int(last) + 1, 2**63 - 1)) for last in last_ids])
+def cut_evenly(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
+    """Split all rows into deliveries of about equal size, at cuts taken from a small sample."""
+    wanted = deliveries * _SAMPLE_PER_DELIVERY
+    sample = rows.select(column).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    values = sorted({value for (value,) in sample.dropna().collect()})
+    places = range(1, deliveries) if values else []
+    return cut_at(rows, column, [values[len(values) * place // deliveries] for place in places])
 
 
 def replay(
@@ -40,10 +49,12 @@ def replay(
     lies in the inbox is not sent again, so an interrupted replay can simply be repeated.
     """
     spark = deliveries[0].sparkSession
-    for delivery_no, delivery in enumerate(deliveries, start=1):
-        path = f"{inbox}/delivery-{delivery_no}"
-        if not folders.exists(spark, path):
-            # Written under another name first, so that the job never sees half a delivery.
-            write_table(delivery, f"{inbox}/on-its-way")
-            folders.move(spark, f"{inbox}/on-its-way", path)
-        start_job(stream_files(spark, f"{inbox}/delivery-*", delivery.schema)).awaitTermination()
+    numbered = dict(enumerate(deliveries, start=1))
+    waiting = f"{inbox}/waiting"
+    if not is_complete(spark, waiting):
+        labelled = (rows.withColumn(_DELIVERY, F.lit(no)) for no, rows in numbered.items())
+        write_split(reduce(DataFrame.unionByName, labelled), waiting, [_DELIVERY])
+    for no, rows in numbered.items():
+        if folders.exists(spark, f"{waiting}/{_DELIVERY}={no}"):
+            folders.move(spark, f"{waiting}/{_DELIVERY}={no}", f"{inbox}/{_DELIVERY}-{no}")
+        start_job(stream_files(spark, f"{inbox}/{_DELIVERY}-*", rows.schema)).awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickyard import folders
+from clickyard.operators.columns import named
 from clickyard.session import task_count
 
 BATCH_BYTES_PER_TASK = 128 << 20
@@ -79,7 +80,7 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     columns = as_struct(schema)
     if not folders.exists(spark, path):
         return no_rows(spark, columns)
-    return spark.read.schema(columns).parquet(path).select(columns.names)
+    return spark.read.schema(columns).parquet(path).select(*map(named, columns.names))
 
 
 def as_struct(schema: str | StructType) -> StructType:

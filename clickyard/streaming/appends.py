@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickyard.functions.times import day_of
 from clickyard.operators.ordering import with_row_number
+from clickyard.sinks.layout import write_aligned
 from clickyard.sources.tables import read_stored
 from clickyard.streaming.dedup import first_copies
 from clickyard.streaming.runner import BATCH_NO, append_batch, start_job, stored_batches
@@ -52,14 +53,15 @@ def start_day_table(events: DataFrame, output_dir: str, every: str | None = None
     """Append all rows under their ``event_day``, however late, as one file per day and batch."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch, batch_no, output_dir, ["event_day"], aligned=True)
+        append_batch(batch, batch_no, output_dir, "event_day", write_aligned)
 
     return start_job(events.withColumn("event_day", day_of("ts")), output_dir, store, every=every)
 
 
 def _highest_number_before(spark: SparkSession, table: str, batch_no: int) -> int:
     earlier = [stored for stored in stored_batches(spark, table) if stored < batch_no]
-    if not earlier:
-        return 0
-    latest = read_stored(spark, f"{table}/{BATCH_NO}={earlier[-1]}", "row_no bigint")
-    return latest.agg(F.max("row_no")).first()[0]
+    for stored in reversed(earlier):
+        numbers = read_stored(spark, f"{table}/{BATCH_NO}={stored}", "row_no bigint")
+        if highest := numbers.agg(F.max("row_no")).first()[0]:
+            return highest
+    return 0

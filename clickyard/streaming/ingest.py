@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
 from clickyard.operators.feed import EVENT_SCHEMA, REFUSED_SCHEMA, parse_lines
+from clickyard.sinks.layout import write_split
 from clickyard.sinks.quarantine import OUTPUT, accepted_path, quarantine_path, route
 from clickyard.sources.tables import FEED_LINES, as_struct, read_stored, stream_files
 from clickyard.sources.text_feed import stream_text_feed
@@ -52,7 +53,7 @@ def start_ingest(lines: DataFrame, output_dir: str, every: str | None = None) ->
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch, batch_no, output_dir, [OUTPUT])
+        append_batch(batch, batch_no, output_dir, OUTPUT, write_split)
 
     return start_job(stamped, output_dir, store, "update", every)
 

@@ -6,15 +6,16 @@ unfinished batch again, with the same number and rows, and every sink here then
 failed attempt wrote.
 """
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
 from clickyard.session import session_settings
-from clickyard.sinks.layout import write_aligned, write_table
+from clickyard.sinks.layout import write_table
+from clickyard.sinks.swap import new_change, partition_folders, put_in_place
 
 BATCH_NO = "batch_no"
 
@@ -57,15 +58,23 @@ def start_job(
 
 
 def append_batch(
-    rows: DataFrame, batch_no: int, table: str, keys: Sequence[str] = (), aligned: bool = False
+    rows: DataFrame,
+    batch_no: int,
+    table: str,
+    key: str | None = None,
+    write: Callable[[DataFrame, str, Sequence[str]], None] = write_table,
 ) -> None:
-    """Add a batch to a table as folders of its own, ``<keys>/batch_no=N``.
+    """Add a batch to a table as a folder ``batch_no=N``, or as one in each folder of ``key``.
 
-    With ``aligned`` each of these folders gets one file instead of one per task.
+    The batch is written out of the readers' sight, and its folders appear complete.
     """
-    write = write_aligned if aligned else write_table
-    numbered = rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
-    write(numbered, table, [*keys, BATCH_NO], keep_other_folders=True)
+    spark = rows.sparkSession
+    change = new_change(table)
+    with folders.temporary_folder(spark, table, "_batch") as staging:
+        write(rows, staging, [key] if key else [])
+        for folder in partition_folders(spark, staging) if key else [""]:
+            home = posixpath.join(folder, f"{BATCH_NO}={batch_no}")
+            put_in_place(spark, f"{staging}/{folder}", f"{table}/{home}", f"{change}/old/{home}")
 
 
 def stored_batches(spark: SparkSession, path: str) -> list[int]:

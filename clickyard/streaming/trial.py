@@ -10,8 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.operators.run_logs import compare_engines
-from clickyard.session import task_count
+from clickyard.operators.run_logs import latency_summary
 from clickyard.sinks.layout import write_table
 from clickyard.streaming.ingest import ingest_feed, read_events
 from clickyard.streaming.runner import BATCH_NO
@@ -19,25 +18,29 @@ from clickyard.workspace import fresh_folder
 
 
 def latency_trial(lines: DataFrame, batches: int = 4) -> DataFrame:
-    """Ingest the same lines both ways, and compare their processing durations line by line.
+    """Ingest the same files both ways, and compare the lines' processing durations.
 
-    One row per ``mode`` gives its batches, the lines it was faster on, and the mean, median, 99th
-    percentile and maximum of its durations in milliseconds. The modes run one after the other, so
-    in a fresh session the first, ``per_record``, also pays for warming up.
+    One row per ``mode`` gives its batches and the least, mean, median, 99th percentile and greatest
+    of its durations in milliseconds. The modes run one after the other, so in a fresh session the
+    first, ``per_record``, also pays for warming up.
     """
     spark = lines.sparkSession
     work = fresh_folder(spark, "latency-trial")
-    files = task_count(spark) * batches
+    # Each batch gets enough files to be worked on as widely as the feed itself.
+    batch_files = max(lines.rdd.getNumPartitions(), 1)
+    files = batch_files * batches
     write_table(lines.repartition(files, "line_id"), f"{work}/feed")
 
     runs = []
-    for mode, files_per_batch in {"per_record": files, "micro_batch": files // batches}.items():
+    for mode, files_per_batch in {"per_record": files, "micro_batch": batch_files}.items():
         output_dir = f"{work}/{mode}"
         job = ingest_feed(spark, f"{work}/feed", output_dir, files_per_batch=files_per_batch)
         job.awaitTermination()
-        runs.append(read_events(spark, output_dir).withColumn("engine", F.lit(mode)))
-
-    events = reduce(DataFrame.unionByName, runs)
-    cuts = events.groupBy("engine").agg(F.count_distinct(BATCH_NO).alias("batches"))
-    compared = compare_engines(events.withColumnRenamed("processing_duration", "latency_ms"))
-    return cuts.join(compared, "engine").withColumnRenamed("engine", "mode")
+        runs.append(read_events(spark, output_dir).withColumn("mode", F.lit(mode)))
+
+    return latency_summary(
+        reduce(DataFrame.unionByName, runs).withColumnRenamed("processing_duration", "latency_ms"),
+        "mode",
+        (F.max(BATCH_NO) + 1).alias("batches"),
+        F.min("latency_ms").alias("min_ms"),
+    )

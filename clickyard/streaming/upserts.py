@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickyard.sinks.layout import is_complete, write_table
+from clickyard.sinks.layout import is_complete
 from clickyard.sources.tables import as_struct, no_rows
-from clickyard.streaming.runner import BATCH_NO, stored_batches
+from clickyard.streaming.runner import BATCH_NO, append_batch, stored_batches
 
 DELETED = "deleted"
 
@@ -29,12 +29,13 @@ class UpsertTable:
         """Insert or update one row per key; delete the keys whose ``deleted`` column is true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        write_table(changes, self._folder("changes", batch_no))
+        append_batch(changes, batch_no, f"{self.path}/changes")
 
         spark = changes.sparkSession
         snapshot = self._folder("snapshots", batch_no)
         if (batch_no + 1) % self.batches_per_snapshot == 0 and not is_complete(spark, snapshot):
-            write_table(self.read(spark).withColumn(DELETED, F.lit(False)), snapshot)
+            current = self.read(spark).withColumn(DELETED, F.lit(False))
+            append_batch(current, batch_no, f"{self.path}/snapshots")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last batch that was written completely."""

@@ -1,7 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -32,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scratch.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return folders.unused_path(_current_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,12 +52,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made inside the block must be used up inside it.
     """
-    scratch = fresh_folder(spark, "scratch")
-    folders.make_folder(spark, scratch)
-    token = _scratch.set(scratch)
-    try:
-        yield
-    finally:
-        _scratch.reset(token)
-        file_system, location = folders.locate(spark, scratch)
-        file_system.delete(location, True)
+    with folders.temporary_folder(spark, _current_folder(spark), "scratch") as scratch:
+        token = _scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scratch.get() or shared_folder(spark)

@@ -240,7 +240,7 @@ def test_the_latency_trial_times_every_good_line_both_ways(spark, data_dir):
     modes = streams.stream_latency_trial(spark, data_dir).collect()
     expected = {"per_record": 1, "micro_batch": 4} if good_lines else {}
     assert {row.mode: row.batches for row in modes} == expected
-    assert sum(row.wins for row in modes) <= good_lines
     for row in modes:
         assert row.line_count == good_lines
-        assert 0 <= row.p50_ms <= row.p99_ms <= row.max_ms and row.mean_ms <= row.max_ms
+        assert 0 <= row.min_ms <= row.p50_ms <= row.p99_ms <= row.max_ms
+        assert row.min_ms <= row.mean_ms <= row.max_ms
