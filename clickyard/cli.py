@@ -1,4 +1,4 @@
-"""The command line: run a ready-made job, or generate, ingest or compact data of your own."""
+"""The command line: run a ready-made job, or generate, stream and maintain data of your own."""
 
 import argparse
 import inspect
@@ -9,12 +9,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyard.functions.events import FEED_END, FEED_START, MAX_PRICE
+from clickyard.operators.file_costs import dataset_costs
 from clickyard.plans import feed, layout, messages, numbering, profiling, reuse, runs, streams
 from clickyard.session import build_session
 from clickyard.sinks.maintenance import compact_table
+from clickyard.sources.listing import list_data_files
+from clickyard.sources.tables import stream_files
+from clickyard.streaming.generator import start_generator
 from clickyard.streaming.ingest import ingest_feed
+from clickyard.streaming.views import VIEWS
 from clickyard.workspace import scratch_space
 
+_EVERY = 'keep running, with an interval such as "5 seconds"'
+_JOB_FOLDER = "the job's folder; an existing one is resumed"
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All functions of ``(spark, data_dir)`` in :mod:`clickyard.plans`, by name."""
@@ -48,13 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds the tables")
-    run.add_argument("--output", help="where a job that stores data puts it")
+    run.add_argument("--output", help="where a job that stores data keeps it; dropped if left out")
     run.add_argument("--result", help="a new folder for the job's result; shown if left out")
     run.set_defaults(action=_run)
 
     generate = commands.add_parser("generate", help="write a synthetic text feed")
-    generate.add_argument("path", help="the folder to write; earlier output there is replaced")
-    generate.add_argument("--count", type=int, required=True)
+    generate.add_argument("path", help="the folder to write")
+    generate.add_argument("--count", type=int, required=True, help="events in all, or per interval")
+    generate.add_argument("--every", help=_EVERY)
     generate.add_argument("--start", type=datetime.fromisoformat, default=FEED_START)
     generate.add_argument("--end", type=datetime.fromisoformat, default=FEED_END)
     generate.add_argument("--max-price", type=float, default=MAX_PRICE)
@@ -63,11 +72,23 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", help="stream feed lines into events and a quarantine")
     ingest.add_argument("source", help="the folder in which the feed's files arrive")
-    ingest.add_argument("output", help="the job's folder; an existing one is resumed")
+    ingest.add_argument("output", help=_JOB_FOLDER)
     ingest.add_argument("--text", action="store_true", help="the files are text, not Parquet")
-    ingest.add_argument("--every", help='keep running, with an interval such as "5 seconds"')
+    ingest.add_argument("--every", help=_EVERY)
+    ingest.add_argument("--show", type=int, default=0, help="print so many events of each batch")
     ingest.set_defaults(action=_ingest)
 
+    view = commands.add_parser("view", help="keep an aggregate of a stream up to date")
+    view.add_argument("view", choices=VIEWS)
+    view.add_argument("source", help="the folder in which Parquet files arrive")
+    view.add_argument("output", help=_JOB_FOLDER)
+    view.add_argument("--every", help=_EVERY)
+    view.set_defaults(action=_view)
+
+    files = commands.add_parser("files", help="count a folder's files and tell what they cost")
+    files.add_argument("path")
+    files.set_defaults(action=_files)
+
     compact = commands.add_parser("compact", help="merge the small files of a partitioned table")
     compact.add_argument("table")
     compact.add_argument("key", help="the table's partition column")
@@ -86,11 +107,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    feed.generate_feed(spark, args.path, args.count, args.start, args.end, args.max_price, args.seed)
+    ranges = {"start": args.start, "end": args.end, "max_price": args.max_price, "seed": args.seed}
+    if args.every:
+        start_generator(spark, args.path, args.count, args.every, **ranges).awaitTermination()
+    else:
+        feed.generate_feed(spark, args.path, args.count, **ranges)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest_feed(spark, args.source, args.output, args.text, args.every).awaitTermination()
+    job = ingest_feed(spark, args.source, args.output, args.text, args.every, show_rows=args.show)
+    job.awaitTermination()
+
+
+def _view(spark: SparkSession, args: argparse.Namespace) -> None:
+    view = VIEWS[args.view]
+    stream = stream_files(spark, args.source, view.source.schema)
+    view.start(stream, args.output, args.every).awaitTermination()
+    view.read(spark, args.output).show(truncate=False)
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    dataset_costs(list_data_files(spark, args.path)).show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

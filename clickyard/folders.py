@@ -25,6 +25,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the ``key=value`` folders directly inside a folder."""
+    return [name for name in names_in(spark, folder) if "=" in name]
+
+
+def partition_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The numbers of the ``key=N`` folders directly inside a folder, ascending."""
+    parts = (name.partition("=") for name in partitions_in(spark, folder))
+    return sorted(int(value) for name, _, value in parts if name == key)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     if not file_system.mkdirs(location):

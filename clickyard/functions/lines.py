@@ -10,12 +10,14 @@ _DECIMAL = r"(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
 _HEXADECIMAL = r"0[xX](\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
 _JAVA_DOUBLE = rf"\A[\x00- ]*+[+-]?(({_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)[\x00- ]*+\z"
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?\z"
+_BRACKETED = r"\([^()]*+\)"
+_DECIMAL_COMMA = r"\A((?:[^,]*+,){4}-?\d++),(\d++(?:E-?\d++)?\))\z"
 _UP_TO_MILLISECONDS = r"[^.]++\.(?:\d{0,2}[1-9]|0)"
 
 
 def format_time(ts: Column) -> Column:
     """Date, time and one to three digits of milliseconds, without needless trailing zeros."""
-    # The cast leaves out a fraction of zero, so one is put behind it for the pattern to fall back on.
+    # The cast leaves out a fraction of zero, so one is added for the pattern to fall back on.
     return F.regexp_extract(F.concat(ts.cast("string"), F.lit(".0")), _UP_TO_MILLISECONDS, 0)
 
 
@@ -63,3 +65,13 @@ def parse_price(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` with an optional fraction, else null."""
     return F.when(text.rlike(_EXACT_TIME), text.try_cast("timestamp_ntz"))
+
+
+def bracketed_records(line: Column) -> Column:
+    """Every stretch of the line from an opening to a closing bracket with no other in between."""
+    return F.regexp_extract_all(line, F.lit(_BRACKETED), 0)
+
+
+def with_decimal_point(record: Column) -> Column:
+    """A bracketed record whose price, if it was written as ``15,99``, now reads ``15.99``."""
+    return F.regexp_replace(record, _DECIMAL_COMMA, "$1.$2")

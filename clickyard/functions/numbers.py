@@ -1,5 +1,7 @@
 """Integer arithmetic and repeatable random draws."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,19 @@ def bucket_of(number: Column | str, buckets: int = BUCKETS) -> Column:
     return F.pmod(number, F.lit(buckets)).cast("int")
 
 
+def interval_of(value: Column, cuts: Sequence[Column], first: int = 0) -> Column:
+    """The number of the interval that the value lies in, when each ascending cut opens a new one.
+
+    Nulls lie in the first. The cuts are bisected, so a hundred of them cost seven comparisons.
+    """
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    below = interval_of(value, cuts[:middle], first)
+    above = interval_of(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value >= cuts[middle], above).otherwise(below)
+
+
 def draw_integer(row_no: Column, seed: int, purpose: str, choices: int) -> Column:
     """A uniform integer from 0 to ``choices - 1``.
 

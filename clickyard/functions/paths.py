@@ -21,6 +21,11 @@ def is_data_file(path: Column) -> Column:
     return ~F.substring(name_of(path), 1, 1).isin("_", ".")
 
 
+def is_uncommitted(path: Column) -> Column:
+    """Whether a file still lies where tasks write before their job commits."""
+    return path.contains("/_temporary/") | path.startswith("_temporary/")
+
+
 def folder_and_ancestors(folder: Column) -> Column:
     """``/a/b`` gives ``[/a, /a/b]``. Paths are taken literally, and the empty root is left out."""
     depths = F.sequence(F.lit(1), F.size(F.split(folder, "/")))

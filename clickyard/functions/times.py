@@ -14,6 +14,9 @@ MICROS_PER_SECOND = 1_000_000
 MILLIS_PER_MINUTE = 60_000
 MILLIS_PER_HOUR = 3_600_000
 
+# Bands of delay, each with the most seconds it admits.
+DELAY_BANDS = {"minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
 
 def moment(value: datetime) -> Column:
     """A zoneless timestamp literal."""
@@ -34,6 +37,12 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
+def delay_band(micros: Column) -> Column:
+    """The name of the narrowest band that admits a delay, or ``longer``."""
+    fits = (F.when(micros <= most * MICROS_PER_SECOND, name) for name, most in DELAY_BANDS.items())
+    return F.coalesce(*fits, F.lit("longer"))
+
+
 def seconds_since_epoch(ts: Column) -> Column:
     """Whole seconds between 1970 and the timestamp, cut towards zero."""
     return (ts - moment(EPOCH)).cast("bigint")

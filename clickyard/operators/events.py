@@ -16,13 +16,10 @@ from clickyard.functions.events import (
     has_type,
     has_valid_price,
 )
-from clickyard.functions.times import MICROS_PER_SECOND, day_of, hour_of, micros_between
+from clickyard.functions.times import day_of, delay_band, hour_of, micros_between
 from clickyard.operators.lookup import join_lookup
 from clickyard.operators.ordering import with_row_number, with_running
 
-# Lateness bands, each with the most seconds it admits.
-LATENESS_BANDS = {"in_order": 0, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
-
 
 def with_violations(events: DataFrame) -> DataFrame:
     """Add ``violations``: a ``(field_name, problem)`` for each field that breaks its rule."""
@@ -97,10 +94,14 @@ def lateness_profile(events: DataFrame) -> DataFrame:
     lagged = with_running(logged, ["logged_at", "event_id"], maxima={"newest": "ts"}).select(
         "no_time", micros_between(F.col("ts"), F.col("newest")).alias("lateness")
     )
-    band = F.when(F.col("no_time"), "no_time").when(F.isnull("lateness"), "ahead")
-    for name, seconds in LATENESS_BANDS.items():
-        band = band.when(F.col("lateness") <= seconds * MICROS_PER_SECOND, name)
-    return lagged.groupBy(band.otherwise("longer").alias("band")).agg(
+    lateness = F.col("lateness")
+    band = (
+        F.when(F.col("no_time"), "no_time")
+        .when(lateness.isNull(), "ahead")
+        .when(lateness == 0, "in_order")
+        .otherwise(delay_band(lateness))
+    )
+    return lagged.groupBy(band.alias("band")).agg(
         F.count("*").alias("event_count"), F.max("lateness").alias("max_lateness_micros")
     )
 

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickyard.columns import with_computed_once
 from clickyard.functions.events import EVENT_FIELDS, TEXT_FIELDS
 from clickyard.functions.lines import (
+    bracketed_records,
     format_line,
     holds_line_break,
     parse_price,
     parse_time,
     split_line,
+    with_decimal_point,
 )
-from clickyard.functions.times import hour_of
-from clickyard.operators.columns import with_computed_once
+from clickyard.functions.times import delay_band, hour_of, micros_between
 from clickyard.operators.lookup import join_lookup
 
 # What is kept of a good line, and of a bad one.
@@ -55,6 +57,44 @@ def good_events(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).filter(F.isnull("reason")).select("line_id", "raw_ts", *EVENT_FIELDS)
 
 
+def repaired_events(lines: DataFrame) -> DataFrame:
+    """The events that bad lines still hold, from a feed or from its quarantine.
+
+    ``repair`` is ``framing`` for a record that was glued to another or had stray characters around
+    it, and ``decimal_comma`` for one whose price was mended. A record needs both its brackets and a
+    real time, so neither a cut-off price nor a piece of an error text can pass for an event.
+    """
+    bad = parse_lines(lines.select("line_id", "line")).filter(F.isnotnull("reason"))
+    records = F.posexplode(bracketed_records(F.col("line"))).alias("place", "record")
+    mended = bad.select("line_id", records).withColumn("line", with_decimal_point(F.col("record")))
+    repair = F.when(F.col("line") == F.col("record"), "framing").otherwise("decimal_comma")
+    recovered = parse_lines(mended).filter(F.isnull("reason") & F.isnotnull("ts"))
+    return recovered.select(
+        "line_id", (F.col("place") + 1).alias("record_no"), repair.alias("repair"), *EVENT_FIELDS
+    )
+
+
+def resend_spans(lines: DataFrame) -> DataFrame:
+    """Count the good lines that came more than once, by the time from their first to last copy.
+
+    A filter that forgets lines after a day would let resends of the wider bands through. Bad lines
+    are left out, because heartbeats and error texts recur without being resends.
+    """
+    span = micros_between(F.min("received_at"), F.max("received_at"))
+    resent = (
+        parse_lines(lines)
+        .filter(F.isnull("reason"))
+        .groupBy("line")
+        .agg((F.count("*") - 1).alias("resends"), span.alias("span"))
+        .filter(F.col("resends") > 0)
+    )
+    return resent.groupBy(delay_band(F.col("span")).alias("band")).agg(
+        F.count("*").alias("resent_lines"),
+        F.sum("resends").alias("resends"),
+        F.max("span").alias("max_span_micros"),
+    )
+
+
 def hourly_health(lines: DataFrame) -> DataFrame:
     """Good and bad lines by hour of arrival."""
     reason = F.col("reason")
@@ -84,12 +124,12 @@ def first_bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def before_first_bad_line(lines: DataFrame, first_bad: DataFrame) -> DataFrame:
-    """The lines that each connection delivered before it sent a bad one."""
+    """The lines that precede their connection's row in a stored table of first bad lines."""
     arrived, stopped = F.col("received_at"), F.col("first_bad_at")
     earlier = (arrived < stopped) | (
         (arrived == stopped) & (F.col("line_id") < F.col("first_bad_line_id"))
     )
-    gated = join_lookup(lines, first_bad.drop("first_bad_reason"), ["connection_id"])
+    gated = join_lookup(lines, first_bad.drop("first_bad_reason"), ["connection_id"], stored=True)
     return gated.filter(stopped.isNull() | earlier).select(lines.columns)
 
 

@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.functions.paths import folder_and_ancestors, folder_of, is_data_file, name_node_gb
-from clickyard.operators.lookup import join_lookup
+from clickyard.functions.paths import (
+    folder_and_ancestors,
+    folder_of,
+    is_data_file,
+    is_uncommitted,
+    name_node_gb,
+    name_of,
+)
 from clickyard.operators.packing import pack_in_order
-from clickyard.workspace import materialize
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -30,6 +35,24 @@ def dataset_costs(listing: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_writes(listing: DataFrame) -> DataFrame:
+    """The data sets that lack a ``_SUCCESS`` marker or hold files that were never committed.
+
+    No reader sees such leftovers, but they take storage and name-node memory. If the last of them
+    is recent, the write may simply still be running.
+    """
+    path = F.col("file_path")
+    left_over = is_uncommitted(path)
+    per_dataset = listing.groupBy("dataset").agg(
+        F.bool_or((name_of(path) == "_SUCCESS") & ~left_over).alias("marked_complete"),
+        F.count_if(is_data_file(path) & ~left_over).alias("committed_files"),
+        F.count_if(left_over).alias("leftover_files"),
+        _known_sum(F.when(left_over, F.col("size_bytes"))).alias("leftover_bytes"),
+        F.max(F.when(left_over, F.col("modified_at"))).alias("last_leftover_at"),
+    )
+    return per_dataset.filter(~F.col("marked_complete") | (F.col("leftover_files") > 0))
+
+
 def folder_rollup(listing: DataFrame) -> DataFrame:
     """Files, bytes and last change beneath every folder, at any depth.
 
@@ -58,12 +81,12 @@ def plan_compaction(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
     path = F.col("file_path")
     small = listing.filter(is_data_file(path) & F.col("size_bytes").between(0, target_bytes - 1))
     files = small.select(path, folder_of(path).alias("folder"), "size_bytes")
-    packed = materialize(pack_in_order(files, "folder", "file_path", "size_bytes", target_bytes))
-    groups = packed.groupBy("folder", "bin_no").agg(
-        F.count("*").alias("group_files"), F.sum("size_bytes").alias("group_bytes")
-    )
-    return join_lookup(packed, groups, ["folder", "bin_no"]).select(
-        path, "folder", F.col("bin_no").alias("group_no"), "group_files", "group_bytes"
+    return pack_in_order(files, "folder", "file_path", "size_bytes", target_bytes).select(
+        path,
+        "folder",
+        F.col("bin_no").alias("group_no"),
+        F.col("bin_items").alias("group_files"),
+        F.col("bin_size").alias("group_bytes"),
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from clickyard.operators.lookup import join_lookup
 from clickyard.operators.ordering import with_row_number, with_running
 
+_MASK_BITS = 64
+
 
 def id_extent() -> list[Column]:
     """The aggregates that describe a set of records: how many, and from which id to which."""
@@ -63,9 +65,36 @@ def overlapping_slices(records: DataFrame) -> DataFrame:
 
 def id_gaps(records: DataFrame) -> DataFrame:
     """One row per run of missing ids, however long, with the number of ids below it."""
-    steps = with_running(records.select("id"), ["id"], number="place", previous={"before": "id"})
-    return steps.filter(F.col("before") + 1 < F.col("id")).select(
-        (F.col("before") + 1).alias("gap_start"),
-        (F.col("id") - 1).alias("gap_end"),
-        (F.col("place") - 1).alias("rows_before"),
+    first, last, before = F.col("first_id"), F.col("last_id"), F.col("before")
+    stretches = _stretches(records).withColumn("size", last - first + 1)
+    ordered = with_running(
+        stretches, ["first_id"], sums={"through": "size"}, previous={"before": "last_id"}
+    )
+    return ordered.filter(before + 1 < first).select(
+        (before + 1).alias("gap_start"),
+        (first - 1).alias("gap_end"),
+        (F.col("through") - F.col("size")).alias("rows_before"),
     )
+
+
+def _stretches(records: DataFrame) -> DataFrame:
+    """The ids as stretches of up to 64 consecutive ones.
+
+    Tasks fold their ids into 64-bit masks before the shuffle, so dense ids cost a bit each.
+    """
+    position = F.pmod("id", F.lit(_MASK_BITS)).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    masks = records.groupBy((F.col("id") - position).alias("base")).agg(
+        F.bit_or(own_bit).alias("mask")
+    )
+    mask = F.col("mask")
+
+    def ids_without(neighbours: Column) -> Column:
+        edges = mask.bitwiseAND(F.bitwise_not(neighbours))
+        positions = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
+        at_edges = F.filter(positions, lambda bit: F.bit_get(edges, bit) == 1)
+        return F.transform(at_edges, lambda bit: F.col("base") + bit)
+
+    firsts = ids_without(F.shiftleft(mask, 1)).alias("first_id")
+    lasts = ids_without(F.shiftrightunsigned(mask, 1)).alias("last_id")
+    return masks.select(F.inline(F.arrays_zip(firsts, lasts)))

@@ -15,15 +15,21 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def join_lookup(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    broadcast_bytes: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Left-join ``facts``, which has at most one row per key. A null key matches a null key.
 
     The facts are measured first. If they are small they are broadcast, and ``rows`` is not
     shuffled at all. Otherwise only the facts of the most frequent keys are, as many keys as there
     are tasks. Every other key then has less than one task's share of the rows, and is shuffled.
+
+    The facts are read more than once, so they are written down unless they are ``stored`` already.
     """
-    facts = materialize(facts)
+    facts = facts if stored else materialize(facts)
     if _size_in_bytes(facts) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return _join(rows, F.broadcast(facts), keys, "left")
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from clickyard.columns import as_struct, with_computed_once
 from clickyard.functions.times import day_of
-from clickyard.operators.columns import with_computed_once
-from clickyard.sources.tables import as_struct
 
 # What producers are meant to send, and the same with room for 64 bits.
 DECLARED_SCHEMA = "foo string, number int"

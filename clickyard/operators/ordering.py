@@ -14,11 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickyard.columns import literal_like
 from clickyard.session import task_count
-from clickyard.workspace import materialize
+from clickyard.workspace import materialize, scratch_space
 
 _RANGE = "_range"
 
@@ -46,6 +47,20 @@ def with_row_number(
     )
 
 
+def equal_cuts(rows: DataFrame, key: str, parts: int) -> list[Column]:
+    """The values of ``key`` at which the second and each later one of ``parts`` equal parts begin.
+
+    They are exact, come as literals, and are found by ranking the key column alone.
+    """
+    with scratch_space(rows.sparkSession):
+        ranked = with_row_number(rows.select(key), [key], "_place", start=0)
+        total = ranked.count()
+        places = [(part * total + parts - 1) // parts for part in range(1, parts)]
+        at_places = ranked.filter(F.col("_place").isin(places))
+        texts = dict(at_places.select("_place", F.col(key).cast("string")).collect())
+    return [literal_like(rows, key, texts[place]) for place in places if place < total]
+
+
 def with_running(
     rows: DataFrame,
     order: Sequence[str],
@@ -78,9 +93,8 @@ def with_running(
         )
     )
 
-    handed_on = F.struct(
-        *by, place, *sums, *maxima, *(F.col(source).alias(name) for name, source in previous.items())
-    )
+    last_values = (F.col(source).alias(name) for name, source in previous.items())
+    handed_on = F.struct(*by, place, *sums, *maxima, *last_values)
     # Groups lead the struct, so the greatest is that of the range's very last row.
     last_rows = local.filter("_ends_group").groupBy(_RANGE).agg(F.max(handed_on).alias("_carry"))
     combine = dict.fromkeys([place, *sums], operator.add) | dict.fromkeys(maxima, _greater)

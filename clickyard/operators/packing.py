@@ -4,10 +4,11 @@ The rule is sequential: an item joins the open bin if it fits, and opens the nex
 Laid end to end, the items turn it into steps over a state ``(limit, bin_no)``: an item that ends
 beyond the limit opens a bin and moves the limit to its own start plus the capacity.
 
-A long list is cut into pieces. A piece does not know the state it will be entered in, but only the
-items within one capacity of its start can be the first to open a bin. For each of those it works
-out a shortcut, a single step with the effect of the whole piece. The shortcuts form a shorter list
-of the same kind. Walking that list tells each piece its entry state, and all pieces go at once.
+A short list is walked by one task. A long one is cut into pieces. A piece does not know the state
+it will be entered in, but only the items within one capacity of its start can be the first to open
+a bin. For each of those it works out a shortcut, a single step with the effect of the whole piece.
+The shortcuts form a shorter list of the same kind. Walking that list tells each piece its entry
+state, and all pieces go at once.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.functions.numbers import quotient
+from clickyard.operators.lookup import join_lookup
 from clickyard.operators.ordering import with_running
 from clickyard.session import ship_with_tasks, task_count
 from clickyard.workspace import materialize
@@ -35,29 +37,74 @@ ship_with_tasks(__name__)
 def pack_in_order(
     items: DataFrame, key: str, order: str, size: str, capacity: int, piece_items: int = PIECE_ITEMS
 ) -> DataFrame:
-    """Add ``bin_no``, from 1 for each ``key``. Keys are not null; sizes are 0 to ``capacity``."""
+    """Add each item's ``bin_no``, from 1 for each ``key``, with ``bin_items`` and ``bin_size``.
+
+    Keys are not null, and sizes are from 0 to ``capacity``.
+    """
+    lengths = items.groupBy(key).agg((F.count("*") > piece_items).alias("_long"))
+    long_lists = materialize(lengths.filter("_long"))
+    if long_lists.isEmpty():
+        return _pack_short(items, key, order, size, capacity)
+    marked = join_lookup(items, long_lists, [key], stored=True)
+    short = _pack_short(marked.filter(F.isnull("_long")), key, order, size, capacity)
+    long = _pack_long(marked.filter("_long"), key, order, size, capacity, piece_items)
+    return short.unionByName(long).drop("_long")
+
+
+def _pack_short(items: DataFrame, key: str, order: str, size: str, capacity: int) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy(order)
+    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = items.withColumns({"_place": F.row_number().over(in_order), "_end": end})
+    entered = _as_steps(placed, size, capacity).withColumns(_first_state(capacity))
+    walked = entered.sortWithinPartitions(key, order).mapInArrow(_take_steps, entered.schema)
+    in_bin = Window.partitionBy(key, "bin_no")
+    return walked.select(
+        *items.columns,
+        "bin_no",
+        F.count("*").over(in_bin).alias("bin_items"),
+        F.sum(size).over(in_bin).alias("bin_size"),
+    )
+
+
+def _pack_long(
+    items: DataFrame, key: str, order: str, size: str, capacity: int, piece_items: int
+) -> DataFrame:
     placed = with_running(items, [order], [key], number="_place", sums={"_end": size})
-    steps = placed.withColumns(
-        {"_next_limit": F.col("_end") - F.col(size) + capacity, "_opens": F.lit(1).cast("bigint")}
+    walked = _walk(_as_steps(placed, size, capacity), key, capacity, piece_items)
+    packed = materialize(walked.select(*items.columns, "bin_no"))
+    # Any number of empty items fit into one bin, so no window may be opened over it.
+    bins = packed.groupBy(key, "bin_no").agg(
+        F.count("*").alias("bin_items"), F.sum(size).alias("bin_size")
     )
-    return _walk(steps, key, capacity, piece_items).select(*items.columns, "bin_no")
+    return join_lookup(packed, bins, [key, "bin_no"])
+
+
+def _as_steps(placed: DataFrame, size: str, capacity: int) -> DataFrame:
+    """Add what each item does to the state if it does not fit."""
+    next_limit = F.col("_end") - F.col(size) + capacity
+    return placed.withColumns({"_next_limit": next_limit, "_opens": F.lit(1).cast("bigint")})
+
+
+def _first_state(capacity: int) -> dict[str, Column]:
+    """The state in which a list is entered, at its first place; null everywhere else."""
+    at_start = F.col("_place") == 1
+    values = {"_limit": capacity, "bin_no": 1}
+    return {name: F.when(at_start, value).cast("bigint") for name, value in values.items()}
 
 
 def _walk(steps: DataFrame, key: str, capacity: int, span: int) -> DataFrame:
     """Add the state after each step, working in pieces of ``span`` consecutive places."""
     steps = steps.withColumn("_piece", quotient(F.col("_place") - 1, span))
-    at_start = F.col("_place") == 1
-    entry = {"_limit": F.when(at_start, capacity), "bin_no": F.when(at_start, 1)}
-
+    entry = _first_state(capacity)
     continuations = steps.filter((F.col("_place") > span) & ((F.col("_place") - 1) % span == 0))
     entered = steps
     if not continuations.isEmpty():
         continued = continuations.select(key, (F.col("_piece") - 1).alias("_piece"))
         leading = steps.join(continued, [key, "_piece"], "left_semi")
         entered = steps.join(_entry_states(leading, key, capacity, span), [key, "_place"], "left")
-        entry = {name: start.otherwise(F.col(name)) for name, start in entry.items()}
+        entry = {name: F.coalesce(first, name) for name, first in entry.items()}
 
-    entered = entered.withColumns({name: value.cast("bigint") for name, value in entry.items()})
+    entered = entered.withColumns(entry)
     return (
         entered.repartition(task_count(steps.sparkSession), key, "_piece")
         .sortWithinPartitions(key, "_place")

@@ -19,7 +19,7 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     Gives ``by``, ``percent_no``, its ``rank``, the value there and ``rows_at_or_below`` it. Ties
     are counted before anything is sorted, so a very common value weighs no more than a rare one.
     """
-    ties = rows.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_ties"))
+    ties = rows.filter(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_ties"))
     ranked = with_running(ties, [value], by, sums={"rows_at_or_below": "_ties"})
     totals = ranked.groupBy(*by).agg(F.sum("_ties").alias("_total"))
     if by:

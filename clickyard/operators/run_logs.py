@@ -18,7 +18,7 @@ def line_latencies(log: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFra
         .groupBy("line_id", "run_id")
         .agg(F.min("processing_duration").alias("duration"))
     )
-    timed = join_lookup(earliest, runs.select("run_id", "engine", "started_at"), ["run_id"])
+    timed = join_lookup(earliest, runs.drop("stopped_at"), ["run_id"], stored=True)
     head_start = micros_between(F.col("received_at"), F.col("started_at"))
     # Whole milliseconds are added first, so latencies that are equal stay equal as doubles.
     fraction = F.pmod(head_start, F.lit(1000))
@@ -83,8 +83,9 @@ def delivery_audit(log: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFra
     """Per run: the lines that arrived while it ran, and what it missed, repeated or replayed."""
     arrived, started, stopped = F.col("received_at"), F.col("started_at"), F.col("stopped_at")
     was_due = (arrived >= started) & (stopped.isNull() | (arrived < stopped))
+    times_logged = log.groupBy("run_id", "line_id").count()
     logged = (
-        join_lookup(log.groupBy("run_id", "line_id").count(), runs.drop("engine"), ["run_id"])
+        join_lookup(times_logged, runs.drop("engine"), ["run_id"], stored=True)
         .filter(started.isNotNull())
         .join(lines.select("line_id", "received_at"), "line_id", "left")
         .groupBy("run_id")

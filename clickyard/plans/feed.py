@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.columns import as_struct
 from clickyard.functions.events import FEED_END, FEED_START, MAX_PRICE, PURCHASE, has_type
 from clickyard.functions.times import day_of
 from clickyard.operators.feed import (
@@ -14,6 +15,8 @@ from clickyard.operators.feed import (
     first_bad_lines,
     good_events,
     parse_lines,
+    repaired_events,
+    resend_spans,
     round_trip_outcomes,
 )
 from clickyard.sinks.layout import (
@@ -28,12 +31,12 @@ from clickyard.sinks.quarantine import (
     accepted_path,
     check_nothing_lost,
     quarantine_path,
-    route,
+    route_feed,
 )
 from clickyard.sinks.text_feed import write_text_feed
 from clickyard.sources.fitted import events_from_profile, save_profile
 from clickyard.sources.synthetic import uniform_events
-from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, as_struct, read_stored
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored
 from clickyard.workspace import fresh_folder, materialize
 
 
@@ -45,16 +48,20 @@ def feed_batch_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store good events and bad lines apart; return the bad lines with their reasons."""
     output_dir = output_dir or fresh_folder(spark, "quarantine")
-    routed = route(
-        parse_lines(FEED_LINES.read(spark, data_dir)),
-        F.isnull("reason"),
-        as_struct(EVENT_SCHEMA).names,
-        as_struct(REFUSED_SCHEMA).names,
-    )
-    write_split(routed, output_dir, [OUTPUT])
+    write_split(route_feed(parse_lines(FEED_LINES.read(spark, data_dir))), output_dir, [OUTPUT])
     return read_stored(spark, quarantine_path(output_dir), REFUSED_SCHEMA)
 
 
+def feed_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events from lines that are glued together or have a decimal comma."""
+    return repaired_events(FEED_LINES.read(spark, data_dir))
+
+
+def feed_resend_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long lines keep being resent, and so how long a filter must remember them."""
+    return resend_spans(FEED_LINES.read(spark, data_dir))
+
+
 def feed_strict_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,13 +94,11 @@ def feed_to_day_table(
     """Load the feed into an event table with one file per event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "day-table")
     lines = FEED_LINES.read(spark, data_dir)
-    columns = as_struct(f"{EVENT_SCHEMA}, event_day date")
     parsed = parse_lines(lines).withColumn("event_day", day_of("ts"))
-    routed = route(parsed, F.isnull("reason"), columns.names, as_struct(REFUSED_SCHEMA).names)
-    write_aligned(routed, output_dir, [OUTPUT, "event_day"])
+    write_aligned(route_feed(parsed, "event_day"), output_dir, [OUTPUT, "event_day"])
     check_nothing_lost(spark, output_dir, lines.count())
     return (
-        read_with_files(spark, accepted_path(output_dir), columns)
+        read_with_files(spark, accepted_path(output_dir), f"{EVENT_SCHEMA}, event_day date")
         .groupBy("event_day")
         .agg(
             F.count("*").alias("row_count"),

@@ -13,7 +13,7 @@ WITH unwrapped AS (
                           ['sign', 'whole', 'part', 'power']) AS hex
     FROM unwrapped
 ), parsed AS (
-    SELECT line_id, connection_id, received_at, line, len(fields)::INTEGER AS field_count,
+    SELECT *, len(fields)::INTEGER AS field_count,
            fields[1] AS raw_ts, fields[2] AS customer_id, fields[3] AS event_type,
            fields[4] AS product_id,
            CASE WHEN raw_ts NOT LIKE '0000%' AND regexp_full_match(
@@ -40,6 +40,35 @@ BAD_LINES = f"""{WITH_PARSED_LINES}
 SELECT line_id, connection_id, line, field_count, reason FROM parsed WHERE reason IS NOT NULL
 """
 
+# Applies the feed's own rules a second time, to the records found in the bad lines.
+REPAIRED_EVENTS = rf"""
+WITH found AS (
+    SELECT line_id, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+    FROM (SELECT line_id, regexp_extract_all(line, '\([^()]*\)') AS records FROM ({BAD_LINES}))
+), mended AS (
+    SELECT *, len(string_split(record, ',')) = 6
+              AND regexp_matches(record, ',-?\d+,\d+(E-?\d+)?\)$') AS has_comma,
+           if(has_comma, regexp_replace(record, ',([^,]*)$', '.\1'), record) AS line
+    FROM found
+)
+SELECT line_id, record_no::INTEGER AS record_no,
+       if(has_comma, 'decimal_comma', 'framing') AS repair,
+       ts, customer_id, event_type, product_id, price
+FROM ({WITH_PARSED_LINES.replace("feed_lines", "mended")} FROM parsed)
+WHERE reason IS NULL AND ts IS NOT NULL
+"""
+
+RESEND_SPANS = f"""{WITH_PARSED_LINES}, resent AS (
+    SELECT count(*) - 1 AS resends, epoch_us(max(received_at)) - epoch_us(min(received_at)) AS span
+    FROM parsed WHERE reason IS NULL GROUP BY line HAVING count(*) > 1
+)
+SELECT CASE WHEN span <= 60e6 THEN 'minute' WHEN span <= 3600e6 THEN 'hour'
+            WHEN span <= 86400e6 THEN 'day' WHEN span <= 7 * 86400e6 THEN 'week'
+            ELSE 'longer' END AS band,
+       count(*) AS resent_lines, sum(resends)::BIGINT AS resends, max(span) AS max_span_micros
+FROM resent GROUP BY band
+"""
+
 CONNECTION_PROGRESS = f"""{WITH_PARSED_LINES}, counted AS (
     SELECT *, count(reason) OVER (PARTITION BY connection_id ORDER BY received_at, line_id) AS bad
     FROM parsed

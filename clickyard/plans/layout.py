@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from clickyard.functions.events import EVENT_TYPES
 from clickyard.functions.numbers import bucket_of
 from clickyard.functions.paths import name_node_gb
-from clickyard.operators.file_costs import dataset_costs, folder_rollup, plan_compaction
+from clickyard.operators.file_costs import (
+    dataset_costs,
+    folder_rollup,
+    plan_compaction,
+    unfinished_writes,
+)
 from clickyard.operators.id_ranges import id_extent
 from clickyard.sinks.layout import (
     data_files,
@@ -56,7 +61,7 @@ def range_sorted_write(
 ) -> DataFrame:
     """Store the records as 100 sorted id ranges of equal size; check them as they were stored."""
     output_dir = output_dir or fresh_folder(spark, "ranges")
-    write_sorted_ranges(ID_RECORDS.read(spark, data_dir), output_dir, ["id"])
+    write_sorted_ranges(ID_RECORDS.read(spark, data_dir), output_dir, "id")
     stored = spark.read.schema("id bigint, range_no int").parquet(output_dir)
     placed = stored.select(
         "*",
@@ -94,6 +99,11 @@ def dataset_file_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_costs(FILE_LISTING.read(spark, data_dir))
 
 
+def unfinished_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the data sets that a failed write left incomplete or littered with uncommitted files."""
+    return unfinished_writes(FILE_LISTING.read(spark, data_dir))
+
+
 def folder_file_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the files beneath every folder, to show where small files pile up."""
     return folder_rollup(FILE_LISTING.read(spark, data_dir))

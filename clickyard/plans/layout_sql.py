@@ -42,6 +42,20 @@ SELECT dataset, count(*) AS file_count, count(*) / 1e6 AS memory_gb,
 FROM files GROUP BY dataset
 """
 
+UNFINISHED_WRITES = f"""
+WITH {_FILES}, judged AS (
+    SELECT *, string_split(file_path, '/') AS parts,
+           list_contains(parts[:-2], '_temporary') AS left_over
+    FROM files
+)
+SELECT dataset, bool_or(parts[-1] = '_SUCCESS' AND NOT left_over) AS marked_complete,
+       count(*) FILTER (is_data AND NOT left_over) AS committed_files,
+       count(*) FILTER (left_over) AS leftover_files,
+       coalesce(sum(size_bytes) FILTER (left_over), 0)::BIGINT AS leftover_bytes,
+       max(modified_at) FILTER (left_over) AS last_leftover_at
+FROM judged GROUP BY dataset HAVING NOT marked_complete OR leftover_files > 0
+"""
+
 FOLDER_TOTALS = """
 WITH beneath AS (
     SELECT *, unnest(range(1, len(parts))) AS depth

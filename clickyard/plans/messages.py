@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.columns import as_struct
 from clickyard.functions.numbers import bucket_of
 from clickyard.operators.messages import (
     DECLARED_SCHEMA,
@@ -15,7 +16,7 @@ from clickyard.operators.messages import (
 )
 from clickyard.sinks.layout import data_files, read_with_files, write_aligned
 from clickyard.sinks.quarantine import OUTPUT, accepted_path, check_nothing_lost, route
-from clickyard.sources.tables import JSON_MESSAGES, as_struct
+from clickyard.sources.tables import JSON_MESSAGES
 from clickyard.workspace import fresh_folder
 
 
@@ -45,7 +46,7 @@ def json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_bucket_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load messages into buckets by number, quarantining those without one; describe the buckets."""
+    """Load messages into buckets by number, quarantining those without; describe the buckets."""
     output_dir = output_dir or fresh_folder(spark, "message-buckets")
     messages = JSON_MESSAGES.read(spark, data_dir)
     columns = as_struct(f"message_id bigint, {WIDE_SCHEMA}, bucket_no int")

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.functions.times import moment
 from clickyard.operators.events import customer_sequences, running_revenue, time_sequence
 from clickyard.operators.id_ranges import id_gaps, number_by_slice, overlapping_slices
 from clickyard.operators.ordering import with_increasing_id, with_row_number
@@ -73,8 +74,8 @@ def row_number_append(
 ) -> DataFrame:
     """Load the events in stages by logging time, each numbered on from what is already stored."""
     output_dir = output_dir or fresh_folder(spark, "numbered")
-    loads = cut_at(SHOP_EVENTS.read(spark, data_dir), "logged_at", cuts)
+    loads = cut_at(SHOP_EVENTS.read(spark, data_dir), "logged_at", [moment(cut) for cut in cuts])
     for load_no, load in enumerate(loads, start=1):
         labelled = load.withColumn("load_no", F.lit(load_no))
-        append_numbered(labelled, output_dir, "event_id", ["ts", "event_id"])
+        append_numbered(labelled, output_dir, "event_id", ["ts", "event_id"], cut_by="logged_at")
     return read_stored(spark, output_dir, "event_id bigint, load_no int, row_no bigint")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.events import EVENT_FIELDS, customer_number
 from clickyard.functions.times import day_of
+from clickyard.operators.copies import without_copies
 from clickyard.operators.events import lateness_profile, with_violations
 from clickyard.operators.percentiles import approximate_time_bounds
 from clickyard.operators.sampling import estimated_totals, first_rows, sample_by_key, sample_rows
@@ -47,7 +48,7 @@ def event_domain_validation(
 ) -> DataFrame:
     """Store valid and failing events apart; list every field that is outside its value range."""
     output_dir = output_dir or fresh_folder(spark, "validated")
-    events = SHOP_EVENTS.read(spark, data_dir).distinct()
+    events = without_copies(SHOP_EVENTS.read(spark, data_dir), "event_id")
     checked = with_violations(events)
     routed = route(checked, F.size("violations") == 0, events.columns, checked.columns)
     write_split(routed, output_dir, [OUTPUT])

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.sinks.layout import data_files, read_with_files
-from clickyard.sources.replay import cut_at, cut_evenly, replay
-from clickyard.sources.tables import FEED_LINES, JSON_MESSAGES, SHOP_EVENTS, Table, read_stored
+from clickyard.functions.times import moment
+from clickyard.sinks.layout import read_with_files
+from clickyard.sources.replay import replay, rough_cuts
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored
 from clickyard.streaming import views
 from clickyard.streaming.appends import start_day_table, start_line_numbering, start_resend_filter
 from clickyard.streaming.ingest import ingest_feed, read_events, read_quarantine, start_ingest
@@ -40,8 +41,8 @@ def stream_ingest_restart(
     """Drill a restart of the ingest partway through the feed; show where every line ended up."""
     output_dir = output_dir or fresh_folder(spark, "restart")
     table = f"{output_dir}/table"
-    deliveries = cut_at(FEED_LINES.read(spark, data_dir), "received_at", [restart_at])
-    replay(deliveries, f"{output_dir}/inbox", partial(start_ingest, output_dir=table))
+    lines, start = FEED_LINES.read(spark, data_dir), partial(start_ingest, output_dir=table)
+    replay(lines, "received_at", [moment(restart_at)], f"{output_dir}/inbox", start)
     events = read_events(spark, table).withColumn("accepted", F.lit(True))
     refused = read_quarantine(spark, table).withColumn("accepted", F.lit(False))
     return events.unionByName(refused, allowMissingColumns=True).select(
@@ -51,7 +52,7 @@ def stream_ingest_restart(
 
 def stream_latency_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the ingest's processing durations in micro-batches and record after record."""
-    return latency_trial(FEED_LINES.read(spark, data_dir))
+    return latency_trial(spark, FEED_LINES.path(data_dir))
 
 
 def stream_resend_dedup(
@@ -69,8 +70,9 @@ def stream_gapless_numbering(
     """Replay the feed in several deliveries, numbering its lines across batches and restarts."""
     output_dir = output_dir or fresh_folder(spark, "numbered-lines")
     table = f"{output_dir}/table"
-    parts = cut_evenly(FEED_LINES.read(spark, data_dir), "line_id", deliveries)
-    replay(parts, f"{output_dir}/inbox", partial(start_line_numbering, output_dir=table))
+    lines, start = FEED_LINES.read(spark, data_dir), partial(start_line_numbering, output_dir=table)
+    cuts = rough_cuts(lines, "line_id", deliveries)
+    replay(lines, "line_id", cuts, f"{output_dir}/inbox", start)
     return read_stored(spark, table, "line_id bigint, batch_no bigint, row_no bigint")
 
 
@@ -80,12 +82,13 @@ def stream_day_table(
     """Replay the events in several deliveries into a table by event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "streamed-days")
     table = f"{output_dir}/table"
-    parts = cut_evenly(SHOP_EVENTS.read(spark, data_dir), "logged_at", deliveries)
-    replay(parts, f"{output_dir}/inbox", partial(start_day_table, output_dir=table))
+    events, start = SHOP_EVENTS.read(spark, data_dir), partial(start_day_table, output_dir=table)
+    cuts = rough_cuts(events, "logged_at", deliveries)
+    replay(events, "logged_at", cuts, f"{output_dir}/inbox", start)
     columns = "event_id bigint, ts timestamp_ntz, event_day date, batch_no bigint"
     stored = read_with_files(spark, table, columns)
     # Several distinct counts in one aggregation would copy every row once for each of them.
-    events = stored.groupBy("event_day").agg(
+    days = stored.groupBy("event_day").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("event_count"),
         F.min("ts").alias("first_ts"),
@@ -97,47 +100,47 @@ def stream_day_table(
         .groupBy("day")
         .agg(F.count_distinct("batch_no").alias("batches"), F.count("*").alias("data_files"))
     )
-    return events.join(files, F.col("event_day").eqNullSafe(F.col("day"))).drop("day")
+    return days.join(files, F.col("event_day").eqNullSafe(F.col("day"))).drop("day")
 
 
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly counts of good and bad feed lines."""
-    return _catch_up(views.FEED_HEALTH, FEED_LINES, spark, data_dir, output_dir)
+    return _catch_up(views.FEED_HEALTH, spark, data_dir, output_dir)
 
 
 def stream_customer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each customer's event counts and spending, counting repeated events once."""
-    return _catch_up(views.CUSTOMER_TOTALS, SHOP_EVENTS, spark, data_dir, output_dir)
+    return _catch_up(views.CUSTOMER_TOTALS, spark, data_dir, output_dir)
 
 
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep rows and price sums by event hour and type, however late events come."""
-    return _catch_up(views.HOURLY_ACTIVITY, SHOP_EVENTS, spark, data_dir, output_dir)
+    return _catch_up(views.HOURLY_ACTIVITY, spark, data_dir, output_dir)
 
 
 def stream_open_carts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the contents of every customer's cart from events that arrive out of order."""
-    return _catch_up(views.OPEN_CARTS, SHOP_EVENTS, spark, data_dir, output_dir)
+    return _catch_up(views.OPEN_CARTS, spark, data_dir, output_dir)
 
 
 def stream_json_overflow_watch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a daily count per producer of numbers that have outgrown 32 bits."""
-    return _catch_up(views.JSON_OVERFLOWS, JSON_MESSAGES, spark, data_dir, output_dir)
+    return _catch_up(views.JSON_OVERFLOWS, spark, data_dir, output_dir)
 
 
 def _catch_up(
-    view: views.LiveView, source: Table, spark: SparkSession, data_dir: str, output_dir: str | None
+    view: views.LiveView, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     output_dir = output_dir or fresh_folder(spark, "view")
-    view.start(source.stream(spark, data_dir), output_dir).awaitTermination()
+    view.start(view.source.stream(spark, data_dir), output_dir).awaitTermination()
     return view.read(spark, output_dir)

@@ -22,7 +22,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut a data set into: the shuffle width, but at least one per core."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    shuffle_width = int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickyard import folders
-from clickyard.functions.numbers import quotient
+from clickyard.columns import as_struct
+from clickyard.functions.numbers import interval_of, quotient
 from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_row_number
+from clickyard.operators.ordering import equal_cuts
 from clickyard.session import session_settings, task_count
 from clickyard.sinks.swap import replacing_output
-from clickyard.sources.tables import as_struct, no_rows
+from clickyard.sources.tables import no_rows
 from clickyard.workspace import materialize, scratch_space
 
 # Beyond this much shuffled data, one file and the one task behind it are no longer workable.
@@ -95,19 +96,16 @@ def write_capped(rows: DataFrame, path: str, key: str, max_file_rows: int) -> No
         write_table(dealt.select(rows.columns), path, [key], max_file_rows=max_file_rows)
 
 
-def write_sorted_ranges(
-    rows: DataFrame, path: str, order: Sequence[str], ranges: int = 100
-) -> None:
-    """Write disjoint ranges of equal size as folders ``range_no=0`` and up, every file sorted.
+def write_sorted_ranges(rows: DataFrame, path: str, key: str, ranges: int = 100) -> None:
+    """Write disjoint ranges of a unique key, equal in size, as folders ``range_no=0`` and up.
 
-    Numbering has already brought neighbouring rows together, so no second shuffle is needed. A
-    range that spans several tasks gets a file from each.
+    Whole rows are shuffled and written only once. A range that spans several tasks gets a file
+    from each, and in the order of their names these files are sorted throughout.
     """
-    with scratch_space(rows.sparkSession):
-        numbered = with_row_number(rows, order, "_place", start=0)
-        range_no = quotient(F.col("_place") * ranges, max(rows.count(), 1)).cast("int")
-        ranged = numbered.select(*rows.columns, range_no.alias("range_no"))
-        write_table(ranged.sortWithinPartitions("range_no", *order), path, ["range_no"])
+    range_no = interval_of(F.col(key), equal_cuts(rows, key, ranges))
+    ordered = rows.repartitionByRange(task_count(rows.sparkSession), key)
+    ranged = ordered.withColumn("range_no", range_no).sortWithinPartitions("range_no", key)
+    write_table(ranged, path, ["range_no"])
 
 
 def read_with_files(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -6,18 +6,22 @@ stopped and run again, and changes nothing when it is repeated.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.operators.columns import named
+from clickyard import folders
+from clickyard.columns import literal_like, named
+from clickyard.operators.copies import without_copies
 from clickyard.operators.file_costs import TARGET_FILE_BYTES
 from clickyard.operators.ordering import with_row_number
 from clickyard.sinks.layout import write_aligned, write_table
-from clickyard.sinks.swap import finish_pending, partition_folders, replacing_folders
+from clickyard.sinks.swap import finish_pending, replacing_folders
 from clickyard.sources.listing import list_data_files
 from clickyard.sources.tables import read_stored
 from clickyard.workspace import materialize, scratch_space
 
+_LOAD_KEY = "from_row_no"
+
 
 def compact_table(spark: SparkSession, table: str, key: str) -> int:
     """Rewrite every folder of several small files as one file. Returns how many were rewritten."""
@@ -54,55 +58,73 @@ def merge_new_rows(delivery: DataFrame, table: str, id_column: str, key: str) ->
     return len(changed)
 
 
-def append_numbered(load: DataFrame, table: str, id_column: str, order: Sequence[str]) -> None:
+def append_numbered(
+    load: DataFrame, table: str, id_column: str, order: Sequence[str], cut_by: str | None = None
+) -> None:
     """Give the ids that have no ``row_no`` yet the next ones in ``order``, and store them.
 
     Rows with the same id must be copies. A load enters the table as one folder, all or nothing,
     so the stored numbers never have a gap.
+
+    ``cut_by`` names a column in which loads hardly overlap, by default the id. Known ids are looked
+    for only within the load's span of it, which spares reading the table's whole history.
     """
     spark = load.sparkSession
     finish_pending(spark, table)
-    stored = read_stored(spark, table, load.select(id_column).schema.add("row_no", "long"))
-    start = (stored.agg(F.max("row_no")).first()[0] or 0) + 1
+    stored = read_stored(spark, table, load.schema)
+    start = 1
+    if loads := folders.partition_numbers(spark, table, _LOAD_KEY):
+        last_load = read_stored(spark, f"{table}/{_LOAD_KEY}={loads[-1]}", "row_no bigint")
+        start += last_load.agg(F.max("row_no")).first()[0]
+        stored = stored.filter(_within_span(load, cut_by or id_column))
     with scratch_space(spark):
         numbered = with_row_number(_unknown(load, stored, id_column), order, start=start)
         with replacing_folders(spark, table) as staging:
-            write_table(numbered.withColumn("from_row_no", F.lit(start)), staging, ["from_row_no"])
+            write_table(numbered.withColumn(_LOAD_KEY, F.lit(start)), staging, [_LOAD_KEY])
 
 
 def _unknown(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """One row for each id that is not stored. The join reuses the shuffle that drops the copies."""
-    return rows.dropDuplicates([id_column]).join(stored.select(id_column), id_column, "left_anti")
+    return without_copies(rows, id_column).join(stored.select(id_column), id_column, "left_anti")
+
+
+def _within_span(rows: DataFrame, column: str) -> Column:
+    """A filter on literals, which lets Spark skip files by their statistics."""
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (literal_like(rows, column, end) for end in ends)
+    return F.col(column).between(least, greatest) | F.isnull(column)
 
 
 def _folder_values(rows: DataFrame, key: str) -> list:
-    """One value per folder: never more than Spark itself keeps in order to plan the table's scan."""
+    """One value per folder: no more than Spark itself keeps in order to plan the table's scan."""
     return [row[key] for row in rows.select(key).distinct().collect()]
 
 
 def _in_folders(stored: DataFrame, key: str, values: Sequence) -> DataFrame:
     """A filter on literals, which lets Spark skip all other folders."""
-    named = F.col(key).isin([value for value in values if value is not None])
-    return stored.filter(named | F.isnull(key) if None in values else named)
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return stored.filter(listed | F.isnull(key) if None in values else listed)
 
 
 def _rewrite(rows: DataFrame, table: str, key: str, may_add_folders: bool) -> None:
     spark = rows.sparkSession
     with replacing_folders(spark, table) as staging:
         write_aligned(rows, staging, [key])
-        if _fingerprint(read_stored(spark, staging, rows.schema)) != _fingerprint(rows):
+        if not _same_rows(read_stored(spark, staging, rows.schema), rows):
             raise RuntimeError(f"the rows in {staging} differ from their source; {table} is intact")
-        if not may_add_folders:
-            strangers = set(partition_folders(spark, staging)) - set(partition_folders(spark, table))
-            if strangers:
-                raise RuntimeError(f"{table} spells these folders differently: {sorted(strangers)}")
+        added = {*folders.partitions_in(spark, staging)} - {*folders.partitions_in(spark, table)}
+        if added and not may_add_folders:
+            raise RuntimeError(f"{table} spells these folders differently: {sorted(added)}")
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The row count and a sum of row hashes, which is the same for any order of the same rows."""
+def _same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Compare row counts and sums of row hashes, which needs neither an order nor a join."""
     # Spark cannot hash maps, and it skips nulls, so which values are null is hashed as well.
     values = [
-        F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in rows.dtypes
+        F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in left.dtypes
     ]
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(20,0)")
+    signed = left.select(F.lit(1).alias("rows"), row_hash.alias("hash")).union(
+        right.select(F.lit(-1), -row_hash)
+    )
+    return not any(signed.agg(F.sum("rows"), F.sum("hash")).first())

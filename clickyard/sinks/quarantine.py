@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.columns import as_struct
+from clickyard.operators.feed import EVENT_SCHEMA, REFUSED_SCHEMA
 from clickyard.sources.tables import read_stored
 
 OUTPUT = "output"
@@ -36,6 +38,12 @@ def route(
     return labelled.select(OUTPUT, *map(in_its_output, names))
 
 
+def route_feed(parsed: DataFrame, *further: str) -> DataFrame:
+    """Route parsed feed lines. Good ones keep their event and any ``further`` columns."""
+    event_columns = [*as_struct(EVENT_SCHEMA).names, *further]
+    return route(parsed, F.isnull("reason"), event_columns, as_struct(REFUSED_SCHEMA).names)
+
+
 def accepted_path(path: str) -> str:
     return f"{path}/{OUTPUT}={ACCEPTED}"
 

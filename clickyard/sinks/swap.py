@@ -72,13 +72,8 @@ def put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
     folders.move(spark, new, live)
 
 
-def partition_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the ``key=value`` folders directly under ``path``."""
-    return [name for name in folders.names_in(spark, path) if "=" in name]
-
-
 def _swap_in(spark: SparkSession, table: str, change: str) -> None:
-    for folder in partition_folders(spark, f"{change}/new"):
+    for folder in folders.partitions_in(spark, f"{change}/new"):
         put_in_place(spark, f"{change}/new/{folder}", f"{table}/{folder}", f"{change}/old/{folder}")
     folders.make_marker(spark, f"{change}/{_DONE}")
     spark.catalog.refreshByPath(table)

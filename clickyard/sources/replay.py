@@ -1,16 +1,15 @@
-"""Playing a stored table back to a streaming job, for backfills and restart drills."""
+"""Playing a stored table back to a job piece by piece, for backfills and restart drills."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
-from clickyard.functions.times import moment
+from clickyard.columns import literal_like
+from clickyard.functions.numbers import interval_of
 from clickyard.sinks.layout import is_complete, write_split
 from clickyard.sources.tables import stream_files
 
@@ -18,43 +17,45 @@ _DELIVERY = "delivery"
 _SAMPLE_PER_DELIVERY = 300
 
 
-def cut_at(rows: DataFrame, column: str, cuts: Sequence[int | datetime]) -> list[DataFrame]:
+def cut_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFrame]:
     """Split all rows into consecutive deliveries; each cut opens a new one. Nulls come first."""
     if not cuts:
         return [rows]
     value = F.col(column)
-    starts = [moment(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
     return [
-        rows.filter(value.isNull() | (value < starts[0])),
-        *(rows.filter((value >= low) & (value < high)) for low, high in pairwise(starts)),
-        rows.filter(value >= starts[-1]),
+        rows.filter(value.isNull() | (value < cuts[0])),
+        *(rows.filter((value >= low) & (value < high)) for low, high in pairwise(cuts)),
+        rows.filter(value >= cuts[-1]),
     ]
 
 
-def cut_evenly(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
-    """Split all rows into deliveries of about equal size, at cuts taken from a small sample."""
+def rough_cuts(rows: DataFrame, column: str, deliveries: int) -> list[Column]:
+    """Cuts for deliveries of about equal size, taken from a sample of a few hundred values each."""
     wanted = deliveries * _SAMPLE_PER_DELIVERY
     sample = rows.select(column).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
-    values = sorted({value for (value,) in sample.dropna().collect()})
-    places = range(1, deliveries) if values else []
-    return cut_at(rows, column, [values[len(values) * place // deliveries] for place in places])
+    values = sorted(set(sample.dropna().select(column, F.col(column).cast("string")).collect()))
+    places = [len(values) * no // deliveries for no in range(1, deliveries)] if values else []
+    return [literal_like(rows, column, values[place][1]) for place in places]
 
 
 def replay(
-    deliveries: Sequence[DataFrame], inbox: str, start_job: Callable[[DataFrame], StreamingQuery]
+    rows: DataFrame,
+    column: str,
+    cuts: Sequence[Column],
+    inbox: str,
+    start_job: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Put one delivery after the other into ``inbox``, and run the job anew after each.
+    """Put the rows into ``inbox`` one delivery at a time, and run a streaming job after each.
 
     Every run but the first is a restart from the job's saved progress. A delivery that already
     lies in the inbox is not sent again, so an interrupted replay can simply be repeated.
     """
-    spark = deliveries[0].sparkSession
-    numbered = dict(enumerate(deliveries, start=1))
+    spark = rows.sparkSession
     waiting = f"{inbox}/waiting"
     if not is_complete(spark, waiting):
-        labelled = (rows.withColumn(_DELIVERY, F.lit(no)) for no, rows in numbered.items())
-        write_split(reduce(DataFrame.unionByName, labelled), waiting, [_DELIVERY])
-    for no, rows in numbered.items():
+        labelled = rows.withColumn(_DELIVERY, interval_of(F.col(column), cuts))
+        write_split(labelled, waiting, [_DELIVERY])
+    for no in range(len(cuts) + 1):
         if folders.exists(spark, f"{waiting}/{_DELIVERY}={no}"):
             folders.move(spark, f"{waiting}/{_DELIVERY}={no}", f"{inbox}/{_DELIVERY}-{no}")
         start_job(stream_files(spark, f"{inbox}/{_DELIVERY}-*", rows.schema)).awaitTermination()

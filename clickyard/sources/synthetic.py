@@ -23,6 +23,8 @@ EVENTS_PER_TASK = 5_000_000
 
 def event_numbers(spark: SparkSession, count: int, partitions: int | None = None) -> DataFrame:
     """``event_no`` from 0 to ``count - 1``, in as many tasks as that count calls for."""
+    if count < 0:
+        raise ValueError("cannot make a negative number of events")
     partitions = partitions or max(spark.sparkContext.defaultParallelism, count // EVENTS_PER_TASK)
     return spark.range(0, count, numPartitions=partitions).toDF("event_no")
 
@@ -36,13 +38,24 @@ def uniform_events(
     seed: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Make ``count`` events whose fields are uniform and independent of each other.
+    """Make ``count`` events with :func:`draw_events`. They do not depend on ``partitions``."""
+    return draw_events(event_numbers(spark, count, partitions), start, end, max_price, seed)
+
+
+def draw_events(
+    numbers: DataFrame,
+    start: datetime = FEED_START,
+    end: datetime = FEED_END,
+    max_price: float = MAX_PRICE,
+    seed: int = 0,
+) -> DataFrame:
+    """For each ``event_no`` of a table or stream, an event with uniform, independent fields.
 
     Times are whole milliseconds from ``start`` to ``end``, both included. Prices stay below
-    ``max_price``. The rows depend on the seed but not on ``partitions``.
+    ``max_price``. An event depends on nothing but its number and the seed.
     """
-    if count < 0 or end < start or not max_price > 0:
-        raise ValueError("need count >= 0, start <= end and max_price > 0")
+    if end < start or not max_price > 0:
+        raise ValueError("need start <= end and max_price > 0")
     event_no = F.col("event_no")
 
     def pick(purpose: str, choices: int) -> Column:
@@ -50,7 +63,7 @@ def uniform_events(
 
     instants = (end - start) // timedelta(milliseconds=1) + 1
     event_type = F.get(F.lit(list(EVENT_TYPES)), pick("type", len(EVENT_TYPES)).cast("int"))
-    return event_numbers(spark, count, partitions).select(
+    return numbers.select(
         event_no,
         millis_after(start, pick("time", instants)).alias("ts"),
         _prefixed(CUSTOMER_PREFIX, pick("customer", CUSTOMERS) + 1).alias("customer_id"),

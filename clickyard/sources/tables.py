@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickyard import folders
-from clickyard.operators.columns import named
+from clickyard.columns import as_struct, named
 from clickyard.session import task_count
 
 BATCH_BYTES_PER_TASK = 128 << 20
 
+# By default a stream silently skips a file that is a week older than the newest one it has seen,
+# which is just what a backfill moved into the folder looks like.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -64,7 +68,7 @@ def stream_files(
 
     A backlog is worked off in batches of bounded size, never in one.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -83,10 +87,7 @@ def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> Dat
     return spark.read.schema(columns).parquet(path).select(*map(named, columns.names))
 
 
-def as_struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that, unlike ``createDataFrame([])``, needs no Python worker."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls)

@@ -9,7 +9,7 @@ from clickyard.operators.ordering import with_row_number
 from clickyard.sinks.layout import write_aligned
 from clickyard.sources.tables import read_stored
 from clickyard.streaming.dedup import first_copies
-from clickyard.streaming.runner import BATCH_NO, append_batch, start_job, stored_batches
+from clickyard.streaming.runner import BATCH_NO, append_batch, start_job
 from clickyard.workspace import scratch_space
 
 
@@ -59,9 +59,9 @@ def start_day_table(events: DataFrame, output_dir: str, every: str | None = None
 
 
 def _highest_number_before(spark: SparkSession, table: str, batch_no: int) -> int:
-    earlier = [stored for stored in stored_batches(spark, table) if stored < batch_no]
-    for stored in reversed(earlier):
-        numbers = read_stored(spark, f"{table}/{BATCH_NO}={stored}", "row_no bigint")
+    """Reads only the last batch that had rows, however long the job has been running."""
+    for earlier in reversed(range(batch_no)):
+        numbers = read_stored(spark, f"{table}/{BATCH_NO}={earlier}", "row_no bigint")
         if highest := numbers.agg(F.max("row_no")).first()[0]:
             return highest
     return 0

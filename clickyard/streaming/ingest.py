@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clickyard import folders
 from clickyard.operators.feed import EVENT_SCHEMA, REFUSED_SCHEMA, parse_lines
 from clickyard.sinks.layout import write_split
-from clickyard.sinks.quarantine import OUTPUT, accepted_path, quarantine_path, route
-from clickyard.sources.tables import FEED_LINES, as_struct, read_stored, stream_files
+from clickyard.sinks.quarantine import OUTPUT, accepted_path, quarantine_path, route_feed
+from clickyard.sources.tables import FEED_LINES, read_stored, stream_files
 from clickyard.sources.text_feed import stream_text_feed
 from clickyard.streaming.runner import BATCH_NO, append_batch, start_job
 
-_EVENT_TABLE = f"{EVENT_SCHEMA}, processing_duration double, run_no int, {BATCH_NO} bigint"
+_STAMPED_EVENT = f"{EVENT_SCHEMA}, processing_duration double"
+_EVENT_TABLE = f"{_STAMPED_EVENT}, run_no int, {BATCH_NO} bigint"
 _QUARANTINE = f"{REFUSED_SCHEMA}, run_no int, {BATCH_NO} bigint"
 
 
@@ -25,35 +26,36 @@ def ingest_feed(
     text: bool = False,
     every: str | None = None,
     files_per_batch: int | None = None,
+    show_rows: int = 0,
 ) -> StreamingQuery:
     """Start the ingest on the files at ``source``: Parquet like ``feed_lines``, or plain text."""
     if text:
         lines = stream_text_feed(spark, source, files_per_batch)
     else:
         lines = stream_files(spark, source, FEED_LINES.schema, files_per_batch=files_per_batch)
-    return start_ingest(lines, output_dir, every)
+    return start_ingest(lines, output_dir, every, show_rows)
 
 
-def start_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    lines: DataFrame, output_dir: str, every: str | None = None, show_rows: int = 0
+) -> StreamingQuery:
     """Store each line of a stream exactly once: as an event, or in quarantine with a reason.
 
     ``processing_duration`` is the milliseconds from the start of this run until the line was
-    parsed. It grows with uptime and is not a latency. ``run_no`` counts the job's starts.
+    parsed. It grows with uptime and is not a latency. ``run_no`` counts the job's starts. With
+    ``show_rows``, that many of each batch's events are also printed in full.
     """
     started_ms = time.time_ns() // 1_000_000
     run_no = _register_run(lines.sparkSession, output_dir)
-    routed = route(
-        parse_lines(lines),
-        F.isnull("reason"),
-        as_struct(EVENT_SCHEMA).names,
-        as_struct(REFUSED_SCHEMA).names,
-    )
-    stamped = routed.withColumns(
+    stamped = route_feed(parse_lines(lines)).withColumns(
         {"processing_duration": _millis_since(started_ms), "run_no": F.lit(run_no)}
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:
         append_batch(batch, batch_no, output_dir, OUTPUT, write_split)
+        if show_rows:
+            stored = f"{accepted_path(output_dir)}/{BATCH_NO}={batch_no}"
+            read_stored(batch.sparkSession, stored, _STAMPED_EVENT).show(show_rows, truncate=False)
 
     return start_job(stamped, output_dir, store, "update", every)
 

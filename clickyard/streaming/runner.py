@@ -9,13 +9,13 @@ failed attempt wrote.
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
 from clickyard.session import session_settings
 from clickyard.sinks.layout import write_table
-from clickyard.sinks.swap import new_change, partition_folders, put_in_place
+from clickyard.sinks.swap import new_change, put_in_place
 
 BATCH_NO = "batch_no"
 
@@ -31,6 +31,10 @@ _STATE_DEFAULTS = {
 }
 
 
+def progress_path(output_dir: str) -> str:
+    return f"{output_dir}/_progress"
+
+
 def start_job(
     rows: DataFrame,
     output_dir: str,
@@ -51,7 +55,7 @@ def start_job(
         return (
             rows.writeStream.outputMode(output_mode)
             .foreachBatch(store_batch)
-            .option("checkpointLocation", f"{output_dir}/_progress")
+            .option("checkpointLocation", progress_path(output_dir))
             .trigger(**trigger)
             .start()
         )
@@ -72,12 +76,6 @@ def append_batch(
     change = new_change(table)
     with folders.temporary_folder(spark, table, "_batch") as staging:
         write(rows, staging, [key] if key else [])
-        for folder in partition_folders(spark, staging) if key else [""]:
+        for folder in folders.partitions_in(spark, staging) if key else [""]:
             home = posixpath.join(folder, f"{BATCH_NO}={batch_no}")
             put_in_place(spark, f"{staging}/{folder}", f"{table}/{home}", f"{change}/old/{home}")
-
-
-def stored_batches(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the ``batch_no=N`` folders under ``path``, ascending."""
-    names = (name.partition("=") for name in folders.names_in(spark, path))
-    return sorted(int(value) for key, _, value in names if key == BATCH_NO)

@@ -5,42 +5,62 @@ that take one record after the other and never wait for each other, is had from
 over the whole feed. Both runs use the same ingest, which reads the clock once per record.
 """
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.operators.run_logs import latency_summary
-from clickyard.sinks.layout import write_table
+from clickyard.sinks.layout import write_split
+from clickyard.sources.tables import FEED_LINES, read_stored
 from clickyard.streaming.ingest import ingest_feed, read_events
 from clickyard.streaming.runner import BATCH_NO
 from clickyard.workspace import fresh_folder
 
+_ALL_FILES = 2**31 - 1
 
-def latency_trial(lines: DataFrame, batches: int = 4) -> DataFrame:
-    """Ingest the same files both ways, and compare the lines' processing durations.
 
-    One row per ``mode`` gives its batches and the least, mean, median, 99th percentile and greatest
-    of its durations in milliseconds. The modes run one after the other, so in a fresh session the
-    first, ``per_record``, also pays for warming up.
+def latency_trial(spark: SparkSession, source: str, batches: int = 4) -> DataFrame:
+    """Ingest the feed at ``source`` both ways, and compare the lines' processing durations.
+
+    One row per ``mode`` gives its lines and batches and the least, mean, median, 99th percentile
+    and greatest of its durations in milliseconds. The modes run one after the other, so in a fresh
+    session the first, ``per_record``, also pays for warming up.
     """
-    spark = lines.sparkSession
     work = fresh_folder(spark, "latency-trial")
-    # Each batch gets enough files to be worked on as widely as the feed itself.
-    batch_files = max(lines.rdd.getNumPartitions(), 1)
-    files = batch_files * batches
-    write_table(lines.repartition(files, "line_id"), f"{work}/feed")
-
+    pieces, piece_count = _cut_files(spark, source, f"{work}/pieces", batches)
+    modes = {
+        "per_record": (source, _ALL_FILES),
+        "micro_batch": (pieces, math.ceil(piece_count / batches)),
+    }
     runs = []
-    for mode, files_per_batch in {"per_record": files, "micro_batch": batch_files}.items():
+    for mode, (files, files_per_batch) in modes.items():
         output_dir = f"{work}/{mode}"
-        job = ingest_feed(spark, f"{work}/feed", output_dir, files_per_batch=files_per_batch)
-        job.awaitTermination()
+        ingest_feed(spark, files, output_dir, files_per_batch=files_per_batch).awaitTermination()
         runs.append(read_events(spark, output_dir).withColumn("mode", F.lit(mode)))
+    return _durations_by_mode(reduce(DataFrame.unionByName, runs))
+
+
+def _cut_files(spark: SparkSession, source: str, path: str, batches: int) -> tuple[str, int]:
+    """Cut every task's lines into one file per batch, so that a batch is as wide as the feed.
+
+    Returns a pattern for these files, and their number.
+    """
+    lines = read_stored(spark, source, FEED_LINES.schema)
+    piece = F.pmod(F.xxhash64("line_id"), F.lit(batches))
+    write_split(lines.withColumn("piece", piece), path, ["piece"])
+    return f"{path}/piece=*", len(read_stored(spark, path, FEED_LINES.schema).inputFiles())
+
 
-    return latency_summary(
-        reduce(DataFrame.unionByName, runs).withColumnRenamed("processing_duration", "latency_ms"),
-        "mode",
+def _durations_by_mode(events: DataFrame) -> DataFrame:
+    duration = F.col("processing_duration")
+    percentiles = F.percentile_approx(duration, [0.5, 0.99])
+    return events.groupBy("mode").agg(
+        F.count("*").alias("line_count"),
         (F.max(BATCH_NO) + 1).alias("batches"),
-        F.min("latency_ms").alias("min_ms"),
+        F.min(duration).alias("min_ms"),
+        F.avg(duration).alias("mean_ms"),
+        percentiles[0].alias("p50_ms"),
+        percentiles[1].alias("p99_ms"),
+        F.max(duration).alias("max_ms"),
     )

@@ -7,19 +7,25 @@ Folders older than the newest snapshot are no longer read, and may be expired by
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickyard import folders
+from clickyard.columns import as_struct
 from clickyard.sinks.layout import is_complete
-from clickyard.sources.tables import as_struct, no_rows
-from clickyard.streaming.runner import BATCH_NO, append_batch, stored_batches
+from clickyard.sources.tables import no_rows
+from clickyard.streaming.runner import BATCH_NO, append_batch
 
 DELETED = "deleted"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
+    """The table at ``path``, with the columns of ``schema`` and one row per value of ``keys``."""
+
     path: str
     schema: str
     keys: Sequence[str]
@@ -57,13 +63,11 @@ class UpsertTable:
         return f"{self.path}/{kind}/{BATCH_NO}={batch_no}"
 
     def _current_folders(self, spark: SparkSession) -> list[str]:
-        """The newest complete snapshot, if there is one, and the complete changes after it."""
-        current, folded = [], -1
-        for batch_no in reversed(stored_batches(spark, f"{self.path}/snapshots")):
-            if is_complete(spark, self._folder("snapshots", batch_no)):
-                current, folded = [self._folder("snapshots", batch_no)], batch_no
-                break
-        for batch_no in stored_batches(spark, f"{self.path}/changes"):
-            if batch_no > folded and is_complete(spark, self._folder("changes", batch_no)):
-                current.append(self._folder("changes", batch_no))
-        return current
+        """The newest snapshot, if there is one, and the complete changes after it.
+
+        Batches are numbered without gaps, so the long history of changes is never listed.
+        """
+        newest = folders.partition_numbers(spark, f"{self.path}/snapshots", BATCH_NO)[-1:]
+        later = (self._folder("changes", no) for no in count(max(newest, default=-1) + 1))
+        changes = takewhile(partial(is_complete, spark), later)
+        return [*(self._folder("snapshots", no) for no in newest), *changes]

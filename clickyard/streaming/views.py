@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickyard.operators.events import customer_totals, hourly_activity, last_cart_moves
 from clickyard.operators.feed import hourly_health
 from clickyard.operators.messages import daily_overflows
+from clickyard.sources.tables import FEED_LINES, JSON_MESSAGES, SHOP_EVENTS, Table
 from clickyard.streaming.dedup import first_copies
 from clickyard.streaming.runner import start_job
 from clickyard.streaming.upserts import DELETED, UpsertTable
@@ -21,8 +22,9 @@ from clickyard.streaming.upserts import DELETED, UpsertTable
 
 @dataclass(frozen=True)
 class LiveView:
-    """An aggregation together with the shape of the table that holds its result."""
+    """An aggregation of rows like those of ``source``, and the shape of its result table."""
 
+    source: Table
     aggregate: Callable[[DataFrame], DataFrame]
     schema: str
     keys: Sequence[str]
@@ -48,29 +50,41 @@ def _cart_changes(events: DataFrame) -> DataFrame:
 
 
 FEED_HEALTH = LiveView(
+    FEED_LINES,
     hourly_health,
     "arrival_hour timestamp_ntz, good_lines bigint, bad_price bigint, bad_field_count bigint",
     ["arrival_hour"],
 )
 CUSTOMER_TOTALS = LiveView(
+    SHOP_EVENTS,
     _totals_without_copies,
     "customer_id string, event_count bigint, page_views bigint, cart_adds bigint, "
     "cart_removes bigint, purchases bigint, spend double, last_ts timestamp_ntz",
     ["customer_id"],
 )
 HOURLY_ACTIVITY = LiveView(
+    SHOP_EVENTS,
     hourly_activity,
     "event_hour timestamp_ntz, event_type string, row_count bigint, price_sum double",
     ["event_hour", "event_type"],
 )
 OPEN_CARTS = LiveView(
+    SHOP_EVENTS,
     _cart_changes,
     "customer_id string, product_id string, event_id bigint, added_at timestamp_ntz, price double",
     ["customer_id", "product_id"],
 )
 JSON_OVERFLOWS = LiveView(
+    JSON_MESSAGES,
     daily_overflows,
     "producer string, arrival_day date, messages bigint, overflows bigint, "
     "first_overflow_at timestamp_ntz",
     ["producer", "arrival_day"],
 )
+VIEWS = {
+    "feed_health": FEED_HEALTH,
+    "customer_totals": CUSTOMER_TOTALS,
+    "hourly_activity": HOURLY_ACTIVITY,
+    "open_carts": OPEN_CARTS,
+    "json_overflows": JSON_OVERFLOWS,
+}

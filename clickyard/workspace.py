@@ -11,6 +11,10 @@ from clickyard import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Most intermediate tables are sorted. Parquet's delta encodings store those in a fraction of the
+# bytes, and no outside reader has to understand them.
+_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -42,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**_DELTA_ENCODING).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -29,15 +29,17 @@ ODD_TIMES = [
     datetime(9999, 12, 31, 23, 59, 59, 999997),
 ]
 ODD_CUSTOMERS = [
-    *(None, "", "null", "CId", "CId0", "CId007", "CId7", "CId7\n", " CId7", "cid7", "CId-7", "gäst"),
-    *("CId１７", "CId" + "9" * 18, "CId" + "9" * 19, f"CId{17 + 20 * 2**55}"),
+    *(None, "", "null", "CId", "CId0", "CId007", "CId7", "CId7\n", " CId7", "cid7", "CId-7"),
+    *("gäst", "CId１７", "CId" + "9" * 18, "CId" + "9" * 19, f"CId{17 + 20 * 2**55}"),
 ]
 ODD_TYPES = [None, "", "purchase", "Purchase ", "Añadir", "other"]
 ODD_PRODUCTS = [None, "", "PId0", "PId01", "PId10000", "PId10001", "PId1,2", "PId\r1", "(PId1)"]
 ODD_PRICES = [None, NAN, INFINITY, -INFINITY, 0.0, -1.5, 100.0, 1e-3, 9.99e-4, 1e7, 2e23, 2.0**-44]
 ODD_LINES = [
     *(None, "", "()", "(", ")", ",,,,", "PING", "(a,b,c,d)", "(a,b,c,d,)", "(a,b,c,d,1,2)"),
-    *(",,,,1", "((a,b,c,d,1))", "(a,b,c,d,1),", "(a,b,c,d,1,,)", "(ä,ö,ü,€,1)", "(a,b,c,d,1)\n"),
+    *(",,,,1", "((a,b,c,d,1))", "(a,b,c,d,1),", "(a,b,c,d,1,,)", "(ä,ö,ü,€,1)"),
+    *("(a,b,c,d,1)\n", "(2024-01-01 00:00:00.0,b,c,d,-2,5E-4)", "(2024-01-01 00:00:00,b,c,d,1) "),
+    "(2024-01-01 00:00:01,b,c,d,1.5)(2024-01-01 00:00:02,b,c,d,2,5)(2024-01-01 00:00:03,b,c,d,3",
     *("a,b,c,d,inf", "a,b,c,d,nan", "a,b,c,d,-Infinity", "a,b,c,d,NaN", "a,b,c,d, 7.5d\t"),
     *("a,b,c,d,0x1.8p1", "a,b,c,d,1 ", "a,b,c,d,１", "x" * 30000),
     *("2024-02-30 00:00:00,b,c,d,1", "2024-01-01 24:00:00,b,c,d,1", "2024-01-01T00:00:00,b,c,d,1"),
@@ -49,10 +51,14 @@ ODD_NUMBERS = [
 ]
 ODD_PAYLOADS = [
     *(None, "", " \n", "{}", "[]", "null", "7", '"ok"', '[{"foo":"a","number":1}]', '{"foo":"a"'),
-    *('{"number":1,"foo":{"a":tru}}', '{"Number":1,"FOO":"a"}', '{"foo":{"a":[1,"é"]},"a.b":null}'),
-    *('{"foo":" a\\n\\u00e9","n\\u0075mber":5}', '{"foo":7,"ratio":1}', '{"ratio":0.5,"":true}'),
+    *('{"number":1,"foo":{"a":tru}}', '{"Number":1,"FOO":"a"}', '{"ratio":0.5,"":true}'),
+    *('{"foo":{"a":[1,"é"]},"a.b":null}', '{"foo":7,"ratio":1}'),
+    '{"foo":" a\\n\\u00e9","n\\u0075mber":5}',
+]
+ODD_PATHS = [
+    *("top", "/root_file", "//double//slash", "/ends/in/", "/é/ü/z", "/é/\U0001f600", "/é/￮"),
+    *("_temporary/0/part", "/named/_temporary", "/not/my_temporary/_SUCCESS"),
 ]
-ODD_PATHS = ["top", "/root_file", "//double//slash", "/ends/in/", "/é/ü/z", "/é/\U0001f600", "/é/￮"]
 
 
 def store_awkward_tables(data_dir: Path, seed: int = 0) -> str:

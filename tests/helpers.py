@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickyard.sources.tables import TABLES, Table, as_struct
+from clickyard.columns import as_struct
+from clickyard.sources.tables import TABLES, Table
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(as_struct(schema))
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -28,8 +28,8 @@ WHERE date_trunc('month', ts) = '2024-01-01' AND price >= 0 AND price < 100
 def profile_classes(events: list[tuple]) -> Counter:
     return Counter(
         label
-        for _, ts, customer, event_type, product_id, price in events
-        for label in enumerate([customer, product_id, ts.date(), ts.hour, (event_type, price // 10)])
+        for _, ts, customer, kind, product_id, price in events
+        for label in enumerate([customer, product_id, ts.date(), ts.hour, (kind, price // 10)])
     )
 
 

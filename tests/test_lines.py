@@ -101,7 +101,7 @@ def test_prices_are_written_with_the_fewest_digits(spark):
     any_bits = (struct.unpack("d", draw.randbytes(8))[0] for _ in range(5000))
     prices = [price for price in any_bits if math.isfinite(price)]
     prices += [10 ** draw.uniform(-5, 25) for _ in range(5000)] + [2.0**n for n in range(-80, 80)]
-    written = frame(spark, "price double", zip(prices)).select("price", format_price(F.col("price")))
+    written = frame(spark, "price double", zip(prices)).select("*", format_price(F.col("price")))
     assert [row for row in rows_of(written) if Decimal(row[1]) != Decimal(repr(row[0]))] == []
 
 

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from clickyard.operators import lookup
 from clickyard.operators.lookup import join_lookup
-from clickyard.plans import feed, feed_sql, layout, layout_sql, numbering, numbering_sql, runs, runs_sql
+from clickyard.plans import (
+    feed,
+    feed_sql,
+    layout,
+    layout_sql,
+    numbering,
+    numbering_sql,
+    runs,
+    runs_sql,
+)
 from clickyard.session import session_settings
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, physical_plan
 

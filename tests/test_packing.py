@@ -10,14 +10,14 @@ from tests.helpers import assert_same_rows, frame
 CAPACITY = 100
 
 
-def one_by_one(sizes: list[int]) -> list[int]:
-    bin_no, filled, bins = 1, 0, []
+def one_by_one(sizes: list[int]) -> list[tuple]:
+    """For each item: its bin's number, item count and size."""
+    bins = [[]]
     for size in sizes:
-        if filled + size > CAPACITY:
-            bin_no, filled = bin_no + 1, 0
-        filled += size
-        bins.append(bin_no)
-    return bins
+        if sum(bins[-1]) + size > CAPACITY:
+            bins.append([])
+        bins[-1].append(size)
+    return [(no, len(held), sum(held)) for no, held in enumerate(bins, start=1) for _ in held]
 
 
 @pytest.mark.parametrize("piece_items", [1, 7, 64, 10_000])
@@ -32,7 +32,7 @@ def test_pieces_of_any_size_give_the_sequential_answer(spark, piece_items):
         "": [5],
     }
     items = [(key, n, size) for key, sizes in lists.items() for n, size in enumerate(sizes)]
-    bins = [bin_no for sizes in lists.values() for bin_no in one_by_one(sizes)]
+    bins = [its_bin for sizes in lists.values() for its_bin in one_by_one(sizes)]
     shuffled = frame(spark, "key string, n int, size bigint", draw.sample(items, len(items)))
     packed = pack_in_order(shuffled, "key", "n", "size", CAPACITY, piece_items)
-    assert_same_rows(packed, [(*item, bin_no) for item, bin_no in zip(items, bins)])
+    assert_same_rows(packed, [(*item, *its_bin) for item, its_bin in zip(items, bins)])

@@ -170,7 +170,7 @@ def test_upserts_fold_into_snapshots_and_skip_unfinished_batches(spark, tmp_path
     assert table.read(spark).isEmpty()
     expected = {}
     for batch_no, batch in enumerate(batches):
-        changes = frame(spark, schema, [(key, value, value is None) for key, value in batch.items()])
+        changes = frame(spark, schema, [(key, new, new is None) for key, new in batch.items()])
         for _ in range(2):
             table.upsert(changes, batch_no)
         expected |= batch
