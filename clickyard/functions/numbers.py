@@ -13,6 +13,16 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def shifted_left(number: int, bits: Column) -> Column:
+    """A 64-bit number shifted by a column; ``shiftleft`` takes only a constant distance."""
+    return F.call_function("shiftleft", F.lit(number).cast("bigint"), bits)
+
+
+def highest_bit(positive: Column) -> Column:
+    """The position of the highest bit that is set, from 0."""
+    return F.length(F.bin(positive)) - 1
+
+
 def bucket_of(number: Column | str, buckets: int = BUCKETS) -> Column:
     """The remainder from 0 to ``buckets - 1``, for negative numbers too."""
     return F.pmod(number, F.lit(buckets)).cast("int")

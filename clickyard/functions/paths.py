@@ -13,12 +13,14 @@ def name_of(path: Column) -> Column:
 
 def folder_of(path: Column) -> Column:
     """What precedes the last slash; empty if there is none."""
-    return F.substring(path, 1, F.length(path) - F.length(name_of(path)) - 1)
+    # Cutting bytes spares Spark counting the characters.
+    size = F.octet_length(path) - F.octet_length(name_of(path)) - 1
+    return F.substring(path.cast("binary"), 1, size).cast("string")
 
 
 def is_data_file(path: Column) -> Column:
     """False for markers such as ``_SUCCESS`` and for hidden files such as checksums."""
-    return ~F.substring(name_of(path), 1, 1).isin("_", ".")
+    return ~F.substring(name_of(path).cast("binary"), 1, 1).isin(b"_", b".")
 
 
 def is_uncommitted(path: Column) -> Column:

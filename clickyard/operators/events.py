@@ -17,8 +17,17 @@ from clickyard.functions.events import (
     has_valid_price,
 )
 from clickyard.functions.times import day_of, delay_band, hour_of, micros_between
-from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_row_number, with_running
+from clickyard.operators.lookup import join_lookup, split_hot
+from clickyard.operators.ordering import with_row_number
+from clickyard.operators.running import (
+    place_in_group,
+    previous,
+    running_max,
+    running_sum,
+    with_running,
+    with_running_in_small_groups,
+)
+from clickyard.session import task_count
 
 
 def with_violations(events: DataFrame) -> DataFrame:
@@ -48,19 +57,24 @@ def time_sequence(events: DataFrame) -> DataFrame:
 
 
 def customer_sequences(events: DataFrame) -> DataFrame:
-    """Each event's place in its customer's history, the step before, and the time since then."""
-    steps = (
-        events.dropna(subset=["customer_id", "ts"])
-        .select("event_id", "customer_id", "ts", "event_type")
-        .distinct()
+    """Each event's place in its customer's history, the step before, and the time since then.
+
+    Only the histories of hot customers are cut into ranges. All others take a single shuffle, which
+    serves both to drop copies and for the window.
+    """
+    by, order = ["customer_id"], ["ts", "event_id"]
+    values = {
+        "seq_no": place_in_group(),
+        "previous_type": previous("event_type"),
+        "previous_ts": previous("ts"),
+    }
+    steps = events.dropna(subset=["customer_id", "ts"]).select(*by, *order, "event_type")
+    hot, others = split_hot(steps, by)
+    others = others.repartition(task_count(events.sparkSession), *by)
+    sequenced = with_running(hot.distinct(), order, values, by).unionByName(
+        with_running_in_small_groups(others.distinct(), order, values, by)
     )
-    return with_running(
-        steps,
-        ["ts", "event_id"],
-        by=["customer_id"],
-        number="seq_no",
-        previous={"previous_type": "event_type", "previous_ts": "ts"},
-    ).select(
+    return sequenced.select(
         "event_id",
         "customer_id",
         "seq_no",
@@ -76,9 +90,8 @@ def running_revenue(events: DataFrame) -> DataFrame:
         .select("event_id", "ts", "price")
         .distinct()
     )
-    return with_running(
-        purchases, ["ts", "event_id"], number="purchase_no", sums={"running_total": "price"}
-    )
+    values = {"purchase_no": place_in_group(), "running_total": running_sum("price")}
+    return with_running(purchases, ["ts", "event_id"], values)
 
 
 def lateness_profile(events: DataFrame) -> DataFrame:
@@ -91,7 +104,7 @@ def lateness_profile(events: DataFrame) -> DataFrame:
     logged = events.select(
         "event_id", "logged_at", F.isnull("ts").alias("no_time"), credible_ts.alias("ts")
     ).distinct()
-    lagged = with_running(logged, ["logged_at", "event_id"], maxima={"newest": "ts"}).select(
+    lagged = with_running(logged, ["logged_at", "event_id"], {"newest": running_max("ts")}).select(
         "no_time", micros_between(F.col("ts"), F.col("newest")).alias("lateness")
     )
     lateness = F.col("lateness")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyard.functions.numbers import bucket_of, highest_bit, shifted_left
 from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_row_number, with_running
+from clickyard.operators.ordering import with_row_number
+from clickyard.operators.running import previous, running_max, running_sum, with_running
 
 _MASK_BITS = 64
 
@@ -24,7 +26,7 @@ def number_by_slice(records: DataFrame) -> DataFrame:
     slices = placed.groupBy("slice_id").agg(
         F.count("*").alias("size"), F.min("id").alias("min_id"), F.min("place").alias("first_place")
     )
-    offsets = with_running(slices, ["min_id"], sums={"through": "size"}).select(
+    offsets = with_running(slices, ["min_id"], {"through": running_sum("size")}).select(
         "slice_id", "first_place", (F.col("through") - F.col("size")).alias("rows_before")
     )
     slice_row_no = F.col("place") - F.col("first_place") + 1
@@ -52,11 +54,11 @@ def overlapping_slices(records: DataFrame) -> DataFrame:
             )
         ),
     ).withColumn("step", F.when(F.col("closes"), -1).otherwise(1))
-    swept = with_running(edges, ["at", "closes"], sums={"open_slices": "step"})
+    swept = with_running(edges, ["at", "closes"], {"open_slices": running_sum("step")})
     openers = swept.filter(~F.col("closes")).select(
         *slices.columns, F.when(F.col("open_slices") == 1, F.col("min_id")).alias("opens_at")
     )
-    grouped = with_running(openers, ["min_id"], maxima={"group_start": "opens_at"})
+    grouped = with_running(openers, ["min_id"], {"group_start": running_max("opens_at")})
     groups = grouped.groupBy("group_start").agg(
         F.min_by("slice_id", "min_id").alias("group_slice_id"), F.count("*").alias("group_slices")
     )
@@ -64,37 +66,32 @@ def overlapping_slices(records: DataFrame) -> DataFrame:
 
 
 def id_gaps(records: DataFrame) -> DataFrame:
-    """One row per run of missing ids, however long, with the number of ids below it."""
-    first, last, before = F.col("first_id"), F.col("last_id"), F.col("before")
-    stretches = _stretches(records).withColumn("size", last - first + 1)
-    ordered = with_running(
-        stretches, ["first_id"], sums={"through": "size"}, previous={"before": "last_id"}
-    )
-    return ordered.filter(before + 1 < first).select(
-        (before + 1).alias("gap_start"),
-        (first - 1).alias("gap_end"),
-        (F.col("through") - F.col("size")).alias("rows_before"),
-    )
-
+    """One row per run of missing ids, however long, with the number of ids below it.
 
-def _stretches(records: DataFrame) -> DataFrame:
-    """The ids as stretches of up to 64 consecutive ones.
-
-    Tasks fold their ids into 64-bit masks before the shuffle, so dense ids cost a bit each.
+    Tasks fold their ids into masks of 64 bits before the shuffle, and only the masks are sorted.
     """
-    position = F.pmod("id", F.lit(_MASK_BITS)).cast("int")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    masks = records.groupBy((F.col("id") - position).alias("base")).agg(
-        F.bit_or(own_bit).alias("mask")
+    values = {"through": running_sum("size"), "before_block": previous("max_id")}
+    blocks = with_running(_blocks(records), ["base"], values)
+    mask, bit, base = F.col("mask"), F.col("bit"), F.col("base")
+    # A gap can end only below an id whose lower neighbour is not in the mask.
+    exposed = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    bits = blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+    candidates = bits.filter(F.bit_get(exposed, bit) == 1)
+
+    lower = mask.bitwiseAND(F.bitwise_not(shifted_left(-1, bit)))
+    id_before = F.when(lower == 0, F.col("before_block")).otherwise(base + highest_bit(lower))
+    return candidates.filter(id_before + 1 < base + bit).select(
+        (id_before + 1).alias("gap_start"),
+        (base + bit - 1).alias("gap_end"),
+        (F.col("through") - F.col("size") + F.bit_count(lower)).alias("rows_before"),
     )
-    mask = F.col("mask")
 
-    def ids_without(neighbours: Column) -> Column:
-        edges = mask.bitwiseAND(F.bitwise_not(neighbours))
-        positions = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-        at_edges = F.filter(positions, lambda bit: F.bit_get(edges, bit) == 1)
-        return F.transform(at_edges, lambda bit: F.col("base") + bit)
 
-    firsts = ids_without(F.shiftleft(mask, 1)).alias("first_id")
-    lasts = ids_without(F.shiftrightunsigned(mask, 1)).alias("last_id")
-    return masks.select(F.inline(F.arrays_zip(firsts, lasts)))
+def _blocks(records: DataFrame) -> DataFrame:
+    """One row per block of 64 numbers from ``base`` on, with a ``mask`` of those that are ids."""
+    bit = bucket_of("id", _MASK_BITS)
+    return records.groupBy((F.col("id") - bit).alias("base")).agg(
+        F.bit_or(shifted_left(1, bit)).alias("mask"),
+        F.count("*").alias("size"),
+        F.max("id").alias("max_id"),
+    )

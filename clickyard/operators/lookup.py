@@ -1,4 +1,4 @@
-"""Attaching one row of facts per key to a large table in which a key may be hot."""
+"""Working by key on a large table in which a key may be hot: telling such keys apart, and joins."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from clickyard.columns import named
 from clickyard.session import task_count
 from clickyard.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+_HOT_KEYS_PER_TASK = 4
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, and all others. No other key has over a quarter of a task's share."""
+    return _split(rows, _hot_keys(rows, keys), keys)
+
+
 def join_lookup(
     rows: DataFrame,
     facts: DataFrame,
@@ -24,8 +31,7 @@ def join_lookup(
     """Left-join ``facts``, which has at most one row per key. A null key matches a null key.
 
     The facts are measured first. If they are small they are broadcast, and ``rows`` is not
-    shuffled at all. Otherwise only the facts of the most frequent keys are, as many keys as there
-    are tasks. Every other key then has less than one task's share of the rows, and is shuffled.
+    shuffled at all. Otherwise only the facts of hot keys are, and all other keys are shuffled.
 
     The facts are read more than once, so they are written down unless they are ``stored`` already.
     """
@@ -33,12 +39,24 @@ def join_lookup(
     if _size_in_bytes(facts) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return _join(rows, F.broadcast(facts), keys, "left")
 
-    by_frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
-    hot = F.broadcast(materialize(by_frequency.limit(task_count(rows.sparkSession)).drop("_rows")))
-    hot_facts = F.broadcast(_join(facts, hot, keys, "left_semi"))
-    hot_rows = _join(_join(rows, hot, keys, "left_semi"), hot_facts, keys, "left")
-    other_rows = _join(_join(rows, hot, keys, "left_anti"), facts.hint("merge"), keys, "left")
-    return hot_rows.unionByName(other_rows)
+    hot = _hot_keys(rows, keys)
+    hot_rows, other_rows = _split(rows, hot, keys)
+    hot_facts, _ = _split(facts, hot, keys)
+    return _join(hot_rows, F.broadcast(hot_facts), keys, "left").unionByName(
+        _join(other_rows, facts.hint("merge"), keys, "left")
+    )
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over a quarter of a task's share of the rows: fewer than four per task."""
+    most_rows = rows.count() // (_HOT_KEYS_PER_TASK * task_count(rows.sparkSession))
+    judged = rows.groupBy(*keys).agg((F.count("*") > most_rows).alias("_hot"))
+    return materialize(judged.filter("_hot").drop("_hot"))
+
+
+def _split(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    hot = F.broadcast(hot)
+    return _join(rows, hot, keys, "left_semi"), _join(rows, hot, keys, "left_anti")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -46,7 +64,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
     row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+            row_bytes += F.zeroifnull(F.octet_length(named(field.name).cast("string")))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

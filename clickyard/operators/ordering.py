@@ -1,49 +1,62 @@
-"""Row numbers and running values in a total order, without gathering the rows in one task.
+"""Numbering rows in a total order, without gathering them in one task.
 
-A window without a partition key moves a whole data set into one task, and a window by key does
-the same to every hot key. Here the rows are cut into disjoint ranges of about equal size instead.
-Each range is worked on its own, and then corrected by what the ranges before it hand on. Only one
-row per range is ever collected or broadcast, however large the data or any group in it.
+``row_number`` over a window without a partition key moves a whole data set into one task. Here the
+rows are cut into disjoint ranges of about equal size instead. Each range is numbered on its own and
+then shifted by the sizes of the ranges before it. Only one row per range is ever collected or
+broadcast, however large the data.
 
 Order is ascending with nulls first. The ranges are stored before they are read twice, so results
 stay the same on every read and after the loss of an executor.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.columns import literal_like
 from clickyard.session import task_count
 from clickyard.workspace import materialize, scratch_space
 
-_RANGE = "_range"
+RANGE = "_range"
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut rows into ordered ranges, one per partition, and add the range's number as ``RANGE``.
+
+    The partition a row came from breaks ties, so even a key shared by most rows is spread out.
+    Unlike a random salt, it is the same when a task is retried.
+    """
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(task_count(rows.sparkSession), *keys, "_origin")
+        .drop("_origin")
+        .withColumn(RANGE, F.spark_partition_id())
+    )
 
 
 def with_increasing_id(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add unique ids that rise with ``order`` but have gaps. Cheaper than row numbers."""
-    return materialize(_sorted_with_id(rows, order, name).drop(_RANGE))
+    return materialize(_sorted_with_id(rows, order, name).drop(RANGE))
 
 
 def with_row_number(
     rows: DataFrame, order: Sequence[str], name: str = "row_no", start: int = 1
 ) -> DataFrame:
     """Number all rows consecutively from ``start``, in one shuffle. Ties get adjacent numbers."""
-    placed = materialize(_sorted_with_id(rows, order, "_id"))
+    placed = materialize(_sorted_with_id(rows, order, "_rising_id"))
+    ranges = placed.groupBy(RANGE).agg(F.min("_rising_id"), F.count("*")).collect()
     shifts = []
-    for range_no, first_id, size in sorted(
-        placed.groupBy(_RANGE).agg(F.min("_id"), F.count("*")).collect()
-    ):
-        shifts.append({_RANGE: range_no, "_shift": start - first_id})
+    for range_no, first_id, size in sorted(ranges):
+        shifts.append({RANGE: range_no, "_shift": start - first_id})
         start += size
-    schema = pa.schema({_RANGE: pa.int32(), "_shift": pa.int64()})
+    schema = pa.schema({RANGE: pa.int32(), "_shift": pa.int64()})
     per_range = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-    return placed.join(F.broadcast(per_range), _RANGE, "left").select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
+    return (
+        placed.join(F.broadcast(per_range), RANGE, "left")
+        .withColumn(name, F.col("_rising_id") + F.col("_shift"))
+        .drop(RANGE, "_rising_id", "_shift")
     )
 
 
@@ -61,96 +74,6 @@ def equal_cuts(rows: DataFrame, key: str, parts: int) -> list[Column]:
     return [literal_like(rows, key, texts[place]) for place in places if place < total]
 
 
-def with_running(
-    rows: DataFrame,
-    order: Sequence[str],
-    by: Sequence[str] = (),
-    number: str | None = None,
-    sums: Mapping[str, str] | None = None,
-    maxima: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add what ``Window.partitionBy(by).orderBy(order)`` would, for groups of any size.
-
-    ``number`` names a column for the row's place in its group, from 1. The other arguments map a
-    new column to the column it is made from: the sum and the maximum up to and including the row,
-    both skipping nulls, and the value in the row before.
-    """
-    sums, maxima, previous = sums or {}, maxima or {}, previous or {}
-    place = number or "_place"
-    ordered = Window.partitionBy(_RANGE, *by).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The window asks for a shuffle of its own. By id, each range just moves on to a single task.
-    ranged = _in_ranges(rows, [*by, *order]).repartitionById(task_count(rows.sparkSession), _RANGE)
-    local = materialize(
-        ranged.select(
-            "*",
-            F.row_number().over(ordered).cast("bigint").alias(place),
-            *(F.sum(source).over(so_far).alias(name) for name, source in sums.items()),
-            *(F.max(source).over(so_far).alias(name) for name, source in maxima.items()),
-            *(F.lag(source).over(ordered).alias(name) for name, source in previous.items()),
-            F.lead(_RANGE).over(ordered).isNull().alias("_ends_group"),
-        )
-    )
-
-    last_values = (F.col(source).alias(name) for name, source in previous.items())
-    handed_on = F.struct(*by, place, *sums, *maxima, *last_values)
-    # Groups lead the struct, so the greatest is that of the range's very last row.
-    last_rows = local.filter("_ends_group").groupBy(_RANGE).agg(F.max(handed_on).alias("_carry"))
-    combine = dict.fromkeys([place, *sums], operator.add) | dict.fromkeys(maxima, _greater)
-    carries = _carried_forward(last_rows, by, combine).withColumnRenamed(_RANGE, "_into")
-
-    carry = F.col("_carry")
-    continues = [F.col(_RANGE) == F.col("_into"), *(F.col(k).eqNullSafe(carry[k]) for k in by)]
-    added = [number, *sums] if number else sums
-    return local.join(F.broadcast(carries), continues, "left").select(
-        *rows.columns,
-        *(F.coalesce(F.col(name) + carry[name], name, carry[name]).alias(name) for name in added),
-        *(F.greatest(name, carry[name]).alias(name) for name in maxima),
-        *(
-            F.when(F.col(place) == 1, carry[name]).otherwise(F.col(name)).alias(name)
-            for name in previous
-        ),
-    )
-
-
-def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut rows into ordered ranges, one per partition.
-
-    The partition a row came from breaks ties, so even a key shared by most rows is spread out.
-    Unlike a random salt, it is the same when a task is retried.
-    """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(task_count(rows.sparkSession), *keys, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias(_RANGE))
-    )
-
-
 def _sorted_with_id(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    ranged = _in_ranges(rows, order).sortWithinPartitions(*order)
+    ranged = in_ranges(rows, order).sortWithinPartitions(*order)
     return ranged.withColumn(name, F.monotonically_increasing_id())
-
-
-def _carried_forward(
-    last_rows: DataFrame, by: Sequence[str], combine: Mapping[str, Callable]
-) -> DataFrame:
-    """From each range's last row, work out the running values that the next range starts with."""
-    summary = last_rows.toArrow()
-    carries, carried = [], None
-    for this, following in pairwise(summary.sort_by(_RANGE).to_pylist()):
-        values = this["_carry"]
-        if carried and all(carried[key] == values[key] for key in by):
-            for name, merge in combine.items():
-                if carried[name] is not None:
-                    own = values[name]
-                    values[name] = carried[name] if own is None else merge(carried[name], own)
-        carried = values
-        carries.append({_RANGE: following[_RANGE], "_carry": carried})
-    table = pa.Table.from_pylist(carries, summary.schema)
-    return last_rows.sparkSession.createDataFrame(table, last_rows.schema)
-
-
-def _greater(left, right):
-    """The greater value in Spark's order, in which NaN, unequal to itself, tops every number."""
-    return right if right != right or right > left else left

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.numbers import quotient
 from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_running
+from clickyard.operators.running import (
+    Running,
+    place_in_group,
+    running_sum,
+    with_running,
+    with_running_in_small_groups,
+)
 from clickyard.session import ship_with_tasks, task_count
 from clickyard.workspace import materialize
 
@@ -52,9 +58,7 @@ def pack_in_order(
 
 
 def _pack_short(items: DataFrame, key: str, order: str, size: str, capacity: int) -> DataFrame:
-    in_order = Window.partitionBy(key).orderBy(order)
-    end = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = items.withColumns({"_place": F.row_number().over(in_order), "_end": end})
+    placed = with_running_in_small_groups(items, [order], _end_to_end(size), [key])
     entered = _as_steps(placed, size, capacity).withColumns(_first_state(capacity))
     walked = entered.sortWithinPartitions(key, order).mapInArrow(_take_steps, entered.schema)
     in_bin = Window.partitionBy(key, "bin_no")
@@ -69,7 +73,7 @@ def _pack_short(items: DataFrame, key: str, order: str, size: str, capacity: int
 def _pack_long(
     items: DataFrame, key: str, order: str, size: str, capacity: int, piece_items: int
 ) -> DataFrame:
-    placed = with_running(items, [order], [key], number="_place", sums={"_end": size})
+    placed = with_running(items, [order], _end_to_end(size), [key])
     walked = _walk(_as_steps(placed, size, capacity), key, capacity, piece_items)
     packed = materialize(walked.select(*items.columns, "bin_no"))
     # Any number of empty items fit into one bin, so no window may be opened over it.
@@ -79,6 +83,10 @@ def _pack_long(
     return join_lookup(packed, bins, [key, "bin_no"])
 
 
+def _end_to_end(size: str) -> dict[str, Running]:
+    return {"_place": place_in_group(), "_end": running_sum(size)}
+
+
 def _as_steps(placed: DataFrame, size: str, capacity: int) -> DataFrame:
     """Add what each item does to the state if it does not fit."""
     next_limit = F.col("_end") - F.col(size) + capacity

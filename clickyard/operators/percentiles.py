@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickyard.functions.numbers import quotient
 from clickyard.functions.times import EPOCH, micros_between, moment
 from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_running
+from clickyard.operators.running import running_sum, with_running
 
 _EXACT_DOUBLE_LIMIT = 2**53
 
@@ -20,7 +20,7 @@ def exact_percentiles(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     are counted before anything is sorted, so a very common value weighs no more than a rare one.
     """
     ties = rows.filter(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_ties"))
-    ranked = with_running(ties, [value], by, sums={"rows_at_or_below": "_ties"})
+    ranked = with_running(ties, [value], {"rows_at_or_below": running_sum("_ties")}, by)
     totals = ranked.groupBy(*by).agg(F.sum("_ties").alias("_total"))
     if by:
         ranked = join_lookup(ranked, totals, by)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clickyard.functions.numbers import quotient
 from clickyard.functions.times import MILLIS_PER_MINUTE, micros_between, seconds_since_epoch
 from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import with_running
 from clickyard.operators.percentiles import exact_percentiles
+from clickyard.operators.running import running_sum, with_running
 from clickyard.workspace import materialize
 
 
@@ -43,21 +43,18 @@ def compare_engines(latencies: DataFrame) -> DataFrame:
         F.coalesce(faster, slower).isNotNull().alias("contested"),
     )
     contested = materialize(raced.filter("contested").drop("contested"))
-    return latency_summary(contested, "engine", F.count_if("won").alias("wins"))
-
-
-def latency_summary(latencies: DataFrame, by: str, *further: Column) -> DataFrame:
-    """Per group: its lines, any ``further`` aggregates, and exact statistics of ``latency_ms``."""
-    summary = latencies.groupBy(by).agg(
-        F.count("*").alias("line_count"), *further, F.avg("latency_ms").alias("mean_ms")
+    totals = contested.groupBy("engine").agg(
+        F.count("*").alias("line_count"),
+        F.count_if("won").alias("wins"),
+        F.avg("latency_ms").alias("mean_ms"),
     )
     wanted = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
     percentiles = (
-        exact_percentiles(latencies, "latency_ms", [by])
-        .groupBy(by)
+        exact_percentiles(contested, "latency_ms", ["engine"])
+        .groupBy("engine")
         .agg(*(_latency_at(percent).alias(name) for name, percent in wanted.items()))
     )
-    return summary.join(percentiles, by)
+    return totals.join(percentiles, "engine")
 
 
 def minute_throughput(log: DataFrame) -> DataFrame:
@@ -133,7 +130,8 @@ def _due_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
     )
     time_line = edges.unionByName(arrivals, allowMissingColumns=True)
     # An edge has no arrivals of its own, which puts it ahead of the lines of the same instant.
-    counted = with_running(time_line, ["minute", "at", "arrivals"], sums={"before": "arrivals"})
+    order = ["minute", "at", "arrivals"]
+    counted = with_running(time_line, order, {"before": running_sum("arrivals")})
     signed = F.when(F.col("edge") == "stopped_at", F.col("before")).otherwise(-F.col("before"))
     return (
         counted.filter(F.isnotnull("edge"))

@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.functions.numbers import BUCKETS, bucket_of
+from clickyard.functions.numbers import BUCKETS, bucket_of, shifted_left
 from clickyard.functions.paths import name_node_gb
 from clickyard.workspace import materialize
 
 _HASH_CELLS = 4096
 _SKETCH_LOG_SIZE = 15
+_SKETCH_MERGERS = 1024
 _LEVELS_PER_PASS = 8
 _MAX_BIGINT = 2**63 - 1
 
@@ -57,9 +58,8 @@ def split_overfull_buckets(
     # Whatever holds an overfull bucket was overfull too, so a key's halvings are consecutive.
     halvings = F.array(*(F.pmod("key", F.lit(m)).isin(found) for m, found in halved.items()))
     depth = F.size(F.array_remove(halvings.cast("array<boolean>"), False))
-    modulus = F.call_function("shiftleft", F.lit(buckets).cast("bigint"), depth)
     return (
-        per_key.withColumn("modulus", modulus)
+        per_key.withColumn("modulus", shifted_left(buckets, depth))
         .groupBy("modulus", F.pmod("key", "modulus").alias("remainder"))
         .agg(F.sum("rows").alias("row_count"), F.count("*").alias("keys"))
     )
@@ -97,15 +97,25 @@ def forecast_partition_keys(
     """For each candidate key: its folders, and the files if every task writes to all of them.
 
     One scan feeds a distinct-count sketch per candidate; its standard error is below one percent.
+    The sketches are merged in two steps, as those of a million tasks would swamp a single one.
     """
 
-    def folder_count(key: Sequence[Column]) -> Column:
+    def sketch(key: Sequence[Column]) -> Column:
         fingerprint = F.xxhash64(*key, *(part.isNull() for part in key))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_LOG_SIZE))
-
-    estimates = rows.agg(
-        F.count("*").alias("row_count"),
-        *(folder_count(key).alias(name) for name, key in candidates.items()),
+        return F.hll_sketch_agg(fingerprint, _SKETCH_LOG_SIZE)
+
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
+    sketches = (
+        rows.withColumn("_merger", merger)
+        .groupBy("_merger")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(sketch(key).alias(name) for name, key in candidates.items()),
+        )
+    )
+    estimates = sketches.agg(
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in candidates),
     )
     worst_files = F.least("row_count", F.col("est_folders") * tasks)
     return estimates.unpivot("row_count", list(candidates), "candidate", "est_folders").select(

@@ -20,7 +20,7 @@ from clickyard.functions.times import (
     moment,
     seconds_since_epoch,
 )
-from clickyard.operators.ordering import with_running
+from clickyard.operators.running import running_sum, with_running
 from clickyard.sinks.layout import write_table
 from clickyard.sources.synthetic import event_numbers
 from clickyard.sources.tables import read_stored
@@ -53,7 +53,8 @@ def save_profile(
         _observation("type_price", label=F.col("event_type"), bin_no=F.floor("price")),
     )
     histograms = training.select(F.inline(observed)).groupBy("facet", "label", "bin").count()
-    summed = with_running(histograms, ["label", "bin"], by=["facet"], sums={"tickets": "count"})
+    tickets = {"tickets": running_sum("count")}
+    summed = with_running(histograms, ["label", "bin"], tickets, by=["facet"])
     profile = summed.select(
         "facet",
         "label",

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results without regard to row order."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -71,6 +72,15 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles of a query move, by the statistics of its finished stages."""
+    result.collect()
+    execution = result._jdf.queryExecution()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)\)", plan)
+    return sum(int(float(count)) for count in counts)
+
+
 def parquet_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyard.cli import jobs, main
+from clickyard.plans.streams_sql import HOURLY_HEALTH
 from clickyard.sinks.layout import write_table
+from clickyard.sources.tables import FEED_LINES
 from clickyard.streaming.ingest import read_events
-from tests.helpers import parquet_files
+from clickyard.streaming.views import FEED_HEALTH
+from tests.helpers import assert_matches_sql, parquet_files
 
 
 def test_list_describes_every_job(capsys):
@@ -33,16 +36,25 @@ def test_an_output_for_a_job_that_stores_nothing_is_refused(spark, awkward_dir,
         main(["run", "id_gap_ranges", awkward_dir, "--output", str(tmp_path)], spark)
 
 
-def test_a_generated_feed_can_be_ingested(spark, tmp_path):
+def test_a_generated_feed_can_be_ingested_and_shown(spark, tmp_path, capsys):
     period = ["--start", "2025-06-01", "--end", "2025-06-02"]
     main(["generate", f"{tmp_path}/feed", "--count", "300", "--max-price", "5", *period], spark)
-    main(["ingest", f"{tmp_path}/feed", f"{tmp_path}/events", "--text"], spark)
+    main(["ingest", f"{tmp_path}/feed", f"{tmp_path}/events", "--text", "--show", "3"], spark)
+    assert capsys.readouterr().out.count("|CId") == 3
     events = read_events(spark, f"{tmp_path}/events")
     assert events.filter("price < 5 AND year(ts) = 2025").count() == 300
 
 
-def test_compact(spark, tmp_path):
+def test_a_view_catches_up_with_its_source(spark, awkward_dir, tmp_path, capsys):
+    main(["view", "feed_health", FEED_LINES.path(awkward_dir), str(tmp_path)], spark)
+    assert "good_lines" in capsys.readouterr().out
+    assert_matches_sql(FEED_HEALTH.read(spark, str(tmp_path)), HOURLY_HEALTH, awkward_dir)
+
+
+def test_files_are_counted_and_compacted(spark, tmp_path, capsys):
     table = f"{tmp_path}/table"
     write_table(spark.range(0, 40, 1, 4).withColumn("key", F.col("id") % 2), table, ["key"])
+    main(["files", table], spark)
+    assert f"|{table}|8 " in capsys.readouterr().out
     main(["compact", table, "key"], spark)
     assert len(parquet_files(table)) == 2

@@ -1,6 +1,7 @@
 """The synthetic feeds have the right distributions, and are repeatable."""
 
 import math
+import time
 from collections import Counter
 from datetime import datetime
 from itertools import combinations, product
@@ -16,6 +17,8 @@ from clickyard.sources import fitted
 from clickyard.sources.synthetic import uniform_events
 from clickyard.sources.tables import SHOP_EVENTS
 from clickyard.sources.text_feed import read_text_feed
+from clickyard.streaming.generator import start_generator
+from clickyard.streaming.ingest import ingest_feed, read_events
 from tests.helpers import assert_near, assert_same_rows, rows_of, run_sql
 
 TRAINING_EVENTS = """
@@ -78,6 +81,21 @@ def test_generated_text_parses_back_to_the_same_events(spark, data_dir, tmp_path
     assert sorted(rows_of(parsed)) == sorted(rows_of(events.drop("event_no")))
 
 
+def test_a_paced_feed_carries_on_after_a_restart_and_can_be_ingested(spark, tmp_path):
+    path, output = f"{tmp_path}/feed", f"{tmp_path}/events"
+    for _ in range(2):
+        job = start_generator(spark, path, count=50, every="50 milliseconds", seed=9)
+        deadline = time.monotonic() + 60
+        while len(job.recentProgress) < 2 and time.monotonic() < deadline:
+            job.awaitTermination(0.1)
+        job.stop()
+    ingest_feed(spark, path, output, text=True).awaitTermination()
+    ingested = read_events(spark, output).select(*EVENT_FIELDS)
+    count = ingested.count()
+    assert count >= 200 and count % 50 == 0
+    assert_same_rows(ingested, rows_of(uniform_events(spark, count, seed=9).drop("event_no")))
+
+
 def test_fitted_events_are_new_but_distributed_like_the_real_ones(spark, data_dir):
     training = rows_of(run_sql(TRAINING_EVENTS, data_dir))
     made = rows_of(feed.fitted_feed_generate(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.events import EVENT_FIELDS
 from clickyard.functions.lines import format_line, format_price, parse_price, parse_time, split_line
-from clickyard.operators.feed import EVENT_SCHEMA, good_events
+from clickyard.operators.feed import EVENT_SCHEMA, good_events, repaired_events
 from clickyard.plans import feed, feed_sql
 from clickyard.sinks.quarantine import accepted_path
 from clickyard.sources.tables import SHOP_EVENTS, read_stored
@@ -126,6 +126,23 @@ def test_quarantine_stores_the_good_events_too(spark, awkward_dir, tmp_path):
     assert_matches_sql(events, feed_sql.GOOD_EVENTS, awkward_dir)
 
 
+def test_repair_recovers_whole_records_and_guesses_at_nothing(spark):
+    head = "(2024-01-05 03:04:05.0,CId5,Purchase,PId7,"
+    cases = {
+        f"{head}1.5){head}2,25){head}3.1": [(1, "framing", 1.5), (2, "decimal_comma", 2.25)],
+        f"({head}4.0))": [(1, "framing", 4.0)],
+        f"{head}5.0), ": [(1, "framing", 5.0)],
+        f"{head}6.0)": [],
+        f"{head}7,8": [],
+        f"{head}8,9.5)": [],
+        f"{head}9.0 EUR)": [],
+        "error in call(a,b,c,d,1), retrying": [],
+    }
+    repaired = repaired_events(frame(spark, "line_id bigint, line string", enumerate(cases)))
+    expected = [(no, *record) for no, records in enumerate(cases.values()) for record in records]
+    assert_same_rows(repaired.select("line_id", "record_no", "repair", "price"), expected)
+
+
 def test_strict_gate_stores_only_what_precedes_the_first_bad_line(spark, awkward_dir, tmp_path):
     feed.feed_strict_gate(spark, awkward_dir, str(tmp_path))
     nothing_bad_before = """

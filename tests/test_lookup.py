@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyard.operators import lookup
-from clickyard.operators.lookup import join_lookup
+from clickyard.operators.lookup import join_lookup, split_hot
 from clickyard.plans import (
     feed,
     feed_sql,
@@ -33,6 +33,13 @@ def test_null_unknown_and_hot_keys(spark, broadcast_bytes):
     assert_same_rows(joined, [(n, key, facts.get(key)) for n, key in enumerate(keys)])
 
 
+def test_only_keys_with_a_large_share_are_hot(spark):
+    frequent, rare = [None] * 300 + ["hot"] * 300, [f"k{n % 100}" for n in range(400)]
+    hot, others = split_hot(frame(spark, "key string", zip(frequent + rare)), ["key"])
+    assert_same_rows(hot, zip(frequent))
+    assert_same_rows(others, zip(rare))
+
+
 def test_few_but_long_facts_are_not_broadcast_whole(spark):
     facts = spark.range(20).withColumn("text", F.repeat(F.lit("x"), 100_000))
     assert "SortMergeJoin" in physical_plan(join_lookup(spark.range(99), facts, ["id"], 1 << 20))

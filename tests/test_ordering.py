@@ -1,18 +1,29 @@
 """Numbering and running values against a window that holds all rows in one task."""
 
 import random
+from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickyard.operators.ordering import with_row_number, with_running
+from clickyard.functions.numbers import interval_of
+from clickyard.operators.id_ranges import id_gaps
+from clickyard.operators.ordering import equal_cuts, with_row_number
 from clickyard.operators.percentiles import exact_percentiles
+from clickyard.operators.running import (
+    place_in_group,
+    previous,
+    running_max,
+    running_sum,
+    with_running,
+)
 from clickyard.plans import numbering
 from clickyard.session import session_settings
 from clickyard.sources.tables import ID_RECORDS
-from tests.awkward import NAN
+from tests.awkward import GREATEST, LEAST, NAN, SKIPPED_BY_DAYLIGHT_SAVING
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 
 
@@ -42,16 +53,14 @@ def test_running_values_equal_a_single_window(spark, by, count, ranges):
             for n in range(count)
         ],
     )
+    values = {
+        "place": place_in_group(),
+        "total": running_sum("amount"),
+        "peak": running_max("level"),
+        "before": previous("amount"),
+    }
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
-        result = with_running(
-            rows,
-            ["at", "n"],
-            by,
-            number="place",
-            sums={"total": "amount"},
-            maxima={"peak": "level"},
-            previous={"before": "amount"},
-        )
+        result = with_running(rows, ["at", "n"], values, by)
     window = Window.partitionBy(*by).orderBy("at", "n")
     plain = (F.row_number(), F.sum("amount"), F.max("level"), F.lag("amount"))
     assert_same_rows(result, rows_of(rows.select("*", *(value.over(window) for value in plain))))
@@ -72,7 +81,21 @@ def test_rows_that_all_tie_are_numbered_once_each_and_stay_spread(spark):
 
 def test_a_group_with_most_of_the_rows_is_shared_among_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.greatest("id", F.lit(7000)))
-    assert largest_share(with_running(rows, ["id"], ["key"], number="place")) < 0.3
+    assert largest_share(with_running(rows, ["id"], {"place": place_in_group()}, ["key"])) < 0.3
+
+
+def test_nan_is_one_group_across_ranges(spark):
+    rows = spark.range(200).withColumn("key", F.lit(NAN))
+    placed = with_running(rows, ["id"], {"place": place_in_group()}, ["key"])
+    assert_same_rows(placed, [(n, NAN, n + 1) for n in range(200)])
+
+
+def test_other_columns_pass_through_whatever_their_names_and_types(spark):
+    further = {"_id": F.lit("kept"), "a.b": F.create_map(F.lit("k"), F.array("id"))}
+    rows = spark.range(20).withColumns(further)
+    expected = [(n, "kept", [("k", [n])], n + 1) for n in range(20)]
+    assert_same_rows(with_row_number(rows, ["id"]), expected)
+    assert_same_rows(with_running(rows, ["id"], {"place": place_in_group()}), expected)
 
 
 @pytest.mark.parametrize(
@@ -112,6 +135,24 @@ def test_numbers_are_right_when_every_reading_task_fails_once(spark):
     assert_same_rows(with_row_number(flaky, ["id"]), [(n, n + 1) for n in range(400)])
 
 
+@pytest.mark.parametrize("count", [1, 3, 10, 57])
+def test_equal_cuts_share_out_any_number_of_rows_exactly(spark, count):
+    times = [SKIPPED_BY_DAYLIGHT_SAVING + timedelta(microseconds=n * n) for n in range(count)]
+    rows = frame(spark, "ts timestamp_ntz", zip(reversed(times)))
+    parts = rows.select("ts", interval_of(F.col("ts"), equal_cuts(rows, "ts", 10)))
+    assert_same_rows(parts, [(ts, 10 * place // count) for place, ts in enumerate(times)])
+
+
+@pytest.mark.parametrize("density", [0.01, 0.5, 0.99])
+def test_gaps_in_sparse_and_dense_ids(spark, density):
+    draw = random.Random(5)
+    possible = [*range(LEAST, LEAST + 200), *range(-900, 900), *range(GREATEST - 200, GREATEST + 1)]
+    ids = [n for n in possible if draw.random() < density]
+    steps = enumerate(pairwise(ids), start=1)
+    expected = [(low + 1, high - 1, place) for place, (low, high) in steps if high > low + 1]
+    assert_same_rows(id_gaps(frame(spark, "id bigint", zip(ids))), expected)
+
+
 def test_percentiles_of_groups_of_very_different_size(spark):
     draw = random.Random(3)
     groups = {None: [5], "few": [3, 1, 2], "tied": [draw.randrange(9) for _ in range(731)]}

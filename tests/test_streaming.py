@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, restarts and failures. All feed lines here are made up."""
 
+import os
 import time
 from collections import Counter
 from contextlib import contextmanager
@@ -11,13 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickyard.plans import feed_sql, streams, streams_sql
 from clickyard.sinks.layout import write_table
-from clickyard.sources.tables import (
-    FEED_LINES,
-    JSON_MESSAGES,
-    SHOP_EVENTS,
-    read_stored,
-    stream_files,
-)
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored, stream_files
 from clickyard.streaming import views
 from clickyard.streaming.appends import start_day_table, start_line_numbering, start_resend_filter
 from clickyard.streaming.ingest import ingest_feed, read_events, read_quarantine, start_ingest
@@ -108,6 +103,17 @@ def test_a_restart_drill_can_be_repeated(spark, awkward_dir, tmp_path):
     assert_matches_sql(again, streams_sql.LINES_BY_RUN, awkward_dir)
 
 
+def test_a_backfilled_file_is_ingested_however_old_it_is(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox.mkdir()
+    for price, days_old in enumerate([0, 0, 400]):
+        file = inbox / f"{price}.txt"
+        file.write_text(f"a,b,c,d,{price}\n")
+        os.utime(file, (0, time.time() - days_old * 86400))
+        ingest_feed(spark, str(inbox), output, text=True).awaitTermination()
+    assert_same_rows(read_events(spark, output).select("price"), zip([0.0, 1.0, 2.0]))
+
+
 def test_a_live_ingest_of_text_delivers_while_it_runs(spark, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     inbox.mkdir()
@@ -130,17 +136,17 @@ def test_a_live_ingest_of_text_delivers_while_it_runs(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("view", "table", "sql"),
+    ("view", "sql"),
     [
-        pytest.param(views.FEED_HEALTH, FEED_LINES, streams_sql.HOURLY_HEALTH, id="health"),
-        pytest.param(views.CUSTOMER_TOTALS, SHOP_EVENTS, streams_sql.CUSTOMER_TOTALS, id="totals"),
-        pytest.param(views.HOURLY_ACTIVITY, SHOP_EVENTS, streams_sql.HOURLY_ACTIVITY, id="hours"),
-        pytest.param(views.OPEN_CARTS, SHOP_EVENTS, streams_sql.OPEN_CARTS, id="carts"),
-        pytest.param(views.JSON_OVERFLOWS, JSON_MESSAGES, streams_sql.DAILY_OVERFLOWS, id="json"),
+        pytest.param(views.FEED_HEALTH, streams_sql.HOURLY_HEALTH, id="health"),
+        pytest.param(views.CUSTOMER_TOTALS, streams_sql.CUSTOMER_TOTALS, id="totals"),
+        pytest.param(views.HOURLY_ACTIVITY, streams_sql.HOURLY_ACTIVITY, id="hours"),
+        pytest.param(views.OPEN_CARTS, streams_sql.OPEN_CARTS, id="carts"),
+        pytest.param(views.JSON_OVERFLOWS, streams_sql.DAILY_OVERFLOWS, id="json"),
     ],
 )
-def test_views_end_up_the_same_after_a_crash(spark, awkward_dir, tmp_path, view, table, sql):
-    run_with_a_crash(spark, view.start, table, awkward_dir, tmp_path)
+def test_views_end_up_the_same_after_a_crash(spark, awkward_dir, tmp_path, view, sql):
+    run_with_a_crash(spark, view.start, view.source, awkward_dir, tmp_path)
     assert_matches_sql(view.read(spark, str(tmp_path)), sql, awkward_dir)
 
 
