@@ -8,10 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickyard import folders
 from clickyard.functions.events import FEED_END, FEED_START, MAX_PRICE
 from clickyard.operators.file_costs import dataset_costs
 from clickyard.plans import feed, layout, messages, numbering, profiling, reuse, runs, streams
-from clickyard.session import build_session
+from clickyard.session import build_session, session_settings, sized_for
 from clickyard.sinks.maintenance import compact_table
 from clickyard.sources.listing import list_data_files
 from clickyard.sources.tables import stream_files
@@ -98,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"output_dir": args.output} if args.output else {}
-    with scratch_space(spark):
+    settings = sized_for(spark, folders.size_in_bytes(spark, args.data_dir))
+    with session_settings(spark, settings), scratch_space(spark):
         result = jobs()[args.job](spark, args.data_dir, **options)
         if args.result:
             result.write.parquet(args.result)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Rule of thumb: a Hadoop name node needs one gigabyte of memory per million files.
 FILES_PER_GB = 1_000_000
 
+# One block of the file system. Anything below it counts as a small file.
+TARGET_FILE_BYTES = 128 << 20
+
 
 def name_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.functions.paths import (
+    TARGET_FILE_BYTES,
     folder_and_ancestors,
     folder_of,
     is_data_file,
@@ -13,8 +14,6 @@ from clickyard.functions.paths import (
 )
 from clickyard.operators.packing import pack_in_order
 
-TARGET_FILE_BYTES = 128 << 20
-
 
 def dataset_costs(listing: DataFrame) -> DataFrame:
     """Per data set: its files, their name-node memory, and what one file per folder would save."""

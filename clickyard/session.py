@@ -7,6 +7,13 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# How much stored, compressed input one task should get.
+BYTES_PER_TASK = 128 << 20
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+# Beyond this, keeping track of the shuffle's blocks costs more than larger tasks spilling to disk.
+_WIDEST_SHUFFLE = 50_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a UTC session. Master, memory and shuffle width are left to the launcher."""
@@ -23,10 +30,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def task_count(spark: SparkSession) -> int:
     """How many pieces to cut a data set into: the shuffle width, but at least one per core."""
     adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    shuffle_width = int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_width = int(adaptive_width or spark.conf.get(_SHUFFLE_WIDTH))
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
+def sized_for(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings that fit the shuffle width to an input, unless the session has chosen a width."""
+    width = max(spark.sparkContext.defaultParallelism, input_bytes // BYTES_PER_TASK)
+    return {_SHUFFLE_WIDTH: spark.conf.get(_SHUFFLE_WIDTH, str(min(width, _WIDEST_SHUFFLE)))}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickyard import folders
-from clickyard.columns import as_struct
+from clickyard.columns import as_struct, named
 from clickyard.functions.numbers import interval_of, quotient
+from clickyard.functions.paths import TARGET_FILE_BYTES
 from clickyard.operators.lookup import join_lookup
 from clickyard.operators.ordering import equal_cuts
 from clickyard.session import session_settings, task_count
@@ -59,14 +60,14 @@ def write_aligned(
     Only where a task would get more than ``max_file_bytes`` is its work shared among several,
     each with a file of its own. Spark decides that from the measured shuffle, in no extra pass.
     """
-    settings = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max_file_bytes),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(rows.sparkSession, settings):
-        write_table(rows.hint("rebalance", *(F.col(key) for key in keys)), path, keys)
+    with session_settings(rows.sparkSession, _rebalancing(max_file_bytes, merge_small=False)):
+        write_table(rows.hint("rebalance", *map(named, keys)), path, keys)
+
+
+def write_gathered(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+    """Write as many files as the size of the rows calls for, however many tasks they come from."""
+    with session_settings(rows.sparkSession, _rebalancing(TARGET_FILE_BYTES, merge_small=True)):
+        write_table(rows.hint("rebalance"), path, keys)
 
 
 def write_capped(rows: DataFrame, path: str, key: str, max_file_rows: int) -> None:
@@ -120,3 +121,14 @@ def read_with_files(spark: SparkSession, path: str, schema: str | StructType) ->
 def data_files() -> Column:
     """The aggregate that counts the files behind rows from :func:`read_with_files`."""
     return F.count_distinct("file").alias("data_files")
+
+
+def _rebalancing(task_bytes: int, merge_small: bool) -> dict[str, str]:
+    """Settings under which a rebalance splits larger partitions, and perhaps merges small ones."""
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": str(merge_small).lower(),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from clickyard import folders
 from clickyard.columns import literal_like, named
+from clickyard.functions.paths import TARGET_FILE_BYTES
 from clickyard.operators.copies import without_copies
-from clickyard.operators.file_costs import TARGET_FILE_BYTES
 from clickyard.operators.ordering import with_row_number
 from clickyard.sinks.layout import write_aligned, write_table
 from clickyard.sinks.swap import finish_pending, replacing_folders

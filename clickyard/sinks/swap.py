@@ -39,7 +39,7 @@ def replacing_output(spark: SparkSession, output: str) -> Iterator[str]:
         return
     change = new_change(output)
     yield f"{change}/new"
-    put_in_place(spark, f"{change}/new", output, f"{change}/old")
+    _put_in_place(spark, f"{change}/new", output, f"{change}/old")
     spark.catalog.refreshByPath(output)
 
 
@@ -65,7 +65,7 @@ def finish_pending(spark: SparkSession, table: str) -> None:
             _swap_in(spark, table, change)
 
 
-def put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
+def _put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
     """Rename ``new`` to ``live``. If something is there already, it is kept as ``old``."""
     if folders.exists(spark, live):
         folders.move(spark, live, old)
@@ -73,7 +73,7 @@ def put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
 
 
 def _swap_in(spark: SparkSession, table: str, change: str) -> None:
-    for folder in folders.partitions_in(spark, f"{change}/new"):
-        put_in_place(spark, f"{change}/new/{folder}", f"{table}/{folder}", f"{change}/old/{folder}")
+    for name in folders.partitions_in(spark, f"{change}/new"):
+        _put_in_place(spark, f"{change}/new/{name}", f"{table}/{name}", f"{change}/old/{name}")
     folders.make_marker(spark, f"{change}/{_DONE}")
     spark.catalog.refreshByPath(table)

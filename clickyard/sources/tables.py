@@ -8,9 +8,7 @@ from pyspark.sql.types import StructType
 
 from clickyard import folders
 from clickyard.columns import as_struct, named
-from clickyard.session import task_count
-
-BATCH_BYTES_PER_TASK = 128 << 20
+from clickyard.session import BYTES_PER_TASK, task_count
 
 # By default a stream silently skips a file that is a week older than the newest one it has seen,
 # which is just what a backfill moved into the folder looks like.
@@ -72,7 +70,7 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * task_count(spark))
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -2,8 +2,8 @@
 
 A job keeps its progress in ``_progress`` inside its output folder, so the two cannot be parted by
 accident. Starting a job on an existing output folder resumes it. After a failure Spark offers the
-unfinished batch again, with the same number and rows, and every sink here then replaces what the
-failed attempt wrote.
+unfinished batch again, with the same number and rows, and the sink then adds only what the failed
+attempt had not yet stored.
 """
 
 import posixpath
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickyard import folders
 from clickyard.session import session_settings
 from clickyard.sinks.layout import write_table
-from clickyard.sinks.swap import new_change, put_in_place
 
 BATCH_NO = "batch_no"
 
@@ -70,12 +69,14 @@ def append_batch(
 ) -> None:
     """Add a batch to a table as a folder ``batch_no=N``, or as one in each folder of ``key``.
 
-    The batch is written out of the readers' sight, and its folders appear complete.
+    The batch is written out of the readers' sight. Its folders appear complete and never change
+    afterwards, so another stream can follow the table without seeing a row twice.
     """
     spark = rows.sparkSession
-    change = new_change(table)
     with folders.temporary_folder(spark, table, "_batch") as staging:
+        # Even a batch that is stored already is computed in full, since that saves the job's state.
         write(rows, staging, [key] if key else [])
         for folder in folders.partitions_in(spark, staging) if key else [""]:
-            home = posixpath.join(folder, f"{BATCH_NO}={batch_no}")
-            put_in_place(spark, f"{staging}/{folder}", f"{table}/{home}", f"{change}/old/{home}")
+            home = posixpath.join(table, folder, f"{BATCH_NO}={batch_no}")
+            if not folders.exists(spark, home):
+                folders.move(spark, f"{staging}/{folder}", home)

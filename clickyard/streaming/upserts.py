@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickyard import folders
 from clickyard.columns import as_struct
-from clickyard.sinks.layout import is_complete
+from clickyard.sinks.layout import is_complete, write_gathered
 from clickyard.sources.tables import no_rows
 from clickyard.streaming.runner import BATCH_NO, append_batch
 
@@ -35,7 +35,7 @@ class UpsertTable:
         """Insert or update one row per key; delete the keys whose ``deleted`` column is true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        append_batch(changes, batch_no, f"{self.path}/changes")
+        append_batch(changes, batch_no, f"{self.path}/changes", write=write_gathered)
 
         spark = changes.sparkSession
         snapshot = self._folder("snapshots", batch_no)

@@ -1,16 +1,20 @@
 """Building small tables, and comparing results without regard to row order."""
 
+import itertools
 import math
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from clickyard import folders
 from clickyard.columns import as_struct
 from clickyard.sources.tables import TABLES, Table
 
@@ -85,6 +89,21 @@ def parquet_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def stopped_at_rename(rename_no: int):
+    """Expect the block to crash, just before the rename with this number."""
+    renames, move = itertools.count(), folders.move
+
+    def move_or_stop(*arguments):
+        if next(renames) == rename_no:
+            raise RuntimeError("a crash made up for the test")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="crash made up"):
+        patch.setattr(folders, "move", move_or_stop)
+        yield
+
+
 def _order(row: tuple) -> tuple:
     """Exact columns first, so that rounding in a double cannot change which rows are paired."""
     exact = [repr(None if isinstance(value, float) else value) for value in row]

@@ -1,46 +1,24 @@
 """Changes to stored tables, also when they are stopped midway or repeated."""
 
-from contextlib import contextmanager
-from itertools import count
-
 import pytest
 from pyspark.sql import functions as F
 
-from clickyard import folders
 from clickyard.sinks import maintenance
 from clickyard.sinks.layout import write_aligned, write_table
 from clickyard.sinks.maintenance import append_numbered, compact_table, merge_new_rows
 from clickyard.sinks.swap import changes_path
 from clickyard.sources.tables import read_stored
-from tests.helpers import assert_same_rows, frame, parquet_files
+from tests.helpers import assert_same_rows, frame, parquet_files, stopped_at_rename
 
 SCHEMA = "id bigint, note string, day string"
 STORED = [(n, [None, "", "same"][n % 3], ["01", "a/b c", None, "03"][n % 4]) for n in range(48)]
 
 
-class Stopped(Exception):
-    """Stands in for a crash."""
-
-
 @pytest.fixture
 def table(tmp_path) -> str:
     return f"{tmp_path}/table"
 
 
-@contextmanager
-def stopped_at_rename(rename_no: int):
-    renames, move = count(), folders.move
-
-    def move_or_stop(*arguments):
-        if next(renames) == rename_no:
-            raise Stopped
-        move(*arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(folders, "move", move_or_stop)
-        yield
-
-
 def test_compaction_keeps_every_row_and_is_done_only_once(spark, table):
     rows = STORED * 2 + [(99, "alone", "single")]
     write_table(frame(spark, SCHEMA, rows).repartition(5), table, ["day"])
@@ -127,3 +105,11 @@ def test_numbers_carry_on_over_empty_repeated_and_stopped_loads(spark, table):
     append(1, 20)
     numbered = read_stored(spark, table, "id bigint, row_no bigint")
     assert_same_rows(numbered, [(10, 1), (30, 2), (5, 3), (20, 4), (1, 5)])
+
+
+def test_known_ids_are_found_where_loads_overlap_or_have_no_place(spark, table):
+    loads = [[(1, 10), (2, 20), (3, None)], [(2, 20), (3, None), (4, 30)], [(3, None), (5, None)]]
+    for load in loads:
+        append_numbered(frame(spark, "id bigint, at int", load), table, "id", ["id"], cut_by="at")
+    numbered = read_stored(spark, table, "id bigint, row_no bigint")
+    assert_same_rows(numbered, [(n, n) for n in range(1, 6)])

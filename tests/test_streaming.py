@@ -24,6 +24,7 @@ from tests.helpers import (
     parquet_files,
     rows_of,
     run_sql,
+    stopped_at_rename,
     store,
 )
 
@@ -85,12 +86,16 @@ def test_ingest_gives_the_good_lines_with_the_time_since_its_start(spark, data_d
 
 def test_ingest_neither_loses_nor_repeats_a_line_after_a_crash(spark, awkward_dir, tmp_path):
     job = (spark, start_ingest, FEED_LINES, awkward_dir, tmp_path)
-    run_with_a_crash(*job)
+    with crash_after_storing(1):
+        run_file_by_file(*job)
+    stored_before = set(parquet_files(tmp_path))
+    run_file_by_file(*job)
+    assert stored_before < set(parquet_files(tmp_path))
     events, refused = read_events(spark, str(tmp_path)), read_quarantine(spark, str(tmp_path))
     stamps = ("processing_duration", "run_no", "batch_no")
     assert_matches_sql(events.drop(*stamps), feed_sql.GOOD_EVENTS, awkward_dir)
     assert_matches_sql(refused.drop(*stamps), feed_sql.BAD_LINES, awkward_dir)
-    assert_same_rows(events.select("batch_no", "run_no").distinct(), [(0, 1), (1, 2), (2, 2)])
+    assert_same_rows(events.select("batch_no", "run_no").distinct(), [(0, 1), (1, 1), (2, 2)])
 
     files = parquet_files(tmp_path)
     run_file_by_file(*job)
@@ -148,6 +153,9 @@ def test_a_live_ingest_of_text_delivers_while_it_runs(spark, tmp_path):
 def test_views_end_up_the_same_after_a_crash(spark, awkward_dir, tmp_path, view, sql):
     run_with_a_crash(spark, view.start, view.source, awkward_dir, tmp_path)
     assert_matches_sql(view.read(spark, str(tmp_path)), sql, awkward_dir)
+    assert [file.parent.name for file in parquet_files(tmp_path)] == [
+        f"batch_no={no}" for no in range(3)
+    ]
 
 
 def test_carts_are_inserted_updated_and_deleted_batch_by_batch(spark, tmp_path):
@@ -241,6 +249,16 @@ def test_the_day_table_has_one_file_per_day_and_batch_after_a_crash(spark, awkwa
     assert set(Counter(file.parent for file in parquet_files(tmp_path)).values()) == {1}
 
 
+def test_a_batch_that_was_stored_only_in_part_is_completed(spark, awkward_dir, tmp_path):
+    job = (spark, start_day_table, SHOP_EVENTS, awkward_dir, tmp_path)
+    with stopped_at_rename(3):
+        run_file_by_file(*job)
+    assert len(parquet_files(tmp_path)) == 3
+    run_file_by_file(*job)
+    stored = read_stored(spark, str(tmp_path), SHOP_EVENTS.schema)
+    assert_same_rows(stored, rows_of(SHOP_EVENTS.read(spark, awkward_dir)))
+
+
 def test_the_latency_trial_times_every_good_line_both_ways(spark, data_dir):
     good_lines = run_sql(feed_sql.GOOD_EVENTS, data_dir).num_rows
     modes = streams.stream_latency_trial(spark, data_dir).collect()

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from clickyard.session import session_settings
+from clickyard.session import session_settings, sized_for
 from clickyard.workspace import SHARED_FOLDER_SETTING, materialize, scratch_space, shared_folder
 
 
@@ -47,3 +47,12 @@ def test_settings_are_put_back_after_an_error(spark):
     with pytest.raises(KeyError), session_settings(spark, {was_set: "3", was_unset: "3"}):
         raise KeyError
     assert (spark.conf.get(was_set), spark.conf.get(was_unset, None)) == ("8", None)
+
+
+def test_shuffles_are_sized_to_the_input_unless_the_session_has_chosen(spark):
+    width = "spark.sql.shuffle.partitions"
+    assert sized_for(spark, 1 << 40) == {width: "8"}
+    undecided = spark.newSession()
+    undecided.conf.unset(width)
+    assert sized_for(undecided, 1 << 40) == {width: "8192"}
+    assert sized_for(undecided, 0) == {width: str(spark.sparkContext.defaultParallelism)}
