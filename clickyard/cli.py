@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from clickyard import folders
 from clickyard.functions.events import FEED_END, FEED_START, MAX_PRICE
 from clickyard.operators.file_costs import dataset_costs
 from clickyard.plans import feed, layout, messages, numbering, profiling, reuse, runs, streams
+from clickyard.plans.upkeep import merge_late_events
 from clickyard.session import build_session, session_settings, sized_for
 from clickyard.sinks.maintenance import compact_table
 from clickyard.sources.listing import list_data_files
-from clickyard.sources.tables import stream_files
+from clickyard.sources.tables import SHOP_EVENTS, stream_files
 from clickyard.streaming.generator import start_generator
 from clickyard.streaming.ingest import ingest_feed
 from clickyard.streaming.views import VIEWS
@@ -94,13 +96,17 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
     compact.add_argument("key", help="the table's partition column")
     compact.set_defaults(action=_compact)
+
+    merge = commands.add_parser("merge", help="add new events to a table stored by event day")
+    merge.add_argument("delivery", help="Parquet with the columns of shop_events")
+    merge.add_argument("table", help="the table's folder; a missing one is begun")
+    merge.set_defaults(action=_merge)
     return parser
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"output_dir": args.output} if args.output else {}
-    settings = sized_for(spark, folders.size_in_bytes(spark, args.data_dir))
-    with session_settings(spark, settings), scratch_space(spark):
+    with _working_on(spark, args.data_dir):
         result = jobs()[args.job](spark, args.data_dir, **options)
         if args.result:
             result.write.parquet(args.result)
@@ -133,7 +139,22 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"compacted {compact_table(spark, args.table, args.key)} folders")
+    with _working_on(spark, args.table):
+        print(f"compacted {compact_table(spark, args.table, args.key)} folders")
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    delivery = spark.read.schema(SHOP_EVENTS.schema).parquet(args.delivery)
+    with _working_on(spark, args.delivery):
+        merge_late_events(delivery, args.table).filter("rows_added > 0").show(truncate=False)
+
+
+@contextmanager
+def _working_on(spark: SparkSession, path: str) -> Iterator[None]:
+    """Fit the shuffles of a batch command to its input, and clear up after it."""
+    settings = sized_for(spark, folders.size_in_bytes(spark, path))
+    with session_settings(spark, settings), scratch_space(spark):
+        yield
 
 
 def _parameters(function: Callable) -> list[str]:

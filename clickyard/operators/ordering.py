@@ -12,15 +12,19 @@ stay the same on every read and after the loss of an executor.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.columns import literal_like
+from clickyard.operators.lookup import join_lookup
 from clickyard.session import task_count
 from clickyard.workspace import materialize, scratch_space
 
 RANGE = "_range"
 
+# The low bits of a monotonically increasing id count the rows within its task.
+_IDS_PER_TASK = 1 << 33
+
 
 def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut rows into ordered ranges, one per partition, and add the range's number as ``RANGE``.
@@ -60,6 +64,27 @@ def with_row_number(
     )
 
 
+def counted_off(stored: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of each key from 0, in the order in which they lie, without shuffling them.
+
+    The rows are read twice, and must come in the same tasks and order both times.
+    """
+    in_tasks = stored.withColumn("_task", F.spark_partition_id())
+    shares = in_tasks.groupBy(key, "_task").agg(F.count("*").alias("_size"))
+    # A key has one row per task here, and a task one per key.
+    through_task = F.sum("_size").over(Window.partitionBy(key).orderBy("_task"))
+    through_key = F.sum("_size").over(Window.partitionBy("_task").orderBy(key))
+    shifts = shares.select(key, "_task", (through_task - through_key).alias("_shift"))
+
+    by_key = (
+        in_tasks.withColumn(name, F.monotonically_increasing_id())
+        .sortWithinPartitions(key, name)
+        .withColumn(name, F.monotonically_increasing_id() % _IDS_PER_TASK)
+    )
+    shifted = join_lookup(by_key, shifts, [key, "_task"])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_task", "_shift")
+
+
 def equal_cuts(rows: DataFrame, key: str, parts: int) -> list[Column]:
     """The values of ``key`` at which the second and each later one of ``parts`` equal parts begin.
 

@@ -4,4 +4,6 @@ Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs
 something also take ``output_dir``, and otherwise write to a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, as an
 independent definition that the tests compare the jobs with.
+
+The jobs of :mod:`clickyard.plans.upkeep` take a stored table of the caller's instead.
 """

@@ -85,7 +85,8 @@ def skew_capped_write(
     event_type = F.col("event_type")
     group = F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise("other")
     events = SHOP_EVENTS.read(spark, data_dir).withColumn("event_group", group)
-    write_capped(events, output_dir, "event_group", max(1, (events.count() + parts - 1) // parts))
+    max_file_rows = max(1, (events.count() + parts - 1) // parts)
+    write_capped(events, output_dir, "event_group", max_file_rows, stored=True)
     files = read_with_files(spark, output_dir, events.schema).groupBy("event_group", "file").count()
     return files.groupBy("event_group").agg(
         F.sum("count").alias("row_count"),

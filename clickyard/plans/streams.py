@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.times import moment
 from clickyard.sinks.layout import read_with_files
-from clickyard.sources.replay import replay, rough_cuts
-from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored
+from clickyard.sources.replay import Backlog, as_backlog, replay
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, Table, read_stored
 from clickyard.streaming import views
 from clickyard.streaming.appends import start_day_table, start_line_numbering, start_resend_filter
 from clickyard.streaming.ingest import ingest_feed, read_events, read_quarantine, start_ingest
@@ -65,26 +65,25 @@ def stream_resend_dedup(
 
 
 def stream_gapless_numbering(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Replay the feed in several deliveries, numbering its lines across batches and restarts."""
+    """Stream the feed in several batches, numbering its lines across them and across a restart."""
     output_dir = output_dir or fresh_folder(spark, "numbered-lines")
     table = f"{output_dir}/table"
-    lines, start = FEED_LINES.read(spark, data_dir), partial(start_line_numbering, output_dir=table)
-    cuts = rough_cuts(lines, "line_id", deliveries)
-    replay(lines, "line_id", cuts, f"{output_dir}/inbox", start)
+    backlog = _backlog(FEED_LINES, spark, data_dir, output_dir, batches)
+    start_line_numbering(backlog.stream_first_file(spark), table).awaitTermination()
+    start_line_numbering(backlog.stream(spark), table).awaitTermination()
     return read_stored(spark, table, "line_id bigint, batch_no bigint, row_no bigint")
 
 
 def stream_day_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Replay the events in several deliveries into a table by event day; describe each day."""
+    """Stream the events in several batches into a table by event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "streamed-days")
     table = f"{output_dir}/table"
-    events, start = SHOP_EVENTS.read(spark, data_dir), partial(start_day_table, output_dir=table)
-    cuts = rough_cuts(events, "logged_at", deliveries)
-    replay(events, "logged_at", cuts, f"{output_dir}/inbox", start)
+    backlog = _backlog(SHOP_EVENTS, spark, data_dir, output_dir, batches)
+    start_day_table(backlog.stream(spark), table).awaitTermination()
     columns = "event_id bigint, ts timestamp_ntz, event_day date, batch_no bigint"
     stored = read_with_files(spark, table, columns)
     # Several distinct counts in one aggregation would copy every row once for each of them.
@@ -138,6 +137,12 @@ def stream_json_overflow_watch(
     return _catch_up(views.JSON_OVERFLOWS, spark, data_dir, output_dir)
 
 
+def _backlog(
+    source: Table, spark: SparkSession, data_dir: str, output_dir: str, batches: int
+) -> Backlog:
+    return as_backlog(spark, source.path(data_dir), source.schema, batches, f"{output_dir}/pieces")
+
+
 def _catch_up(
     view: views.LiveView, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:

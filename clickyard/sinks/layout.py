@@ -7,7 +7,7 @@ replaces its earlier output, in the way that :mod:`clickyard.sinks.swap` describ
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,8 +15,7 @@ from clickyard import folders
 from clickyard.columns import as_struct, named
 from clickyard.functions.numbers import interval_of, quotient
 from clickyard.functions.paths import TARGET_FILE_BYTES
-from clickyard.operators.lookup import join_lookup
-from clickyard.operators.ordering import equal_cuts
+from clickyard.operators.ordering import counted_off, equal_cuts
 from clickyard.session import session_settings, task_count
 from clickyard.sinks.swap import replacing_output
 from clickyard.sources.tables import no_rows
@@ -70,31 +69,23 @@ def write_gathered(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None
         write_table(rows.hint("rebalance"), path, keys)
 
 
-def write_capped(rows: DataFrame, path: str, key: str, max_file_rows: int) -> None:
+def write_capped(
+    rows: DataFrame, path: str, key: str, max_file_rows: int, stored: bool = False
+) -> None:
     """Write each folder as the fewest files of at most ``max_file_rows``, all files in parallel.
 
     Any numbering within a folder will do to deal rows out to files, so rows are counted off where
-    they lie and shuffled only once, straight to their file.
+    they lie and shuffled only once, straight to their file. That takes two reads which agree on
+    every row's place, so the rows are written down first unless they come from ``stored`` files.
     """
     spark = rows.sparkSession
-    with scratch_space(spark):
-        placed = materialize(
-            rows.sortWithinPartitions(key).withColumns(
-                {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-            )
-        )
-        shares = placed.groupBy(key, "_task").agg(
-            F.min("_id").alias("_first"), F.count("*").alias("_size")
-        )
-        # A folder has one row per task here.
-        through = F.sum("_size").over(Window.partitionBy(key).orderBy("_task"))
-        shift = through - F.col("_size") - F.col("_first")
-        shifts = shares.select(key, "_task", shift.alias("_shift"))
-        file_no = quotient(F.col("_id") + F.col("_shift"), max_file_rows)
-        dealt = join_lookup(placed, shifts, [key, "_task"]).repartition(
-            task_count(spark), key, file_no
-        )
-        write_table(dealt.select(rows.columns), path, [key], max_file_rows=max_file_rows)
+    tasks = task_count(spark)
+    # Left alone, the way files are split would change whenever executors come or go.
+    fixed_splits = {"spark.sql.files.minPartitionNum": str(tasks)}
+    with scratch_space(spark), session_settings(spark, fixed_splits):
+        placed = counted_off(rows if stored else materialize(rows), key, "_place")
+        dealt = placed.repartition(tasks, key, quotient(F.col("_place"), max_file_rows))
+        write_table(dealt.drop("_place"), path, [key], max_file_rows=max_file_rows)
 
 
 def write_sorted_ranges(rows: DataFrame, path: str, key: str, ranges: int = 100) -> None:

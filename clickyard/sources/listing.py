@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from clickyard import folders
 from clickyard.functions.times import EPOCH, millis_after
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -17,6 +18,9 @@ def list_data_files(spark: SparkSession, path: str, keys: Sequence[str] = ()) ->
     ``keys`` names none or all of the table's partition columns; they come as text. Markers,
     checksums and files of zero bytes are not listed.
     """
+    if keys and not folders.partitions_in(spark, path):
+        no_values = dict.fromkeys(keys, F.lit(None).cast("string"))
+        return list_data_files(spark, path).withColumns(no_values)
     schema = StructType.fromDDL(_FILE_COLUMNS)
     for key in keys:
         schema.add(key, StringType())

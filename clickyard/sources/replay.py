@@ -1,20 +1,58 @@
 """Playing a stored table back to a job piece by piece, for backfills and restart drills."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
-from clickyard.columns import literal_like
 from clickyard.functions.numbers import interval_of
 from clickyard.sinks.layout import is_complete, write_split
-from clickyard.sources.tables import stream_files
+from clickyard.sources.listing import list_data_files
+from clickyard.sources.tables import batch_bytes, read_stored, stream_files
 
 _DELIVERY = "delivery"
-_SAMPLE_PER_DELIVERY = 300
+
+# A Parquet file of this size is more than a footer, and so is sure to bring rows.
+_SIZEABLE_BYTES = 256 << 10
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """Stored files that a stream works off in several batches."""
+
+    path: str
+    schema: str
+    files_per_batch: int
+    first_file: str | None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_files(spark, self.path, self.schema, files_per_batch=self.files_per_batch)
+
+    def stream_first_file(self, spark: SparkSession) -> DataFrame:
+        """A job that has run on this, and is restarted on the whole backlog, takes the rest."""
+        return stream_files(spark, self.first_file or self.path, self.schema)
+
+
+def as_backlog(spark: SparkSession, path: str, schema: str, batches: int, spare: str) -> Backlog:
+    """A table as a backlog of at least ``batches`` batches, if it has that many rows.
+
+    A batch takes whole files. A table of enough sizeable files is streamed from where it lies; any
+    other is first cut into new files, in the folder ``spare``.
+    """
+    files = _file_totals(spark, path)
+    filled = files.sizeable
+    if filled < max(batches, files.number / 2):
+        if not is_complete(spark, spare):
+            piece = (F.monotonically_increasing_id() % batches).alias("piece")
+            write_split(read_stored(spark, path, schema).select("*", piece), spare, ["piece"])
+        path, files = f"{spare}/piece=*", _file_totals(spark, spare)
+        filled = files.number
+    batches = max(batches, files.size_bytes // batch_bytes(spark))
+    return Backlog(path, schema, max(1, filled // batches), files.first_file)
 
 
 def cut_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFrame]:
@@ -29,15 +67,6 @@ def cut_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFra
     ]
 
 
-def rough_cuts(rows: DataFrame, column: str, deliveries: int) -> list[Column]:
-    """Cuts for deliveries of about equal size, taken from a sample of a few hundred values each."""
-    wanted = deliveries * _SAMPLE_PER_DELIVERY
-    sample = rows.select(column).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
-    values = sorted(set(sample.dropna().select(column, F.col(column).cast("string")).collect()))
-    places = [len(values) * no // deliveries for no in range(1, deliveries)] if values else []
-    return [literal_like(rows, column, values[place][1]) for place in places]
-
-
 def replay(
     rows: DataFrame,
     column: str,
@@ -45,7 +74,7 @@ def replay(
     inbox: str,
     start_job: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Put the rows into ``inbox`` one delivery at a time, and run a streaming job after each.
+    """Put the deliveries of :func:`cut_at` into ``inbox``, and run a streaming job after each.
 
     Every run but the first is a restart from the job's saved progress. A delivery that already
     lies in the inbox is not sent again, so an interrupted replay can simply be repeated.
@@ -59,3 +88,13 @@ def replay(
         if folders.exists(spark, f"{waiting}/{_DELIVERY}={no}"):
             folders.move(spark, f"{waiting}/{_DELIVERY}={no}", f"{inbox}/{_DELIVERY}-{no}")
         start_job(stream_files(spark, f"{inbox}/{_DELIVERY}-*", rows.schema)).awaitTermination()
+
+
+def _file_totals(spark: SparkSession, path: str) -> Row:
+    totals = list_data_files(spark, path).agg(
+        F.count("*").alias("number"),
+        F.count_if(F.col("size_bytes") >= _SIZEABLE_BYTES).alias("sizeable"),
+        F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
+        F.min("file_path").alias("first_file"),
+    )
+    return totals.first()

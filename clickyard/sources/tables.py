@@ -55,6 +55,11 @@ STREAM_RUNS = Table(
 TABLES = (FEED_LINES, SHOP_EVENTS, ID_RECORDS, JSON_MESSAGES, FILE_LISTING, SINK_LOG, STREAM_RUNS)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch takes: enough to keep every task busy once."""
+    return BYTES_PER_TASK * task_count(spark)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -70,7 +75,7 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * task_count(spark))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

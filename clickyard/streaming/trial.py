@@ -5,14 +5,13 @@ that take one record after the other and never wait for each other, is had from
 over the whole feed. Both runs use the same ingest, which reads the clock once per record.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.sinks.layout import write_split
-from clickyard.sources.tables import FEED_LINES, read_stored
+from clickyard.sources.replay import as_backlog
+from clickyard.sources.tables import FEED_LINES
 from clickyard.streaming.ingest import ingest_feed, read_events
 from clickyard.streaming.runner import BATCH_NO
 from clickyard.workspace import fresh_folder
@@ -28,10 +27,10 @@ def latency_trial(spark: SparkSession, source: str, batches: int = 4) -> DataFra
     session the first, ``per_record``, also pays for warming up.
     """
     work = fresh_folder(spark, "latency-trial")
-    pieces, piece_count = _cut_files(spark, source, f"{work}/pieces", batches)
+    backlog = as_backlog(spark, source, FEED_LINES.schema, batches, f"{work}/pieces")
     modes = {
         "per_record": (source, _ALL_FILES),
-        "micro_batch": (pieces, math.ceil(piece_count / batches)),
+        "micro_batch": (backlog.path, backlog.files_per_batch),
     }
     runs = []
     for mode, (files, files_per_batch) in modes.items():
@@ -41,17 +40,6 @@ def latency_trial(spark: SparkSession, source: str, batches: int = 4) -> DataFra
     return _durations_by_mode(reduce(DataFrame.unionByName, runs))
 
 
-def _cut_files(spark: SparkSession, source: str, path: str, batches: int) -> tuple[str, int]:
-    """Cut every task's lines into one file per batch, so that a batch is as wide as the feed.
-
-    Returns a pattern for these files, and their number.
-    """
-    lines = read_stored(spark, source, FEED_LINES.schema)
-    piece = F.pmod(F.xxhash64("line_id"), F.lit(batches))
-    write_split(lines.withColumn("piece", piece), path, ["piece"])
-    return f"{path}/piece=*", len(read_stored(spark, path, FEED_LINES.schema).inputFiles())
-
-
 def _durations_by_mode(events: DataFrame) -> DataFrame:
     duration = F.col("processing_duration")
     percentiles = F.percentile_approx(duration, [0.5, 0.99])

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from clickyard.cli import jobs, main
 from clickyard.plans.streams_sql import HOURLY_HEALTH
 from clickyard.sinks.layout import write_table
-from clickyard.sources.tables import FEED_LINES
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS
 from clickyard.streaming.ingest import read_events
 from clickyard.streaming.views import FEED_HEALTH
-from tests.helpers import assert_matches_sql, parquet_files
+from tests.helpers import assert_matches_sql, assert_same_rows, parquet_files, rows_of
 
 
 def test_list_describes_every_job(capsys):
@@ -58,3 +58,11 @@ def test_files_are_counted_and_compacted(spark, tmp_path, capsys):
     assert f"|{table}|8 " in capsys.readouterr().out
     main(["compact", table, "key"], spark)
     assert len(parquet_files(table)) == 2
+
+
+def test_a_delivery_merged_twice_is_stored_once(spark, awkward_dir, tmp_path):
+    table = f"{tmp_path}/table"
+    for _ in range(2):
+        main(["merge", SHOP_EVENTS.path(awkward_dir), table], spark)
+    events = SHOP_EVENTS.read(spark, awkward_dir).distinct()
+    assert_same_rows(spark.read.parquet(table).drop("event_day"), rows_of(events))

@@ -113,3 +113,14 @@ def test_known_ids_are_found_where_loads_overlap_or_have_no_place(spark, table):
         append_numbered(frame(spark, "id bigint, at int", load), table, "id", ["id"], cut_by="at")
     numbered = read_stored(spark, table, "id bigint, row_no bigint")
     assert_same_rows(numbered, [(n, n) for n in range(1, 6)])
+
+
+def test_an_empty_table_needs_no_compaction(spark, table):
+    write_table(frame(spark, SCHEMA, []), table, ["day"])
+    assert compact_table(spark, table, "day") == 0
+
+
+def test_compaction_refuses_a_key_that_the_table_is_not_partitioned_by(spark, table):
+    write_table(frame(spark, SCHEMA, STORED).repartition(3), table, ["day"])
+    with pytest.raises(ValueError, match="day"):
+        compact_table(spark, table, "note")

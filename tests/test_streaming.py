@@ -1,6 +1,7 @@
 """Streaming jobs over several batches, restarts and failures. All feed lines here are made up."""
 
 import os
+import random
 import time
 from collections import Counter
 from contextlib import contextmanager
@@ -218,6 +219,16 @@ def test_three_lines_are_enough_for_three_batches(spark, tmp_path):
     assert_numbered_by_batch_then_arrival(numbered, data_dir)
 
 
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
+    draw, arrival = random.Random(6), datetime(2024, 1, 1)
+    for first in range(0, 12, 2):
+        noise = [(first + n, 1, arrival, draw.randbytes(200_000).hex()) for n in (0, 1)]
+        data_dir = store(tmp_path / "the tables", FEED_LINES, noise)
+    numbered = streams.stream_gapless_numbering(spark, data_dir, f"{tmp_path}/output")
+    assert_numbered_by_batch_then_arrival(numbered, data_dir)
+    assert [folder.name for folder in (tmp_path / "output").iterdir()] == ["table"]
+
+
 def test_a_repeated_batch_gets_the_same_numbers(spark, awkward_dir, tmp_path):
     job = (spark, start_line_numbering, FEED_LINES, awkward_dir, tmp_path)
     schema = "line_id bigint, batch_no bigint, row_no bigint"
