@@ -1,4 +1,4 @@
-"""Jobs that write tables in a chosen layout, and that judge the layout of stored ones."""
+"""Jobs that write tables in a chosen layout, and that assess the layout of stored ones."""
 
 from functools import reduce
 

@@ -27,9 +27,9 @@ def first_rows_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("id", "row_no", "slice_id", "note")
 
 
-def sample_two_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_two_percent(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Draw a random 2% of the records."""
-    return sample_rows(ID_RECORDS.read(spark, data_dir))
+    return sample_rows(ID_RECORDS.read(spark, data_dir), seed=seed)
 
 
 def sample_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,11 @@ def sample_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_by_key(events, "customer_id")
 
 
-def sample_estimated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_estimated_totals(
+    spark: SparkSession, data_dir: str, seed: int | None = None
+) -> DataFrame:
     """Estimate the rows and the price sum of each event type from a 2% sample."""
-    return estimated_totals(SHOP_EVENTS.read(spark, data_dir))
+    return estimated_totals(SHOP_EVENTS.read(spark, data_dir), seed=seed)
 
 
 def event_domain_validation(

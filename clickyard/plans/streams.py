@@ -1,7 +1,7 @@
 """Streaming jobs, run over a stored table until it is worked off.
 
-Called again with the same ``output_dir``, a job resumes and takes only the files that are new. To
-keep one running on a live folder, start it from :mod:`clickyard.streaming` with an interval.
+Called again with the same ``output_dir``, a job resumes where it stopped. To keep one running on a
+live folder, start it from :mod:`clickyard.streaming` with an interval.
 """
 
 from datetime import datetime

@@ -20,6 +20,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # In wide shuffles Spark reports only average block sizes, which would hide a hot folder.
+        "spark.shuffle.accurateBlockSkewedFactor": "2",
         # Recording a Python call site for every column triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

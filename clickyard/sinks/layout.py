@@ -80,8 +80,11 @@ def write_capped(
     """
     spark = rows.sparkSession
     tasks = task_count(spark)
-    # Left alone, the way files are split would change whenever executors come or go.
-    fixed_splits = {"spark.sql.files.minPartitionNum": str(tasks)}
+    # Left alone, the number of splits would grow with the data and change as executors come and go.
+    fixed_splits = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.maxPartitionNum": str(tasks),
+    }
     with scratch_space(spark), session_settings(spark, fixed_splits):
         placed = counted_off(rows if stored else materialize(rows), key, "_place")
         dealt = placed.repartition(tasks, key, quotient(F.col("_place"), max_file_rows))
