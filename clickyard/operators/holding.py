@@ -42,14 +42,14 @@ def held_completely(rows: DataFrame) -> Iterator[tuple[DataFrame, CacheReport]]:
     """
     spark = rows.sparkSession
     name = f"held_{uuid.uuid4().hex}"
-    # Spark shares one cache among equal plans. The tag makes this plan unique, so releasing it
-    # cannot take away what another part of the application has cached.
-    rows.withColumn("_holder", F.xxhash64(F.lit(name))).createTempView(name)
+    # Spark shares one cache among equal plans. A filter that passes all rows makes this plan
+    # unique, so releasing it cannot take away what another part of the application has cached.
+    rows.filter(F.lit(name).isNotNull()).createTempView(name)
     try:
         spark.catalog.cacheTable(name)
         report = _fill_cache(spark, name)
         logger.info("holding %s", report)
-        yield spark.table(name).drop("_holder"), report
+        yield spark.table(name), report
     finally:
         spark.catalog.uncacheTable(name)
         spark.catalog.dropTempView(name)

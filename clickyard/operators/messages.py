@@ -19,7 +19,9 @@ DECLARED_SCHEMA = "foo string, number int"
 WIDE_SCHEMA = "foo string, number bigint"
 
 _ERROR = "_unreadable_payload"
-_OPTIONS = {"columnNameOfCorruptRecord": _ERROR, "maxNumLen": str(2**31 - 1)}
+# By default the parser takes a very long number or text for a broken payload.
+_NO_LIMIT = str(2**31 - 1)
+_OPTIONS = {"columnNameOfCorruptRecord": _ERROR, "maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT}
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
 

@@ -95,15 +95,20 @@ def _within_span(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(least, greatest) | F.isnull(column)
 
 
-def _folder_values(rows: DataFrame, key: str) -> list:
-    """One value per folder: no more than Spark itself keeps in order to plan the table's scan."""
-    return [row[key] for row in rows.select(key).distinct().collect()]
+def _folder_values(rows: DataFrame, key: str) -> list[str | None]:
+    """One text per folder: no more than Spark itself keeps in order to plan the table's scan."""
+    return [text for (text,) in rows.select(key).distinct().select(_as_text(key)).collect()]
 
 
-def _in_folders(stored: DataFrame, key: str, values: Sequence) -> DataFrame:
+def _in_folders(stored: DataFrame, key: str, texts: Sequence[str | None]) -> DataFrame:
     """A filter on literals, which lets Spark skip all other folders."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return stored.filter(listed | F.isnull(key) if None in values else listed)
+    listed = _as_text(key).isin([text for text in texts if text is not None])
+    return stored.filter(listed | F.isnull(key) if None in texts else listed)
+
+
+def _as_text(key: str) -> Column:
+    """Folders are named by text, since dates before 1583 do not survive a trip through Python."""
+    return F.col(key).cast("string")
 
 
 def _rewrite(rows: DataFrame, table: str, key: str, may_add_folders: bool) -> None:

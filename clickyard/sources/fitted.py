@@ -20,6 +20,7 @@ from clickyard.functions.times import (
     moment,
     seconds_since_epoch,
 )
+from clickyard.operators.copies import without_copies
 from clickyard.operators.running import running_sum, with_running
 from clickyard.sinks.layout import write_table
 from clickyard.sources.synthetic import event_numbers
@@ -40,12 +41,8 @@ def save_profile(
 ) -> None:
     """Learn from the complete, validly priced events of a period; copies count once."""
     in_period = (F.col("ts") >= moment(start)) & (F.col("ts") < moment(before))
-    training = (
-        events.filter(in_period & has_valid_price())
-        .select("event_id", *EVENT_FIELDS)
-        .dropna()
-        .distinct()
-    )
+    usable = events.filter(in_period & has_valid_price()).dropna(subset=list(EVENT_FIELDS))
+    training = without_copies(usable, "event_id")
     observed = F.array(
         _observation("customer", label=F.col("customer_id")),
         _observation("product", label=F.col("product_id")),

@@ -18,6 +18,8 @@ MIB = 1 << 20
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2024, 3, 10, 2, 30, 0, 250000)
 
 ODD_TIMES = [
+    datetime(1, 1, 1),
+    datetime(1582, 10, 10, 12),
     datetime(1969, 12, 31, 23, 59, 59, 999999),
     datetime(1970, 1, 1),
     datetime(2024, 1, 1),
@@ -104,7 +106,8 @@ def shop_events(draw: random.Random) -> list[tuple]:
         )
         for event_id in [LEAST, GREATEST, *range(-20, 500)]
     ]
-    much_copied = (999, ODD_TIMES[3], "CId5", "Purchase", "PId5", 5.0, datetime(2024, 1, 24))
+    happened, logged = datetime(2024, 1, 11), datetime(2024, 1, 24)
+    much_copied = (999, happened, "CId5", "Purchase", "PId5", 5.0, logged)
     return events + draw.sample(events, 40) + [much_copied] * 280
 
 

@@ -11,10 +11,10 @@ from tests.helpers import store
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries a failed task once, in a time zone that no result may depend on."""
+    """Eight tasks at a time, each retried once, in a time zone that no result may depend on."""
     session = build_session(
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[8,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,5 +1,7 @@
 """Reading JSON by a declared schema. The broken payloads here are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from clickyard.operators.messages import (
     DECLARED_SCHEMA,
     classify_numbers,
@@ -56,6 +58,13 @@ def test_a_number_that_does_not_fit_is_null_and_leaves_foo_intact(spark):
     assert parsed.schema["foo"].nullable and parsed.schema["number"].nullable
 
 
+def test_a_text_of_many_megabytes_is_read_whole(spark):
+    text = F.repeat(F.col("id").cast("string"), 21_000_000)
+    payload = F.concat(F.lit('{"foo": "'), text, F.lit('"}'))
+    parsed = parse_messages(spark.range(1).withColumn("payload", payload), DECLARED_SCHEMA)
+    assert_same_rows(parsed.select(F.length("foo"), "status"), [(21_000_000, "clean")])
+
+
 def test_any_schema_can_be_declared(spark):
     payloads = ['{"tags": ["a"], "urgent": true}', '{"tags": ["b"], "urgent": 3}', '{"tags": ["c"]']
     parsed = parse_messages(

@@ -260,6 +260,16 @@ def test_the_day_table_has_one_file_per_day_and_batch_after_a_crash(spark, awkwa
     assert set(Counter(file.parent for file in parquet_files(tmp_path)).values()) == {1}
 
 
+def test_a_single_row_makes_a_single_batch(spark, tmp_path):
+    noon = datetime(2024, 1, 1, 12)
+    store(tmp_path, SHOP_EVENTS, [(1, noon, None, None, None, None, noon)])
+    data_dir = store(tmp_path, FEED_LINES, [(1, 1, noon, "a,b,c,d,1")])
+    days = streams.stream_day_table(spark, data_dir)
+    assert_same_rows(days, [(noon.date(), 1, 1, noon, noon, 1, 1)])
+    modes = streams.stream_latency_trial(spark, data_dir).select("mode", "line_count", "batches")
+    assert_same_rows(modes, [("per_record", 1, 1), ("micro_batch", 1, 1)])
+
+
 def test_a_batch_that_was_stored_only_in_part_is_completed(spark, awkward_dir, tmp_path):
     job = (spark, start_day_table, SHOP_EVENTS, awkward_dir, tmp_path)
     with stopped_at_rename(3):

@@ -30,6 +30,14 @@ def test_a_merge_reports_what_each_day_gained(spark, tmp_path):
     assert_same_rows(merge_late_events(second, table), expected)
 
 
+def test_events_from_wrong_clocks_are_merged_into_their_own_days(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    merge_late_events(frame(spark, EVENTS, zip(range(3), times, "aaa")), table)
+    merged = merge_late_events(frame(spark, EVENTS, zip(range(3, 6), times, "bbb")), table)
+    assert_same_rows(merged, [(ts.date(), 1, 1, 2, 1) for ts in times])
+
+
 def test_a_stopped_merge_is_finished_before_the_next_one_counts(spark, tmp_path):
     table = f"{tmp_path}/table"
     merge_late_events(frame(spark, EVENTS, [(1, FIRST, "a")]), table)
