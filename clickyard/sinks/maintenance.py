@@ -47,6 +47,7 @@ def merge_new_rows(delivery: DataFrame, table: str, id_column: str, key: str) ->
     """
     spark = delivery.sparkSession
     finish_pending(spark, table)
+    _check_fits(delivery, table, key)
     stored = read_stored(spark, table, delivery.schema)
     with scratch_space(spark):
         known = _in_folders(stored, key, _folder_values(delivery, key))
@@ -83,6 +84,18 @@ def append_numbered(
             write_table(numbered.withColumn(_LOAD_KEY, F.lit(start)), staging, [_LOAD_KEY])
 
 
+def _check_fits(delivery: DataFrame, table: str, key: str) -> None:
+    """Folders are rewritten in the delivery's shape, so that must not cost the table anything."""
+    spark = delivery.sparkSession
+    folder = max(folders.partitions_in(spark, table), default=None)
+    if folder is None:
+        return
+    if folder.partition("=")[0] != key:
+        raise ValueError(f"{table} is not partitioned by {key}")
+    if lacking := {*spark.read.parquet(f"{table}/{folder}").columns} - {*delivery.columns}:
+        raise ValueError(f"the delivery lacks these columns of {table}: {sorted(lacking)}")
+
+
 def _unknown(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """One row for each id that is not stored. The join reuses the shuffle that drops the copies."""
     return without_copies(rows, id_column).join(stored.select(id_column), id_column, "left_anti")

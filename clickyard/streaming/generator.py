@@ -23,7 +23,7 @@ def start_generator(
     return (
         events.select(format_line())
         .writeStream.format("text")
-        .option("checkpointLocation", progress_path(path))
+        .option("checkpointLocation", progress_path(spark, path))
         .trigger(processingTime=every)
         .start(path)
     )

@@ -9,7 +9,7 @@ attempt had not yet stored.
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
@@ -30,8 +30,17 @@ _STATE_DEFAULTS = {
 }
 
 
-def progress_path(output_dir: str) -> str:
-    return f"{output_dir}/_progress"
+def progress_path(spark: SparkSession, output_dir: str) -> str:
+    """Where the job in ``output_dir`` keeps its progress. Refuses a folder with data but none.
+
+    A job would count its batches from 0 there, and take them for ones it has stored already.
+    """
+    progress = f"{output_dir}/_progress"
+    if not folders.exists(spark, progress):
+        names = folders.names_in(spark, output_dir)
+        if not all(name.startswith(("_", ".")) for name in names):
+            raise FileExistsError(f"{output_dir} holds data, but no progress to resume from")
+    return progress
 
 
 def start_job(
@@ -47,6 +56,7 @@ def start_job(
     such as ``"5 seconds"``, it keeps looking for more until it is stopped.
     """
     spark = rows.sparkSession
+    progress = progress_path(spark, output_dir)
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query takes its own copy of the settings when it starts.
@@ -54,7 +64,7 @@ def start_job(
         return (
             rows.writeStream.outputMode(output_mode)
             .foreachBatch(store_batch)
-            .option("checkpointLocation", progress_path(output_dir))
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )

@@ -124,3 +124,12 @@ def test_compaction_refuses_a_key_that_the_table_is_not_partitioned_by(spark, ta
     write_table(frame(spark, SCHEMA, STORED).repartition(3), table, ["day"])
     with pytest.raises(ValueError, match="day"):
         compact_table(spark, table, "note")
+
+
+def test_a_merge_refuses_a_delivery_that_does_not_fit_the_table(spark, table):
+    rows = frame(spark, SCHEMA, STORED)
+    merge_new_rows(rows, table, "id", "day")
+    with pytest.raises(ValueError, match="lacks.*note"):
+        merge_new_rows(rows.drop("note"), table, "id", "day")
+    with pytest.raises(ValueError, match="not partitioned by note"):
+        merge_new_rows(rows, table, "id", "note")

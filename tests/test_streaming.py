@@ -103,6 +103,12 @@ def test_ingest_neither_loses_nor_repeats_a_line_after_a_crash(spark, awkward_di
     assert parquet_files(tmp_path) == files
 
 
+def test_a_table_that_has_lost_its_progress_is_not_written_to(spark, awkward_dir, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/output=accepted/batch_no=0")
+    with pytest.raises(FileExistsError, match="no progress"):
+        streams.stream_event_ingest(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_restart_drill_can_be_repeated(spark, awkward_dir, tmp_path):
     streams.stream_ingest_restart(spark, awkward_dir, str(tmp_path))
     again = streams.stream_ingest_restart(spark, awkward_dir, str(tmp_path))
