@@ -8,12 +8,16 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyard import folders
+from clickyard.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Most intermediate tables are sorted. Parquet's delta encodings store those in a fraction of the
 # bytes, and no outside reader has to understand them.
 _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Once rows are stored, the shuffle files that led to them are never read again. Left alone, they
+# would fill the executors' disks until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
@@ -46,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "rows")
-    rows.write.options(**_DELTA_ENCODING).parquet(path)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**_DELTA_ENCODING).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
