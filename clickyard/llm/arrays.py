@@ -1,6 +1,7 @@
 """Small numpy idioms for ragged data: many texts' values in one array, and a count per text."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -44,3 +45,11 @@ def slices_of(weights: np.ndarray, capacity: int) -> list[slice]:
     cuts = np.flatnonzero(np.diff(starts_of(weights) // capacity)) + 1
     bounds = [0, *cuts.tolist(), len(weights)]
     return [slice(start, end) for start, end in zip(bounds, bounds[1:]) if start < end]
+
+
+def counts_by_owner(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The owner, the hash and the count of every distinct pair of the two, ordered by owner."""
+    codes, distinct = pd.factorize(hashes)
+    pairs, counts = np.unique(owners * len(distinct) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(distinct))
+    return owners, distinct[codes], counts

@@ -1,16 +1,35 @@
 """The ready-made corpus jobs: each applies one operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.llm.decontamination import with_benchmark_matches
 from clickyard.llm.embedding_dedup import embedding_duplicates
 from clickyard.llm.jaccard import jaccard_join
+from clickyard.llm.line_dedup import dedup_lines
 from clickyard.llm.main_text import with_main_text
+from clickyard.llm.mixing import Mixture, fit_mixture, tempered_targets
+from clickyard.llm.quality import train_quality
 from clickyard.llm.sharding import shard_of, with_shards
-from clickyard.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES
+from clickyard.llm.statistics import document_statistics
+from clickyard.llm.suffix_tree import train_suffix_tree
+from clickyard.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from clickyard.llm.texts import as_bytes
+from clickyard.llm.topics import with_tokens_and_topic
+from clickyard.llm.toxicity import ToxicityModel, train_toxicity
+from clickyard.workspace import materialize
 
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 SHARDS = 8
+MIX_DIMENSIONS = ("source", "lang", "topic")
+MIX_BUDGET_SHARE = 0.5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The quarter marked ``held_out`` took no part in training."""
+    score = toxicity_model(spark, data_dir).score()
+    return _predictions(DOCUMENTS.read(spark, data_dir), score, TOXIC_FROM)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +37,16 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(DOCUMENTS.read(spark, data_dir))
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in a draw of half the tokens, and whether it is ``sampled``.
+
+    Sources, languages and topics are to get shares that follow the square root of their tokens.
+    """
+    profiles = mixing_profiles(DOCUMENTS.read(spark, data_dir))
+    mixture = balanced_mixture(profiles)
+    return profiles.withColumns({"probability": mixture.rate(), "sampled": mixture.draws() > 0})
+
+
 def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard among eight, its slot there, and its shard once a ninth is added.
 
@@ -33,6 +62,30 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shards(grown, SHARDS).select(*digests.columns, "shard", "slot", "grown_shard")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that repeat an earlier one within two edits, and their counts."""
+    return dedup_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark passage, of which items, and with how few edits."""
+    marked = with_benchmark_matches(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return marked.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.array_distinct("matches.item_id").alias("item_ids"),
+        F.array_min("matches.edits").alias("fewest_edits"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. The quarter marked ``held_out`` took no part in training."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    measured = materialize(docs.select("doc_id", document_statistics().alias("statistics")))
+    model = train_quality(materialize(measured.join(_training_labels(spark, data_dir), "doc_id")))
+    return _predictions(measured, model.score(), GOOD_FROM)
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = with_main_text(PAGES.read(spark, data_dir))
@@ -42,3 +95,52 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component among those with its label, at a cosine of 0.98."""
     return embedding_duplicates(EMBEDDINGS.read(spark, data_dir), within="label")
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability. The fifth marked ``held_out`` took no part in training."""
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(1, of=5)
+    tree = train_suffix_tree(docs.filter(~held_out))
+    return tree.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from the documents labelled toxic. The other labels serve only to estimate the prior."""
+    labels = _training_labels(spark, data_dir)
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
+    docs = DOCUMENTS.read(spark, data_dir).filter(~_labels_held_out())
+    return train_toxicity(docs, labels.filter(F.col("toxic") == 1), prior)
+
+
+def mixing_profiles(docs: DataFrame) -> DataFrame:
+    """All that mixing needs to know of each document, stored."""
+    return materialize(with_tokens_and_topic(docs).select("doc_id", *MIX_DIMENSIONS, "n_tokens"))
+
+
+def balanced_mixture(profiles: DataFrame) -> Mixture:
+    return fit_mixture(profiles, tempered_targets(profiles, MIX_DIMENSIONS), MIX_BUDGET_SHARE)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LABELS.read(spark, data_dir).filter(~_labels_held_out())
+
+
+def _predictions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", _labels_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _labels_held_out() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,0 +1,66 @@
+"""Statistics that tell prose from junk in any language, each over a document's whole text."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+
+from clickyard.llm.arrays import ODD_CONSTANT, as_lists, counts_by_owner, mixed, owners_of
+from clickyard.llm.texts import over_texts
+from clickyard.llm.words import split_words
+
+_SIGN_CLASSES = {
+    "capital_share": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "digit_share": b"0123456789",
+    "punctuation_share": b".,;:'\"()-",
+    "symbol_share": b"!#$%&*+/<=>?@[\\]^_`{|}~",
+}
+STATISTICS = (
+    "log_words",
+    "log_word_bytes",
+    "short_word_share",
+    "distinct_word_share",
+    "top_word_share",
+    "distinct_pair_share",
+    "log_words_per_line",
+    "repeated_line_share",
+    *_SIGN_CLASSES,
+)
+
+
+def document_statistics(text: str = "text") -> Column:
+    """An array of doubles in the order of ``STATISTICS``. All are 0 for a null or empty text."""
+    return over_texts(text, _statistics, "array<double>")
+
+
+def _statistics(texts: list[bytes]) -> pa.Array:
+    words = split_words([text.lower() for text in texts])
+    owners, hashes = words.owners, words.hashes()
+
+    def per_word(text_numbers: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(text_numbers, values, len(texts)) / np.maximum(words.counts, 1)
+
+    word_owners, _, repeats = counts_by_owner(owners, hashes)
+    most_repeats = np.zeros(len(texts), np.int64)
+    np.maximum.at(most_repeats, word_owners, repeats)
+    pairs, in_one_text = mixed(hashes[:-1] * ODD_CONSTANT + hashes[1:]), owners[:-1] == owners[1:]
+    pair_owners, _, _ = counts_by_owner(owners[1:][in_one_text], pairs[in_one_text])
+
+    lines = [text.split(b"\n") for text in texts]
+    sizes = np.array([len(text) for text in texts])
+    repeated_bytes = [sum(map(len, own)) - sum(map(len, set(own))) for own in lines]
+    cells = owners_of(sizes) * 256 + np.frombuffer(b"".join(texts), np.uint8)
+    byte_counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    sizes = np.maximum(sizes, 1)
+
+    columns = [
+        np.log1p(words.counts),
+        np.log1p(per_word(owners, words.lengths)),
+        per_word(owners, words.lengths <= 3),
+        per_word(word_owners),
+        most_repeats / np.maximum(words.counts, 1),
+        per_word(pair_owners),
+        np.log1p(words.counts / [len(own) for own in lines]),
+        repeated_bytes / sizes,
+        *(byte_counts[:, list(signs)].sum(axis=1) / sizes for signs in _SIGN_CLASSES.values()),
+    ]
+    return as_lists(np.column_stack(columns).ravel(), np.full(len(texts), len(columns)))
