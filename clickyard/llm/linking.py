@@ -66,7 +66,9 @@ def link_similar(
         )
     )
     routes = _routes(_in_blocks(_candidates(originals), block_size))
-    verified = materialize(_verify(values.join(routes, ["id", "fingerprint"]), compare))
+    # The routes grow with the corpus, so they are never broadcast, and the values need no sorting.
+    routed = values.join(routes.hint("shuffle_hash"), ["id", "fingerprint"])
+    verified = materialize(_verify(routed, compare))
     classes = _classes(originals, verified)
     return join_groups(members, classes, "fingerprint", "id", "left").select(
         "id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("root", "id").alias("root")
