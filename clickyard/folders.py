@@ -1,11 +1,17 @@
-"""Folder operations on whatever file system Spark itself reads and writes."""
+"""Folder operations on whatever file system Spark itself reads and writes.
+
+The library deletes nothing but the temporary folders that this module makes.
+"""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 8
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -65,16 +71,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def for_each(names: Iterable[str], action: Callable[[str], None]) -> None:
+    """Act on many folders at once; nearly all the time goes to waiting for the file system."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(action, names))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme and host, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a new folder inside ``parent``, and remove it when the block ends.
-
-    This is the only place where the library deletes anything.
-    """
+    """Make a new folder inside ``parent``, and remove it when the block ends."""
     folder = unused_path(parent, label)
     make_folder(spark, folder)
     try:
@@ -84,6 +99,15 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         file_system.delete(location, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder inside ``parent``, to be removed when the application ends."""
+    folder = unused_path(parent, label)
+    make_folder(spark, folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -20,6 +20,7 @@ _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary":
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """An unused path in the shared folder. It lasts as long as the scratch space or application."""
     return folders.unused_path(_current_folder(spark), label)
 
 
@@ -70,4 +71,11 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scratch.get() or shared_folder(spark)
+    return _scratch.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = folders.folder_until_exit(spark, shared, "clickyard")
+    return _application_folders[shared]

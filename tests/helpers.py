@@ -95,7 +95,7 @@ def stopped_at_rename(rename_no: int):
     renames, move = itertools.count(), folders.move
 
     def move_or_stop(*arguments):
-        if next(renames) == rename_no:
+        if next(renames) >= rename_no:
             raise RuntimeError("a crash made up for the test")
         move(*arguments)
 
