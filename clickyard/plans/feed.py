@@ -19,19 +19,14 @@ from clickyard.operators.feed import (
     resend_spans,
     round_trip_outcomes,
 )
-from clickyard.sinks.layout import (
-    data_files,
-    read_with_files,
-    write_aligned,
-    write_split,
-    write_table,
-)
+from clickyard.sinks.layout import data_files, read_with_files, write_split, write_table
 from clickyard.sinks.quarantine import (
     OUTPUT,
     accepted_path,
     check_nothing_lost,
     quarantine_path,
     route_feed,
+    write_routed,
 )
 from clickyard.sinks.text_feed import write_text_feed
 from clickyard.sources.fitted import events_from_profile, save_profile
@@ -89,13 +84,13 @@ def feed_strict_gate(
 
 
 def feed_to_day_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_folder: int = 1
 ) -> DataFrame:
     """Load the feed into an event table with one file per event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "day-table")
     lines = FEED_LINES.read(spark, data_dir)
     parsed = parse_lines(lines).withColumn("event_day", day_of("ts"))
-    write_aligned(route_feed(parsed, "event_day"), output_dir, [OUTPUT, "event_day"])
+    write_routed(route_feed(parsed, "event_day"), output_dir, "event_day", files_per_folder)
     check_nothing_lost(spark, output_dir, lines.count())
     return (
         read_with_files(spark, accepted_path(output_dir), f"{EVENT_SCHEMA}, event_day date")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.functions.events import EVENT_TYPES
@@ -15,6 +15,7 @@ from clickyard.operators.file_costs import (
     unfinished_writes,
 )
 from clickyard.operators.id_ranges import id_extent
+from clickyard.operators.order_check import stored_order
 from clickyard.sinks.layout import (
     data_files,
     read_with_files,
@@ -28,12 +29,12 @@ from clickyard.workspace import fresh_folder
 
 
 def bucket_partitioned_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_folder: int = 1
 ) -> DataFrame:
     """Write the records into 20 bucket folders of one file each; describe what was written."""
     output_dir = output_dir or fresh_folder(spark, "buckets")
     records = ID_RECORDS.read(spark, data_dir).withColumn("bucket_no", bucket_of("id"))
-    write_aligned(records, output_dir, ["bucket_no"])
+    write_aligned(records, output_dir, ["bucket_no"], files_per_folder)
     stored = read_with_files(spark, output_dir, records.schema)
     return stored.groupBy("bucket_no").agg(*id_extent(), data_files())
 
@@ -63,18 +64,7 @@ def range_sorted_write(
     output_dir = output_dir or fresh_folder(spark, "ranges")
     write_sorted_ranges(ID_RECORDS.read(spark, data_dir), output_dir, "id")
     stored = spark.read.schema("id bigint, range_no int").parquet(output_dir)
-    placed = stored.select(
-        "*",
-        F.xxhash64("_metadata.file_name").alias("file"),
-        F.col("_metadata.row_index").alias("place"),
-    )
-    # One task wrote each file, so one task can check it.
-    id_before = F.lag("id").over(Window.partitionBy("range_no", "file").orderBy("place"))
-    return (
-        placed.withColumn("steps_back", F.col("id") < id_before)
-        .groupBy("range_no")
-        .agg(*id_extent(), F.count_if("steps_back").alias("out_of_order"))
-    )
+    return stored_order(stored, "range_no")
 
 
 def skew_capped_write(

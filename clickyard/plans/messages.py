@@ -14,8 +14,8 @@ from clickyard.operators.messages import (
     outcomes_by_producer,
     parse_messages,
 )
-from clickyard.sinks.layout import data_files, read_with_files, write_aligned
-from clickyard.sinks.quarantine import OUTPUT, accepted_path, check_nothing_lost, route
+from clickyard.sinks.layout import data_files, read_with_files
+from clickyard.sinks.quarantine import accepted_path, check_nothing_lost, route, write_routed
 from clickyard.sources.tables import JSON_MESSAGES
 from clickyard.workspace import fresh_folder
 
@@ -44,7 +44,7 @@ def json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_bucket_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_folder: int = 1
 ) -> DataFrame:
     """Load messages into buckets by number, quarantining those without; describe the buckets."""
     output_dir = output_dir or fresh_folder(spark, "message-buckets")
@@ -54,7 +54,7 @@ def json_bucket_load(
         {"bucket_no": bucket_of("number"), "reason": F.col("outcome")}
     )
     routed = route(classified, F.isnotnull("number"), columns.names, [*messages.columns, "reason"])
-    write_aligned(routed, output_dir, [OUTPUT, "bucket_no"])
+    write_routed(routed, output_dir, "bucket_no", files_per_folder)
     check_nothing_lost(spark, output_dir, messages.count())
     return (
         read_with_files(spark, accepted_path(output_dir), columns)

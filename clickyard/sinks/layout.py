@@ -6,14 +6,17 @@ replaces its earlier output, in the way that :mod:`clickyard.sinks.swap` describ
 """
 
 from collections.abc import Sequence
+from itertools import count
+from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from clickyard import folders
 from clickyard.columns import as_struct, named
-from clickyard.functions.numbers import interval_of, quotient
+from clickyard.functions.numbers import bucket_of, interval_of, quotient
 from clickyard.functions.paths import TARGET_FILE_BYTES
 from clickyard.operators.ordering import counted_off, equal_cuts
 from clickyard.session import session_settings, task_count
@@ -21,10 +24,10 @@ from clickyard.sinks.swap import replacing_output
 from clickyard.sources.tables import no_rows
 from clickyard.workspace import materialize, scratch_space
 
-# Beyond this much shuffled data, one file and the one task behind it are no longer workable.
-MAX_FILE_BYTES = 4 << 30
-
 _OPEN_FILES_PER_TASK = 4
+# Even a small session gives each of a month's days a task of its own.
+_FEWEST_FOLDER_TASKS = 32
+_MOST_FOLDER_TASKS = 50_000
 
 
 def write_table(
@@ -52,20 +55,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_aligned(
-    rows: DataFrame, path: str, keys: Sequence[str], max_file_bytes: int = MAX_FILE_BYTES
+    rows: DataFrame, path: str, keys: Sequence[str], files_per_folder: int | Column = 1
 ) -> None:
-    """Write one file per folder, in one shuffle.
+    """Write one file per folder, whatever its size, in one shuffle.
 
-    Only where a task would get more than ``max_file_bytes`` is its work shared among several,
-    each with a file of its own. Spark decides that from the measured shuffle, in no extra pass.
+    A file is one task's work. For folders too large for that, raise ``files_per_folder``: a number,
+    or an expression over the keys. Each input partition then feeds one of a folder's files.
     """
-    with session_settings(rows.sparkSession, _rebalancing(max_file_bytes, merge_small=False)):
-        write_table(rows.hint("rebalance", *map(named, keys)), path, keys)
+    write_table(_dealt_out(rows, keys, F.lit(files_per_folder).cast("bigint")), path, keys)
 
 
 def write_gathered(rows: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     """Write as many files as the size of the rows calls for, however many tasks they come from."""
-    with session_settings(rows.sparkSession, _rebalancing(TARGET_FILE_BYTES, merge_small=True)):
+    merging_and_splitting = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_FILE_BYTES),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with session_settings(rows.sparkSession, merging_and_splitting):
         write_table(rows.hint("rebalance"), path, keys)
 
 
@@ -87,7 +96,8 @@ def write_capped(
     }
     with scratch_space(spark), session_settings(spark, fixed_splits):
         placed = counted_off(rows if stored else materialize(rows), key, "_place")
-        dealt = placed.repartition(tasks, key, quotient(F.col("_place"), max_file_rows))
+        file_no = quotient(F.col("_place"), max_file_rows)
+        dealt = placed.repartitionById(tasks, bucket_of(F.hash(key) + file_no, tasks))
         write_table(dealt.drop("_place"), path, [key], max_file_rows=max_file_rows)
 
 
@@ -117,12 +127,29 @@ def data_files() -> Column:
     return F.count_distinct("file").alias("data_files")
 
 
-def _rebalancing(task_bytes: int, merge_small: bool) -> dict[str, str]:
-    """Settings under which a rebalance splits larger partitions, and perhaps merges small ones."""
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-        "spark.sql.adaptive.coalescePartitions.enabled": str(merge_small).lower(),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    }
+def _dealt_out(rows: DataFrame, keys: Sequence[str], files: Column) -> DataFrame:
+    """Deal the files out to tasks in turn. Hashing would give some tasks several, and others none.
+
+    Days and bucket numbers tell their turn themselves. Other keys are first listed and numbered.
+    """
+    spark, last, file_no = rows.sparkSession, named(keys[-1]), F.col("_file_no")
+    rows = rows.withColumn("_file_no", F.spark_partition_id() % files)
+    kind = rows.select(last).schema[0].dataType
+    if isinstance(kind, (DateType, IntegralType)):
+        tasks = _prime_from(max(task_count(spark), _FEWEST_FOLDER_TASKS))
+        turn = F.zeroifnull(F.unix_date(last) if isinstance(kind, DateType) else last) % tasks
+        first_task = F.hash(F.lit(0), *map(named, keys[:-1])).cast("bigint") + turn * files
+        return rows.repartitionById(tasks, bucket_of(first_task + file_no, tasks)).drop(file_no)
+
+    rows = rows.withColumn("_file", F.xxhash64(*map(named, keys), file_no))
+    listed = rows.select("_file").distinct().limit(_MOST_FOLDER_TASKS).toArrow()
+    tasks = max(len(listed), 1)
+    numbered = listed.append_column("_task", pa.array(range(len(listed)), pa.int32()))
+    placed = rows.join(F.broadcast(spark.createDataFrame(numbered)), "_file", "left")
+    task = F.coalesce("_task", bucket_of("_file", tasks))
+    return placed.repartitionById(tasks, task).drop("_file", "_file_no", "_task")
+
+
+def _prime_from(least: int) -> int:
+    """With a prime number of tasks, keys that count in steps of ten still reach all of them."""
+    return next(n for n in count(least) if all(n % factor for factor in range(2, isqrt(n) + 1)))

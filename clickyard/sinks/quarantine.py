@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickyard.columns import as_struct
 from clickyard.operators.feed import EVENT_SCHEMA, REFUSED_SCHEMA
+from clickyard.session import task_count
+from clickyard.sinks.layout import write_aligned
 from clickyard.sources.tables import read_stored
 
 OUTPUT = "output"
@@ -38,10 +40,18 @@ def route(
     return labelled.select(OUTPUT, *map(in_its_output, names))
 
 
-def route_feed(parsed: DataFrame, *further: str) -> DataFrame:
+def route_feed(parsed: DataFrame, *further: str, in_both: Sequence[str] = ()) -> DataFrame:
     """Route parsed feed lines. Good ones keep their event and any ``further`` columns."""
-    event_columns = [*as_struct(EVENT_SCHEMA).names, *further]
-    return route(parsed, F.isnull("reason"), event_columns, as_struct(REFUSED_SCHEMA).names)
+    event_columns = [*as_struct(EVENT_SCHEMA).names, *further, *in_both]
+    refused_columns = [*as_struct(REFUSED_SCHEMA).names, *in_both]
+    return route(parsed, F.isnull("reason"), event_columns, refused_columns)
+
+
+def write_routed(routed: DataFrame, path: str, key: str, files_per_folder: int = 1) -> None:
+    """Write the accepted rows aligned by ``key``. All tasks share the quarantine, which has none."""
+    tasks = task_count(routed.sparkSession)
+    files = F.when(F.col(OUTPUT) == QUARANTINE, tasks).otherwise(files_per_folder)
+    write_aligned(routed, path, [OUTPUT, key], files)
 
 
 def accepted_path(path: str) -> str:

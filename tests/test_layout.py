@@ -1,18 +1,26 @@
 """The files that the writers really leave on disk."""
 
+import random
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickyard.operators.file_costs import dataset_costs
-from clickyard.plans import layout
+from clickyard.operators.order_check import stored_order
+from clickyard.plans import layout, profiling
 from clickyard.session import session_settings
 from clickyard.sinks.layout import write_aligned, write_capped, write_table
-from clickyard.sinks.quarantine import OUTPUT, check_nothing_lost, route
-from clickyard.sources.listing import list_data_files
-from clickyard.sources.tables import ID_RECORDS, SHOP_EVENTS
+from clickyard.sinks.quarantine import (
+    OUTPUT,
+    accepted_path,
+    check_nothing_lost,
+    route,
+    write_routed,
+)
+from clickyard.sources.tables import ID_RECORDS, SHOP_EVENTS, read_stored
 from tests.helpers import assert_same_rows, parquet_files, rows_of
 
 
@@ -20,6 +28,10 @@ def files_per_folder(path) -> Counter:
     return Counter(file.parent.name for file in parquet_files(path))
 
 
+def writing_tasks(path) -> set[str]:
+    return {file.name.split("-")[1] for file in parquet_files(path)}
+
+
 def test_an_aligned_write_leaves_one_file_per_folder_whatever_the_session_says(spark, tmp_path):
     rows = spark.range(0, 100_000, 1, 100).withColumn("key", F.col("id") % 20)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "10"}
@@ -29,14 +41,30 @@ def test_an_aligned_write_leaves_one_file_per_folder_whatever_the_session_says(s
     assert files_per_folder(tmp_path) == {f"key={key}": 1 for key in range(20)}
 
 
-def test_an_oversized_folder_is_shared_among_tasks(spark, tmp_path):
-    rows = spark.range(0, 200_000, 1, 16).select(
-        F.xxhash64("id").alias("noise"), (F.col("id") > 100).alias("hot")
-    )
-    write_aligned(rows, str(tmp_path), ["hot"], max_file_bytes=400_000)
-    files = files_per_folder(tmp_path)
-    assert files["hot=false"] == 1 and files["hot=true"] >= 4
-    assert spark.read.parquet(str(tmp_path)).distinct().count() == 200_000
+@pytest.mark.parametrize("key", ["bucket", "date_from_unix_date(bucket)", "concat('k', bucket)"])
+def test_a_hot_folder_and_each_small_one_get_a_task_of_their_own(spark, tmp_path, key):
+    bucket = F.when(F.col("id") < 2000, F.col("id") % 20).otherwise(0).cast("int")
+    rows = spark.range(0, 200_000, 1, 16).withColumn("bucket", bucket).withColumn("key", F.expr(key))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}):
+        write_aligned(rows, str(tmp_path), ["key"])
+    assert list(files_per_folder(tmp_path).values()) == [1] * 20
+    assert len(writing_tasks(tmp_path)) == 20
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_only_the_folders_that_the_caller_names_are_split(spark, tmp_path, key_type):
+    hot = (F.col("id") % 100 > 0).cast("int").cast(key_type)
+    rows = spark.range(0, 20_000, 1, 16).withColumn("hot", hot)
+    write_aligned(rows, str(tmp_path), ["hot"], F.when(F.col("hot") == 1, 4).otherwise(1))
+    assert files_per_folder(tmp_path) == {"hot=0": 1, "hot=1": 4}
+    assert spark.read.parquet(str(tmp_path)).distinct().count() == 20_000
+
+
+def test_a_quarantine_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 9000, 1, 16).withColumn("key", F.col("id") % 2)
+    write_routed(route(rows, F.col("id") % 3 > 0, ["id", "key"], ["id"]), str(tmp_path), "key")
+    assert len(parquet_files(tmp_path / "output=accepted")) == 2
+    assert len(writing_tasks(tmp_path / "output=quarantine")) == 8
 
 
 @pytest.mark.parametrize(
@@ -86,15 +114,19 @@ def test_capped_files_are_full_and_come_from_many_tasks(spark, tmp_path):
     write_capped(rows, str(tmp_path), "key", 60)
     hot = parquet_files(tmp_path / "key=hot")
     assert sorted(pq.read_metadata(file).num_rows for file in hot) == [20] + [60] * 33
-    assert len({file.name.split("-")[1] for file in hot}) > 4
+    assert len(writing_tasks(tmp_path / "key=hot")) == 8
     assert len(parquet_files(tmp_path)) == len(hot) + 1
 
 
-def test_a_real_folder_can_be_listed_and_costed(spark, tmp_path):
-    write_table(spark.range(0, 90, 1, 5).withColumn("key", F.col("id") % 3), str(tmp_path), ["key"])
-    size = sum(file.stat().st_size for file in parquet_files(tmp_path))
-    costs = dataset_costs(list_data_files(spark, str(tmp_path)))
-    assert_same_rows(costs, [(str(tmp_path), 15, 15e-6, 15, 3, size, 12)])
+def test_rows_out_of_order_are_counted_within_and_between_splits(spark, tmp_path):
+    ids = random.Random(1).sample(range(10**6), 5000)
+    (tmp_path / "part=7").mkdir()
+    for name in "ab":
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"part=7/{name}.parquet", row_group_size=99)
+    steps_back = sum(later < earlier for earlier, later in pairwise(ids))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        report = stored_order(spark.read.parquet(str(tmp_path)), "part")
+        assert_same_rows(report, [(7, 10_000, min(ids), max(ids), 2 * steps_back)])
 
 
 def test_outputs_that_do_not_add_up_are_noticed(spark, tmp_path):
@@ -102,3 +134,11 @@ def test_outputs_that_do_not_add_up_are_noticed(spark, tmp_path):
     check_nothing_lost(spark, str(tmp_path), 10)
     with pytest.raises(RuntimeError, match="holds 10 rows"):
         check_nothing_lost(spark, str(tmp_path), 11)
+
+
+def test_validation_stores_every_event_without_a_violation_once(spark, shop_dir, tmp_path):
+    violations = profiling.event_domain_validation(spark, shop_dir, str(tmp_path))
+    failing = {row[0] for row in rows_of(violations)}
+    valid = {row for row in rows_of(SHOP_EVENTS.read(spark, shop_dir)) if row[0] not in failing}
+    assert failing and valid
+    assert_same_rows(read_stored(spark, accepted_path(str(tmp_path)), SHOP_EVENTS.schema), valid)
