@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from clickyard.columns import as_struct, with_computed_once
+from clickyard.functions.json_text import (
+    PARSER_OPTIONS,
+    UNREADABLE,
+    top_level_fields,
+    within_parser_limits,
+)
 from clickyard.functions.times import day_of
 
 # What producers are meant to send, and the same with room for 64 bits.
 DECLARED_SCHEMA = "foo string, number int"
 WIDE_SCHEMA = "foo string, number bigint"
 
-_ERROR = "_unreadable_payload"
-# By default the parser takes a very long number or text for a broken payload.
-_NO_LIMIT = str(2**31 - 1)
-_OPTIONS = {"columnNameOfCorruptRecord": _ERROR, "maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT}
+_READABLE = "_readable_payload"
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
 
@@ -33,32 +36,10 @@ def parse_messages(messages: DataFrame, schema: str | StructType) -> DataFrame:
     """Add one column per field of ``schema``, read from ``payload``. No payload makes this fail.
 
     ``status`` is ``clean``, ``mismatch`` (an object with a value that does not fit; only that
-    value is null), ``not_object`` or ``blank``. The last two leave all fields null.
+    value is null), ``not_object`` or ``blank``. The last two leave all fields null. There is no
+    limit on the depth of an object, or on the length of its names and values.
     """
-    declared = as_struct(schema)
-    # Every overflow costs Spark's parser an exception, so 32-bit fields are read with 64 bits.
-    narrow = [field.name for field in declared if field.dataType == IntegerType()]
-    widened = (StructField(f.name, LongType()) if f.name in narrow else f for f in declared)
-    as_read = StructType([*widened, StructField(_ERROR, StringType())])
-    read = F.col("_read")
-    overflows = reduce(operator.or_, (~fits_32_bits(read[name]) for name in narrow), F.lit(False))
-    # Spark flags misfits and broken syntax alike, and may keep what it read before the break.
-    # A second look that asks for no field can fail on syntax only.
-    status = (
-        F.when(read.isNull(), "blank")
-        .when(read[_ERROR].isNull(), F.when(overflows, "mismatch").otherwise("clean"))
-        .when(_field_as(_ERROR, "string").isNull(), "mismatch")
-        .otherwise("not_object")
-    )
-    values = {name: read[name] for name in declared.names}
-    values |= {name: F.when(fits_32_bits(read[name]), read[name].cast("int")) for name in narrow}
-    parsed = with_computed_once(messages, "_read", F.from_json("payload", as_read, _OPTIONS))
-    is_object = F.col("status").isin("clean", "mismatch")
-    return with_computed_once(parsed, "status", status).select(
-        *messages.columns,
-        *(F.when(is_object, value).alias(name) for name, value in values.items()),
-        "status",
-    )
+    return _parsed(messages, as_struct(schema)).drop(_READABLE)
 
 
 def classify_numbers(messages: DataFrame) -> DataFrame:
@@ -80,8 +61,8 @@ def classify_numbers(messages: DataFrame) -> DataFrame:
         .when(is_integer, "too_large")
         .otherwise("wrong_type")
     )
-    parsed = parse_messages(messages, WIDE_SCHEMA)
-    return with_computed_once(parsed, "outcome", outcome).drop("status")
+    parsed = _parsed(messages, as_struct(WIDE_SCHEMA))
+    return with_computed_once(parsed, "outcome", outcome).drop("status", _READABLE)
 
 
 def outcomes_by_producer(messages: DataFrame) -> DataFrame:
@@ -109,9 +90,8 @@ def daily_overflows(messages: DataFrame) -> DataFrame:
 
 def field_types(messages: DataFrame) -> DataFrame:
     """Count the types of every top-level field, and name the narrowest type that holds them."""
-    fields = F.explode(F.from_json("payload", "map<string, variant>", _OPTIONS))
     seen = (
-        messages.select(fields.alias("field_name", "value"))
+        messages.select(F.inline(top_level_fields(F.col("payload"))).alias("field_name", "value"))
         .withColumn("kind", F.schema_of_variant("value"))
         .groupBy("field_name", _value_type(F.col("value"), F.col("kind")).alias("value_type"))
         .agg(F.count("*").alias("messages"))
@@ -128,8 +108,36 @@ def field_types(messages: DataFrame) -> DataFrame:
     return seen.withColumn("field_type", field_type)
 
 
+def _parsed(messages: DataFrame, declared: StructType) -> DataFrame:
+    readable = within_parser_limits(F.col("payload"), declared)
+    messages = with_computed_once(messages, _READABLE, readable)
+    # Every overflow costs Spark's parser an exception, so 32-bit fields are read with 64 bits.
+    narrow = [field.name for field in declared if field.dataType == IntegerType()]
+    widened = (StructField(f.name, LongType()) if f.name in narrow else f for f in declared)
+    as_read = StructType([*widened, StructField(UNREADABLE, StringType())])
+    read = F.col("_read")
+    overflows = reduce(operator.or_, (~fits_32_bits(read[name]) for name in narrow), F.lit(False))
+    # Spark flags misfits and broken syntax alike, and may keep what it read before the break.
+    # A second look that asks for no field can fail on syntax only.
+    status = (
+        F.when(read.isNull(), "blank")
+        .when(read[UNREADABLE].isNull(), F.when(overflows, "mismatch").otherwise("clean"))
+        .when(_field_as(UNREADABLE, "string").isNull(), "mismatch")
+        .otherwise("not_object")
+    )
+    values = {name: read[name] for name in declared.names}
+    values |= {name: F.when(fits_32_bits(read[name]), read[name].cast("int")) for name in narrow}
+    parsed = with_computed_once(messages, "_read", F.from_json(_READABLE, as_read, PARSER_OPTIONS))
+    is_object = F.col("status").isin("clean", "mismatch")
+    return with_computed_once(parsed, "status", status).select(
+        *messages.columns,
+        *(F.when(is_object, value).alias(name) for name, value in values.items()),
+        "status",
+    )
+
+
 def _field_as(name: str, data_type: str) -> Column:
-    return F.from_json("payload", f"{name} {data_type}", _OPTIONS)[name]
+    return F.from_json(_READABLE, f"{name} {data_type}", PARSER_OPTIONS)[name]
 
 
 def _value_type(value: Column, kind: Column) -> Column:

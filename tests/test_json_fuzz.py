@@ -79,3 +79,10 @@ def test_field_types(spark, payloads):
     seen = Counter((name, type_of(value)) for fields in objects for name, value in fields.items())
     found = field_types(frame(spark, "payload string", zip(payloads))).drop("field_type")
     assert_same_rows(found, [(*pair, count) for pair, count in seen.items()])
+
+
+def test_a_deep_further_field_changes_nothing_about_the_others(spark, payloads):
+    deep_field = '{"deep": ' + "[" * 600 + "]" * 600 + ', "'
+    deepened = [payload.replace('{"', deep_field, 1) for payload in payloads[::12]]
+    test_outcomes_and_values(spark, deepened)
+    test_field_types(spark, deepened)
