@@ -5,7 +5,6 @@ leaves most of a table to be read later, perhaps after it has changed. And even
 goes back to its source when an executor is lost. Only a snapshot is safe from such changes.
 """
 
-import logging
 import time
 import uuid
 from collections.abc import Iterator
@@ -15,8 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
 _FILL_ATTEMPTS = 3
 _REPORT_WAIT_SECONDS = 10
 
@@ -48,7 +45,6 @@ def held_completely(rows: DataFrame) -> Iterator[tuple[DataFrame, CacheReport]]:
     try:
         spark.catalog.cacheTable(name)
         report = _fill_cache(spark, name)
-        logger.info("holding %s", report)
         yield spark.table(name), report
     finally:
         spark.catalog.uncacheTable(name)

@@ -4,7 +4,6 @@
 the whole function runs in one task. Storing the mapped rows in between keeps the stages apart.
 """
 
-import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from clickyard.session import task_count
 from clickyard.sinks.layout import write_table
 from clickyard.workspace import materialize, scratch_space
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ShrinkReport:
@@ -32,15 +30,14 @@ def map_widely(
     function: Callable,
     result_type: str | DataType,
     arguments: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name`` as ``function(*arguments)``, called once per row and on every core.
 
-    Rows travel to Python in Arrow batches. They are shuffled only if they lie in fewer partitions
-    than there are cores.
+    The rows are always spread evenly first, over ``tasks`` or else the session's width: a file can
+    have many splits and yet all its rows in one. They travel to Python in Arrow batches.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    rows = rows.repartition(tasks or task_count(rows.sparkSession))
     # Spark may repeat calls of a function that it believes to be deterministic.
     call = F.udf(function, result_type, useArrow=bool(arguments)).asNondeterministic()
     return rows.withColumn(name, call(*arguments))
@@ -57,6 +54,4 @@ def write_shrunk(rows: DataFrame, path: str, files: int = 1) -> ShrinkReport:
         tasks = computed.agg(F.count_distinct("_task")).first()[0]
         shrunk = computed.drop("_task").coalesce(files)
         write_table(shrunk, path)
-        report = ShrinkReport(tasks, shrunk.rdd.getNumPartitions(), time.perf_counter() - started)
-    logger.info("wrote %s: %s", path, report)
-    return report
+        return ShrinkReport(tasks, shrunk.rdd.getNumPartitions(), time.perf_counter() - started)

@@ -1,15 +1,17 @@
 """Jobs that pay for expensive work once: a complete cache, and a costly map into one file."""
 
 import hashlib
+import sys
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.functions.numbers import bucket_of
-from clickyard.operators.holding import held_completely
+from clickyard.operators.holding import CacheReport, held_completely
 from clickyard.operators.id_ranges import id_extent
-from clickyard.operators.mapping import map_widely, write_shrunk
+from clickyard.operators.mapping import ShrinkReport, map_widely, write_shrunk
 from clickyard.session import ship_with_tasks
 from clickyard.sources.tables import ID_RECORDS, read_stored
 from clickyard.workspace import fresh_folder, materialize
@@ -19,10 +21,20 @@ DIGEST_STEPS = 32
 ship_with_tasks(__name__)
 
 
-def complete_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the records once, and report on them overall, by slice and by bucket."""
+def _announce(report: CacheReport | ShrinkReport) -> None:
+    print(report, file=sys.stderr)
+
+
+def complete_cache_reuse(
+    spark: SparkSession, data_dir: str, on_report: Callable[[CacheReport], None] = _announce
+) -> DataFrame:
+    """Load the records once, and report on them overall, by slice and by bucket.
+
+    ``on_report`` is told what is held and what that takes; by default it goes to standard error.
+    """
     groupings = {"all": F.lit(0), "slice": F.col("slice_id"), "bucket": bucket_of("id")}
-    with held_completely(ID_RECORDS.read(spark, data_dir)) as (records, _):
+    with held_completely(ID_RECORDS.read(spark, data_dir)) as (records, held):
+        on_report(held)
         reports = (
             records.groupBy(F.lit(name).alias("report"), group.cast("bigint").alias("group_id"))
             .agg(*id_extent(), F.count("note").alias("notes"))
@@ -32,13 +44,19 @@ def complete_cache_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costly_map_single_output(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_report: Callable[[ShrinkReport], None] = _announce,
 ) -> DataFrame:
-    """Compute a slow digest of every record on all cores, and deliver it as a single file."""
+    """Compute a slow digest of every record on all cores, and deliver it as a single file.
+
+    ``on_report`` is told the time and the partition counts; by default they go to standard error.
+    """
     output_dir = output_dir or fresh_folder(spark, "digests")
-    records = ID_RECORDS.read(spark, data_dir)
-    mapped = map_widely(records, "digest", stretched_digest, "string", ["id", "note"])
-    write_shrunk(mapped.select("id", "digest"), output_dir)
+    records = ID_RECORDS.read(spark, data_dir).select("id", "note")
+    mapped = map_widely(records, "digest", stretched_digest, "string", records.columns)
+    on_report(write_shrunk(mapped.select("id", "digest"), output_dir))
     return read_stored(spark, output_dir, "id bigint, digest string")
 
 
