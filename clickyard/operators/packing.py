@@ -4,14 +4,15 @@ The rule is sequential: an item joins the open bin if it fits, and opens the nex
 Laid end to end, the items turn it into steps over a state ``(limit, bin_no)``: an item that ends
 beyond the limit opens a bin and moves the limit to its own start plus the capacity.
 
-A short list is walked by one task. A long one is cut into pieces. A piece does not know the state
-it will be entered in, but only the items within one capacity of its start can be the first to open
-a bin. For each of those it works out a shortcut, a single step with the effect of the whole piece.
-The shortcuts form a shorter list of the same kind. Walking that list tells each piece its entry
-state, and all pieces go at once.
+A list that fits one bin needs no order at all, only its totals. Any other short list is walked by
+one task. A long one is cut into pieces. A piece does not know the state it will be entered in, but
+only the items within one capacity of its start can be the first to open a bin. For each of those it
+works out a shortcut, a single step with the effect of the whole piece. The shortcuts form a shorter
+list of the same kind. Walking that list tells each piece its entry state, and all pieces go at once.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -47,14 +48,18 @@ def pack_in_order(
 
     Keys are not null, and sizes are from 0 to ``capacity``.
     """
-    lengths = items.groupBy(key).agg((F.count("*") > piece_items).alias("_long"))
-    long_lists = materialize(lengths.filter("_long"))
-    if long_lists.isEmpty():
-        return _pack_short(items, key, order, size, capacity)
-    marked = join_lookup(items, long_lists, [key], stored=True)
-    short = _pack_short(marked.filter(F.isnull("_long")), key, order, size, capacity)
-    long = _pack_long(marked.filter("_long"), key, order, size, capacity, piece_items)
-    return short.unionByName(long).drop("_long")
+    totals = F.count("*").alias("bin_items"), F.sum(size).alias("bin_size")
+    lists = materialize(items.groupBy(key).agg(*totals))
+    marked = join_lookup(items, lists, [key], stored=True)
+    fits, is_long = F.col("bin_size") <= capacity, F.col("bin_items") > piece_items
+
+    single = marked.filter(fits).withColumn("bin_no", F.lit(1).cast("bigint"))
+    short = marked.filter(~fits & ~is_long).select(items.columns)
+    packed = _pack_short(short, key, order, size, capacity).unionByName(single)
+    if lists.filter(~fits & is_long).isEmpty():
+        return packed
+    long = marked.filter(~fits & is_long).select(items.columns)
+    return packed.unionByName(_pack_long(long, key, order, size, capacity, piece_items))
 
 
 def _pack_short(items: DataFrame, key: str, order: str, size: str, capacity: int) -> DataFrame:
@@ -150,19 +155,24 @@ def _shortcuts(piece: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def _take_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in the state columns, which come filled only in the first row of each piece."""
+    """Fill in the state columns, which come filled only in the first row of each piece.
+
+    The walk goes from bin to bin by bisection; the items in between are never looked at.
+    """
     limit = bin_no = 0
     for batch in batches:
-        limits, bin_nos = [], []
-        columns = (batch[name].to_pylist() for name in (*_STATE, *_STEP))
-        for entry_limit, entry_bin_no, end, next_limit, opens in zip(*columns):
-            if entry_limit is not None:
-                limit, bin_no = entry_limit, entry_bin_no
-            if end > limit:
-                limit, bin_no = next_limit, bin_no + opens
-            limits.append(limit)
-            bin_nos.append(bin_no)
+        end, next_limit, opens = (batch[name].to_numpy() for name in _STEP)
+        limits, bin_nos = (batch[name].fill_null(0).to_numpy().copy() for name in _STATE)
+        cuts = sorted({0, *np.flatnonzero(bin_nos), len(batch)})
+        for row, piece_end in pairwise(cuts):
+            if bin_nos[row]:
+                limit, bin_no = limits[row], bin_nos[row]
+            while row < piece_end:
+                if end[row] > limit:
+                    limit, bin_no = next_limit[row], bin_no + opens[row]
+                beyond = row + 1 + end[row + 1 : piece_end].searchsorted(limit, side="right")
+                limits[row:beyond], bin_nos[row:beyond] = limit, bin_no
+                row = beyond
         for name, values in zip(_STATE, (limits, bin_nos)):
-            place = batch.schema.get_field_index(name)
-            batch = batch.set_column(place, name, pa.array(values, pa.int64()))
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
         yield batch

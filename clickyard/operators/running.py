@@ -116,17 +116,27 @@ def _carries(local: DataFrame, values: Mapping[str, Running], by: Sequence[str])
     last_rows = local.filter(_ENDS_GROUP).groupBy(RANGE).agg(last_row)
 
     summary = last_rows.toArrow()
+    as_numbers = pa.schema(field.with_type(_without_times(field.type)) for field in summary.schema)
     carries, carried = [], None
-    for this, following in pairwise(summary.sort_by(RANGE).to_pylist()):
+    for this, following in pairwise(summary.cast(as_numbers).sort_by(RANGE).to_pylist()):
         own = this[_CARRY]
         if carried and all(_same(carried[key], own[key]) for key in by):
             own |= {name: value.merge(carried[name], own[name]) for name, value in values.items()}
         carried = own
         carries.append({RANGE: following[RANGE], _CARRY: carried})
-    table = pa.Table.from_pylist(carries, summary.schema)
+    table = pa.Table.from_pylist(carries, as_numbers).cast(summary.schema)
     return local.sparkSession.createDataFrame(table, last_rows.schema)
 
 
+def _without_times(kind: pa.DataType) -> pa.DataType:
+    """Times are carried as the integers behind them, since Python's end with the year 9999."""
+    if pa.types.is_struct(kind):
+        return pa.struct(field.with_type(_without_times(field.type)) for field in kind)
+    if pa.types.is_temporal(kind):
+        return pa.int32() if kind.bit_width == 32 else pa.int64()
+    return kind
+
+
 def _over(window: WindowSpec, values: Mapping[str, Running]) -> dict[str, Column]:
     return {name: value.over(window) for name, value in values.items()}
 

@@ -165,3 +165,12 @@ def test_percentiles_of_groups_of_very_different_size(spark):
             expected.append((key, percent, rank, value, sum(other <= value for other in values)))
     result = exact_percentiles(frame(spark, "key string, value int", rows), "value", ["key"])
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("kind", ["timestamp_ntz", "timestamp", "date"])
+def test_times_beyond_the_year_9999_are_carried_from_range_to_range(spark, kind):
+    day = F.date_add(F.make_date(F.lit(10001), F.lit(1), F.lit(1)), F.col("id").cast("int"))
+    rows = spark.range(200).withColumn("ts", day.cast(kind))
+    carried = with_running(rows, ["ts"], {"before": previous("ts"), "most": running_max("ts")})
+    gaps = carried.select("id", F.date_diff("ts", "before"), F.col("most") == F.col("ts"))
+    assert_same_rows(gaps, [(n, 1 if n else None, True) for n in range(200)])

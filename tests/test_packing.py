@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clickyard.operators import packing
 from clickyard.operators.packing import pack_in_order
 from tests.helpers import assert_same_rows, frame
 
@@ -36,3 +37,15 @@ def test_pieces_of_any_size_give_the_sequential_answer(spark, piece_items):
     shuffled = frame(spark, "key string, n int, size bigint", draw.sample(items, len(items)))
     packed = pack_in_order(shuffled, "key", "n", "size", CAPACITY, piece_items)
     assert_same_rows(packed, [(*item, *its_bin) for item, its_bin in zip(items, bins)])
+
+
+def test_lists_that_fit_one_bin_never_reach_python(spark, monkeypatch):
+    def refuse_rows(batches):
+        for batch in batches:
+            yield batch.take([len(batch)])
+
+    monkeypatch.setattr(packing, "_take_steps", refuse_rows)
+    items = [(key, n, size) for key, size in [("long", 0), ("full", 2)] for n in range(50)]
+    rows = frame(spark, "key string, n int, size bigint", items)
+    packed = pack_in_order(rows, "key", "n", "size", CAPACITY, piece_items=7)
+    assert_same_rows(packed, [(*item, 1, 50, 50 * item[2]) for item in items])
