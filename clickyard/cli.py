@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -11,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickyard import folders
 from clickyard.functions.events import FEED_END, FEED_START, MAX_PRICE
-from clickyard.operators.file_costs import dataset_costs
 from clickyard.plans import feed, layout, messages, numbering, profiling, reuse, runs, streams
-from clickyard.plans.upkeep import merge_late_events
+from clickyard.plans.upkeep import backfill_numbers, merge_late_events, take_inventory
 from clickyard.session import build_session, session_settings, sized_for
 from clickyard.sinks.maintenance import compact_table
-from clickyard.sources.listing import list_data_files
-from clickyard.sources.tables import SHOP_EVENTS, stream_files
+from clickyard.sinks.swap import changes_path
+from clickyard.sources.tables import JSON_MESSAGES, SHOP_EVENTS, stream_files
 from clickyard.streaming.generator import start_generator
 from clickyard.streaming.ingest import ingest_feed
 from clickyard.streaming.views import VIEWS
-from clickyard.workspace import scratch_space
+from clickyard.workspace import fresh_folder, scratch_space
 
 _EVERY = 'keep running, with an interval such as "5 seconds"'
 _JOB_FOLDER = "the job's folder; an existing one is resumed"
@@ -46,8 +44,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     if args.command == "run" and args.output and "output_dir" not in _parameters(jobs()[args.job]):
         parser.error(f"{args.job} stores nothing, so it takes no --output")
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("clickyard").setLevel(logging.INFO)
     args.action(spark or build_session(), args)
 
 
@@ -88,8 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--every", help=_EVERY)
     view.set_defaults(action=_view)
 
-    files = commands.add_parser("files", help="count a folder's files and tell what they cost")
-    files.add_argument("path")
+    files = commands.add_parser("files", help="count all files of folders and tell what they cost")
+    files.add_argument("paths", nargs="+", metavar="path")
+    files.add_argument("--listing", help="where to keep the list of files; dropped if left out")
     files.set_defaults(action=_files)
 
     compact = commands.add_parser("compact", help="merge the small files of a partitioned table")
@@ -101,6 +98,14 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("delivery", help="Parquet with the columns of shop_events")
     merge.add_argument("table", help="the table's folder; a missing one is begun")
     merge.set_defaults(action=_merge)
+
+    backfill = commands.add_parser("backfill", help="restore the numbers that 32 bits have lost")
+    backfill.add_argument("messages", help="Parquet with the columns of json_messages")
+    backfill.add_argument("table", help="the table by arrival_day that was loaded from them")
+    backfill.set_defaults(action=_backfill)
+
+    for rewriting in (compact, merge, backfill):
+        rewriting.add_argument("--files-per-folder", type=int, default=1, help="one task each")
     return parser
 
 
@@ -135,18 +140,28 @@ def _view(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
-    dataset_costs(list_data_files(spark, args.path)).show(truncate=False)
+    with scratch_space(spark):
+        listing = args.listing or fresh_folder(spark, "listing")
+        take_inventory(spark, args.paths, listing).show(len(args.paths), truncate=False)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     with _working_on(spark, args.table):
-        print(f"compacted {compact_table(spark, args.table, args.key)} folders")
+        rewritten = compact_table(spark, args.table, args.key, args.files_per_folder)
+    print(f"compacted {rewritten} folders; their old files are in {changes_path(args.table)}")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     delivery = spark.read.schema(SHOP_EVENTS.schema).parquet(args.delivery)
     with _working_on(spark, args.delivery):
-        merge_late_events(delivery, args.table).filter("rows_added > 0").show(truncate=False)
+        days = merge_late_events(delivery, args.table, args.files_per_folder)
+        days.filter("rows_added > 0").show(truncate=False)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    raw = spark.read.schema(JSON_MESSAGES.schema).parquet(args.messages)
+    with _working_on(spark, args.table):
+        backfill_numbers(raw, args.table, args.files_per_folder).show(truncate=False)
 
 
 @contextmanager

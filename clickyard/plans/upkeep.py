@@ -1,12 +1,19 @@
 """Jobs that look after a table which is already stored, and report what became of it."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.functions.times import day_of
-from clickyard.sinks.layout import data_files, read_with_files
-from clickyard.sinks.maintenance import compact_table, merge_new_rows
+from clickyard.operators.file_costs import dataset_costs
+from clickyard.operators.messages import fits_32_bits, parse_messages
+from clickyard.sinks.layout import data_files, read_with_files, write_table
+from clickyard.sinks.maintenance import compact_table, merge_new_rows, widen_column
 from clickyard.sinks.swap import finish_pending
+from clickyard.sources.inventory import list_all_files
+from clickyard.sources.tables import FILE_LISTING, read_stored
 from clickyard.workspace import materialize
 
 
@@ -28,11 +35,12 @@ def compact_messages(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def merge_late_events(delivery: DataFrame, table: str) -> DataFrame:
+def merge_late_events(delivery: DataFrame, table: str, files_per_folder: int = 1) -> DataFrame:
     """Add a delivery's new events to a table by ``event_day``; tell what each day gained."""
     spark = delivery.sparkSession
     before = _days_before(spark, table, "event_day")
-    merge_new_rows(delivery.withColumn("event_day", day_of("ts")), table, "event_id", "event_day")
+    by_day = delivery.withColumn("event_day", day_of("ts"))
+    merge_new_rows(by_day, table, "event_id", "event_day", files_per_folder)
     after = (
         read_with_files(spark, table, "event_day date")
         .groupBy("event_day")
@@ -44,6 +52,42 @@ def merge_late_events(delivery: DataFrame, table: str) -> DataFrame:
     )
 
 
+def backfill_numbers(messages: DataFrame, table: str, files_per_folder: int = 1) -> DataFrame:
+    """Mend a table by ``arrival_day`` that was loaded from these messages with a 32-bit ``number``.
+
+    The column is widened to 64 bits, and the values that silently became null are restored. Tells
+    each day's rows, and its nulls and the sum of its numbers before and after.
+    """
+
+    def numbers_by_day(when: str) -> DataFrame:
+        days = read_stored(spark, table, "number bigint, arrival_day date").groupBy("arrival_day")
+        return days.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("number")).alias(f"nulls_{when}"),
+            F.sum(F.col("number").cast("decimal(38,0)")).alias(f"sum_{when}"),
+        )
+
+    spark = messages.sparkSession
+    finish_pending(spark, table)
+    before = materialize(numbers_by_day("before").drop("row_count"))
+    lost = parse_messages(messages, "number bigint").filter(~fits_32_bits(F.col("number")))
+    widen_column(table, "arrival_day", "number", lost, "message_id", files_per_folder)
+    return _side_by_side(before, numbers_by_day("after"), "arrival_day").select(
+        "arrival_day", "row_count", "nulls_before", "nulls_after", "sum_before", "sum_after"
+    )
+
+
+def take_inventory(spark: SparkSession, roots: Sequence[str], listing_path: str) -> DataFrame:
+    """Store a listing of every file beneath the folders; tell what each folder's files cost.
+
+    The listing has the columns of ``file_listing``, so the jobs on that table can read it.
+    """
+    write_table(list_all_files(spark, roots), listing_path)
+    costs = dataset_costs(read_stored(spark, listing_path, FILE_LISTING.schema))
+    named = spark.createDataFrame(pa.table({"dataset": pa.array({*roots}, pa.string())}))
+    return named.join(costs, "dataset", "left").fillna(0)
+
+
 def compare_with_snapshot(events: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per event type: its rows and last time in a snapshot, and its rows in the source now."""
     frozen = F.col("frozen")

@@ -1,61 +1,99 @@
-"""Changes to a stored, partitioned table: compacting it, merging into it and appending to it.
+"""Changes to a stored, partitioned table: compacting, merging, appending and widening a column.
 
 Each one rewrites only the folders it must, verifies them before they replace anything, can be
 stopped and run again, and changes nothing when it is repeated.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickyard import folders
 from clickyard.columns import literal_like, named
-from clickyard.functions.paths import TARGET_FILE_BYTES
+from clickyard.functions.paths import folder_of
 from clickyard.operators.copies import without_copies
 from clickyard.operators.ordering import with_row_number
 from clickyard.sinks.layout import write_aligned, write_table
 from clickyard.sinks.swap import finish_pending, replacing_folders
 from clickyard.sources.listing import list_data_files
-from clickyard.sources.tables import read_stored
+from clickyard.sources.tables import no_rows, read_stored
 from clickyard.workspace import materialize, scratch_space
 
 _LOAD_KEY = "from_row_no"
 
 
-def compact_table(spark: SparkSession, table: str, key: str) -> int:
-    """Rewrite every folder of several small files as one file. Returns how many were rewritten."""
+def compact_table(spark: SparkSession, table: str, key: str, files_per_folder: int = 1) -> int:
+    """Rewrite every folder that has more than ``files_per_folder`` files. Returns their number."""
     finish_pending(spark, table)
-    is_crowded = (F.count("*") > 1) & (F.avg("size_bytes") < TARGET_FILE_BYTES)
-    per_folder = list_data_files(spark, table, [key]).groupBy(key).agg(is_crowded.alias("_crowded"))
-    crowded = [row[key] for row in per_folder.filter("_crowded").collect()]
-    if not crowded:
-        return 0
-
-    in_files = spark.read.option("mergeSchema", True).parquet(table).drop(key).schema
-    # The key is read as text, so that a folder such as hour=07 is not renamed to hour=7.
-    stored = read_stored(spark, table, in_files.add(key, "string"))
-    _rewrite(_in_folders(stored, key, crowded), table, key, may_add_folders=False)
+    crowded = _paths(_folders_of(spark, table, key).filter(F.col("count") > files_per_folder))
+    if crowded:
+        _rewrite(_read_folders(spark, table, crowded, _as_text(key)), table, key, files_per_folder)
     return len(crowded)
 
 
-def merge_new_rows(delivery: DataFrame, table: str, id_column: str, key: str) -> int:
+def merge_new_rows(
+    delivery: DataFrame, table: str, id_column: str, key: str, files_per_folder: int = 1
+) -> int:
     """Add each delivered id that is not stored yet, once. Returns how many folders changed.
 
     Rows with the same id must be copies. An id can then lie only in its own folder, so folders
-    that the delivery does not name are not even read.
+    that the delivery does not name are not even read. The delivery must have all columns of the
+    table's last folder. A column that only other folders have is kept, and is null in new rows.
     """
     spark = delivery.sparkSession
     finish_pending(spark, table)
     _check_fits(delivery, table, key)
-    stored = read_stored(spark, table, delivery.schema)
+    field = delivery.schema[key]
+    stored_folders = _folders_of(spark, table, key).withColumn(key, named(key).cast(field.dataType))
+
+    def stored_beside(rows: DataFrame) -> DataFrame:
+        paths = _paths(stored_folders, rows.select(named(key)))
+        return _read_folders(spark, table, paths, field) if paths else no_rows(spark, rows.schema)
+
     with scratch_space(spark):
-        known = _in_folders(stored, key, _folder_values(delivery, key))
-        new = materialize(_unknown(delivery, known, id_column))
-        changed = _folder_values(new, key)
+        new = materialize(_unknown(delivery, stored_beside(delivery), id_column))
+        if changed := new.select(named(key)).distinct().count():
+            merged = stored_beside(new).unionByName(new, allowMissingColumns=True)
+            _rewrite(merged, table, key, files_per_folder, may_add_folders=True)
+    return changed
+
+
+def widen_column(
+    table: str, key: str, column: str, lost: DataFrame, id_column: str, files_per_folder: int = 1
+) -> int:
+    """Give a stored column the type it has in ``lost``, and fill its nulls from there by id.
+
+    ``lost`` has one row per id at most. All rows, all other columns and all values that are not
+    null stay as they are. Only the folders that are too narrow or gain a value are rewritten;
+    returns their number.
+    """
+    spark = lost.sparkSession
+    finish_pending(spark, table)
+    stored_folders = _folders_of(spark, table, key)
+    if not (paths := _paths(stored_folders)):
+        return 0
+    value, wide = named(column), lost.schema[column].dataType
+    changed = {
+        path
+        for some_paths, schema in _by_schema(spark, paths)
+        if column in schema.names and schema[column].dataType != wide
+        for path in some_paths
+    }
+    with scratch_space(spark):
+        fills = materialize(lost.select(named(id_column), value.alias("_lost")).dropna())
+        if wide_already := sorted({*paths} - changed):
+            gaps = _read_folders(spark, table, wide_already, _as_text(key)).filter(value.isNull())
+            changed.update(_paths(stored_folders, gaps.join(fills, id_column).select(named(key))))
         if changed:
-            merged = _in_folders(stored, key, changed).unionByName(new)
-            _rewrite(merged, table, key, may_add_folders=True)
+            stored = _read_folders(spark, table, sorted(changed), _as_text(key))
+            filled = stored.filter(value.isNull()).join(fills, id_column, "left")
+            kept = stored.filter(value.isNotNull()).withColumn(column, value.cast(wide))
+            mended = kept.unionByName(filled.withColumn(column, F.col("_lost")).drop("_lost"))
+            _rewrite(mended, table, key, files_per_folder)
     return len(changed)
 
 
@@ -85,7 +123,6 @@ def append_numbered(
 
 
 def _check_fits(delivery: DataFrame, table: str, key: str) -> None:
-    """Folders are rewritten in the delivery's shape, so that must not cost the table anything."""
     spark = delivery.sparkSession
     folder = max(folders.partitions_in(spark, table), default=None)
     if folder is None:
@@ -108,26 +145,56 @@ def _within_span(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(least, greatest) | F.isnull(column)
 
 
-def _folder_values(rows: DataFrame, key: str) -> list[str | None]:
-    """One text per folder: no more than Spark itself keeps in order to plan the table's scan."""
-    return [text for (text,) in rows.select(key).distinct().select(_as_text(key)).collect()]
-
+def _folders_of(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """One row per folder: the key as text, its ``_path`` and the ``count`` of its data files."""
+    files = list_data_files(spark, table, [key])
+    return files.groupBy(named(key), folder_of(F.col("file_path")).alias("_path")).count()
 
-def _in_folders(stored: DataFrame, key: str, texts: Sequence[str | None]) -> DataFrame:
-    """A filter on literals, which lets Spark skip all other folders."""
-    listed = _as_text(key).isin([text for text in texts if text is not None])
-    return stored.filter(listed | F.isnull(key) if None in texts else listed)
 
+def _paths(some_folders: DataFrame, keys: DataFrame | None = None) -> list[str]:
+    """The paths of these folders, or of those among them that a column of keys names.
 
-def _as_text(key: str) -> Column:
-    """Folders are named by text, since dates before 1583 do not survive a trip through Python."""
-    return F.col(key).cast("string")
+    Only folders that exist are collected, which is less than Spark lists in order to plan a scan.
+    """
+    if keys is not None:
+        is_named = named(keys.columns[0]).eqNullSafe(F.col("_named"))
+        some_folders = some_folders.join(keys.toDF("_named").distinct(), is_named, "left_semi")
+    return sorted(path for (path,) in some_folders.select("_path").collect())
+
+
+def _as_text(key: str) -> StructField:
+    """Read as text, a folder such as hour=07 is not renamed to hour=7."""
+    return StructField(key, StringType())
+
+
+def _by_schema(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], StructType]]:
+    """Groups of folders whose files agree on their columns' types, each with all its columns."""
+    try:
+        files = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+        middle = len(paths) // 2
+        return _by_schema(spark, paths[:middle]) + _by_schema(spark, paths[middle:])
+    return [(paths, files.schema)]
+
+
+def _read_folders(spark: SparkSession, table: str, paths: list[str], key: StructField) -> DataFrame:
+    """The rows of some folders, with every column that any of their files has."""
+    reader = spark.read.option("basePath", table)
+    parts = [
+        reader.schema(StructType([*schema, key])).parquet(*some_paths)
+        for some_paths, schema in _by_schema(spark, paths)
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _rewrite(rows: DataFrame, table: str, key: str, may_add_folders: bool) -> None:
+def _rewrite(
+    rows: DataFrame, table: str, key: str, files_per_folder: int, may_add_folders: bool = False
+) -> None:
     spark = rows.sparkSession
     with replacing_folders(spark, table) as staging:
-        write_aligned(rows, staging, [key])
+        write_aligned(rows, staging, [key], files_per_folder)
         if not _same_rows(read_stored(spark, staging, rows.schema), rows):
             raise RuntimeError(f"the rows in {staging} differ from their source; {table} is intact")
         added = {*folders.partitions_in(spark, staging)} - {*folders.partitions_in(spark, table)}

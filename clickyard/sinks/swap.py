@@ -2,13 +2,16 @@
 
 Spark's overwrite mode deletes first and writes afterwards: a failed job leaves nothing, and a
 mistyped path is wiped. Here new files are written beside the output, in
-``<output>.changes/<change>/new``, and take their place by renaming once they are complete.
+``<output>.changes/<change>``, and take their place by renaming once they are complete. That takes
+several renames, so a marker in ``<output>.changes/_pending`` first declares the change ready. Before
+the marker the output is untouched; after it, the next writer finishes whatever renames are left.
 
 Nothing is deleted. What was replaced is kept in ``<output>.changes/<change>/old``, so a change can
 be undone for as long as the output's owner keeps it. An output has one writer at a time, on a file
 system that renames folders atomically.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -17,63 +20,56 @@ from pyspark.sql import SparkSession
 
 from clickyard import folders
 
-_READY = "_READY"
-_DONE = "_DONE"
+_PENDING = "_pending"
+# Where a change keeps its new files: a whole output, or some of an output's folders.
+_WHOLE, _FOLDERS = "whole", "folders"
 
 
 def changes_path(output: str) -> str:
     return f"{output.rstrip('/')}.changes"
 
 
-def new_change(output: str) -> str:
-    """The path for the files of one change. Its name begins with the time, in UTC."""
-    return folders.unused_path(changes_path(output), f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
-
-
 @contextmanager
 def replacing_output(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield an empty place to write to. If the block succeeds, ``output`` holds only its files."""
     finish_pending(spark, output)
-    if not folders.names_in(spark, output):
+    if folders.names_in(spark, output):
+        yield from _staged(spark, output, _WHOLE)
+    else:
         yield output
-        return
-    change = new_change(output)
-    yield f"{change}/new"
-    _put_in_place(spark, f"{change}/new", output, f"{change}/old")
-    spark.catalog.refreshByPath(output)
 
 
 @contextmanager
 def replacing_folders(spark: SparkSession, table: str) -> Iterator[str]:
-    """Yield a path to write partition folders to; they enter the table if the block succeeds.
-
-    That takes many renames, so a marker first declares the change ready. Before the marker the
-    table is untouched; after it, the next writer finishes whatever renames are left.
-    """
-    change = new_change(table)
-    yield f"{change}/new"
-    folders.make_marker(spark, f"{change}/{_READY}")
-    _swap_in(spark, table, change)
-
-
-def finish_pending(spark: SparkSession, table: str) -> None:
-    """Complete a change that was stopped midway. Writers call this before reading the table."""
-    for name in folders.names_in(spark, changes_path(table)):
-        change = f"{changes_path(table)}/{name}"
-        markers = folders.names_in(spark, change)
-        if _READY in markers and _DONE not in markers:
-            _swap_in(spark, table, change)
-
-
-def _put_in_place(spark: SparkSession, new: str, live: str, old: str) -> None:
-    """Rename ``new`` to ``live``. If something is there already, it is kept as ``old``."""
-    if folders.exists(spark, live):
-        folders.move(spark, live, old)
-    folders.move(spark, new, live)
-
-
-def _swap_in(spark: SparkSession, table: str, change: str) -> None:
-    for name in folders.partitions_in(spark, f"{change}/new"):
-        _put_in_place(spark, f"{change}/new/{name}", f"{table}/{name}", f"{change}/old/{name}")
-    folders.make_marker(spark, f"{change}/{_DONE}")
-    spark.catalog.refreshByPath(table)
+    """Yield a path to write partition folders to; they enter the table if the block succeeds."""
+    yield from _staged(spark, table, _FOLDERS)
+
+
+def finish_pending(spark: SparkSession, output: str) -> None:
+    """Complete a change that was stopped midway. Writers call this before reading the output."""
+    for name in folders.names_in(spark, f"{changes_path(output)}/{_PENDING}"):
+        _swap_in(spark, output, name)
+
+
+def _staged(spark: SparkSession, output: str, kind: str) -> Iterator[str]:
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    yield f"{changes_path(output)}/{name}/{kind}"
+    folders.make_marker(spark, f"{changes_path(output)}/{_PENDING}/{name}")
+    _swap_in(spark, output, name)
+
+
+def _swap_in(spark: SparkSession, output: str, name: str) -> None:
+    """Every step can be repeated, or left out if it was done before a stop."""
+    change = f"{changes_path(output)}/{name}"
+
+    def put_in_place(kind: str, part: str = "") -> None:
+        if folders.exists(spark, output + part):
+            folders.move(spark, output + part, f"{change}/old{part}")
+        folders.move(spark, f"{change}/{kind}{part}", output + part)
+
+    if folders.exists(spark, f"{change}/{_WHOLE}"):
+        put_in_place(_WHOLE)
+    new_folders = folders.partitions_in(spark, f"{change}/{_FOLDERS}")
+    folders.for_each(new_folders, lambda folder: put_in_place(_FOLDERS, f"/{folder}"))
+    folders.move(spark, f"{changes_path(output)}/{_PENDING}/{name}", f"{change}/_DONE")
+    spark.catalog.refreshByPath(output)

@@ -1,4 +1,4 @@
-"""The data files that really lie under a folder, as a table."""
+"""The data files that Spark's readers see under a folder, as a table."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from clickyard import folders
+from clickyard.columns import as_struct
 from clickyard.functions.times import EPOCH, millis_after
+from clickyard.sources.tables import FILE_LISTING, no_rows
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,11 +18,13 @@ def list_data_files(spark: SparkSession, path: str, keys: Sequence[str] = ()) ->
     """One row per data file, in the shape of ``file_listing``. No file is opened.
 
     ``keys`` names none or all of the table's partition columns; they come as text. Markers,
-    checksums and files of zero bytes are not listed.
+    checksums and files of zero bytes are not listed; :mod:`clickyard.sources.inventory` finds those.
     """
     if keys and not folders.partitions_in(spark, path):
         no_values = dict.fromkeys(keys, F.lit(None).cast("string"))
         return list_data_files(spark, path).withColumns(no_values)
+    if not folders.exists(spark, path):
+        return no_rows(spark, as_struct(FILE_LISTING.schema))
     schema = StructType.fromDDL(_FILE_COLUMNS)
     for key in keys:
         schema.add(key, StringType())

@@ -54,8 +54,10 @@ def test_a_view_catches_up_with_its_source(spark, awkward_dir, tmp_path, capsys)
 def test_files_are_counted_and_compacted(spark, tmp_path, capsys):
     table = f"{tmp_path}/table"
     write_table(spark.range(0, 40, 1, 4).withColumn("key", F.col("id") % 2), table, ["key"])
-    main(["files", table], spark)
-    assert f"|{table}|8 " in capsys.readouterr().out
+    main(["files", table, "--listing", f"{tmp_path}/listing"], spark)
+    on_disk = sum(path.is_file() for path in (tmp_path / "table").rglob("*"))
+    assert on_disk > 8 and f"|{table}|{on_disk} " in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/listing").count() == on_disk
     main(["compact", table, "key"], spark)
     assert len(parquet_files(table)) == 2
 

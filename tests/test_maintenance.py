@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickyard import folders
 from clickyard.sinks import maintenance
 from clickyard.sinks.layout import write_aligned, write_table
-from clickyard.sinks.maintenance import append_numbered, compact_table, merge_new_rows
+from clickyard.sinks.maintenance import append_numbered, compact_table, merge_new_rows, widen_column
 from clickyard.sinks.swap import changes_path
 from clickyard.sources.tables import read_stored
 from tests.helpers import assert_same_rows, frame, parquet_files, stopped_at_rename
@@ -133,3 +134,44 @@ def test_a_merge_refuses_a_delivery_that_does_not_fit_the_table(spark, table):
         merge_new_rows(rows.drop("note"), table, "id", "day")
     with pytest.raises(ValueError, match="not partitioned by note"):
         merge_new_rows(rows, table, "id", "note")
+
+
+def test_a_merge_keeps_a_column_that_only_an_earlier_folder_has(spark, table):
+    spark.range(1).withColumn("coupon", F.lit("SPRING")).write.parquet(f"{table}/day=1")
+    spark.range(1, 2).write.parquet(f"{table}/day=2")
+    assert merge_new_rows(frame(spark, "id bigint, day int", [(0, 1), (5, 1)]), table, "id", "day")
+    merged = read_stored(spark, table, "id bigint, coupon string, day int")
+    assert_same_rows(merged, [(0, "SPRING", 1), (5, None, 1), (1, None, 2)])
+
+
+@pytest.mark.parametrize("rename_no", [0, 1, 2])
+def test_the_next_writer_finishes_a_stopped_replacement(spark, table, rename_no):
+    write_aligned(frame(spark, SCHEMA, STORED[:10]), table, ["day"])
+    with stopped_at_rename(rename_no):
+        write_aligned(frame(spark, SCHEMA, STORED[10:30]), table, ["day"])
+    merge_new_rows(frame(spark, SCHEMA, STORED[29:]), table, "id", "day")
+    assert_same_rows(read_stored(spark, table, SCHEMA), STORED[10:])
+    assert folders.names_in(spark, f"{changes_path(table)}/_pending") == []
+
+
+def test_compaction_goes_by_the_number_of_files_that_the_caller_allows(spark, table):
+    spark.range(0, 90, 1, 2).write.parquet(f"{table}/day=1")
+    spark.range(0, 90, 1, 9).write.parquet(f"{table}/day=2")
+    assert compact_table(spark, table, "day", files_per_folder=2) == 1
+    assert len(parquet_files(table)) == 4 and spark.read.parquet(table).count() == 180
+    assert compact_table(spark, table, "day", files_per_folder=2) == 0
+
+
+def test_widening_rewrites_the_folders_that_are_narrow_or_gain_a_value(spark, table):
+    stored = {"int": [(1, 7), (2, None), (3, None)], "bigint": [(4, None)], "long": [(5, None)]}
+    for day, (kind, rows) in enumerate(stored.items()):
+        noted = frame(spark, f"id int, n {kind}", rows).withColumn("note", F.lit(kind))
+        noted.coalesce(1).write.parquet(f"{table}/day={day}")
+    untouched = parquet_files(f"{table}/day=2")
+    lost = frame(spark, "id int, n bigint", [(1, 2**40), (2, 2**41), (4, 2**42), (5, None), (9, 1)])
+    assert widen_column(table, "day", "n", lost, "id") == 2
+    expected = [(1, 7, "int", 0), (2, 2**41, "int", 0), (3, None, "int", 0)]
+    expected += [(4, 2**42, "bigint", 1), (5, None, "long", 2)]
+    assert_same_rows(spark.read.option("mergeSchema", True).parquet(table), expected)
+    assert parquet_files(f"{table}/day=2") == untouched
+    assert widen_column(table, "day", "n", lost, "id") == 0

@@ -2,8 +2,14 @@
 
 from datetime import date, datetime
 
-from clickyard.plans.upkeep import compact_messages, compare_with_snapshot, merge_late_events
-from tests.helpers import assert_same_rows, frame, stopped_at_rename
+from clickyard.plans.upkeep import (
+    backfill_numbers,
+    compact_messages,
+    compare_with_snapshot,
+    merge_late_events,
+)
+from clickyard.sinks.layout import write_aligned
+from tests.helpers import assert_same_rows, frame, parquet_files, stopped_at_rename
 
 EVENTS = "event_id bigint, ts timestamp_ntz, event_type string"
 FIRST, SECOND = datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 9)
@@ -52,3 +58,26 @@ def test_a_snapshot_is_compared_with_a_source_that_lost_and_gained_rows(spark):
     source = frame(spark, EVENTS, [(1, FIRST, "a"), (4, SECOND, "new")])
     expected = [("a", 2, SECOND, 1), (None, 1, None, 0), ("new", 0, None, 1)]
     assert_same_rows(compare_with_snapshot(source, snapshot), expected)
+
+
+def test_a_backfill_restores_lost_numbers_once_even_if_it_is_stopped(spark, tmp_path):
+    numbers = {1: 5, 2: 2**63 - 1, 3: 2**63 - 1, 4: 2**63, 5: '"7"'}
+    payloads = [(key, f'{{"number": {number}}}') for key, number in numbers.items()]
+    messages = frame(spark, "message_id bigint, payload string", payloads)
+    rows = [(key, 5 if key == 1 else None, (FIRST if key < 5 else SECOND).date()) for key in numbers]
+    loaded = frame(spark, "message_id bigint, number int, arrival_day date", rows)
+    whole, stopped = f"{tmp_path}/whole", f"{tmp_path}/stopped"
+    for table in (whole, stopped):
+        write_aligned(loaded, table, ["arrival_day"])
+
+    total, other_day = 2**64 + 3, (SECOND.date(), 1, 1, 1, 0, 0)
+    report = backfill_numbers(messages, whole)
+    assert_same_rows(report, [(FIRST.date(), 4, 3, 1, 5, total), other_day])
+    mended = parquet_files(whole)
+    with stopped_at_rename(1):
+        backfill_numbers(messages, stopped)
+    for table in (whole, stopped):
+        report = backfill_numbers(messages, table)
+        assert_same_rows(report, [(FIRST.date(), 4, 1, 1, total, total), other_day])
+        assert dict(spark.read.option("mergeSchema", True).parquet(table).dtypes)["number"] == "bigint"
+    assert parquet_files(whole) == mended
