@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.times import moment
 from clickyard.sinks.layout import read_with_files
-from clickyard.sources.replay import Backlog, as_backlog, replay
-from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, Table, read_stored
+from clickyard.sources.replay import as_backlog, replay
+from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored
 from clickyard.streaming import views
 from clickyard.streaming.appends import start_day_table, start_line_numbering, start_resend_filter
 from clickyard.streaming.ingest import ingest_feed, read_events, read_quarantine, start_ingest
@@ -69,11 +69,10 @@ def stream_gapless_numbering(
 ) -> DataFrame:
     """Stream the feed in several batches, numbering its lines across them and across a restart."""
     output_dir = output_dir or fresh_folder(spark, "numbered-lines")
-    table = f"{output_dir}/table"
-    backlog = _backlog(FEED_LINES, spark, data_dir, output_dir, batches)
-    start_line_numbering(backlog.stream_first_file(spark), table).awaitTermination()
-    start_line_numbering(backlog.stream(spark), table).awaitTermination()
-    return read_stored(spark, table, "line_id bigint, batch_no bigint, row_no bigint")
+    backlog = as_backlog(spark, FEED_LINES.path(data_dir), FEED_LINES.schema, batches)
+    start_line_numbering(backlog.stream_first_file(spark), output_dir).awaitTermination()
+    start_line_numbering(backlog.stream(spark), output_dir).awaitTermination()
+    return read_stored(spark, output_dir, "line_id bigint, batch_no bigint, row_no bigint")
 
 
 def stream_day_table(
@@ -81,11 +80,10 @@ def stream_day_table(
 ) -> DataFrame:
     """Stream the events in several batches into a table by event day; describe each day."""
     output_dir = output_dir or fresh_folder(spark, "streamed-days")
-    table = f"{output_dir}/table"
-    backlog = _backlog(SHOP_EVENTS, spark, data_dir, output_dir, batches)
-    start_day_table(backlog.stream(spark), table).awaitTermination()
+    backlog = as_backlog(spark, SHOP_EVENTS.path(data_dir), SHOP_EVENTS.schema, batches)
+    start_day_table(backlog.stream(spark), output_dir).awaitTermination()
     columns = "event_id bigint, ts timestamp_ntz, event_day date, batch_no bigint"
-    stored = read_with_files(spark, table, columns)
+    stored = read_with_files(spark, output_dir, columns)
     # Several distinct counts in one aggregation would copy every row once for each of them.
     days = stored.groupBy("event_day").agg(
         F.count("*").alias("row_count"),
@@ -137,12 +135,6 @@ def stream_json_overflow_watch(
     return _catch_up(views.JSON_OVERFLOWS, spark, data_dir, output_dir)
 
 
-def _backlog(
-    source: Table, spark: SparkSession, data_dir: str, output_dir: str, batches: int
-) -> Backlog:
-    return as_backlog(spark, source.path(data_dir), source.schema, batches, f"{output_dir}/pieces")
-
-
 def _catch_up(
     view: views.LiveView, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +12,10 @@ from clickyard import folders
 from clickyard.functions.numbers import interval_of
 from clickyard.sinks.layout import is_complete, write_split
 from clickyard.sources.listing import list_data_files
-from clickyard.sources.tables import batch_bytes, read_stored, stream_files
+from clickyard.sources.tables import batch_bytes, stream_files
 
 _DELIVERY = "delivery"
 
-# A Parquet file of this size is more than a footer, and so is sure to bring rows.
-_SIZEABLE_BYTES = 256 << 10
-
 
 @dataclass(frozen=True)
 class Backlog:
@@ -37,22 +34,15 @@ class Backlog:
         return stream_files(spark, self.first_file or self.path, self.schema)
 
 
-def as_backlog(spark: SparkSession, path: str, schema: str, batches: int, spare: str) -> Backlog:
-    """A table as a backlog of at least ``batches`` batches, if it has that many rows.
+def as_backlog(spark: SparkSession, path: str, schema: str, batches: int) -> Backlog:
+    """A table, where it lies, as a backlog of at least ``batches`` batches of bounded size.
 
-    A batch takes whole files. A table of enough sizeable files is streamed from where it lies; any
-    other is first cut into new files, in the folder ``spare``.
+    A batch takes whole files, so a table of fewer files makes fewer batches.
     """
-    files = _file_totals(spark, path)
-    filled = files.sizeable
-    if filled < max(batches, files.number / 2):
-        if not is_complete(spark, spare):
-            piece = (F.monotonically_increasing_id() % batches).alias("piece")
-            write_split(read_stored(spark, path, schema).select("*", piece), spare, ["piece"])
-        path, files = f"{spare}/piece=*", _file_totals(spark, spare)
-        filled = files.number
-    batches = max(batches, files.size_bytes // batch_bytes(spark))
-    return Backlog(path, schema, max(1, filled // batches), files.first_file)
+    totals = F.count("*"), F.zeroifnull(F.sum("size_bytes")), F.min("file_path")
+    files, size_bytes, first_file = list_data_files(spark, path).agg(*totals).first()
+    batches = max(batches, size_bytes // batch_bytes(spark))
+    return Backlog(path, schema, max(1, files // batches), first_file)
 
 
 def cut_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFrame]:
@@ -88,13 +78,3 @@ def replay(
         if folders.exists(spark, f"{waiting}/{_DELIVERY}={no}"):
             folders.move(spark, f"{waiting}/{_DELIVERY}={no}", f"{inbox}/{_DELIVERY}-{no}")
         start_job(stream_files(spark, f"{inbox}/{_DELIVERY}-*", rows.schema)).awaitTermination()
-
-
-def _file_totals(spark: SparkSession, path: str) -> Row:
-    totals = list_data_files(spark, path).agg(
-        F.count("*").alias("number"),
-        F.count_if(F.col("size_bytes") >= _SIZEABLE_BYTES).alias("sizeable"),
-        F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
-        F.min("file_path").alias("first_file"),
-    )
-    return totals.first()

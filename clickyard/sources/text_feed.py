@@ -1,31 +1,68 @@
 """Plain text files with one feed line per row, presented like the ``feed_lines`` table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickyard.functions.paths import name_of
 from clickyard.functions.times import EPOCH, millis_after
 from clickyard.sources.tables import stream_files
 
+# Where a line came from. Lines count from 1 in each file.
+ORIGIN_SCHEMA = "file_path string, file_name string, line_no bigint"
+
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     """All lines under ``path``, each with an id that is unique within this read."""
-    return _as_feed_lines(spark.read.text(path), F.monotonically_increasing_id())
+    lines = _with_splits(spark.read.text(path))
+    return lines.select(*_feed_columns(F.monotonically_increasing_id()))
 
 
-def stream_text_feed(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of files as they arrive. Text carries no ids, so ``line_id`` is null."""
-    text = stream_files(spark, path, "value string", "text", files_per_batch)
-    return _as_feed_lines(text, F.lit(None))
+def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of files as they arrive. Pass each batch through ``as_traceable_lines``."""
+    return _with_splits(stream_files(spark, path, "value string", "text", files_per_batch))
 
 
-def _as_feed_lines(text: DataFrame, line_id: Column) -> DataFrame:
-    """Each file counts as one connection, whose lines arrived when the file was written."""
-    written_at = F.unix_millis("_metadata.file_modification_time")
+def as_traceable_lines(batch: DataFrame) -> DataFrame:
+    """Feed lines with their origin. A line's id is its number, unique within its connection.
+
+    A large file is read by many tasks, and no line is shuffled to number it. A first pass counts
+    the lines of each split; those counts, one row per split of the batch, are broadcast to the
+    second. A batch's splits are fixed, so both passes see every line in the same place.
+    """
+    rising = batch.withColumn("_rising_id", F.monotonically_increasing_id())
+    splits = rising.groupBy("file_uri", "split_start").agg(
+        F.count("*").alias("lines"), F.max("_rising_id").alias("last_id")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
+    # URL decoding would take a plus sign for a space.
+    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
+    shifts = splits.select(
+        "file_uri",
+        "split_start",
+        path.alias("file_path"),
+        name_of(path).alias("file_name"),
+        (last_line_no - F.col("last_id")).alias("_shift"),
+    )
+    line_no = F.col("_rising_id") + F.col("_shift")
+    return rising.join(F.broadcast(shifts), ["file_uri", "split_start"], "left").select(
+        *_feed_columns(line_no), "file_path", "file_name", line_no.alias("line_no")
+    )
+
+
+def _with_splits(text: DataFrame) -> DataFrame:
     return text.select(
-        line_id.cast("bigint").alias("line_id"),
-        F.xxhash64("_metadata.file_path").alias("connection_id"),
-        millis_after(EPOCH, written_at).alias("received_at"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.unix_millis("_metadata.file_modification_time").alias("written_ms"),
     )
+
+
+def _feed_columns(line_id: Column) -> list[Column]:
+    """Each file counts as one connection, whose lines arrived when the file was written."""
+    return [
+        line_id.alias("line_id"),
+        F.xxhash64("file_uri").alias("connection_id"),
+        millis_after(EPOCH, F.col("written_ms")).alias("received_at"),
+        F.col("line"),
+    ]

@@ -1,18 +1,20 @@
 """The line ingest: a stream of feed lines becomes an event table and a quarantine."""
 
 import time
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard import folders
+from clickyard.columns import as_struct
 from clickyard.operators.feed import EVENT_SCHEMA, REFUSED_SCHEMA, parse_lines
 from clickyard.sinks.layout import write_split
 from clickyard.sinks.quarantine import OUTPUT, accepted_path, quarantine_path, route_feed
 from clickyard.sources.tables import FEED_LINES, read_stored, stream_files
-from clickyard.sources.text_feed import stream_text_feed
-from clickyard.streaming.runner import BATCH_NO, append_batch, start_job
+from clickyard.sources.text_feed import ORIGIN_SCHEMA, as_traceable_lines, stream_text
+from clickyard.streaming.runner import BATCH_NO, append_batch, start_job, start_writer
 
 _STAMPED_EVENT = f"{EVENT_SCHEMA}, processing_duration double"
 _EVENT_TABLE = f"{_STAMPED_EVENT}, run_no int, {BATCH_NO} bigint"
@@ -28,36 +30,61 @@ def ingest_feed(
     files_per_batch: int | None = None,
     show_rows: int = 0,
 ) -> StreamingQuery:
-    """Start the ingest on the files at ``source``: Parquet like ``feed_lines``, or plain text."""
+    """Start the ingest on the files at ``source``: Parquet like ``feed_lines``, or plain text.
+
+    With ``show_rows``, that many of each batch's events are also printed in full.
+    """
+
+    def show(batch_no: int) -> None:
+        stored = f"{accepted_path(output_dir)}/{BATCH_NO}={batch_no}"
+        read_stored(spark, stored, _STAMPED_EVENT).show(show_rows, truncate=False)
+
     if text:
-        lines = stream_text_feed(spark, source, files_per_batch)
+        lines = stream_text(spark, source, files_per_batch)
     else:
         lines = stream_files(spark, source, FEED_LINES.schema, files_per_batch=files_per_batch)
-    return start_ingest(lines, output_dir, every, show_rows)
+    return start_ingest(lines, output_dir, every, text, show if show_rows else None)
 
 
 def start_ingest(
-    lines: DataFrame, output_dir: str, every: str | None = None, show_rows: int = 0
+    lines: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    text: bool = False,
+    on_stored: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Store each line of a stream exactly once: as an event, or in quarantine with a reason.
 
     ``processing_duration`` is the milliseconds from the start of this run until the line was
     parsed. It grows with uptime and is not a latency. ``run_no`` counts the job's starts. With
-    ``show_rows``, that many of each batch's events are also printed in full.
+    ``text``, the lines come from ``stream_text``, and both outputs keep their file and line number.
+    ``on_stored`` is called with each batch's number as soon as readers can see the batch.
     """
     started_ms = time.time_ns() // 1_000_000
     run_no = _register_run(lines.sparkSession, output_dir)
-    stamped = route_feed(parse_lines(lines)).withColumns(
-        {"processing_duration": _millis_since(started_ms), "run_no": F.lit(run_no)}
-    )
+    stamps = {"processing_duration": _millis_since(started_ms), "run_no": F.lit(run_no)}
+    origin = as_struct(ORIGIN_SCHEMA).names if text else []
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        append_batch(batch, batch_no, output_dir, OUTPUT, write_split)
-        if show_rows:
-            stored = f"{accepted_path(output_dir)}/{BATCH_NO}={batch_no}"
-            read_stored(batch.sparkSession, stored, _STAMPED_EVENT).show(show_rows, truncate=False)
+        parsed = parse_lines(as_traceable_lines(batch) if text else batch)
+        stamped = route_feed(parsed, in_both=origin).withColumns(stamps)
+        append_batch(stamped, batch_no, output_dir, OUTPUT, write_split)
+        if on_stored:
+            on_stored(batch_no)
 
-    return start_job(stamped, output_dir, store, "update", every)
+    return start_job(lines, output_dir, store, "update", every)
+
+
+def start_record_ingest(
+    lines: DataFrame, job_dir: str, deliver: Callable[[Row], None], every: str | None = None
+) -> StreamingQuery:
+    """Hand each parsed line to ``deliver`` on its executor, without waiting for the batch to end.
+
+    A row's ``output`` tells an event from a refused line. The price of the haste is that lines can
+    be delivered again after a failure. ``job_dir`` holds only the job's progress.
+    """
+    writer = route_feed(parse_lines(lines)).writeStream.outputMode("update").foreach(deliver)
+    return start_writer(lines.sparkSession, writer, job_dir, every)
 
 
 def read_events(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -68,6 +95,15 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_stored(spark, quarantine_path(output_dir), _QUARANTINE)
 
 
+def trace_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line of a text ingest by file and line number: its event, or why it was refused."""
+    fields = "raw_ts string, customer_id string, event_type string, product_id string, price double"
+    events = read_stored(spark, accepted_path(output_dir), f"{ORIGIN_SCHEMA}, {fields}")
+    refusals = f"{ORIGIN_SCHEMA}, reason string, line string"
+    refused = read_stored(spark, quarantine_path(output_dir), refusals)
+    return events.unionByName(refused.withColumnRenamed("line", "bad_line"), True)
+
+
 def _millis_since(started_ms: int) -> Column:
     """Read the executor's clock for every row; ``current_timestamp`` stands still in a batch."""
     now_ms = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")

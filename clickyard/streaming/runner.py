@@ -10,7 +10,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickyard import folders
 from clickyard.session import session_settings
@@ -50,24 +50,25 @@ def start_job(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume a job, in UTC.
+    """Start or resume a job that stores its rows batch by batch."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_batch)
+    return start_writer(rows.sparkSession, writer, output_dir, every)
+
+
+def start_writer(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume a job with any sink, in UTC.
 
     By default it ends once it has worked off the input that is there. With ``every``, an interval
     such as ``"5 seconds"``, it keeps looking for more until it is stopped.
     """
-    spark = rows.sparkSession
     progress = progress_path(spark, output_dir)
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query takes its own copy of the settings when it starts.
     with session_settings(spark, {**settings, "spark.sql.session.timeZone": "UTC"}):
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .foreachBatch(store_batch)
-            .option("checkpointLocation", progress)
-            .trigger(**trigger)
-            .start()
-        )
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def append_batch(
@@ -83,10 +84,13 @@ def append_batch(
     afterwards, so another stream can follow the table without seeing a row twice.
     """
     spark = rows.sparkSession
+
+    def publish(folder: str) -> None:
+        home = posixpath.join(table, folder, f"{BATCH_NO}={batch_no}")
+        if not folders.exists(spark, home):
+            folders.move(spark, f"{staging}/{folder}", home)
+
     with folders.temporary_folder(spark, table, "_batch") as staging:
         # Even a batch that is stored already is computed in full, since that saves the job's state.
         write(rows, staging, [key] if key else [])
-        for folder in folders.partitions_in(spark, staging) if key else [""]:
-            home = posixpath.join(table, folder, f"{BATCH_NO}={batch_no}")
-            if not folders.exists(spark, home):
-                folders.move(spark, f"{staging}/{folder}", home)
+        folders.for_each(folders.partitions_in(spark, staging) if key else [""], publish)

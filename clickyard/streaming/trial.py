@@ -1,54 +1,110 @@
-"""Measuring what cutting a feed into micro-batches costs each line.
+"""Measuring how much sooner a line is delivered if it need not wait for its batch.
 
-Spark has no record-at-a-time trigger for files. What sets such an engine apart, long-lived tasks
-that take one record after the other and never wait for each other, is had from a single trigger
-over the whole feed. Both runs use the same ingest, which reads the clock once per record.
+Both modes parse the same files in the same batches of bounded size. In ``micro_batch`` a line is
+delivered when its batch's folder appears in the event table. In ``per_record`` it is delivered when
+its executor hands it to Spark's row-wise sink, while the rest of its batch is still being read.
 """
 
+import time
+from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import AccumulatorParam
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from clickyard.session import ship_with_tasks
+from clickyard.sinks.quarantine import ACCEPTED, OUTPUT
 from clickyard.sources.replay import as_backlog
 from clickyard.sources.tables import FEED_LINES
-from clickyard.streaming.ingest import ingest_feed, read_events
+from clickyard.streaming.ingest import read_events, start_ingest, start_record_ingest
 from clickyard.streaming.runner import BATCH_NO
-from clickyard.workspace import fresh_folder
+from clickyard.workspace import fresh_folder, scratch_space
 
-_ALL_FILES = 2**31 - 1
+ship_with_tasks(__name__)
 
 
-def latency_trial(spark: SparkSession, source: str, batches: int = 4) -> DataFrame:
-    """Ingest the feed at ``source`` both ways, and compare the lines' processing durations.
+class _Tally(AccumulatorParam):
+    """Counts lines by their duration."""
 
-    One row per ``mode`` gives its lines and batches and the least, mean, median, 99th percentile
-    and greatest of its durations in milliseconds. The modes run one after the other, so in a fresh
-    session the first, ``per_record``, also pays for warming up.
+    def zero(self, value: Counter) -> Counter:
+        return Counter()
+
+    def addInPlace(self, value1: Counter, value2: Counter | list[int]) -> Counter:
+        value1.update(value2)
+        return value1
+
+
+def latency_trial(
+    spark: SparkSession,
+    source: str,
+    batches: int = 4,
+    deliver: Callable[[Row], None] = lambda row: None,
+) -> DataFrame:
+    """Ingest the whole feed at ``source`` both ways, and compare when its events are delivered.
+
+    One row per ``mode`` gives its events and batches, and the least, mean, median, 99th percentile
+    and greatest number of milliseconds from the start of its run to a delivery. Each mode first
+    warms up on one file, untimed. ``deliver`` is the consumer that gets the single records.
     """
-    work = fresh_folder(spark, "latency-trial")
-    backlog = as_backlog(spark, source, FEED_LINES.schema, batches, f"{work}/pieces")
-    modes = {
-        "per_record": (source, _ALL_FILES),
-        "micro_batch": (backlog.path, backlog.files_per_batch),
-    }
-    runs = []
-    for mode, (files, files_per_batch) in modes.items():
-        output_dir = f"{work}/{mode}"
-        ingest_feed(spark, files, output_dir, files_per_batch=files_per_batch).awaitTermination()
-        runs.append(read_events(spark, output_dir).withColumn("mode", F.lit(mode)))
-    return _durations_by_mode(reduce(DataFrame.unionByName, runs))
-
-
-def _durations_by_mode(events: DataFrame) -> DataFrame:
-    duration = F.col("processing_duration")
-    percentiles = F.percentile_approx(duration, [0.5, 0.99])
-    return events.groupBy("mode").agg(
-        F.count("*").alias("line_count"),
-        (F.max(BATCH_NO) + 1).alias("batches"),
-        F.min(duration).alias("min_ms"),
-        F.avg(duration).alias("mean_ms"),
-        percentiles[0].alias("p50_ms"),
-        percentiles[1].alias("p99_ms"),
-        F.max(duration).alias("max_ms"),
+    backlog = as_backlog(spark, source, FEED_LINES.schema, batches)
+    modes = {"micro_batch": _in_batches, "per_record": lambda lines: _by_record(lines, deliver)}
+    summaries = []
+    with scratch_space(spark):
+        for mode, run in modes.items():
+            run(backlog.stream_first_file(spark))
+            summaries.append(_summary(spark, mode, *run(backlog.stream(spark))))
+    return reduce(DataFrame.union, summaries)
+
+
+def _in_batches(lines: DataFrame) -> tuple[Counter, StreamingQuery]:
+    spark, visible_after = lines.sparkSession, {}
+    output_dir, started = fresh_folder(spark, "in-batches"), time.time()
+
+    def note_time(batch_no: int) -> None:
+        visible_after[batch_no] = _millis_since(started)
+
+    job = start_ingest(lines, output_dir, on_stored=note_time)
+    job.awaitTermination()
+    durations = Counter()
+    for batch_no, events in read_events(spark, output_dir).groupBy(BATCH_NO).count().collect():
+        durations[visible_after[batch_no]] += events
+    return durations, job
+
+
+def _by_record(lines: DataFrame, deliver: Callable[[Row], None]) -> tuple[Counter, StreamingQuery]:
+    spark = lines.sparkSession
+    durations, started = spark.sparkContext.accumulator(Counter(), _Tally()), time.time()
+
+    def deliver_and_note_time(row: Row) -> None:
+        deliver(row)
+        if row[OUTPUT] == ACCEPTED:
+            durations.add([_millis_since(started)])
+
+    job = start_record_ingest(lines, fresh_folder(spark, "by-record"), deliver_and_note_time)
+    job.awaitTermination()
+    return durations.value, job
+
+
+def _millis_since(started: float) -> int:
+    """To four digits, so that a tally stays small however long the run. Clocks may differ a little."""
+    millis = max(0, int((time.time() - started) * 1000))
+    return round(millis, 4 - len(str(millis)))
+
+
+def _summary(spark: SparkSession, mode: str, durations: Counter, job: StreamingQuery) -> DataFrame:
+    schema = pa.schema({"ms": pa.float64(), "lines": pa.int64()})
+    tally = spark.createDataFrame(pa.table([[*durations], [*durations.values()]], schema=schema))
+    batches = job.lastProgress["batchId"] + 1 if durations else 0
+    return tally.groupBy(F.lit(mode).alias("mode")).agg(
+        F.sum("lines").alias("line_count"),
+        F.lit(batches).cast("bigint").alias("batches"),
+        F.min("ms").alias("min_ms"),
+        (F.sum(F.col("ms") * F.col("lines")) / F.sum("lines")).alias("mean_ms"),
+        F.percentile("ms", 0.5, F.col("lines")).alias("p50_ms"),
+        F.percentile("ms", 0.99, F.col("lines")).alias("p99_ms"),
+        F.max("ms").alias("max_ms"),
     )

@@ -1,7 +1,6 @@
 """Streaming jobs over several batches, restarts and failures. All feed lines here are made up."""
 
 import os
-import random
 import time
 from collections import Counter
 from contextlib import contextmanager
@@ -12,11 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickyard.plans import feed_sql, streams, streams_sql
+from clickyard.session import session_settings
 from clickyard.sinks.layout import write_table
 from clickyard.sources.tables import FEED_LINES, SHOP_EVENTS, read_stored, stream_files
 from clickyard.streaming import views
 from clickyard.streaming.appends import start_day_table, start_line_numbering, start_resend_filter
-from clickyard.streaming.ingest import ingest_feed, read_events, read_quarantine, start_ingest
+from clickyard.streaming.ingest import (
+    ingest_feed,
+    read_events,
+    read_quarantine,
+    start_ingest,
+    start_record_ingest,
+    trace_lines,
+)
 from clickyard.streaming.upserts import UpsertTable
 from tests.helpers import (
     assert_matches_sql,
@@ -60,12 +67,12 @@ def run_with_a_crash(*job) -> None:
     run_file_by_file(*job)
 
 
-def assert_numbered_by_batch_then_arrival(numbered, data_dir) -> None:
+def assert_numbered_by_batch_then_arrival(numbered, data_dir, batches: int = 3) -> None:
     arrival = dict(rows_of(run_sql("SELECT line_id, received_at FROM feed_lines", data_dir)))
     rows = sorted(rows_of(numbered), key=lambda row: (row[1], arrival[row[0]], row[0]))
     assert sorted(row[0] for row in rows) == sorted(arrival)
     assert [row[2] for row in rows] == list(range(1, len(arrival) + 1))
-    assert len({row[1] for row in rows}) >= min(3, len(arrival))
+    assert len({row[1] for row in rows}) >= min(batches, len(arrival))
 
 
 def assert_each_line_once(passed, data_dir) -> None:
@@ -213,26 +220,26 @@ def test_seen_lines_are_remembered_across_a_crash(spark, awkward_dir, tmp_path):
     assert_each_line_once(passed, awkward_dir)
 
 
-def test_line_numbers_have_no_gaps(spark, data_dir):
-    numbered = streams.stream_gapless_numbering(spark, data_dir)
-    assert_numbered_by_batch_then_arrival(numbered, data_dir)
+def test_a_table_is_numbered_where_it_lies_however_small_its_files(spark, awkward_dir, tmp_path):
+    numbered = streams.stream_gapless_numbering(spark, awkward_dir, str(tmp_path))
+    assert_numbered_by_batch_then_arrival(numbered, awkward_dir)
+    assert {file.parent.name for file in parquet_files(tmp_path)} == {
+        f"batch_no={no}" for no in range(3)
+    }
 
 
-def test_three_lines_are_enough_for_three_batches(spark, tmp_path):
-    lines = [(line_id, 1, datetime(2024, 1, 1), None) for line_id in (2**62, 2**62 + 1, 2**62 + 2)]
-    data_dir = store(tmp_path, FEED_LINES, lines)
+def test_line_numbers_have_no_gaps(spark, data_dir):
     numbered = streams.stream_gapless_numbering(spark, data_dir)
-    assert_numbered_by_batch_then_arrival(numbered, data_dir)
+    files = len(FEED_LINES.read(spark, data_dir).inputFiles())
+    assert_numbered_by_batch_then_arrival(numbered, data_dir, batches=files)
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
-    draw, arrival = random.Random(6), datetime(2024, 1, 1)
-    for first in range(0, 12, 2):
-        noise = [(first + n, 1, arrival, draw.randbytes(200_000).hex()) for n in (0, 1)]
-        data_dir = store(tmp_path / "the tables", FEED_LINES, noise)
-    numbered = streams.stream_gapless_numbering(spark, data_dir, f"{tmp_path}/output")
+def test_three_files_of_one_line_make_three_batches(spark, tmp_path):
+    for line_id in (2**62, 2**62 + 1, 2**62 + 2):
+        line = (line_id, 1, datetime(2024, 1, 1), None)
+        data_dir = store(tmp_path / "the tables", FEED_LINES, [line])
+    numbered = streams.stream_gapless_numbering(spark, data_dir)
     assert_numbered_by_batch_then_arrival(numbered, data_dir)
-    assert [folder.name for folder in (tmp_path / "output").iterdir()] == ["table"]
 
 
 def test_a_repeated_batch_gets_the_same_numbers(spark, awkward_dir, tmp_path):
@@ -256,7 +263,8 @@ def test_streamed_days_are_described_as_stored(spark, data_dir):
     assert_matches_sql(days.drop("batches", "data_files"), sql, data_dir)
     counts = rows_of(days.select("batches", "data_files"))
     assert all(batches == files for batches, files in counts)
-    assert not counts or max(counts) == (3, 3)
+    source_files = len(SHOP_EVENTS.read(spark, data_dir).inputFiles())
+    assert not counts or max(counts) == (source_files, source_files)
 
 
 def test_the_day_table_has_one_file_per_day_and_batch_after_a_crash(spark, awkward_dir, tmp_path):
@@ -289,9 +297,40 @@ def test_a_batch_that_was_stored_only_in_part_is_completed(spark, awkward_dir, t
 def test_the_latency_trial_times_every_good_line_both_ways(spark, data_dir):
     good_lines = run_sql(feed_sql.GOOD_EVENTS, data_dir).num_rows
     modes = streams.stream_latency_trial(spark, data_dir).collect()
-    expected = {"per_record": 1, "micro_batch": 4} if good_lines else {}
+    files = len(FEED_LINES.read(spark, data_dir).inputFiles())
+    expected = {"per_record": files, "micro_batch": files} if good_lines else {}
     assert {row.mode: row.batches for row in modes} == expected
     for row in modes:
         assert row.line_count == good_lines
         assert 0 <= row.min_ms <= row.p50_ms <= row.p99_ms <= row.max_ms
         assert row.min_ms <= row.mean_ms <= row.max_ms
+
+
+def test_a_record_is_handed_on_before_its_batch_ends(spark, tmp_path):
+    lines = [(n, 1, datetime(2024, 1, 1), f"a,b,c,d,{n}") for n in range(5)]
+    stream = FEED_LINES.stream(spark, store(tmp_path, FEED_LINES, lines))
+
+    def deliver(row):
+        if row.price == 3:
+            raise RuntimeError("a crash made up for the test")
+        (tmp_path / f"delivered-{row.line_id}").touch()
+
+    with pytest.raises(StreamingQueryException):
+        start_record_ingest(stream, f"{tmp_path}/job", deliver).awaitTermination()
+    assert sorted(file.name[-1] for file in tmp_path.glob("delivered-*")) == ["0", "1", "2"]
+
+
+def test_text_lines_keep_their_numbers_across_splits_and_a_crash(spark, tmp_path):
+    inbox, output, expected = tmp_path / "inbox", f"{tmp_path}/output", []
+    inbox.mkdir()
+    for name, count in {"é 1+1%.txt": 3000, "b.txt": 700, "c.txt": 1, "empty.txt": 0}.items():
+        lines = [f"a,b,c,d,{no}" if no % 3 else "" for no in range(1, count + 1)]
+        (inbox / name).write_text("".join(f"{line}\n" for line in lines))
+        for no, line in enumerate(lines, start=1):
+            expected.append((name, no, float(no), None) if line else (name, no, None, ""))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with crash_after_storing(0):
+            ingest_feed(spark, str(inbox), output, text=True, files_per_batch=2).awaitTermination()
+        ingest_feed(spark, str(inbox), output, text=True).awaitTermination()
+    traced = trace_lines(spark, output).select("file_name", "line_no", "price", "bad_line")
+    assert_same_rows(traced, expected)
