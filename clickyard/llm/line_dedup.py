@@ -41,12 +41,10 @@ def dedup_lines(
     stays null. Rows that are equal in id and text are one document and get the same result.
     """
     document = F.struct(named(id_column).alias("id"), F.hash(named(text)).alias("variant"))
-    lines = docs.select(
-        document.alias("doc"), F.posexplode(F.split(named(text), "\n")).alias("line_no", "line")
-    ).filter(~_is_blank(F.col("line")))
+    texts = docs.select(document.alias("doc"), named(text).alias("text"))
     is_near = _is_near(max_edits)
-    firsts = materialize(_first_occurrences(lines, max_edits, min_length))
-    near = _near_copies(materialize(_candidates(firsts, lines, max_edits)), is_near, block_size)
+    firsts = materialize(_first_occurrences(texts, max_edits, min_length))
+    near = _near_copies(materialize(_candidates(firsts, texts, max_edits)), is_near, block_size)
 
     key, verdict = unused_name(docs, "_doc"), unused_name(docs, "_verdict")
     verdicts = (
@@ -63,7 +61,7 @@ def dedup_lines(
     return cleaned.withColumns({text: F.col(verdict)["text"], **counts}).drop(key, verdict)
 
 
-def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The place of each distinct line's first copy, and its keys. Only hashes are shuffled."""
     line, length = F.col("line"), F.col("length")
     own, shorter = _width(length, max_edits), _width(length - max_edits, max_edits)
@@ -72,8 +70,9 @@ def _first_occurrences(lines: DataFrame, max_edits: int, min_length: int) -> Dat
         F.when(shorter < own, _keys(line, length, shorter, max_edits)).otherwise(F.array()),
     )
     first = F.struct("doc", "line_no", F.when(length >= min_length, keys).alias("keys"))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
-        with_computed_once(lines, "length", F.length(line))
+        with_computed_once(lines.filter(~_is_blank(line)), "length", F.length(line))
         .select(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), first.alias("first"))
         .groupBy("hash", "check")
         .agg(F.min("first").alias("first"))
@@ -107,7 +106,7 @@ def _keys(line: Column, length: Column, width: Column, max_edits: int) -> Column
     )
 
 
-def _candidates(firsts: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _candidates(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """The lines that meet another in the index, with their texts and the ``shared`` keys."""
     entries = firsts.select("doc", "line_no", F.posexplode("keys").alias("key_no", "key")).select(
         "doc", "line_no", "key", (F.col("key_no") <= max_edits).alias("indexed")
@@ -118,18 +117,28 @@ def _candidates(firsts: DataFrame, lines: DataFrame, max_edits: int) -> DataFram
         .filter((F.col(GROUP_SIZE) > 1) & F.col("in_index"))
         .drop("in_index")
     )
-    meeting = (
-        join_groups(entries, shared, "key", "doc")
+    meeting = materialize(
+        join_groups(entries, shared.hint("shuffle_hash"), "key", "doc")
         .groupBy("doc", "line_no")
         .agg(F.collect_list(F.struct("key", "indexed", GROUP_SIZE)).alias("shared"))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted"))
     )
+
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
+
     crowded = F.array_max(F.col("shared")[GROUP_SIZE]) >= _CROWDED
-    return lines.join(materialize(meeting).hint("shuffle_hash"), ["doc", "line_no"]).select(
-        F.struct("doc", "line_no").alias("place"),
-        "line",
-        F.length("line").alias("length"),
-        F.when(crowded, character_signature(F.col("line"))).alias("signature"),
-        "shared",
+    return (
+        texts.join(meeting.hint("shuffle_hash"), "doc")
+        .select("doc", F.inline(let(F.split("text", "\n"), picked)))
+        .select(
+            F.struct("doc", "line_no").alias("place"),
+            "line",
+            F.length("line").alias("length"),
+            F.when(crowded, character_signature(F.col("line"))).alias("signature"),
+            "shared",
+        )
     )
 
 
