@@ -3,12 +3,13 @@
 Lengths and edits count characters, not bytes.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickyard.columns import let
+
 # With more, the band's rows no longer fit into one 64-bit word.
 MOST_EDITS = 4
 
@@ -16,16 +17,13 @@ _LOW_BIT_OF_EACH_PAIR = 0x5555555555555555
 
 
 def bounded_edit_distance(one: Column, other: Column, limit: int) -> Column:
-    """The Levenshtein distance of two texts that are not null, or ``limit + 1`` if it is greater."""
+    """The Levenshtein distance of two texts, or ``limit + 1`` if it is greater."""
     if not 0 <= limit <= MOST_EDITS:
         raise ValueError(f"the number of edits must lie between 0 and {MOST_EDITS}")
-
-    def of_middles(pair: Column) -> Column:
-        # The same last character on both sides changes no distance, and leaves neither empty.
-        characters = F.transform(pair, lambda text: F.split(F.concat(text, F.lit("$")), ""))
-        return let(characters, lambda both: _banded_distance(both[0], both[1], limit))
-
-    return of_middles(_trimmed(_trimmed(F.array(one, other), at_end=False), at_end=True))
+    middles = _trimmed(_trimmed(F.array(one, other), at_end=False), at_end=True)
+    # The same last character on both sides changes no distance, and leaves neither empty.
+    characters = F.transform(middles, lambda text: F.split(F.concat(text, F.lit("$")), ""))
+    return let(characters, lambda both: _banded_distance(both[0], both[1], limit))
 
 
 def character_signature(text: Column) -> Column:
@@ -44,11 +42,6 @@ def character_signature(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), _long(0), counted, gray_coded)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` mentions it, even inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _trimmed(pair: Column, at_end: bool) -> Column:
     """Two texts without the beginning, or the end, that they share. It is found by bisection."""
 
@@ -63,7 +56,7 @@ def _trimmed(pair: Column, at_end: bool) -> Column:
 
         def without(shared: Column) -> Column:
             start = F.lit(1) if at_end else shared + 1
-            return F.transform(texts, lambda text: F.substring(text, start, F.length(text) - shared))
+            return F.transform(texts, lambda own: F.substring(own, start, F.length(own) - shared))
 
         bits = F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0), F.lit(-1))
         return F.aggregate(bits, F.lit(0), extended, without)

@@ -1,26 +1,18 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near copies are found by a segment-partition join (Li, Deng, Wang and Feng, 2011). Of k + 1 segments
-of a line, k edits leave one intact and close to its place. So each line is indexed by its segments,
-and probes the index with the few substrings that could be such a segment of a line of its own or a
-slightly shorter length. Lines that meet are verified by their edit distance.
-
-Everything here is a DataFrame operation; no Python runs on the executors.
+Exact copies are folded by their hashes. The distinct lines then go through the edit join of
+:mod:`clickyard.llm.segment_join`, first as hashes alone; only the lines that meet another there
+have their texts fetched. Everything is a DataFrame operation, and no Python runs on the executors.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.columns import named, with_computed_once
-from clickyard.functions.numbers import quotient
-from clickyard.llm.edit_distance import bounded_edit_distance, character_signature, let
-from clickyard.llm.groups import GROUP_SIZE, join_groups, unused_name
-from clickyard.session import task_count
+from clickyard.columns import let, named, with_computed_once
+from clickyard.llm.groups import GROUP_SIZE, unused_name
+from clickyard.llm.segment_join import later_near_copies, segment_keys, shared_entries
 from clickyard.workspace import materialize
 
-# From this many lines on, a segment's lines get signatures, which dismiss most pairs at once.
-_CROWDED = 8
-
 
 def dedup_lines(
     docs: DataFrame,
@@ -42,9 +34,8 @@ def dedup_lines(
     """
     document = F.struct(named(id_column).alias("id"), F.hash(named(text)).alias("variant"))
     texts = docs.select(document.alias("doc"), named(text).alias("text"))
-    is_near = _is_near(max_edits)
     firsts = materialize(_first_occurrences(texts, max_edits, min_length))
-    near = _near_copies(materialize(_candidates(firsts, texts, max_edits)), is_near, block_size)
+    near = later_near_copies(_candidates(firsts, texts, max_edits), max_edits, block_size)
 
     key, verdict = unused_name(docs, "_doc"), unused_name(docs, "_verdict")
     verdicts = (
@@ -64,12 +55,8 @@ def dedup_lines(
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The place of each distinct line's first copy, and its keys. Only hashes are shuffled."""
     line, length = F.col("line"), F.col("length")
-    own, shorter = _width(length, max_edits), _width(length - max_edits, max_edits)
-    keys = F.concat(
-        _keys(line, length, own, max_edits),
-        F.when(shorter < own, _keys(line, length, shorter, max_edits)).otherwise(F.array()),
-    )
-    first = F.struct("doc", "line_no", F.when(length >= min_length, keys).alias("keys"))
+    keys = F.when(length >= min_length, segment_keys(line, length, max_edits))
+    first = F.struct("doc", "line_no", keys.alias("keys"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
         with_computed_once(lines.filter(~_is_blank(line)), "length", F.length(line))
@@ -80,47 +67,12 @@ def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> Dat
     )
 
 
-def _width(length: Column, max_edits: int) -> Column:
-    """The width of a line's segments.
-
-    It is rounded down for long lines, so that most lengths within reach of each other have the same
-    width and one probe serves them all.
-    """
-    width = quotient(length, max_edits + 1).cast("int")
-    return F.when(width >= 16, width - width % 4).otherwise(width)
-
-
-def _keys(line: Column, length: Column, width: Column, max_edits: int) -> Column:
-    """The hashes of the line's segments of this width, followed by those of their shifted copies.
-
-    The last segment ends with the line. Some segment i has at most i edits before it and
-    ``max_edits - i`` after it, which limits its shift in a line that is at least as long.
-    """
-    starts = [(number, number * width) for number in range(max_edits)]
-    starts.append((max_edits, length - width))
-    for number in range(1, max_edits):
-        shifts = range(-min(number, max_edits - number), number + 1)
-        starts += [(number, number * width + shift) for shift in shifts if shift]
-    return F.array(
-        *(F.xxhash64(F.lit(number), F.substring(line, at + 1, width)) for number, at in starts)
-    )
-
-
 def _candidates(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that meet another in the index, with their texts and the ``shared`` keys."""
-    entries = firsts.select("doc", "line_no", F.posexplode("keys").alias("key_no", "key")).select(
-        "doc", "line_no", "key", (F.col("key_no") <= max_edits).alias("indexed")
-    )
-    shared = materialize(
-        entries.groupBy("key")
-        .agg(F.count("*").alias(GROUP_SIZE), F.bool_or("indexed").alias("in_index"))
-        .filter((F.col(GROUP_SIZE) > 1) & F.col("in_index"))
-        .drop("in_index")
-    )
+    """The lines that meet another in the index, with their texts and their ``shared`` keys."""
     meeting = materialize(
-        join_groups(entries, shared.hint("shuffle_hash"), "key", "doc")
+        shared_entries(firsts, max_edits, spread_by="doc")
         .groupBy("doc", "line_no")
-        .agg(F.collect_list(F.struct("key", "indexed", GROUP_SIZE)).alias("shared"))
+        .agg(F.collect_list(F.struct("key", "key_no", "indexed", GROUP_SIZE)).alias("shared"))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted"))
     )
@@ -128,66 +80,10 @@ def _candidates(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    crowded = F.array_max(F.col("shared")[GROUP_SIZE]) >= _CROWDED
     return (
         texts.join(meeting.hint("shuffle_hash"), "doc")
         .select("doc", F.inline(let(F.split("text", "\n"), picked)))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            "line",
-            F.length("line").alias("length"),
-            F.when(crowded, character_signature(F.col("line"))).alias("signature"),
-            "shared",
-        )
-    )
-
-
-def _near_copies(candidates: DataFrame, is_near: Column, block_size: int) -> DataFrame:
-    """The places of the lines with an earlier line close to them; a place may come repeatedly.
-
-    Each line first meets only the earliest line of each key. That settles a family of near copies
-    in linear time, however large it is. The lines that are left meet all the others.
-    """
-    entries = candidates.select("*", F.inline("shared")).drop("shared")
-    earliest = entries.groupBy("key").agg(F.min(F.struct("*")).alias("entry")).select("entry.*")
-    blocks = F.ceil(F.col(GROUP_SIZE) / block_size).cast("int")
-    settled = materialize(_matched(entries, blocks, earliest, F.lit(1), is_near))
-    in_crowds = entries.filter(F.col(GROUP_SIZE) > 2)
-    left_over = in_crowds.join(settled, "place", "left_anti")
-    return settled.union(materialize(_matched(left_over, blocks, in_crowds, blocks, is_near)))
-
-
-def _matched(
-    later: DataFrame, rows: Column, earlier: DataFrame, columns: Column, is_near: Column
-) -> DataFrame:
-    """A semi-join by key, with each key's work dealt over a grid of ``rows`` by ``columns`` tasks."""
-
-    def dealt(entries: DataFrame, own: str, parts: Column, other: str, copies: Column) -> DataFrame:
-        return (
-            entries.withColumn(own, F.pmod(F.hash("place"), parts))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), copies - 1)))
-            .repartition(task_count(entries.sparkSession), "key", "row", "column")
-        )
-
-    one = dealt(later, "row", rows, "column", columns).alias("later")
-    other = dealt(earlier, "column", columns, "row", rows).alias("earlier")
-    same_cell = [F.col(f"later.{x}") == F.col(f"earlier.{x}") for x in ("key", "row", "column")]
-    return one.join(other, [*same_cell, is_near], "left_semi").select("place")
-
-
-def _is_near(max_edits: int) -> Column:
-    """The join condition, with the cheap tests first."""
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"earlier.{name}"), F.col(f"later.{name}")
-
-    places, indexed, lengths, signatures = map(both, ("place", "indexed", "length", "signature"))
-    return (
-        (F.abs(lengths[0] - lengths[1]) <= max_edits)
-        & (F.zeroifnull(F.bit_count(signatures[0].bitwiseXOR(signatures[1]))) <= 2 * max_edits)
-        & (indexed[0] | indexed[1])
-        & (places[0] < places[1])
-        & (bounded_edit_distance(*both("line"), max_edits) <= max_edits)
+        .select(F.struct("doc", "line_no").alias("place"), "line", "shared")
     )
 
 

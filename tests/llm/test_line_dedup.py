@@ -2,10 +2,12 @@
 
 import random
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickyard.llm import segment_join
 from clickyard.llm.edit_distance import MOST_EDITS, bounded_edit_distance, character_signature
 from clickyard.llm.line_dedup import dedup_lines
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
@@ -64,6 +66,18 @@ def test_every_line_close_to_an_earlier_one_goes(spark, max_edits, min_length, b
     assert not any(word in physical_plan(cleaned) for word in ("Python", "Arrow", "Cartesian"))
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_of_one_template_are_partitioned_again_without_loss(spark, monkeypatch, max_edits):
+    again = Mock(wraps=segment_join._without_segment)
+    monkeypatch.setattr(segment_join, "_without_segment", again)
+    draw = random.Random(21)
+    fields = ("".join(draw.choices("0123é", k=draw.randint(5, 8))) for _ in range(300))
+    texts = {key: f"Ticket no {field}" for key, field in enumerate(fields)}
+    cleaned = dedup_lines(frame(spark, SCHEMA, texts.items()), max_edits, min_length=9, block_size=2)
+    assert_same_rows(cleaned, one_by_one(texts, max_edits, 9))
+    assert again.call_count >= 1
+
+
 def test_odd_rows_and_very_long_lines(spark, clashing_columns):
     long = prose(random.Random(7), 30_000)
     cases = [
