@@ -16,10 +16,15 @@ reach AS (
     FROM reach GROUP BY id
 )"""
 
-JACCARD_CLASSES = f"""{_WITH_WORDS}, ngrams AS (
-    SELECT DISTINCT doc_id, coalesce(lower(array_to_string(words[first:first + 4], ' ')), '') AS ngram
-    FROM split, generate_series(1, greatest(len(words) - 4, 1)) AS places(first)
-    WHERE text IS NOT NULL
+JACCARD_CLASSES = f"""{_WITH_WORDS}, placed AS (
+    SELECT doc_id, len(words) AS total, lower(unnest(words)) AS word,
+           unnest(range(greatest(len(words), 1))) AS place
+    FROM split WHERE text IS NOT NULL
+), ngrams AS (
+    SELECT DISTINCT doc_id, coalesce(array_to_string(list(word) OVER five, ' '), '') AS ngram
+    FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(total - 5, 0)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM ngrams
 ), links AS (
