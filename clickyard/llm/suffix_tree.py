@@ -14,6 +14,7 @@ has no bound. It stays a table, and only the rare words, among which none is hot
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from clickyard.workspace import materialize
 
 _END = 0
 _DISCOUNT = 0.75
+_PIECES_PER_COUNT = 8
 _PARTIAL_TYPE = (
     "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>"
 )
@@ -202,18 +204,16 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Count keys over all texts. Each batch sends a key once, however often it occurs."""
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = (np.unique(keys_of(piece), return_counts=True) for piece in pieces(batch[0]))
-            keys, counts = map(np.concatenate, zip(*counted))
-            codes, distinct = pd.factorize(keys)
-            totals = np.bincount(codes, counts).astype(np.int64)
-            yield pa.record_batch({"key": distinct, "count": totals})
-
-    by_batch = texts.mapInArrow(count_batches, "key bigint, count bigint")
-    return by_batch.groupBy("key").agg(F.sum("count").alias("count"))
+    """Count keys over all texts. Several pieces send a key once, however often it occurs in them."""
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (keys_of(piece) for batch in batches for piece in pieces(batch[0]))
+        while several := list(islice(found, _PIECES_PER_COUNT)):
+            keys, counts = np.unique(np.concatenate(several), return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    partial_counts = texts.mapInArrow(count_pieces, "key bigint, count bigint")
+    return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _frequent(counted: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
