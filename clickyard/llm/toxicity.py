@@ -10,6 +10,7 @@ The classifier is linear in words and word beginnings, which cover inflections i
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,6 @@ from clickyard.columns import named
 from clickyard.llm.arrays import as_lists, as_structs, counts_by_owner
 from clickyard.llm.texts import lowered, over_texts
 from clickyard.llm.words import NOT_SPACE_OR_SIGN, split_words
-from clickyard.session import task_count
 from clickyard.workspace import materialize, scratch_space
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -78,18 +78,29 @@ def train_toxicity(
         raise ValueError("the prior must lie between 0 and 1")
     texts = docs.select(named(id_column).alias("id"), named(text).alias("text"))
     toxic_ids = confirmed.select(named(id_column).alias("id")).distinct()
+    untaught = ToxicityModel(np.zeros(0, np.uint64), np.array([_logit(prior)]))
     with scratch_space(docs.sparkSession):
         positives = _sample(texts, toxic_ids, max_positives)
         unlabelled = _sample(texts, texts.select("id"), max_unlabelled)
+        if not (positives.size and unlabelled.size):
+            return untaught
+        # The prior counts rows. Among distinct texts it is another if one class has more copies.
+        prior *= unlabelled.copies_per_text / positives.copies_per_text
         features = _telling_features(positives, unlabelled, prior, max_features)
-        if features.empty or not 0 < prior < 1:
-            return ToxicityModel(np.zeros(0, np.uint64), np.array([_logit(prior)]))
+        if features.empty or prior >= 1:
+            return untaught
         encoded = over_texts("text", partial(_encode, features), _INPUT_TYPE)
-        inputs = [sample.select(encoded).toArrow().column(0) for sample in (positives, unlabelled)]
+        inputs = [sample.texts.select(encoded).toArrow()[0] for sample in (positives, unlabelled)]
     weights = _minimise_risk(*(_Inputs(x.combine_chunks()) for x in inputs), len(features), prior)
     return ToxicityModel(features.to_numpy(), weights)
 
 
+class _Sample(NamedTuple):
+    texts: DataFrame
+    size: int
+    copies_per_text: float
+
+
 class _Inputs:
     """The sparse matrix of some texts' feature values."""
 
@@ -130,23 +141,23 @@ def _minimise_risk(positives: _Inputs, unlabelled: _Inputs, width: int, prior: f
     return weights
 
 
-def _sample(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+def _sample(texts: DataFrame, ids: DataFrame, size: int) -> _Sample:
     """The distinct texts of the ``size`` ids with the smallest hashes."""
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) * 2.0**-53
     # Thinning out first keeps every task from sending in ``size`` ids of its own.
     thinned = ids.filter(draw * ids.count() < 2 * size + 100)
     chosen = texts.join(F.broadcast(thinned.orderBy(draw).limit(size)), "id", "left_semi")
-    spread = chosen.select("text").dropna().repartition(task_count(texts.sparkSession), "text")
-    return materialize(spread.distinct())
+    distinct = materialize(chosen.dropna().groupBy("text").count())
+    return _Sample(distinct, *distinct.agg(F.count("*"), F.avg("count")).first())
 
 
 def _telling_features(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, limit: int
+    positives: _Sample, unlabelled: _Sample, prior: float, limit: int
 ) -> pd.Index:
     """The features whose number of toxic texts most exceeds what the mixture leads to expect."""
-    listed = positives.select(over_texts("text", _distinct_features, "array<bigint>").alias("all"))
     common = (
-        listed.select(F.explode("all").alias("feature"))
+        positives.texts.select(over_texts("text", _distinct_features, "array<bigint>").alias("all"))
+        .select(F.explode("all").alias("feature"))
         .groupBy("feature")
         .count()
         .filter(F.col("count") > 1)
@@ -156,11 +167,11 @@ def _telling_features(
     )
     candidates = pd.Index(common["feature"].to_numpy().view(np.uint64))
     encoded = over_texts("text", partial(_encode, candidates), _INPUT_TYPE).alias("inputs")
-    found = unlabelled.select(encoded).select(F.inline("inputs")).groupBy("feature").count()
+    found = unlabelled.texts.select(encoded).select(F.inline("inputs")).groupBy("feature").count()
     in_mixture = np.bincount(*(x.to_numpy() for x in found.toArrow().columns), len(candidates))
 
     seen = common["count"].to_numpy()
-    expected = (in_mixture + 0.5) / max(unlabelled.count(), 1) * positives.count()
+    expected = (in_mixture + 0.5) / unlabelled.size * positives.size
     surprise = seen * np.log(seen / expected) - (seen - expected)
     # A feature of toxic texts alone has a lift of 1 / prior. Ask for the square root of that.
     telling = np.flatnonzero((surprise >= _LEAST_SURPRISE) & (seen * prior**0.5 >= expected))

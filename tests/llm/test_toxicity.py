@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyard.llm.toxicity import train_toxicity
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import prose, words
 
 SCHEMA = "doc_id bigint, text string, toxic boolean"
@@ -47,7 +47,14 @@ def test_whole_texts_count_in_any_case_and_inflection(spark, model, clashing_col
     assert {text: score >= 0.3 for text, score in scores} == cases
 
 
+def test_a_toxic_text_in_a_third_of_all_rows_does_not_taint_the_others(spark):
+    spam = [(-key, "buy now, you wazzock", True) for key in range(1, 750)]
+    docs = frame(spark, SCHEMA, made_up_docs(random.Random(19), 1500) + spam)
+    flooded = train_toxicity(docs, docs.filter("toxic AND doc_id % 3 = 0"), 1 / 3 + 0.15 * 2 / 3)
+    test_unseen_texts_are_told_apart(spark, flooded)
+
+
 def test_without_confirmed_texts_the_prior_is_the_score(spark):
     docs = frame(spark, SCHEMA, made_up_docs(random.Random(12), 20))
     untaught = train_toxicity(docs, docs.filter(F.lit(False)), 0.15)
-    assert [score for (score,) in rows_of(docs.select(untaught.score()))] == [pytest.approx(0.15)] * 20
+    assert_same_rows(docs.select(untaught.score()), [(0.15,)] * 20)
