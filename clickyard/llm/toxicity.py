@@ -26,8 +26,10 @@ from clickyard.workspace import materialize, scratch_space
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _CANDIDATES_PER_FEATURE = 100
-# How unlikely, in nats, a feature's count among toxic texts must be if it had no bearing on them.
-_LEAST_SURPRISE = 4.0
+# Repeats within one text speak for a feature too, up to this many.
+_MOST_PRESENCE = 3
+# How unlikely, in nats, a feature's presence in toxic texts must be if it had no bearing on them.
+_LEAST_SURPRISE = 3.0
 # A match counts for a little less in a text much longer than this, where more come by chance.
 _ORDINARY_WORDS = 200
 _INPUT_TYPE = "array<struct<feature: int, value: float>>"
@@ -154,7 +156,7 @@ def _sample(texts: DataFrame, ids: DataFrame, size: int) -> _Sample:
 def _telling_features(
     positives: _Sample, unlabelled: _Sample, prior: float, limit: int
 ) -> pd.Index:
-    """The features whose number of toxic texts most exceeds what the mixture leads to expect."""
+    """The features whose presence in toxic texts most exceeds what the mixture leads to expect."""
     common = (
         positives.texts.select(over_texts("text", _distinct_features, "array<bigint>").alias("all"))
         .select(F.explode("all").alias("feature"))
@@ -167,11 +169,15 @@ def _telling_features(
     )
     candidates = pd.Index(common["feature"].to_numpy().view(np.uint64))
     encoded = over_texts("text", partial(_encode, candidates), _INPUT_TYPE).alias("inputs")
-    found = unlabelled.texts.select(encoded).select(F.inline("inputs")).groupBy("feature").count()
-    in_mixture = np.bincount(*(x.to_numpy() for x in found.toArrow().columns), len(candidates))
 
-    seen = common["count"].to_numpy()
-    expected = (in_mixture + 0.5) / unlabelled.size * positives.size
+    def presence(sample: _Sample) -> np.ndarray:
+        per_text = F.least(F.col("value") ** 2, F.lit(_MOST_PRESENCE)).cast("decimal(9,3)")
+        found = sample.texts.select(encoded).select(F.inline("inputs"))
+        sums = found.groupBy("feature").agg(F.sum(per_text).cast("double")).toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns), len(candidates))
+
+    seen = presence(positives)
+    expected = (presence(unlabelled) + 0.5) / unlabelled.size * positives.size
     surprise = seen * np.log(seen / expected) - (seen - expected)
     # A feature of toxic texts alone has a lift of 1 / prior. Ask for the square root of that.
     telling = np.flatnonzero((surprise >= _LEAST_SURPRISE) & (seen * prior**0.5 >= expected))

@@ -60,9 +60,9 @@ def test_base_scores_match_their_sql(spark, corpus_dir, shop_dir):
 
 @pytest.mark.parametrize(
     ("job", "column", "threshold", "accuracy"),
-    [(queries.quality_scores, 1, 0.7, 0.97), (queries.toxicity_scores, 2, 0.3, 0.93)],
+    [(queries.quality_scores, 1, 0.7, 0.97), (queries.toxicity_scores, 2, 0.3, 0.97)],
 )
-def test_classifiers_score_every_text(spark, corpus_dir, shop_dir, job, column, threshold, accuracy):
+def test_every_text_is_scored(spark, corpus_dir, shop_dir, job, column, threshold, accuracy):
     rows = rows_of(job(spark, corpus_dir))
     assert sorted(row[0] for row in rows) == sorted(texts_in(corpus_dir))
     for doc_id, held_out, score, predicted in rows:
@@ -102,7 +102,8 @@ def test_pages_give_their_articles(spark, corpus_dir):
 
 def test_documents_with_benchmark_items_are_flagged(spark, corpus_dir):
     items = [row for row in table_rows(BENCHMARK, corpus_dir) if len(row[1] or "") >= 80]
-    texts, rows = texts_in(corpus_dir), rows_of(queries.benchmark_decontamination(spark, corpus_dir))
+    texts = texts_in(corpus_dir)
+    rows = rows_of(queries.benchmark_decontamination(spark, corpus_dir))
     assert sorted(row[0] for row in rows) == sorted(texts)
     for doc_id, contaminated, item_ids, _ in rows:
         text = texts[doc_id] or ""
@@ -116,7 +117,8 @@ def test_no_line_is_left_twice(spark, corpus_dir):
     rows = rows_of(queries.line_dedup(spark, corpus_dir))
     left = [line for row in rows for line in (row[1] or "").split("\n") if line.strip()]
     assert sorted(row[0] for row in rows) == sorted(texts_in(corpus_dir))
-    assert len(set(left)) == len(left) == sum(total - exact - near for *_, total, exact, near in rows)
+    assert len(left) == len(set(left))
+    assert len(left) == sum(total - exact - near for *_, total, exact, near in rows)
 
 
 def test_mixing_expects_half_the_tokens(spark, corpus_dir):
