@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.columns import named
 from clickyard.llm.arrays import as_lists, as_structs
 from clickyard.llm.groups import unused_name
 from clickyard.llm.qgram_filter import MatchRule, QGramIndex

@@ -51,7 +51,7 @@ class Mixture:
         return F.ceil(self.rate() - luck).cast("int")
 
     def sample(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
-        """The drawn rows with all their columns. Rows with the same id, or none, share their luck."""
+        """The drawn rows with all their columns. Rows with the same id, or none, fare alike."""
         copy = unused_name(docs, "copy")
         copies = F.array_repeat(F.lit(0), self.draws(id_column, seed))
         return docs.withColumn(copy, F.explode(copies)).drop(copy)

@@ -63,14 +63,14 @@ def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that repeat an earlier one within two edits, and their counts."""
+    """Every text without the lines within two edits of an earlier one, and their counts."""
     return dedup_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, of which items, and with how few edits."""
-    marked = with_benchmark_matches(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
-    return marked.select(
+    docs, benchmark = DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir)
+    return with_benchmark_matches(docs, benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.array_distinct("matches.item_id").alias("item_ids"),
@@ -113,7 +113,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Learn from the documents labelled toxic. The other labels serve only to estimate the prior."""
+    """Learn from the documents labelled toxic. The other labels only give the prior."""
     labels = _training_labels(spark, data_dir)
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     docs = DOCUMENTS.read(spark, data_dir).filter(~_labels_held_out())

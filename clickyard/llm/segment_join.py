@@ -10,7 +10,6 @@ remainders, until few enough meet. No pair is lost, and none is ever written out
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -204,7 +204,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Count keys over all texts. Several pieces send a key once, however often it occurs in them."""
+    """Count keys over all texts. Several pieces together send a key once, however hot it is."""
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (keys_of(piece) for batch in batches for piece in pieces(batch[0]))

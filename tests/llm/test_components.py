@@ -18,7 +18,8 @@ def awkward_graph() -> list[tuple[int, int]]:
     path = [(n, n + 1) for n in range(60)]
     star_around_its_largest_node = [(299, n) for n in range(200, 299)]
     sparse = [(draw.randrange(300, 500), draw.randrange(300, 500)) for _ in range(130)]
-    return [*path, *zip(shuffled, shuffled[1:]), *star_around_its_largest_node, *sparse, (99, 99)] * 2
+    edges = [*path, *zip(shuffled, shuffled[1:]), *star_around_its_largest_node, *sparse, (99, 99)]
+    return edges * 2
 
 
 def test_every_node_finds_its_smallest_one(spark):

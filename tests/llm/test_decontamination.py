@@ -11,6 +11,8 @@ from clickyard.llm.qgram_filter import MatchRule, QGramIndex
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
 from tests.llm.corpus import edit_distance, prose, with_typos
 
+RULES = [MatchRule(20, 3, 3, 9), MatchRule(24, 4, 4, 14), MatchRule(9, 0, 9, 9)]
+
 
 def align_everything(texts: list[str], items: list[str], rule: MatchRule) -> list[tuple]:
     def reduced(text: str) -> str:
@@ -28,7 +30,7 @@ def align_everything(texts: list[str], items: list[str], rule: MatchRule) -> lis
 
 
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 20])
-@pytest.mark.parametrize("rule", [MatchRule(20, 3, 3, 9), MatchRule(24, 4, 4, 14), MatchRule(9, 0, 9, 9)])
+@pytest.mark.parametrize("rule", RULES)
 def test_the_filter_loses_no_match_and_invents_none(monkeypatch, rule, hits_at_once):
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
     draw = random.Random(rule.passage + hits_at_once)
@@ -54,7 +56,8 @@ def test_documents_with_whole_edited_and_partial_items(spark, clashing_columns,
         (items[1].replace(" ", ",\n ").replace("k", "K") + items[3], [(1, 0), (3, 0)]),
         (f"{prose(draw, 9)} {every_20th_changed}", [(2, 4)]),
         *[(items[3][100:185], [(3, 0)])] * 2,
-        *((text, []) for text in (items[3][:60], items[3][60:120], prose(draw, 999), "Yes", "", None)),
+        *((part, []) for part in (items[3][:60], items[3][60:120])),
+        *((text, []) for text in (prose(draw, 999), "Yes", "", None)),
     ]
     docs = frame(spark, "text string", [(text,) for text, _ in cases]).withColumns(clashing_columns)
     marked = with_benchmark_matches(docs, benchmark, block_bytes=block_bytes)

@@ -32,7 +32,8 @@ def one_by_one(texts: dict[int, str], max_edits: int, min_length: int) -> list[t
                 seen.add(line)
             if not line.strip(" \t\r") or kinds[-1] == "new":
                 kept.append(line)
-        results.append((key, "\n".join(kept), len(kinds), kinds.count("exact"), kinds.count("near")))
+        counts = len(kinds), kinds.count("exact"), kinds.count("near")
+        results.append((key, "\n".join(kept), *counts))
     return results
 
 
@@ -73,7 +74,8 @@ def test_lines_of_one_template_are_partitioned_again_without_loss(spark, monkeyp
     draw = random.Random(21)
     fields = ("".join(draw.choices("0123é", k=draw.randint(5, 8))) for _ in range(300))
     texts = {key: f"Ticket no {field}" for key, field in enumerate(fields)}
-    cleaned = dedup_lines(frame(spark, SCHEMA, texts.items()), max_edits, min_length=9, block_size=2)
+    docs = frame(spark, SCHEMA, texts.items())
+    cleaned = dedup_lines(docs, max_edits, min_length=9, block_size=2)
     assert_same_rows(cleaned, one_by_one(texts, max_edits, 9))
     assert again.call_count >= 1
 

@@ -32,7 +32,7 @@ PAGES = {
         f'<p>See <a href="a>b">this</a>, <B>bo</B>ld.<p><a href=x>Source</a><p>{ONE}',
         f"See this, bold. Source {ONE}",
     ),
-    "references": ("<p>&lt;b&gt; &amp;amp; &#x1F600;&nbsp;\n &eacute; 1 < 2", "<b> &amp; 😀 é 1 < 2"),
+    "entities": ("<p>&lt;b&gt; &amp;amp; &#x1F600;&nbsp;\n &eacute; 1 < 2", "<b> &amp; 😀 é 1 < 2"),
     "blocks": ("<ul><li>a<li>b</ul>c<br>d<table><tr><td>e<td>f</table>", "a b c d e f"),
     "unclosed advert": ("<article><p class=ad>Buy<p>Hi<span hidden>x</span></i></article>", "Hi"),
     "cut off": ("<p>Text<script>never closed", "Text"),

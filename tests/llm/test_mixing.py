@@ -35,7 +35,8 @@ def marginals(rows: list[tuple]) -> dict:
     for _, *values, tokens, weight in rows:
         for dimension, value in zip(TARGETS, values):
             value = None if value is None else str(value)
-            totals[dimension, value if value in TARGETS[dimension] else OTHERS] += (tokens or 0) * weight
+            target = value if value in TARGETS[dimension] else OTHERS
+            totals[dimension, target] += (tokens or 0) * weight
     return dict(totals)
 
 
@@ -76,7 +77,8 @@ def test_contradicting_targets_are_reported(spark, caplog):
 def test_tempered_targets_lift_small_values_and_pool_the_smallest(spark):
     sizes = {"a": 100, None: 25, "b": 4, "c": 1, "d": None}
     docs = frame(spark, "source string, n_tokens bigint", sizes.items())
-    assert tempered_targets(docs, ["source"], named_values=2) == {"source": {"a": 10, None: 5, OTHERS: 3}}
+    targets = tempered_targets(docs, ["source"], named_values=2)
+    assert targets == {"source": {"a": 10, None: 5, OTHERS: 3}}
 
 
 def test_texts_that_dwell_on_one_word_share_a_topic(spark, clashing_columns):

@@ -12,7 +12,7 @@ from tests.llm.test_sharding import assert_gapless
 def test_each_stage_removes_its_own_cases_and_changes_no_row(spark, odd_corpus, clashing_columns):
     docs = DOCUMENTS.read(spark, odd_corpus)
     nameless = frame(spark, DOCUMENTS.schema, [(None, "no id", None, None, None)])
-    theirs = {**clashing_columns, "topic": clashing_columns["id"], "n_tokens": clashing_columns["id"]}
+    theirs = clashing_columns | dict.fromkeys(["topic", "n_tokens"], clashing_columns["id"])
     docs = docs.union(docs.filter("doc_id = 10")).union(nameless).withColumns(theirs)
     removed = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

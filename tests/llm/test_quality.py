@@ -13,7 +13,11 @@ from clickyard.workspace import materialize
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import words
 
-SPOILERS = [" | ".join, lambda text: "!! ".join(text).upper(), lambda text: f"{text[0]} " * len(text)]
+SPOILERS = [
+    " | ".join,
+    lambda text: "!! ".join(text).upper(),
+    lambda text: f"{text[0]} " * len(text),
+]
 
 
 def measured_docs(spark, seed: int, count: int, *more: tuple):
@@ -44,10 +48,11 @@ def test_the_isotonic_curve_is_the_greatest_of_the_least_means():
     draw = np.random.default_rng(2)
     counts = draw.integers(1, 9, 25)
     hits, places = draw.binomial(counts, np.linspace(0.1, 0.9, 25)), range(25)
-    expected = [
-        max(min(hits[a:b].sum() / counts[a:b].sum() for b in range(n + 1, 26)) for a in range(n + 1))
-        for n in places
-    ]
+
+    def mean(first: int, last: int) -> float:
+        return hits[first : last + 1].sum() / counts[first : last + 1].sum()
+
+    expected = [max(min(mean(a, b) for b in places[n:]) for a in places[: n + 1]) for n in places]
     assert np.interp(places, *isotonic_curve(places, hits, counts)) == pytest.approx(expected)
 
 
@@ -55,7 +60,8 @@ def test_summed_equations_give_the_ridge_fit_that_tells_unseen_junk(spark, clash
     examples = measured_docs(spark, 13, 600, (None, None), ("", None), ("unsure", 7))
     model = train_quality(examples.withColumns(clashing_columns))
     known = examples.filter("quality <= 1").toArrow()
-    mapped, labels = model.features(known["statistics"].combine_chunks()), known["quality"].to_numpy()
+    mapped = model.features(known["statistics"].combine_chunks())
+    labels = known["quality"].to_numpy()
     system = mapped.T @ mapped + 0.01 * np.eye(mapped.shape[1]), mapped.T @ (labels - labels.mean())
     assert model.weights == pytest.approx(np.linalg.solve(*system), abs=1e-6)
 

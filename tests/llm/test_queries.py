@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickyard.llm import queries, queries_sql
+from clickyard.llm.__main__ import main
 from clickyard.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, TABLES
 from tests.helpers import assert_same_rows, rows_of, store
 from tests.llm.test_sharding import assert_gapless
@@ -126,3 +127,9 @@ def test_mixing_expects_half_the_tokens(spark, corpus_dir):
     assert sorted(row.doc_id for row in rows) == sorted(texts_in(corpus_dir))
     expected = sum(row.n_tokens * row.probability for row in rows)
     assert expected == pytest.approx(sum(row.n_tokens for row in rows) / 2, rel=1e-3)
+
+
+def test_the_command_line_stores_a_result(spark, odd_corpus, tmp_path):
+    main(["jump_sharding", odd_corpus, f"{tmp_path}/result"], spark)
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(stored, rows_of(queries.jump_sharding(spark, odd_corpus)))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from clickyard.llm.sharding import jump_hash, moved_by_growth, shard_of, with_shards, write_shards
 from clickyard.session import session_settings
-from tests.helpers import assert_near, assert_same_rows, frame, parquet_files, physical_plan, rows_of
+from tests.helpers import (
+    assert_near,
+    assert_same_rows,
+    frame,
+    parquet_files,
+    physical_plan,
+    rows_of,
+)
 
 
 def one_jump_hash(key: int, shards: int) -> int:
