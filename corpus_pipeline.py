@@ -1,7 +1,7 @@
 """From raw documents to training shards, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``. It works on all of ``docs``, and reads what else it
-needs, the labelled examples or the benchmark, from the data folder ``sf_dir``. The first four stages
+needs, the labelled examples or the benchmark, from the data folder ``sf_dir``. The first four
 return some of their rows unchanged; the last returns all, with a shard and a slot.
 """
 
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` by its id and a ``slot`` there, replacing columns of those names."""
+    """Give every row a ``shard`` by its id and a ``slot`` there, replacing columns so named."""
     return with_shards(docs, queries.SHARDS)
 
 
