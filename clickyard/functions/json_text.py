@@ -32,7 +32,7 @@ _TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?|[{}\[\]:,]|[^"'{}\[
 
 
 def within_parser_limits(payload: Column, declared: StructType) -> Column:
-    """The payload or, if that is beyond the parser, a plain object with the same declared fields."""
+    """The payload or, if that is beyond the parser, a plain object of its declared fields."""
     as_text = [field.name for field in declared if field.dataType == StringType()]
 
     def written(member: Column) -> Column:

@@ -8,7 +8,7 @@ A list that fits one bin needs no order at all, only its totals. Any other short
 one task. A long one is cut into pieces. A piece does not know the state it will be entered in, but
 only the items within one capacity of its start can be the first to open a bin. For each of those it
 works out a shortcut, a single step with the effect of the whole piece. The shortcuts form a shorter
-list of the same kind. Walking that list tells each piece its entry state, and all pieces go at once.
+list of the same kind. Walking that list tells each piece its entry state, and all go at once.
 """
 
 from collections.abc import Iterator

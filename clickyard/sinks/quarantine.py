@@ -48,7 +48,7 @@ def route_feed(parsed: DataFrame, *further: str, in_both: Sequence[str] = ()) ->
 
 
 def write_routed(routed: DataFrame, path: str, key: str, files_per_folder: int = 1) -> None:
-    """Write the accepted rows aligned by ``key``. All tasks share the quarantine, which has none."""
+    """Write the accepted rows aligned by ``key``. All tasks share the quarantine."""
     tasks = task_count(routed.sparkSession)
     files = F.when(F.col(OUTPUT) == QUARANTINE, tasks).otherwise(files_per_folder)
     write_aligned(routed, path, [OUTPUT, key], files)

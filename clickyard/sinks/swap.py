@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes first and writes afterwards: a failed job leaves nothing, and a
 mistyped path is wiped. Here new files are written beside the output, in
 ``<output>.changes/<change>``, and take their place by renaming once they are complete. That takes
-several renames, so a marker in ``<output>.changes/_pending`` first declares the change ready. Before
-the marker the output is untouched; after it, the next writer finishes whatever renames are left.
+several renames, so a marker in ``<output>.changes/_pending`` first declares the change ready.
+Before that the output is untouched; after it, the next writer finishes whatever renames are left.
 
 Nothing is deleted. What was replaced is kept in ``<output>.changes/<change>/old``, so a change can
 be undone for as long as the output's owner keeps it. An output has one writer at a time, on a file

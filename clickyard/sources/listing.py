@@ -18,7 +18,7 @@ def list_data_files(spark: SparkSession, path: str, keys: Sequence[str] = ()) ->
     """One row per data file, in the shape of ``file_listing``. No file is opened.
 
     ``keys`` names none or all of the table's partition columns; they come as text. Markers,
-    checksums and files of zero bytes are not listed; :mod:`clickyard.sources.inventory` finds those.
+    checksums and files of zero bytes are not listed; :mod:`clickyard.sources.inventory` has those.
     """
     if keys and not folders.partitions_in(spark, path):
         no_values = dict.fromkeys(keys, F.lit(None).cast("string"))

@@ -90,7 +90,7 @@ def _by_record(lines: DataFrame, deliver: Callable[[Row], None]) -> tuple[Counte
 
 
 def _millis_since(started: float) -> int:
-    """To four digits, so that a tally stays small however long the run. Clocks may differ a little."""
+    """To four digits, so that a tally stays small however long the run. Clocks may differ."""
     millis = max(0, int((time.time() - started) * 1000))
     return round(millis, 4 - len(str(millis)))
 

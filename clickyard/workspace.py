@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickyard-"))
+    local_disk = f"file:{tempfile.gettempdir()}"
+    context.setCheckpointDir(folders.folder_until_exit(spark, local_disk, "clickyard"))
     return context.getCheckpointDir()
 
 

@@ -44,7 +44,8 @@ def test_an_aligned_write_leaves_one_file_per_folder_whatever_the_session_says(s
 @pytest.mark.parametrize("key", ["bucket", "date_from_unix_date(bucket)", "concat('k', bucket)"])
 def test_a_hot_folder_and_each_small_one_get_a_task_of_their_own(spark, tmp_path, key):
     bucket = F.when(F.col("id") < 2000, F.col("id") % 20).otherwise(0).cast("int")
-    rows = spark.range(0, 200_000, 1, 16).withColumn("bucket", bucket).withColumn("key", F.expr(key))
+    rows = spark.range(0, 200_000, 1, 16).withColumn("bucket", bucket)
+    rows = rows.withColumn("key", F.expr(key))
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}):
         write_aligned(rows, str(tmp_path), ["key"])
     assert list(files_per_folder(tmp_path).values()) == [1] * 20
@@ -122,7 +123,7 @@ def test_rows_out_of_order_are_counted_within_and_between_splits(spark, tmp_path
     ids = random.Random(1).sample(range(10**6), 5000)
     (tmp_path / "part=7").mkdir()
     for name in "ab":
-        pq.write_table(pa.table({"id": ids}), tmp_path / f"part=7/{name}.parquet", row_group_size=99)
+        pq.write_table(pa.table({"id": ids}), tmp_path / "part=7" / name, row_group_size=99)
     steps_back = sum(later < earlier for earlier, later in pairwise(ids))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         report = stored_order(spark.read.parquet(str(tmp_path)), "part")

@@ -70,13 +70,15 @@ def test_objects_beyond_the_parsers_limits_are_read_alike_by_all_operators(spark
     abyss = '{"k":' * 100_000 + "1" + "}" * 100_000
     extras = [f'"x": {deep}', f'"x": {abyss}', f'"{name}": 1', '"x": {"k": 1, "k": 2}']
     cases = {f'{{"foo": "a", {extra}, "number": 1}} "': ("a", 1, "fits") for extra in extras}
-    cases[f"{{'f\\u006fo': [ '],' , {deep}], 'number': {2**63}}}"] = (f'["],",{deep}]', None, "too_large")
+    oddly_spelled = f"{{'f\\u006fo': [ '],' , {deep}], 'number': {2**63}}}"
+    cases[oddly_spelled] = (f'["],",{deep}]', None, "too_large")
     cases[f'{{"foo": {{"{name}": 1}}, "number": {deep}}}'] = (f'{{"{name}":1}}', None, "wrong_type")
-    broken = [f'{{"x": {deep[:-1]}}}', f'{{"{name}\\q": 1}}', f'{{"{name}": 1 2}}', deep, '"\\' * 10**6]
+    broken = [f'{{"x": {deep[:-1]}}}', f'{{"{name}\\q": 1}}', f'{{"{name}": 1 2}}']
+    broken += [deep, '"\\' * 10**6]
     cases |= dict.fromkeys(broken, (None, None, "not_object")) | {" " * 2000: (None, None, "blank")}
 
     payloads = frame(spark, "payload string", zip(cases))
-    assert_same_rows(classify_numbers(payloads), [(text, *result) for text, result in cases.items()])
+    assert_same_rows(classify_numbers(payloads), [(text, *read) for text, read in cases.items()])
     counts = {
         "foo": {"string": 4, "array": 1, "object": 1},
         "number": {"int": 4, "double": 1, "array": 1},

@@ -64,7 +64,7 @@ def test_a_backfill_restores_lost_numbers_once_even_if_it_is_stopped(spark, tmp_
     numbers = {1: 5, 2: 2**63 - 1, 3: 2**63 - 1, 4: 2**63, 5: '"7"'}
     payloads = [(key, f'{{"number": {number}}}') for key, number in numbers.items()]
     messages = frame(spark, "message_id bigint, payload string", payloads)
-    rows = [(key, 5 if key == 1 else None, (FIRST if key < 5 else SECOND).date()) for key in numbers]
+    rows = [(n, 5 if n == 1 else None, (FIRST if n < 5 else SECOND).date()) for n in numbers]
     loaded = frame(spark, "message_id bigint, number int, arrival_day date", rows)
     whole, stopped = f"{tmp_path}/whole", f"{tmp_path}/stopped"
     for table in (whole, stopped):
@@ -79,5 +79,5 @@ def test_a_backfill_restores_lost_numbers_once_even_if_it_is_stopped(spark, tmp_
     for table in (whole, stopped):
         report = backfill_numbers(messages, table)
         assert_same_rows(report, [(FIRST.date(), 4, 1, 1, total, total), other_day])
-        assert dict(spark.read.option("mergeSchema", True).parquet(table).dtypes)["number"] == "bigint"
+        assert ("number", "bigint") in spark.read.option("mergeSchema", True).parquet(table).dtypes
     assert parquet_files(whole) == mended
