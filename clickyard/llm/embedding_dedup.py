@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickyard.columns import named
 from clickyard.llm.arrays import as_lists, as_structs, mixed, slices_of
-from clickyard.llm.linking import SKETCH_TYPE, link_similar
+from clickyard.llm.linking import ROUNDING_MARGIN, SKETCH_TYPE, Similarity, link_similar
 
 # Real vectors are not spread evenly, so a table gets this many bits more than it takes to count
 # the rows. Unrelated vectors then seldom share a bucket.
@@ -75,7 +75,12 @@ def embedding_duplicates(
         F.when(scope.isNotNull(), named(vector)).alias("vector"),
     )
     values = vectors.select(named(id_column).alias("id"), value.alias("value"))
-    linked = link_similar(values, _sketch(hashing, seed), partial(_close, threshold), block_size)
+    similarity = Similarity(
+        sketch=_sketch(hashing, seed),
+        linked=partial(_close, threshold),
+        halfway=partial(_close, math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN),
+    )
+    linked = link_similar(values, similarity, block_size)
     return linked.select(
         F.col("id").alias(id_column),
         "n_links",

@@ -19,7 +19,7 @@ from clickyard.llm.arrays import (
     starts_of,
 )
 from clickyard.llm.groups import unused_name
-from clickyard.llm.linking import SKETCH_TYPE, link_similar
+from clickyard.llm.linking import ROUNDING_MARGIN, SKETCH_TYPE, Similarity, link_similar
 from clickyard.llm.texts import lowered, over_texts
 from clickyard.llm.words import split_words
 
@@ -78,12 +78,12 @@ def jaccard_join(
     banding = choose_banding(threshold, recall, max_hashes)
     sketch = over_texts("value", partial(_sketch, ngram_words, banding), SKETCH_TYPE)
     values = docs.select(named(id_column).alias("id"), named(text).cast("binary").alias("value"))
-    linked = link_similar(
-        values,
-        F.when(F.col("value").isNotNull(), sketch),
-        partial(_similar, ngram_words, threshold),
-        block_size,
+    similarity = Similarity(
+        sketch=F.when(F.col("value").isNotNull(), sketch),
+        linked=partial(_similar, ngram_words, threshold),
+        halfway=partial(_similar, ngram_words, (1 + threshold) / 2 + ROUNDING_MARGIN),
     )
+    linked = link_similar(values, similarity, block_size)
     return linked.select(F.col("id").alias(id_column), F.col("root").alias("class_id"), "n_links")
 
 

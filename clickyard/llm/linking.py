@@ -4,20 +4,23 @@ The caller says how a value is hashed into buckets and how values are compared e
 pairs is ever made, and no bucket is capped:
 
 1. Equal values are folded into one *original*, which stands for all its copies.
-2. Originals that share a bucket with another are *candidates*. Each joins the *block* of the
-   smallest id it shares a bucket with, so similar values mostly lie in the same block. A block
-   that weighs too much for one task is split by hash.
-3. A *tile* is a block, or a pair of blocks. A candidate is sent to the tile of its own block, and
-   to one for each other block that it shares a bucket with. Two values that share any number of
-   buckets therefore meet in exactly one tile, and most values travel once.
-4. A task compares a tile's values as a matrix. It hands back one row per value, with its number of
+2. Originals that share a bucket with another are *candidates*. Each joins the *cell* of the
+   smallest id in its largest buckets, so similar values mostly lie in the same cell.
+3. A cell too heavy for one task is cut into *blocks*. But first its *core* is set apart: the values
+   within half the linking distance of a central one. By the triangle inequality all of them are
+   linked, so they need not meet at all.
+4. A *tile* is a pair of blocks. A candidate is sent to its block's tiles with the cells that it
+   shares a bucket with. Two values that share any number of buckets therefore meet in exactly one
+   tile, and most values travel once.
+5. A task compares a tile's values as a matrix. It hands back one row per value, with its number of
    links there and the smallest id that they lead to. Connected components join those up.
 
-Copies cost linear time. Counting the links among n different values that all resemble each other
-takes n squared comparisons; they are spread over tiles of bounded size.
+Copies and close near copies cost linear time, however many they are. Counting the links in a large
+group of looser resemblance takes a comparison per pair, spread over tiles of bounded size.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +33,39 @@ from clickyard.session import task_count
 from clickyard.workspace import materialize
 
 SKETCH_TYPE = "struct<buckets: array<bigint>, weight: double>"
+# To be added to the threshold of a ``halfway`` comparison, so that rounding cannot forge a link.
+ROUNDING_MARGIN = 1e-9
 
-# Which of a tile's values, by two arrays of positions, are linked: a matrix of booleans.
+# Compares some of the values, given by two arrays of positions; returns a matrix of booleans.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
-def link_similar(
-    values: DataFrame, sketch: Column, compare: Comparison, block_size: int
-) -> DataFrame:
+@dataclass(frozen=True)
+class Similarity:
+    """How to hash and compare the column ``value``.
+
+    ``sketch`` gives a value its buckets and its weight, which is 1 for a value of ordinary size. A
+    value without buckets links with nothing, not even its copies. ``linked`` tells which values lie
+    within the linking distance, in some metric, and ``halfway`` which lie within half of it.
+    """
+
+    sketch: Column
+    linked: Comparison
+    halfway: Comparison
+
+
+def link_similar(values: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Return ``id``, ``n_links`` and ``root`` for a table with the columns ``id`` and ``value``.
 
-    ``sketch`` gives each value its buckets and its weight, which is 1 for a value of ordinary size.
-    A block weighs about ``block_size`` at most. A value without buckets links with nothing, not
-    even its copies. Rows without an id are left out. Rows that share an id count as one; if their
-    values differ, a hash of the values picks the one that stands for them.
+    A block weighs about ``block_size`` at most. Rows without an id are left out. Rows that share an
+    id count as one; if their values differ, the value with the least hash stands for them.
     """
     fingerprint = F.struct(
         F.xxhash64("value").alias("first"), F.xxhash64(F.lit(1), "value").alias("second")
     )
     values = values.filter(F.col("id").isNotNull()).withColumn("fingerprint", fingerprint)
     members = materialize(
-        values.select("id", "fingerprint", sketch.alias("sketch"))
+        values.select("id", "fingerprint", similarity.sketch.alias("sketch"))
         .groupBy("id")
         .agg(F.min(F.struct("fingerprint", "sketch")).alias("chosen"))
         .select("id", "chosen.fingerprint", "chosen.sketch.*")
@@ -65,73 +80,112 @@ def link_similar(
             F.first("buckets").alias("buckets"),
         )
     )
-    routes = _routes(_in_blocks(_candidates(originals), block_size))
-    # The routes grow with the corpus, so they are never broadcast, and the values need no sorting.
-    routed = values.join(routes.hint("shuffle_hash"), ["id", "fingerprint"])
-    verified = materialize(_verify(routed, compare))
-    classes = _classes(originals, verified)
+    candidates = _candidates(originals, values)
+    placed, in_cores = _in_cells(candidates, similarity.halfway, block_size)
+    routed = _routes(placed).join(candidates.select("id", "value"), "id")
+    in_tiles = _verify(routed, similarity.linked)
+    classes = _classes(originals, materialize(in_tiles.union(in_cores)))
     return join_groups(members, classes, "fingerprint", "id", "left").select(
         "id", F.zeroifnull("n_links").alias("n_links"), F.coalesce("root", "id").alias("root")
     )
 
 
-def _candidates(originals: DataFrame) -> DataFrame:
-    """The originals that share buckets, with those buckets and the smallest id in any of them."""
+def _candidates(originals: DataFrame, values: DataFrame) -> DataFrame:
+    """The originals that have ``shared`` buckets, with their values and their cell's ``anchor``."""
     entries = originals.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("id").alias("anchor"), F.count("*").alias(GROUP_SIZE))
         .filter(F.col(GROUP_SIZE) > 1)
     )
-    return materialize(
+    large = F.filter("met", lambda bucket: 2 * bucket[GROUP_SIZE] >= F.col("largest"))
+    found = (
         join_groups(entries, shared, "bucket", "id")
         .groupBy("id")
-        .agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("buckets"))
-        .join(originals.drop("buckets"), "id")
+        .agg(
+            F.collect_list(F.struct(*shared.columns)).alias("met"),
+            F.max(GROUP_SIZE).alias("largest"),
+            F.sum(GROUP_SIZE).alias("centrality"),
+        )
+        .withColumns({"shared": F.col("met.bucket"), "anchor": F.array_min(large["anchor"])})
+        .join(originals, "id")
+        .drop("met", "largest", "buckets")
+    )
+    # The candidates grow with the corpus, so they are never broadcast. The values need no sorting.
+    keys = ["id", "fingerprint"]
+    return materialize(values.join(found.hint("shuffle_hash"), keys).dropDuplicates(keys))
+
+
+def _in_cells(
+    candidates: DataFrame, halfway: Comparison, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates with their ``cell``, a key and a number of blocks; and the links in cores."""
+    sizes = F.ceil(F.sum("weight") / block_size).alias("blocks"), F.count("*").alias(GROUP_SIZE)
+    most_central = F.max(F.struct("centrality", "copies", "id"))["id"].alias("pivot")
+    heavy = materialize(candidates.groupBy("anchor").agg(*sizes, most_central).filter("blocks > 1"))
+    key, one = F.xxhash64("anchor", "in_core").alias("key"), F.lit(1).cast("bigint")
+    if heavy.isEmpty():
+        placed = candidates.drop("value").withColumn("in_core", F.lit(False))
+        no_links = candidates.select("id", "id", "copies").limit(0)
+        return placed.withColumn("cell", F.struct(key, one.alias("blocks"))), no_links
+
+    marked = candidates.join(_cores(candidates, heavy, halfway), "id", "left").select("*", key)
+    totals = F.min("id").alias("first"), F.sum("copies").alias("members")
+    cells = marked.groupBy("key", "in_core").agg(*sizes, *totals)
+    notable = materialize(cells.filter("in_core OR blocks > 1").drop("in_core"))
+    cell = F.struct("key", F.coalesce("blocks", one).alias("blocks")).alias("cell")
+    placed = materialize(
+        join_groups(marked, notable, "key", "id", "left").select(
+            "id", "copies", "shared", cell, "in_core", "first", "members"
+        )
     )
+    return placed, placed.filter("in_core").selectExpr("id", "first", "members - copies")
 
 
-def _in_blocks(candidates: DataFrame, block_size: int) -> DataFrame:
-    heavy = materialize(
-        candidates.groupBy("anchor")
-        .agg(F.ceil(F.sum("weight") / block_size).alias("parts"), F.count("*").alias(GROUP_SIZE))
-        .filter(F.col("parts") > 1)
-    )
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("parts")))
-    return materialize(
-        join_groups(candidates, heavy, "anchor", "id", "left").select(
-            "id", "fingerprint", "copies", "buckets", block.alias("block")
-        )
+def _cores(candidates: DataFrame, heavy: DataFrame, halfway: Comparison) -> DataFrame:
+    """The ids in heavy cells that lie within half the linking distance of their cell's pivot."""
+
+    def near_pivot(block: pa.Table) -> pa.Table:
+        pivot, everyone = np.flatnonzero(block["is_pivot"]), np.arange(len(block))
+        return block.select(["id"]).filter(halfway(_values(block), pivot, everyone)[0])
+
+    is_pivot = F.col("id") == F.col("pivot")
+    blocks = F.col("blocks")
+    visited = F.when(is_pivot, _all_blocks(blocks)).otherwise(F.array(_own_block(blocks)))
+    dealt = join_groups(candidates, heavy, "anchor", "id").select(
+        "id", "value", "anchor", is_pivot.alias("is_pivot"), F.explode(visited).alias("block")
     )
+    in_core = _by_group(dealt, ["anchor", "block"], near_pivot, dealt.select("id"))
+    return materialize(in_core.distinct()).withColumn("in_core", F.lit(True))
 
 
-def _routes(candidates: DataFrame) -> DataFrame:
-    """Add ``partners``: the blocks that a candidate shares a bucket with, and its own."""
-    entries = candidates.select("id", "block", F.explode("buckets").alias("bucket"))
+def _routes(placed: DataFrame) -> DataFrame:
+    """Add ``partners``: the cells that a candidate shares a bucket with, except its own core."""
+    entries = placed.select("id", "cell", F.explode("shared").alias("shared_bucket"))
     spanning = materialize(
-        entries.groupBy("bucket")
-        .agg(F.array_sort(F.collect_set("block")).alias("blocks"), F.count("*").alias(GROUP_SIZE))
-        .filter(F.size("blocks") > 1)
+        entries.groupBy("shared_bucket")
+        .agg(F.array_sort(F.collect_set("cell")).alias("cells"), F.count("*").alias(GROUP_SIZE))
+        .filter(F.size("cells") > 1)
     )
     reached = (
-        join_groups(entries.drop("block"), spanning, "bucket", "id")
+        join_groups(entries.drop("cell"), spanning, "shared_bucket", "id")
         .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("cells"))).alias("partners"))
     )
-    routed = candidates.drop("buckets").join(reached, "id", "left")
-    return materialize(routed.withColumn("partners", F.coalesce("partners", F.array("block"))))
+    own_core = F.array(F.when(F.col("in_core"), F.col("cell")))
+    partners = F.array_except(F.coalesce("partners", F.array("cell")), own_core)
+    return placed.join(reached, "id", "left").withColumn("partners", partners)
 
 
 def _verify(routed: DataFrame, compare: Comparison) -> DataFrame:
-    """One row per tile and value that has links in it."""
+    """One row per tile and value that has links in it: its ``id``, ``root`` and ``n_links``."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        _, in_id_order = np.unique(tile["id"].to_numpy(), return_index=True)
-        tile = tile.take(in_id_order)
+        tile = tile.sort_by("id")
         block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = compare(tile["value"].combine_chunks(), left, right)
+        linked = compare(_values(tile), left, right)
         if low == high:
             linked = np.triu(linked, 1)
         n_links = np.zeros(len(tile), np.int64)
@@ -141,16 +195,16 @@ def _verify(routed: DataFrame, compare: Comparison) -> DataFrame:
         roots = tile["id"].take(local_roots(len(tile), left[rows], right[columns]))
         return pa.table({"id": tile["id"], "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    id_type = routed.schema["id"].dataType.simpleString()
-    ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return (
+    own = F.xxhash64("cell.key", _own_block(F.col("cell.blocks")))
+    other = F.xxhash64("partner.key", "partner_block")
+    ends = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    dealt = (
         routed.withColumn("partner", F.explode("partners"))
-        .select("id", "value", "copies", "block", *ends)
-        # An explicit width, or Spark would merge partitions that are small but costly.
-        .repartition(task_count(routed.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(link_tile, f"id {id_type}, root {id_type}, n_links bigint")
+        .withColumn("partner_block", F.explode(_all_blocks(F.col("partner.blocks"))))
+        .select("id", "value", "copies", own.alias("block"), *ends)
     )
+    result = dealt.select("id", F.col("id").alias("root"), F.col("copies").alias("n_links"))
+    return _by_group(dealt, ["low", "high"], link_tile, result)
 
 
 def _classes(originals: DataFrame, verified: DataFrame) -> DataFrame:
@@ -168,3 +222,23 @@ def _classes(originals: DataFrame, verified: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_links") > 0)
     )
+
+
+def _by_group(
+    rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], like: DataFrame
+) -> DataFrame:
+    """The width is explicit, or Spark would merge partitions that are small but costly."""
+    grouped = rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    return grouped.applyInArrow(work, like.schema.toNullable())
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _all_blocks(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _values(rows: pa.Table) -> pa.Array:
+    return rows["value"].combine_chunks()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from clickyard.llm import jaccard
 from clickyard.llm.jaccard import Banding, choose_banding, drop_near_duplicates, jaccard_join
 from clickyard.session import session_settings
 from tests.helpers import assert_same_rows, frame
@@ -29,8 +30,8 @@ def expected_classes(texts: dict, size: int = 5, threshold: float = 0.8) -> list
 def texts() -> dict:
     """A third of near copies on both sides of the threshold, a chain, copies and odd texts."""
     draw = random.Random(3)
-    base, chain, passage, exact = words(draw, 150), words(draw, 200), prose(draw, 60), words(draw, 14)
-    made = []
+    base, chain, passage = words(draw, 150), words(draw, 200), prose(draw, 60)
+    exact, made = words(draw, 14), []
     for _ in range(70):
         changed = dict.fromkeys(draw.sample(range(150), draw.randint(0, 4)), "other")
         made.append(" ".join(changed.get(place, word) for place, word in enumerate(base)))
@@ -38,7 +39,8 @@ def texts() -> dict:
     made += [f"{passage} {prose(draw, draw.randint(3, 30))}" for _ in range(30)]
     made += [prose(draw, 30)] * 25 + [prose(draw, draw.randint(1, 80)) for _ in range(50)]
     made += [" ".join(exact), " ".join(exact[:12]), " ".join(exact[:10])]
-    made += [None, None, "", " \n", "Two Wörds", "two\tWÖRDS", "two wörds more", "a " * 50, "a " * 5]
+    made += [None, None, "", " \n", "Two Wörds", "two\tWÖRDS", "two wörds more"]
+    made += ["a " * 50, "a " * 5]
     long = prose(draw, 30_000)
     made += [long, f"{long} {prose(draw, 5000)}", f"{long} {prose(draw, 15_000)}"]
     return dict(zip(draw.sample(range(-100, 1000), len(made)), made))
@@ -53,12 +55,27 @@ def test_classes_and_links_are_those_of_all_pairs(spark, texts, block_size):
 def test_other_parameters_and_text_ids_while_shuffles_get_lost(spark, texts):
     named = {f"d{key}": text for key, text in texts.items()}
     docs = frame(spark, "url string, body string", named.items())
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}), losing_shuffles(spark) as hit:
+    many_waves = {"spark.sql.shuffle.partitions": "40"}
+    with session_settings(spark, many_waves), losing_shuffles(spark) as hit:
         joined = jaccard_join(docs, 0.6, 3, id_column="url", text="body")
         assert_same_rows(joined, expected_classes(named, 3, 0.6))
     assert hit
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared, similar = spark.sparkContext.accumulator(0), jaccard._similar
+
+    def counting(*arguments):
+        compared.add(len(arguments[-2]) * len(arguments[-1]))
+        return similar(*arguments)
+
+    monkeypatch.setattr(jaccard, "_similar", counting)
+    page = prose(random.Random(20), 100)
+    docs = frame(spark, SCHEMA, [(n, f"{page} visitor {n % 2500}") for n in range(3000)])
+    assert_same_rows(jaccard_join(docs, block_size=100), [(n, 0, 2999) for n in range(3000)])
+    assert compared.value < 3000
+
+
 def test_dedup_keeps_one_whole_row_of_each_class(spark, clashing_columns):
     text = prose(random.Random(4), 100)
     rows = [(3, text), (2, f"{text} end"), (2, f"{text} end"), (5, None), (6, None), (7, "alone")]
