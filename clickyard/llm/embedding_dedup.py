@@ -71,7 +71,8 @@ def embedding_duplicates(
     hashing = choose_hashing(vectors.count(), threshold, recall, max_tables)
     scope = named(within) if within else F.lit(0)
     value = F.struct(
-        F.xxhash64(scope).alias("scope"),
+        # Hashes skip nulls, so only its length tells [1, null, 2] from a copy of [1, 2].
+        F.xxhash64(scope, F.array_size(named(vector))).alias("scope"),
         F.when(scope.isNotNull(), named(vector)).alias("vector"),
     )
     values = vectors.select(named(id_column).alias("id"), value.alias("value"))

@@ -30,14 +30,15 @@ def test_components_and_links_are_those_of_all_pairs(spark, clashing_columns, bl
     centre = draw.standard_normal(24)
     crowd = centre + draw.standard_normal((90, 24)) * draw.uniform(0.02, 0.25, (90, 1))
     arc = [[math.cos(step * 0.15), math.sin(step * 0.15)] for step in range(20)]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.inf, 1.0], [math.nan, 1.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None, 0.0], [math.inf, 1.0], [math.nan, 1.0]]
     extreme = [[1e300, 2e300, 0.0], [1e-310, 2e-310, 0.0]]
     vectors = [*crowd.tolist(), *[centre.tolist()] * 20, *draw.standard_normal((60, 24)).tolist()]
     labelled = [(vector, [1, 1, 1, 2, None][n % 5]) for n, vector in enumerate(vectors)]
     labelled += [(vector, 1) for vector in (*arc, *odd, *odd, *extreme)]
     rows = [(key, *value) for key, value in zip(draw.permutation(1000).tolist(), labelled)]
 
-    table = frame(spark, SCHEMA, [*rows, rows[0], (None, *rows[1][1:])]).withColumns(clashing_columns)
+    table = frame(spark, SCHEMA, [*rows, rows[0], (None, *rows[1][1:])])
+    table = table.withColumns(clashing_columns)
     found = embedding_duplicates(table, within="label", block_size=block_size)
     expected = classes_of_all_pairs({k: (direction(v), label) for k, v, label in rows}, are_close)
     assert_same_rows(found, [(key, links, root, key == root) for key, root, links in expected])
