@@ -8,6 +8,7 @@ from clickyard.session import task_count
 GROUP_SIZE = "group_size"
 
 _SHARES_PER_TASK = 4
+_HARMLESS_GROUP = 256
 
 
 def join_groups(
@@ -19,8 +20,10 @@ def join_groups(
     A group with more than a quarter of a task's share is dealt over several tasks by a hash of
     ``spread_by``. Only the keys of such groups are broadcast: fewer than four per task.
     """
-    total = groups.agg(F.sum(GROUP_SIZE)).first()[0] or 0
-    share = total // (_SHARES_PER_TASK * task_count(rows.sparkSession)) + 1
+    total, largest = groups.agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
+    share = max(total // (_SHARES_PER_TASK * task_count(rows.sparkSession)), _HARMLESS_GROUP)
+    if largest <= share:
+        return rows.join(groups, key, how)
     salts = F.ceil(F.col(GROUP_SIZE) / share).cast("int")
     large = groups.filter(F.col(GROUP_SIZE) > share).select(key, salts.alias("_salts"))
     salted_rows = (

@@ -11,9 +11,9 @@ from clickyard.llm.main_text import with_main_text
 from clickyard.llm.mixing import Mixture, fit_mixture, tempered_targets
 from clickyard.llm.quality import train_quality
 from clickyard.llm.sharding import shard_of, with_shards
-from clickyard.llm.statistics import document_statistics
 from clickyard.llm.suffix_tree import train_suffix_tree
 from clickyard.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from clickyard.llm.text_statistics import document_statistics
 from clickyard.llm.texts import as_bytes
 from clickyard.llm.topics import with_tokens_and_topic
 from clickyard.llm.toxicity import ToxicityModel, train_toxicity

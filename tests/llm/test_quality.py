@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from clickyard.llm.quality import FourierFeatures, isotonic_curve, train_quality
-from clickyard.llm.statistics import STATISTICS, document_statistics
+from clickyard.llm.text_statistics import STATISTICS, document_statistics
 from clickyard.workspace import materialize
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import words
