@@ -2,7 +2,7 @@
 
 Every block is a line. Where a container opens or closes there is a blank line as well, so that
 distance in the markup survives even in a page that was sent without line breaks. What the markup
-itself calls page furniture leaves only blank lines.
+itself calls page furniture leaves no trace, so an advert does not cut an article in two.
 """
 
 import html
@@ -82,8 +82,6 @@ def page_lines(page: str) -> list[Line]:
                 is_prose = linked <= _MOST_LINK_SHARE * len(line) or tag == "h1"
                 lines.append(Line(line, len(line) * is_prose, inside.rank))
             parts, linked = [], 0
-            if tag in _CONTAINERS and inside.rank < _IN_ARTICLE:
-                lines.append(_BLANK)
         if end:
             close(tag)
         elif tag and tag not in _VOID and not attributes.endswith(('"/', "'/", " /")):
@@ -91,11 +89,18 @@ def page_lines(page: str) -> list[Line]:
                 close(tag if tag == inside.tag and tag in ("li", "dd", "dt", "td") else "p")
             stack.append(_opened(stack[-1], tag, attributes))
             open_tags[tag] += 1
-        if stack[-1].rank != inside.rank:
-            lines += [_BLANK, _BLANK]
+        lines += [_BLANK] * _gap(tag, inside, stack[-1])
     return lines
 
 
+def _gap(tag: str, before: _Element, after: _Element) -> int:
+    """How many blank lines a tag stands for. Nothing inside an article interrupts it."""
+    if before.rank != after.rank:
+        return 2
+    is_visible = not (before.furniture or after.furniture)
+    return int(tag in _CONTAINERS and before.rank < _IN_ARTICLE and is_visible)
+
+
 def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
     if not attribute_text and tag not in _CONTAINERS and tag not in _FURNITURE:
         return _Element(tag, *parent[1:])

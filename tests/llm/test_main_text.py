@@ -26,6 +26,7 @@ PAGES = {
         <div><ul>{LINKS}</ul></div><div>Made in 2024 by us</div>""",
         f"Title {ONE} Part two {TWO} End.",
     ),
+    "advert before the end": (f"<div><p>{ONE}<div id=ad_2>Buy</div><p>End.</div>", f"{ONE} End."),
     "unmarked notice": (f"<div>{COMMENT}</div><article><p>{ONE}</article><p>Small print", ONE),
     "wrapped in a form": (f"<body class=has-sidebar><form><article>{ONE}</article></form>", ONE),
     "links in prose": (
