@@ -1,17 +1,22 @@
 """Streaming jobs whose output only ever grows: distinct lines, numbered lines, events by day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickyard import folders
 from clickyard.functions.times import day_of
 from clickyard.operators.ordering import with_row_number
-from clickyard.sinks.layout import write_aligned
+from clickyard.sinks.layout import write_aligned, write_table
 from clickyard.sources.tables import read_stored
 from clickyard.streaming.dedup import first_copies
 from clickyard.streaming.runner import BATCH_NO, append_batch, start_job
 from clickyard.workspace import scratch_space
 
+_LAST_NUMBER = "_last_row_no"
+
 
 def start_resend_filter(
     lines: DataFrame, output_dir: str, every: str | None = None
@@ -41,10 +46,16 @@ def start_line_numbering(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
-        start = _highest_number_before(spark, output_dir, batch_no) + 1
+        before = _last_number(spark, output_dir, batch_no - 1)
+
+        def write_with_last_number(numbered: DataFrame, path: str, keys: Sequence[str]) -> None:
+            write_table(numbered, path, keys)
+            last = before + read_stored(spark, path, "row_no bigint").count()
+            folders.make_marker(spark, f"{path}/{_LAST_NUMBER}/{last}")
+
         with scratch_space(spark):
-            numbered = with_row_number(batch, ["received_at", "line_id"], start=start)
-            append_batch(numbered, batch_no, output_dir)
+            numbered = with_row_number(batch, ["received_at", "line_id"], start=before + 1)
+            append_batch(numbered, batch_no, output_dir, write=write_with_last_number)
 
     return start_job(lines, output_dir, store, every=every)
 
@@ -58,10 +69,9 @@ def start_day_table(events: DataFrame, output_dir: str, every: str | None = None
     return start_job(events.withColumn("event_day", day_of("ts")), output_dir, store, every=every)
 
 
-def _highest_number_before(spark: SparkSession, table: str, batch_no: int) -> int:
-    """Reads only the last batch that had rows, however long the job has been running."""
-    for earlier in reversed(range(batch_no)):
-        numbers = read_stored(spark, f"{table}/{BATCH_NO}={earlier}", "row_no bigint")
-        if highest := numbers.agg(F.max("row_no")).first()[0]:
-            return highest
-    return 0
+def _last_number(spark: SparkSession, table: str, batch_no: int) -> int:
+    """The highest number up to this batch. It is stored with the batch, so no rows are read."""
+    if batch_no < 0:
+        return 0
+    (last,) = folders.names_in(spark, f"{table}/{BATCH_NO}={batch_no}/{_LAST_NUMBER}")
+    return int(last)
