@@ -52,13 +52,14 @@ def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
 
 
 def with_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", id_column: str | None = None, seed: int = 0
+    rows: DataFrame, shards: int, key: str | None = None, id_column: str = "doc_id", seed: int = 0
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a shuffled order.
 
-    The order is that of a seeded hash of ``id_column``, by default the key, and does not depend on
-    the cluster. Name an id if many rows share a key. No shard passes through one task: each is cut
-    into lanes by that hash, and a lane's slots begin after the rows counted in the lanes before.
+    The shard follows from ``key``, by default the id, so rows with the same key stay together. The
+    order is that of a seeded hash of the id, and does not depend on the cluster. No shard and no
+    key passes through one task: each shard is cut into lanes by that hash, and a lane's slots begin
+    after the rows counted in the lanes before.
 
     Every row is kept; rows with the same id, or none, get adjacent slots. Columns called ``shard``
     or ``slot`` are replaced. The key and the id are read twice, and must be the same both times.
@@ -66,9 +67,9 @@ def with_shards(
     shard, lane, rank, first = (
         unused_name(rows, name) for name in ("_shard", "_lane", "_rank", "_first")
     )
-    placed = rows.withColumn(shard, shard_of(rows, key, shards))
+    placed = rows.withColumn(shard, shard_of(rows, key or id_column, shards))
     lanes = math.ceil(_LANES_PER_TASK * task_count(rows.sparkSession) / shards)
-    placed = placed.withColumn(rank, F.xxhash64(F.lit(seed), named(id_column or key)))
+    placed = placed.withColumn(rank, F.xxhash64(F.lit(seed), named(id_column)))
     placed = placed.withColumn(lane, F.shiftright(F.shiftright(rank, 32) * lanes, 32))
 
     earlier_lanes = Window.partitionBy(shard).orderBy(lane)

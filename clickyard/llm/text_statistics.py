@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from clickyard.llm.arrays import ODD_CONSTANT, as_lists, counts_by_owner, mixed, owners_of
+from clickyard.llm.arrays import ODD_CONSTANT, as_lists, counts_by_owner, mixed
 from clickyard.llm.texts import over_texts
 from clickyard.llm.words import split_words
 
@@ -46,11 +46,11 @@ def _statistics(texts: list[bytes]) -> pa.Array:
     pair_owners, _, _ = counts_by_owner(owners[1:][in_one_text], pairs[in_one_text])
 
     lines = [text.split(b"\n") for text in texts]
-    sizes = np.array([len(text) for text in texts])
     repeated_bytes = [sum(map(len, own)) - sum(map(len, set(own))) for own in lines]
-    cells = owners_of(sizes) * 256 + np.frombuffer(b"".join(texts), np.uint8)
-    byte_counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
-    sizes = np.maximum(sizes, 1)
+    sizes = np.array([max(len(text), 1) for text in texts])
+
+    def share_of(signs: bytes) -> np.ndarray:
+        return [len(text) - len(text.translate(None, signs)) for text in texts] / sizes
 
     columns = [
         np.log1p(words.counts),
@@ -61,6 +61,6 @@ def _statistics(texts: list[bytes]) -> pa.Array:
         per_word(pair_owners),
         np.log1p(words.counts / [len(own) for own in lines]),
         repeated_bytes / sizes,
-        *(byte_counts[:, list(signs)].sum(axis=1) / sizes for signs in _SIGN_CLASSES.values()),
+        *map(share_of, _SIGN_CLASSES.values()),
     ]
     return as_lists(np.column_stack(columns).ravel(), np.full(len(texts), len(columns)))

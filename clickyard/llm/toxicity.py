@@ -91,18 +91,11 @@ def train_toxicity(
         features = _telling_features(positives, unlabelled, prior, max_features)
         if features.empty or prior >= 1:
             return untaught
-        encoded = over_texts("text", partial(_encode, features), _INPUT_TYPE)
-        inputs = [sample.texts.select(encoded).toArrow()[0] for sample in (positives, unlabelled)]
-    weights = _minimise_risk(*(_Inputs(x.combine_chunks()) for x in inputs), len(features), prior)
+        inputs = [sample.inputs(features) for sample in (positives, unlabelled)]
+    weights = _minimise_risk(*inputs, len(features), prior)
     return ToxicityModel(features.to_numpy(), weights)
 
 
-class _Sample(NamedTuple):
-    texts: DataFrame
-    size: int
-    copies_per_text: float
-
-
 class _Inputs:
     """The sparse matrix of some texts' feature values."""
 
@@ -123,6 +116,18 @@ class _Inputs:
         return scores.mean(), np.append(gradient, slopes.sum())
 
 
+class _Sample(NamedTuple):
+    texts: DataFrame
+    size: int
+    copies_per_text: float
+
+    def inputs(self, features: pd.Index) -> _Inputs:
+        """In an order of their own, so that the fit is the same on any cluster."""
+        encoded = over_texts("text", partial(_encode, features), _INPUT_TYPE).alias("encoded")
+        table = self.texts.select(encoded, F.xxhash64("text").alias("order")).toArrow()
+        return _Inputs(table.sort_by("order")["encoded"].combine_chunks())
+
+
 def _minimise_risk(positives: _Inputs, unlabelled: _Inputs, width: int, prior: float) -> np.ndarray:
     """Adam on the non-negative risk. Both classes weigh the same, and no feature excuses a text."""
     weights = np.append(np.zeros(width), _logit(prior))

@@ -8,7 +8,7 @@ SYLLABLES = "ka lo mi nu pe ra si to vu zé ßa dö".split()
 
 # Columns with the names that the operators use for their own work and results.
 CLASHING_NAMES = (
-    "id value fingerprint bucket block root row count key line line_no doc _doc _verdict matches "
+    "id value fingerprint bucket block root row count key line line_no doc _doc _outcome matches "
     "_matches copy copy_no _profile _shard _lane _rank _first group_size _salt score a.b"
 ).split()
 

@@ -61,7 +61,7 @@ def test_slots_are_gapless_and_do_not_depend_on_the_cluster(spark):
 def test_null_repeated_and_text_keys_keep_their_rows_and_columns(spark, clashing_columns):
     rows = [(None, None), (None, None), ("", 1), *(("hot", n // 2) for n in range(60)), ("é", 2)]
     docs = frame(spark, "source string, doc_id bigint", rows).withColumns(clashing_columns)
-    placed = with_shards(docs.withColumn("slot", F.lit("old")), 4, "source", "doc_id")
+    placed = with_shards(docs.withColumn("slot", F.lit("old")), 4, key="source")
     assert_same_rows(placed.drop("shard", "slot"), rows_of(docs))
     assert_gapless(rows_of(placed.select("shard", "slot")))
     assert placed.select("source", "shard").distinct().count() == 4

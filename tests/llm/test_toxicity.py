@@ -33,8 +33,8 @@ def model(spark):
 
 def test_unseen_texts_are_told_apart(spark, model):
     unseen = frame(spark, SCHEMA, made_up_docs(random.Random(10), 1000))
-    verdicts = rows_of(unseen.select("toxic", model.score() >= 0.3))
-    assert sum(truth != verdict for truth, verdict in verdicts) <= 5
+    pairs = rows_of(unseen.select("toxic", model.score() >= 0.3))
+    assert sum(truth != predicted for truth, predicted in pairs) <= 5
 
 
 def test_whole_texts_count_in_any_case_and_inflection(spark, model, clashing_columns):
