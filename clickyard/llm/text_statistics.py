@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from clickyard.llm.arrays import ODD_CONSTANT, as_lists, counts_by_owner, mixed
+from clickyard.llm.arrays import as_lists, counts_by_owner
 from clickyard.llm.texts import over_texts
 from clickyard.llm.words import split_words
 
@@ -42,8 +42,7 @@ def _statistics(texts: list[bytes]) -> pa.Array:
     word_owners, _, repeats = counts_by_owner(owners, hashes)
     most_repeats = np.zeros(len(texts), np.int64)
     np.maximum.at(most_repeats, word_owners, repeats)
-    pairs, in_one_text = mixed(hashes[:-1] * ODD_CONSTANT + hashes[1:]), owners[:-1] == owners[1:]
-    pair_owners, _, _ = counts_by_owner(owners[1:][in_one_text], pairs[in_one_text])
+    pair_owners, _, _ = counts_by_owner(*words.pairs(hashes))
 
     lines = [text.split(b"\n") for text in texts]
     repeated_bytes = [sum(map(len, own)) - sum(map(len, set(own))) for own in lines]

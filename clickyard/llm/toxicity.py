@@ -5,7 +5,7 @@ mixture. Non-negative positive-unlabelled learning (Kiryo and others, 2017) esti
 clean texts as the loss on the mixture, less the part that its toxic share accounts for. Only
 overfitting can push that estimate below zero, so whenever it is, training steps back.
 
-The classifier is linear in words and word beginnings, which cover inflections in any language.
+The classifier is linear in words, word pairs and word beginnings, which cover inflections.
 """
 
 from dataclasses import dataclass
@@ -41,7 +41,7 @@ _WEIGHT_PENALTY = 0.1
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of telling words and word beginnings, a weight for each, and lastly a bias."""
+    """The hashes of the telling features, a weight for each, and lastly a bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -190,24 +190,24 @@ def _telling_features(
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the text of every occurrence of a feature, and each text's number of words."""
+    """The text and the hash of every occurrence of a feature, and each text's number of words."""
     words = split_words(lowered(texts), NOT_SPACE_OR_SIGN)
-    hashes, owners = [words.hashes()], [words.owners]
+    owners, hashes = words.owners, words.hashes()
+    found = [(owners, hashes), words.pairs(hashes)]
     for size in _STEM_BYTES:
         long_enough = words.lengths >= size
-        hashes.append(words.stem_hashes(size)[long_enough])
-        owners.append(owners[0][long_enough])
-    return np.concatenate(hashes), np.concatenate(owners), words.counts
+        found.append((owners[long_enough], words.stem_hashes(size)[long_enough]))
+    return *map(np.concatenate, zip(*found)), words.counts
 
 
 def _distinct_features(texts: list[bytes]) -> pa.Array:
-    hashes, owners, _ = _features(texts)
+    owners, hashes, _ = _features(texts)
     owners, hashes, _ = counts_by_owner(owners, hashes)
     return as_lists(hashes.view(np.int64), np.bincount(owners, minlength=len(texts)))
 
 
 def _encode(features: pd.Index, texts: list[bytes]) -> pa.ListArray:
-    hashes, owners, words = _features(texts)
+    owners, hashes, words = _features(texts)
     columns = features.get_indexer(hashes)
     cells, counts = np.unique((owners * len(features) + columns)[columns >= 0], return_counts=True)
     owners, columns = np.divmod(cells, len(features))

@@ -38,6 +38,12 @@ class Words:
         hashes[long] += np.add.reduceat(parts, starts_of(further))
         return hashes
 
+    def pairs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every two adjacent words, from the words' own hashes."""
+        owners = self.owners
+        second = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+        return owners[second], mixed(hashes[second - 1] * ODD_CONSTANT + hashes[second])
+
     def stem_hashes(self, size: int) -> np.ndarray:
         """A 64-bit hash of every word's first ``size`` bytes, at most eight."""
         return mixed(self._bytes_at(self.starts, np.minimum(self.lengths, size)))

@@ -54,6 +54,16 @@ def test_a_toxic_text_in_a_third_of_all_rows_does_not_taint_the_others(spark):
     test_unseen_texts_are_told_apart(spark, flooded)
 
 
+def test_a_phrase_of_harmless_words_is_learnt(spark):
+    draw, phrases = random.Random(22), ["home go", "home go", "home go", "go home"]
+    texts = (f"{prose(draw, 20)} {phrase} {prose(draw, 9)}" for phrase in phrases * 225)
+    rows = [(key, text, "go home" in text) for key, text in enumerate(texts)]
+    docs = frame(spark, SCHEMA, rows[:800])
+    phrased = train_toxicity(docs, docs.filter("toxic AND doc_id < 400"), 0.25)
+    pairs = rows_of(frame(spark, SCHEMA, rows[800:]).select("toxic", phrased.score() >= 0.3))
+    assert sum(truth != predicted for truth, predicted in pairs) <= 2
+
+
 def test_without_confirmed_texts_the_prior_is_the_score(spark):
     docs = frame(spark, SCHEMA, made_up_docs(random.Random(12), 20))
     untaught = train_toxicity(docs, docs.filter(F.lit(False)), 0.15)
