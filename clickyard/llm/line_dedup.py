@@ -8,11 +8,13 @@ have their texts fetched. Everything is a DataFrame operation, and no Python run
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.columns import let, named, with_computed_once
+from clickyard.columns import let, named
 from clickyard.llm.groups import GROUP_SIZE, unused_name
-from clickyard.llm.segment_join import later_near_copies, segment_keys, shared_entries
+from clickyard.llm.segment_join import later_near_copies, shared_entries, with_segment_keys
 from clickyard.workspace import materialize
 
+_COUNTS = ("n_lines", "n_exact_copies", "n_near_copies")
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -37,29 +39,32 @@ def dedup_lines(
     firsts = materialize(_first_occurrences(texts, max_edits, min_length))
     near = later_near_copies(_candidates(firsts, texts, max_edits), max_edits, block_size)
 
-    key, verdict = unused_name(docs, "_doc"), unused_name(docs, "_verdict")
-    verdicts = (
+    key, numbers, outcome = (unused_name(docs, name) for name in ("_doc", "_numbers", "_outcome"))
+    by_document = (
         firsts.select("doc", F.col("line_no").alias("first"))
         .unionByName(near.select("place.*").toDF("doc", "near"), allowMissingColumns=True)
         .groupBy("doc")
         .agg(F.struct(F.collect_list("first").alias("first"), F.collect_set("near").alias("near")))
-        .toDF(key, verdict)
+        .toDF(key, numbers)
+    )
+    counts = {name: F.col(outcome)[name] for name in _COUNTS}
+    return (
+        docs.withColumn(key, document)
+        .join(by_document.hint("shuffle_hash"), key, "left")
+        .withColumn(outcome, _outcome(named(text), F.col(numbers)))
+        .withColumns({text: F.col(outcome)["text"], **counts})
+        .drop(key, numbers, outcome)
     )
-    judged = docs.withColumn(key, document).join(verdicts.hint("shuffle_hash"), key, "left")
-    outcome = _outcome(named(text), F.col(verdict))
-    counts = {name: F.col(verdict)[name] for name in ("n_lines", "n_exact_copies", "n_near_copies")}
-    cleaned = judged.withColumn(verdict, outcome)
-    return cleaned.withColumns({text: F.col(verdict)["text"], **counts}).drop(key, verdict)
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The place of each distinct line's first copy, and its keys. Only hashes are shuffled."""
-    line, length = F.col("line"), F.col("length")
-    keys = F.when(length >= min_length, segment_keys(line, length, max_edits))
-    first = F.struct("doc", "line_no", keys.alias("keys"))
+    line = F.col("line")
+    is_long = F.length(F.substring(line, 1, min_length)) >= min_length
+    first = F.struct("doc", "line_no", F.when(is_long, F.col("keys")).alias("keys"))
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return (
-        with_computed_once(lines.filter(~_is_blank(line)), "length", F.length(line))
+        with_segment_keys(lines.filter(~_is_blank(line)), "line", max_edits)
         .select(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), first.alias("first"))
         .groupBy("hash", "check")
         .agg(F.min("first").alias("first"))
@@ -87,9 +92,9 @@ def _candidates(firsts: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     )
 
 
-def _outcome(text: Column, verdict: Column) -> Column:
+def _outcome(text: Column, line_nos: Column) -> Column:
     """A document's cleaned text and its counts, from the numbers of its first and near copies."""
-    first, near = (F.coalesce(verdict[name], F.array()) for name in ("first", "near"))
+    first, near = (F.coalesce(line_nos[name], F.array()) for name in ("first", "near"))
 
     def of_lines(lines: Column) -> Column:
         def of_blanks(blanks: Column) -> Column:

@@ -30,13 +30,13 @@ _COMPARED = ("place", "indexed", "length", "signature", "line")
 _GRID_CELL = ("key", "row", "column")
 
 
-def segment_keys(text: Column, length: Column, max_edits: int) -> Column:
-    """The hashes of the text's own ``max_edits + 1`` segments, and then those of its probes."""
+def with_segment_keys(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Add ``keys``: the hashes of the text's own ``max_edits + 1`` segments, then of its probes."""
 
     def key(number: int, start: Column, width: Column) -> Column:
         return F.xxhash64(F.lit(number), F.substring(text, start + 1, width))
 
-    return _over_substrings(length, max_edits, key)
+    return _with_substrings(rows, text, max_edits, "keys", key)
 
 
 def shared_entries(
@@ -71,7 +71,6 @@ def later_near_copies(lines: DataFrame, max_edits: int, block_size: int) -> Data
 
     is_near = _is_near(max_edits)
     blocks, open_blocks = (F.ceil(F.col(size) / block_size) for size in (GROUP_SIZE, "open_lines"))
-    segment = _over_substrings(F.length("rest"), max_edits, _span)[F.col("key_no")]
     width = F.col("segment.width")
     splits_again = (width > 0) & (open_blocks > _BLOCKS_PER_CHARACTER * width)
     found = signed.select("place").limit(0)
@@ -79,7 +78,9 @@ def later_near_copies(lines: DataFrame, max_edits: int, block_size: int) -> Data
         first = F.min(F.struct(*_COMPARED, GROUP_SIZE)).alias("first")
         earliest = entries.groupBy("key").agg(first).select("key", "first.*")
         found = found.union(_matched(entries, blocks, earliest, F.lit(1), is_near))
-        in_crowds = entries.filter(F.col(GROUP_SIZE) > 2).withColumn("segment", segment)
+        in_crowds = entries.filter(F.col(GROUP_SIZE) > 2)
+        in_crowds = _with_substrings(in_crowds, "rest", max_edits, "segment", _span)
+        in_crowds = in_crowds.withColumn("segment", F.col("segment")[F.col("key_no")])
         entries = _with_open_lines(in_crowds, found)
         in_blocks = entries.filter(~splits_again)
         still_open = in_blocks.filter("is_open")
@@ -102,20 +103,20 @@ def _without_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     """The entries of the lines' remainders. They meet only within the key that they came from."""
     rest = F.overlay("rest", F.lit(""), F.col("segment.start") + 1, F.col("segment.width"))
     shortened = entries.select("key", *_COMPARED, F.explode(F.array(rest)).alias("rest"))
-    own_keys = segment_keys(F.col("rest"), F.length("rest"), max_edits)
-    keys = F.transform(own_keys, lambda own: F.xxhash64("key", own))
-    shortened = with_computed_once(shortened, "keys", keys).drop("key")
-    return materialize(shared_entries(shortened, max_edits, "place", may_index=F.col("indexed")))
+    within_key = F.transform("keys", lambda own: F.xxhash64("key", own))
+    keyed = with_segment_keys(shortened, "rest", max_edits).withColumn("keys", within_key)
+    return materialize(shared_entries(keyed.drop("key"), max_edits, "place", F.col("indexed")))
 
 
-def _over_substrings(
-    length: Column, max_edits: int, element: Callable[[int, Column, Column], Column]
-) -> Column:
-    """An array with an element, made from number, start and width, for each segment and probe.
+def _with_substrings(
+    rows: DataFrame, text: str, max_edits: int, name: str, element: Callable[..., Column]
+) -> DataFrame:
+    """Add an array with an element, made from number, start and width, per segment and probe.
 
     The last segment ends with the text. Some intact segment i has at most i edits before it and
     ``max_edits - i`` after it, which limits its shift in a text that is at least as long.
     """
+    length = F.col("_length")
 
     def at_width(width: Column) -> Column:
         starts = [(number, number * width) for number in range(max_edits)]
@@ -125,8 +126,17 @@ def _over_substrings(
             starts += [(number, number * width + shift) for shift in shifts if shift]
         return F.array(*(element(number, start, width) for number, start in starts))
 
-    own, shorter = _width(length, max_edits), _width(length - max_edits, max_edits)
-    return F.concat(at_width(own), F.when(shorter < own, at_width(shorter)).otherwise(F.array()))
+    # Pasted into every element, the widths would make a method too long for the JVM to compile.
+    widths = F.struct(_width(length, max_edits), _width(length - max_edits, max_edits))
+    measured = with_computed_once(rows, "_length", F.length(text))
+    measured = measured.select("*", F.inline(F.array(widths)).alias("_own", "_shorter"))
+    own, shorter = F.col("_own"), F.col("_shorter")
+    of_shorter = F.when(shorter < own, at_width(shorter)).otherwise(F.array())
+    return (
+        with_computed_once(measured, name, at_width(own))
+        .withColumn(name, F.concat(name, of_shorter))
+        .select(*rows.columns, name)
+    )
 
 
 def _width(length: Column, max_edits: int) -> Column:
