@@ -124,8 +124,8 @@ def _carries(local: DataFrame, values: Mapping[str, Running], by: Sequence[str])
             own |= {name: value.merge(carried[name], own[name]) for name, value in values.items()}
         carried = own
         carries.append({RANGE: following[RANGE], _CARRY: carried})
-    table = pa.Table.from_pylist(carries, as_numbers).cast(summary.schema)
-    return local.sparkSession.createDataFrame(table, last_rows.schema)
+    batch = pa.RecordBatch.from_pylist(carries, as_numbers).cast(summary.schema)
+    return local.sparkSession.createDataFrame(pa.Table.from_batches([batch]), last_rows.schema)
 
 
 def _without_times(kind: pa.DataType) -> pa.DataType:

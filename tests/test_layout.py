@@ -61,6 +61,12 @@ def test_only_the_folders_that_the_caller_names_are_split(spark, tmp_path, key_t
     assert spark.read.parquet(str(tmp_path)).distinct().count() == 20_000
 
 
+def test_an_aligned_write_of_no_rows_is_complete_and_empty(spark, tmp_path):
+    rows = spark.range(9).filter("id < 0").withColumn("key", F.col("id").cast("string"))
+    write_aligned(rows, str(tmp_path), ["key"])
+    assert (tmp_path / "_SUCCESS").exists() and not parquet_files(tmp_path)
+
+
 def test_a_quarantine_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(0, 9000, 1, 16).withColumn("key", F.col("id") % 2)
     write_routed(route(rows, F.col("id") % 3 > 0, ["id", "key"], ["id"]), str(tmp_path), "key")
