@@ -35,8 +35,8 @@ def over_texts(text: str, compute: Callable[[list[bytes]], pa.Array], result_typ
     """A column with one value per text, computed piece by piece on the executors."""
 
     @F.arrow_udf(result_type)
-    def by_piece(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in pieces(texts)])
+    def by_piece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(piece) for texts in batches for piece in pieces(texts))
 
     # The result is deterministic. The mark keeps Catalyst from pasting the call into filters.
     return by_piece.asNondeterministic()(as_bytes(text))

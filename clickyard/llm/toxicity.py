@@ -176,9 +176,10 @@ def _telling_features(
     encoded = over_texts("text", partial(_encode, candidates), _INPUT_TYPE).alias("inputs")
 
     def presence(sample: _Sample) -> np.ndarray:
-        per_text = F.least(F.col("value") ** 2, F.lit(_MOST_PRESENCE)).cast("decimal(9,3)")
+        # Whole thousandths add up to the same in any order.
+        per_text = F.floor(1000 * F.least(F.col("value") * F.col("value"), F.lit(_MOST_PRESENCE)))
         found = sample.texts.select(encoded).select(F.inline("inputs"))
-        sums = found.groupBy("feature").agg(F.sum(per_text).cast("double")).toArrow()
+        sums = found.groupBy("feature").agg(F.sum(per_text) / 1000).toArrow()
         return np.bincount(*(column.to_numpy() for column in sums.columns), len(candidates))
 
     seen = presence(positives)
