@@ -26,7 +26,7 @@ from clickyard.workspace import materialize, scratch_space
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _CANDIDATES_PER_FEATURE = 100
-# Repeats within one text speak for a feature too, up to this many.
+# Repeats within a text count up to this many, or a harmless word would turn toxic by repetition.
 _MOST_PRESENCE = 3
 # How unlikely, in nats, a feature's presence in toxic texts must be if it had no bearing on them.
 _LEAST_SURPRISE = 3.0
@@ -177,7 +177,7 @@ def _telling_features(
 
     def presence(sample: _Sample) -> np.ndarray:
         # Whole thousandths add up to the same in any order.
-        per_text = F.floor(1000 * F.least(F.col("value") * F.col("value"), F.lit(_MOST_PRESENCE)))
+        per_text = F.floor(1000 * F.col("value") * F.col("value"))
         found = sample.texts.select(encoded).select(F.inline("inputs"))
         sums = found.groupBy("feature").agg(F.sum(per_text) / 1000).toArrow()
         return np.bincount(*(column.to_numpy() for column in sums.columns), len(candidates))
@@ -212,7 +212,8 @@ def _encode(features: pd.Index, texts: list[bytes]) -> pa.ListArray:
     columns = features.get_indexer(hashes)
     cells, counts = np.unique((owners * len(features) + columns)[columns >= 0], return_counts=True)
     owners, columns = np.divmod(cells, len(features))
-    values = np.sqrt(counts) / (1 + words[owners] / _ORDINARY_WORDS) ** 0.25
+    presence = counts / np.sqrt(1 + words[owners] / _ORDINARY_WORDS)
+    values = np.sqrt(np.minimum(presence, _MOST_PRESENCE))
     inputs = as_structs(feature=columns.astype(np.int32), value=values.astype(np.float32))
     return as_lists(inputs, np.bincount(owners, minlength=len(texts)))
 
