@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickyard import folders
 from clickyard.columns import as_struct
-from clickyard.sources.tables import TABLES, Table
+from clickyard.sources.tables import Table
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -39,11 +39,11 @@ def store(data_dir: Path, table: Table, rows: Iterable[Sequence]) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over those of the shop's tables that lie in the folder."""
+    """Run DuckDB SQL over those tables of the folder that it names."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            if Path(table.path(data_dir)).exists():
-                connection.from_arrow(pq.read_table(table.path(data_dir))).create(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
