@@ -7,8 +7,9 @@ beyond the limit opens a bin and moves the limit to its own start plus the capac
 A list that fits one bin needs no order at all, only its totals. Any other short list is walked by
 one task. A long one is cut into pieces. A piece does not know the state it will be entered in, but
 only the items within one capacity of its start can be the first to open a bin. For each of those it
-works out a shortcut, a single step with the effect of the whole piece. The shortcuts form a shorter
-list of the same kind. Walking that list tells each piece its entry state, and all go at once.
+works out a shortcut, a single step with the effect of the whole piece. Joins chain the shortcuts up,
+doubling their reach each time, until every piece knows its entry state; then all go at once. No
+group is ever larger than a piece, however small the items are.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from clickyard.operators.lookup import join_lookup
 from clickyard.operators.running import (
     Running,
     place_in_group,
+    running_max,
     running_sum,
     with_running,
     with_running_in_small_groups,
@@ -34,7 +36,6 @@ from clickyard.workspace import materialize
 
 PIECE_ITEMS = 200_000
 
-_PIECES_PER_LEVEL = 16
 _STEP = ["_end", "_next_limit", "_opens"]
 _STATE = ["_limit", "bin_no"]
 
@@ -108,16 +109,13 @@ def _first_state(capacity: int) -> dict[str, Column]:
 def _walk(steps: DataFrame, key: str, capacity: int, span: int) -> DataFrame:
     """Add the state after each step, working in pieces of ``span`` consecutive places."""
     steps = steps.withColumn("_piece", quotient(F.col("_place") - 1, span))
-    entry = _first_state(capacity)
-    continuations = steps.filter((F.col("_place") > span) & ((F.col("_place") - 1) % span == 0))
-    entered = steps
-    if not continuations.isEmpty():
-        continued = continuations.select(key, (F.col("_piece") - 1).alias("_piece"))
-        leading = steps.join(continued, [key, "_piece"], "left_semi")
-        entered = steps.join(_entry_states(leading, key, capacity, span), [key, "_place"], "left")
-        entry = {name: F.coalesce(first, name) for name, first in entry.items()}
-
-    entered = entered.withColumns(entry)
+    shape = steps.select(key, "_piece", "_place", *_STEP)
+    shortcuts = shape.groupBy(key, "_piece").applyInPandas(
+        lambda piece: _shortcuts(piece, capacity), shape.schema
+    )
+    first_place = (F.col("_piece") * span + 1).alias("_place")
+    entries = _entry_states(materialize(shortcuts), key, capacity).select(key, first_place, *_STATE)
+    entered = steps.join(materialize(entries), [key, "_place"], "left")
     return (
         entered.repartition(task_count(steps.sparkSession), key, "_piece")
         .sortWithinPartitions(key, "_place")
@@ -125,19 +123,47 @@ def _walk(steps: DataFrame, key: str, capacity: int, span: int) -> DataFrame:
     )
 
 
-def _entry_states(leading: DataFrame, key: str, capacity: int, span: int) -> DataFrame:
-    """The state that each of these pieces leaves behind, at the first place of the next piece."""
-    leading = leading.select(key, "_piece", "_place", *_STEP)
-    shortcuts = leading.groupBy(key, "_piece").applyInPandas(
-        lambda piece: _shortcuts(piece, capacity), leading.schema
-    )
-    walked = _walk(materialize(shortcuts), key, capacity, span * _PIECES_PER_LEVEL)
-    next_piece_start = (quotient(F.col("_place") - 1, span) + 1) * span + 1
-    return materialize(
-        walked.groupBy(key, next_piece_start.alias("_place")).agg(
-            *(F.max(name).alias(name) for name in _STATE)
+def _entry_states(shortcuts: DataFrame, key: str, capacity: int) -> DataFrame:
+    """The state in which each piece is entered. One that opens no bin hands on what it got."""
+    pieces = shortcuts.groupBy(key, "_piece").agg(F.min("_place").alias("_place"))
+    known = pieces.filter(F.col("_place") == 1).withColumns(_first_state(capacity)).drop("_place")
+    hops = _hops(shortcuts, key, known)
+    while True:
+        onward = materialize(
+            hops.join(known.drop("_piece"), [key, "_limit"]).select(
+                key,
+                (F.col("_piece") + 1).alias("_piece"),
+                F.col("_next_limit").alias("_limit"),
+                (F.col("bin_no") + F.col("_opens")).alias("bin_no"),
+            )
         )
-    )
+        if onward.isEmpty():
+            break
+        known, hops = known.unionByName(onward), _doubled(hops, key)
+    latest = {name: running_max(name) for name in _STATE}
+    entered = pieces.join(known, [key, "_piece"], "left")
+    return with_running_in_small_groups(entered, ["_piece"], latest, [key])
+
+
+def _hops(shortcuts: DataFrame, key: str, first_states: DataFrame) -> DataFrame:
+    """For each ``_limit`` that can be handed to a piece, the first shortcut that ends beyond it."""
+    limits = first_states.select(key, "_limit").union(shortcuts.select(key, "_next_limit"))
+    asking = limits.distinct().withColumn("_back", -F.col("_limit"))
+    offered = shortcuts.select(key, -F.col("_end"), -F.col("_place")).toDF(key, "_back", "_ahead")
+    # Read backwards, a limit follows just the shortcuts that end beyond it, as nulls sort first.
+    merged = asking.unionByName(offered, allowMissingColumns=True)
+    found = with_running(merged, ["_back", "_ahead"], {"_first": running_max("_ahead")}, [key])
+    taken = found.select(key, "_limit", (-F.col("_first")).alias("_place")).dropna()
+    hops = join_lookup(taken, shortcuts, [key, "_place"], stored=True)
+    return materialize(hops.drop("_place", "_end"))
+
+
+def _doubled(hops: DataFrame, key: str) -> DataFrame:
+    """Each hop together with the one after it. Those that end their list drop out."""
+    first = hops.drop("_piece").withColumnsRenamed({"_next_limit": "_via", "_opens": "_before"})
+    both = join_lookup(first, hops.withColumnRenamed("_limit", "_via"), [key, "_via"], stored=True)
+    summed = both.withColumn("_opens", F.col("_before") + F.col("_opens"))
+    return materialize(summed.filter(F.col("_opens").isNotNull()).select(hops.columns))
 
 
 def _shortcuts(piece: pd.DataFrame, capacity: int) -> pd.DataFrame:

@@ -39,6 +39,21 @@ def test_pieces_of_any_size_give_the_sequential_answer(spark, piece_items):
     assert_same_rows(packed, [(*item, *its_bin) for item, its_bin in zip(items, bins)])
 
 
+def test_tiny_items_make_no_group_larger_than_a_piece(spark, monkeypatch):
+    shortcuts = packing._shortcuts
+
+    def of_small_piece(piece, capacity):
+        if len(piece) > 10:
+            raise MemoryError(f"a group of {len(piece)} items")
+        return shortcuts(piece, capacity)
+
+    monkeypatch.setattr(packing, "_shortcuts", of_small_piece)
+    items = [("tiny", n, 1) for n in range(700)]
+    rows = frame(spark, "key string, n int, size bigint", items)
+    packed = pack_in_order(rows, "key", "n", "size", CAPACITY, piece_items=10)
+    assert_same_rows(packed, [(*item, item[1] // 100 + 1, 100, 100) for item in items])
+
+
 def test_lists_that_fit_one_bin_never_reach_python(spark, monkeypatch):
     def refuse_rows(batches):
         for batch in batches:
