@@ -13,6 +13,7 @@ from clickyard.llm.arrays import (
     ODD_CONSTANT,
     as_lists,
     as_structs,
+    counts_by_owner,
     mixed,
     owners_of,
     ranges,
@@ -20,6 +21,7 @@ from clickyard.llm.arrays import (
 )
 from clickyard.llm.groups import unused_name
 from clickyard.llm.linking import ROUNDING_MARGIN, SKETCH_TYPE, Similarity, link_similar
+from clickyard.llm.prefix_filter import rare_buckets
 from clickyard.llm.texts import lowered, over_texts
 from clickyard.llm.words import split_words
 
@@ -82,6 +84,7 @@ def jaccard_join(
         sketch=F.when(F.col("value").isNotNull(), sketch),
         linked=partial(_similar, ngram_words, threshold),
         halfway=partial(_similar, ngram_words, (1 + threshold) / 2 + ROUNDING_MARGIN),
+        refine=partial(_by_rare_ngrams, ngram_words, threshold, block_size),
     )
     linked = link_similar(values, similarity, block_size)
     return linked.select(F.col("id").alias(id_column), F.col("root").alias("class_id"), "n_links")
@@ -133,6 +136,18 @@ def _sketch(ngram_words: int, banding: Banding, texts: list[bytes]) -> pa.Array:
     )
 
 
+def _by_rare_ngrams(
+    ngram_words: int, threshold: float, block_size: int, crowd: DataFrame
+) -> DataFrame:
+    def distinct_ngrams(texts: list[bytes]) -> pa.Array:
+        ngrams, counts = _ngrams(ngram_words, texts)
+        owners, ngrams, _ = counts_by_owner(owners_of(counts), ngrams)
+        return as_lists(ngrams.view(np.int64), np.bincount(owners))
+
+    elements = over_texts("value", distinct_ngrams, "array<bigint>").alias("elements")
+    return rare_buckets(crowd.select("id", elements), threshold, block_size)
+
+
 def _similar(
     ngram_words: int, threshold: float, texts: pa.Array, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

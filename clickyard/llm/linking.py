@@ -5,7 +5,8 @@ pairs is ever made, and no bucket is capped:
 
 1. Equal values are folded into one *original*, which stands for all its copies.
 2. Originals that share a bucket with another are *candidates*. Each joins the *cell* of the
-   smallest id in its largest buckets, so similar values mostly lie in the same cell.
+   smallest id in its largest buckets, so similar values mostly lie in the same cell. Where the
+   caller knows an exact way, values first trade their *crowded* buckets for finer ones.
 3. A cell too heavy for one task is cut into *blocks*. But first its *core* is set apart: the values
    within half the linking distance of a central one. By the triangle inequality all of them are
    linked, so they need not meet at all.
@@ -47,11 +48,15 @@ class Similarity:
     ``sketch`` gives a value its buckets and its weight, which is 1 for a value of ordinary size. A
     value without buckets links with nothing, not even its copies. ``linked`` tells which values lie
     within the linking distance, in some metric, and ``halfway`` which lie within half of it.
+
+    ``refine`` takes the ``id`` and ``value`` of everything in crowded buckets, and returns ``id``,
+    ``finer`` and ``stays``. Two values that are linked must both stay, or share a finer bucket.
     """
 
     sketch: Column
     linked: Comparison
     halfway: Comparison
+    refine: Callable[[DataFrame], DataFrame] | None = None
 
 
 def link_similar(values: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -80,8 +85,9 @@ def link_similar(values: DataFrame, similarity: Similarity, block_size: int) ->
             F.first("buckets").alias("buckets"),
         )
     )
-    candidates = _candidates(originals, values)
-    placed, in_cores = _in_cells(candidates, similarity.halfway, block_size)
+    candidates = _with_values(_candidates(originals, block_size), values)
+    refined = _out_of_crowds(candidates, similarity, block_size)
+    placed, in_cores = _in_cells(refined, similarity.halfway, block_size)
     routed = _routes(placed).join(candidates.select("id", "value"), "id")
     in_tiles = _verify(routed, similarity.linked)
     classes = _classes(originals, materialize(in_tiles.union(in_cores)))
@@ -90,8 +96,11 @@ def link_similar(values: DataFrame, similarity: Similarity, block_size: int) ->
     )
 
 
-def _candidates(originals: DataFrame, values: DataFrame) -> DataFrame:
-    """The originals that have ``shared`` buckets, with their values and their cell's ``anchor``."""
+def _candidates(originals: DataFrame, block_size: int) -> DataFrame:
+    """The originals that have ``shared`` buckets, with their cell's ``anchor``.
+
+    Those buckets that hold more originals than a block are listed again as ``crowded``.
+    """
     entries = originals.select("id", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
@@ -99,7 +108,8 @@ def _candidates(originals: DataFrame, values: DataFrame) -> DataFrame:
         .filter(F.col(GROUP_SIZE) > 1)
     )
     large = F.filter("met", lambda bucket: 2 * bucket[GROUP_SIZE] >= F.col("largest"))
-    found = (
+    crowded = F.filter("met", lambda bucket: bucket[GROUP_SIZE] > block_size)
+    return (
         join_groups(entries, shared, "bucket", "id")
         .groupBy("id")
         .agg(
@@ -108,12 +118,31 @@ def _candidates(originals: DataFrame, values: DataFrame) -> DataFrame:
             F.sum(GROUP_SIZE).alias("centrality"),
         )
         .withColumns({"shared": F.col("met.bucket"), "anchor": F.array_min(large["anchor"])})
+        .withColumn("crowded", crowded["bucket"])
         .join(originals, "id")
         .drop("met", "largest", "buckets")
     )
+
+
+def _with_values(candidates: DataFrame, values: DataFrame) -> DataFrame:
     # The candidates grow with the corpus, so they are never broadcast. The values need no sorting.
     keys = ["id", "fingerprint"]
-    return materialize(values.join(found.hint("shuffle_hash"), keys).dropDuplicates(keys))
+    return materialize(values.join(candidates.hint("shuffle_hash"), keys).dropDuplicates(keys))
+
+
+def _out_of_crowds(candidates: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The candidates that are left, in new cells, once all that can have left crowded buckets."""
+    crowd = candidates.filter(F.size("crowded") > 0).select("id", "value")
+    if similarity.refine is None or crowd.isEmpty():
+        return candidates
+    refined = materialize(similarity.refine(crowd))
+    if refined.filter(~F.col("stays")).isEmpty():
+        return candidates
+    kept = F.when(F.col("stays"), F.col("shared")).otherwise(F.array_except("shared", "crowded"))
+    buckets = F.concat(kept, F.coalesce("finer", F.array())).alias("buckets")
+    moved = candidates.join(refined, "id", "left").select("id", "copies", "weight", buckets)
+    left = materialize(_candidates(materialize(moved), block_size))
+    return candidates.select("id", "value").join(left.hint("shuffle_hash"), "id")
 
 
 def _in_cells(

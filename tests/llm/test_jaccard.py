@@ -62,7 +62,9 @@ def test_other_parameters_and_text_ids_while_shuffles_get_lost(spark, texts):
     assert hit
 
 
-def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs of texts that are compared."""
     compared, similar = spark.sparkContext.accumulator(0), jaccard._similar
 
     def counting(*arguments):
@@ -70,6 +72,19 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
         return similar(*arguments)
 
     monkeypatch.setattr(jaccard, "_similar", counting)
+    return compared
+
+
+def test_texts_that_share_boilerplate_meet_only_their_own_near_copies(spark, compared):
+    draw = random.Random(21)
+    licence = prose(draw, 100)
+    pages = [f"{licence} {prose(draw, 30)}" for _ in range(1500)]
+    docs = frame(spark, SCHEMA, [(n, pages[n // 2] + " again" * (n % 2)) for n in range(3000)])
+    assert_same_rows(jaccard_join(docs, block_size=50), [(n, n - n % 2, 1) for n in range(3000)])
+    assert compared.value < 10 * 3000
+
+
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, compared):
     page = prose(random.Random(20), 100)
     docs = frame(spark, SCHEMA, [(n, f"{page} visitor {n % 2500}") for n in range(3000)])
     assert_same_rows(jaccard_join(docs, block_size=100), [(n, 0, 2999) for n in range(3000)])
