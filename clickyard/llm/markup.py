@@ -8,6 +8,7 @@ itself calls page furniture leaves no trace, so an advert does not cut an articl
 import html
 import re
 from collections import Counter
+from itertools import product
 from typing import NamedTuple
 
 # Every branch matches wherever it begins, so broken markup cannot make the pattern backtrack.
@@ -26,9 +27,10 @@ _ATTRIBUTES = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
 _CONTAINERS = set("article aside body dialog div footer form header main menu nav section".split())
-_BLOCKS = _CONTAINERS | set(
+_SUBHEADINGS = set("h2 h3 h4 h5 h6".split())
+_BLOCKS = (_CONTAINERS | _SUBHEADINGS).union(
     """address blockquote br caption center dd details dl dt fieldset figcaption figure
-    h1 h2 h3 h4 h5 h6 hr li ol p pre summary table td th tr ul""".split()
+    h1 hr li ol p pre summary table td th tr ul""".split()
 )
 # Words in a class, id or role that mark furniture, and first words that make such a name a mere
 # remark about the element, as in "has-sidebar".
@@ -39,8 +41,23 @@ _FURNITURE_WORDS = set(
     replies share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 _REMARKS = ("has-", "is-", "no-", "with-", "without-", "category-", "tag-")
+# Words for a place or a shape, which names join to those without a separator, as in "topnav".
+_PLACES = ("", "bottom", "left", "main", "page", "right", "side", "site", "sub", "top")
+_SHAPES = ("", "area", "bar", "block", "box", "links", "list", "section", "slot", "wrap", "wrapper")
+_FURNITURE_NAMES = set(map("".join, product(_PLACES, _FURNITURE_WORDS, _SHAPES)))
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_COMMENTS_HEADING = re.compile(
+    r"""\d+\ (?:comments?|repl(?:y|ies)|responses?)(?:\ (?:on|to)\ [“"].*)?
+      | (?:comments|replies|responses)\ ?\(\d+\)
+      | (?:readers?['’]?|user)\ comments
+      | leave\ a\ (?:comment|reply)""",
+    re.VERBOSE,
+)
 
 _MOST_LINK_SHARE = 2 / 3
+# Less text than this may be a mere greeting, or a headline with its byline.
+_LEAST_BODY = 200
 _IN_MAIN, _IN_ARTICLE = 1, 2
 
 
@@ -53,18 +70,35 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``furniture`` is the tag that made it so, if any. ``place`` is that of its opening token."""
+
     tag: str = ""
     rank: int = 0
     furniture: str = ""
     in_link: bool = False
+    place: int = -1
 
 
 _BLANK = Line("", 0, 0)
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's lines in order, with character references decoded and white space collapsed."""
-    lines, parts, linked = [], [], 0
+    """The page's lines in order, with character references decoded and white space collapsed.
+
+    Names can mislead, as "content-sidebar-wrap" does. If they leave a page without a body, it is
+    read again, without regard to the names around the first article that has a headline.
+    """
+    tokens = [*_TOKENS.findall(page), ("", "", "br", "", "")]
+    lines, wrappers = _read(tokens, set())
+    if wrappers and sum(line.length for line in lines) < _LEAST_BODY:
+        if not any(line.rank == _IN_ARTICLE for line in lines):
+            lines, _ = _read(tokens, wrappers)
+    return lines
+
+
+def _read(tokens: list[tuple], nameless: set[int]) -> tuple[list[Line], set[int]]:
+    """The lines, and the places of the elements around the first headline lost as furniture."""
+    lines, parts, linked, prose, wrappers = [], [], 0, 0, set()
     stack, open_tags = [_Element()], Counter()
 
     def close(tag: str) -> None:
@@ -72,7 +106,7 @@ def page_lines(page: str) -> list[Line]:
         while open_tags[tag] > still_open >= 0:
             open_tags[stack.pop().tag] -= 1
 
-    for _, end, tag, attributes, text in [*_TOKENS.findall(page), ("", "", "br", "", "")]:
+    for place, (_, end, tag, attributes, text) in enumerate(tokens):
         inside, tag = stack[-1], tag.lower()
         if text and not inside.furniture:
             parts.append(html.unescape(text))
@@ -81,16 +115,33 @@ def page_lines(page: str) -> list[Line]:
             if line := " ".join("".join(parts).split()):
                 is_prose = linked <= _MOST_LINK_SHARE * len(line) or tag == "h1"
                 lines.append(Line(line, len(line) * is_prose, inside.rank))
+                prose += lines[-1].length
             parts, linked = [], 0
         if end:
             close(tag)
+            if tag in _SUBHEADINGS and line and prose >= _LEAST_BODY and _opens_comments(lines):
+                lines.pop()
+                stack[-1] = stack[-1]._replace(furniture=tag)
         elif tag and tag not in _VOID and not attributes.endswith(('"/', "'/", " /")):
             if tag in _BLOCKS:
                 close(tag if tag == inside.tag and tag in ("li", "dd", "dt", "td") else "p")
-            stack.append(_opened(stack[-1], tag, attributes))
+            stack.append(_opened(stack[-1], tag, attributes, place, place not in nameless))
             open_tags[tag] += 1
+            if tag == "h1" and inside.furniture and inside.rank == _IN_ARTICLE and not wrappers:
+                wrappers = {element.place for element in stack}
         lines += [_BLANK] * _gap(tag, inside, stack[-1])
-    return lines
+    return lines, wrappers
+
+
+def _opens_comments(lines: list[Line]) -> bool:
+    """Whether the last line, a heading, announces what readers wrote.
+
+    A bare "Comments" may be the article's subject, unless it opens a container outside of it.
+    """
+    heading = lines[-1].text.lower().rstrip(":")
+    if heading == "comments":
+        return lines[-2:-1] == [_BLANK] and lines[-1].rank < _IN_ARTICLE
+    return bool(_COMMENTS_HEADING.fullmatch(heading))
 
 
 def _gap(tag: str, before: _Element, after: _Element) -> int:
@@ -101,27 +152,35 @@ def _gap(tag: str, before: _Element, after: _Element) -> int:
     return int(tag in _CONTAINERS and before.rank < _IN_ARTICLE and is_visible)
 
 
-def _opened(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _opened(parent: _Element, tag: str, attribute_text: str, place: int, by_name: bool) -> _Element:
     if not attribute_text and tag not in _CONTAINERS and tag not in _FURNITURE:
         return _Element(tag, *parent[1:])
-    attributes = {k: v.strip("\"'") for k, v in _ATTRIBUTES.findall(attribute_text.lower())}
-    rank = _IN_ARTICLE if tag == "article" else _IN_MAIN * ("main" in (tag, attributes.get("role")))
+    attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTES.findall(attribute_text)}
+    is_main = "main" in (tag, attributes.get("role", "").lower())
+    rank = _IN_ARTICLE if tag == "article" else _IN_MAIN * is_main
     # Some sites wrap the whole page in a form, and main content is never part of the furniture.
     released = rank == _IN_MAIN or (rank == _IN_ARTICLE and parent.furniture == "form")
     furniture = "" if released else parent.furniture
     if not furniture and rank != _IN_MAIN and tag not in ("html", "body"):
-        furniture = tag if _is_furniture(parent, tag, attributes) else ""
+        furniture = tag if _is_furniture(parent, tag, attributes, by_name) else ""
     in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    return _Element(tag, max(rank, parent.rank), furniture, in_link)
+    return _Element(tag, max(rank, parent.rank), furniture, in_link, place)
 
 
-def _is_furniture(parent: _Element, tag: str, attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+def _is_furniture(parent: _Element, tag: str, attributes: dict[str, str], by_name: bool) -> bool:
+    style = attributes.get("style", "").lower().replace(" ", "")
+    if "hidden" in attributes or "display:none" in style:
         return True
+    words = _name_words(attributes) if by_name else set()
+    signs = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
+    # An article's own header holds its headline; an article inside it is a reader's comment.
+    in_article = parent.rank == _IN_ARTICLE
+    if in_article or words & _ARTICLE_WORDS:
+        signs -= {"header"}
+    return bool(signs) or (in_article and tag == "article")
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_REMARKS)))
-    signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE.intersection([tag])
-    if parent.rank == _IN_ARTICLE:
-        # An article's own header holds its headline; an article inside it is a reader's comment.
-        return bool(signs - {"header"}) or tag == "article"
-    return bool(signs)
+    dashed = ("-".join(_NAME_WORDS.findall(name)).lower() for name in names)
+    return {word for name in dashed if not name.startswith(_REMARKS) for word in name.split("-")}

@@ -29,6 +29,34 @@ PAGES = {
     "advert before the end": (f"<div><p>{ONE}<div id=ad_2>Buy</div><p>End.</div>", f"{ONE} End."),
     "unmarked notice": (f"<div>{COMMENT}</div><article><p>{ONE}</article><p>Small print", ONE),
     "wrapped in a form": (f"<body class=has-sidebar><form><article>{ONE}</article></form>", ONE),
+    "names run together": (
+        f"""<div class=cookieBanner>{COMMENT}</div><div><p>{ONE}<ins class=adSlot>Buy</ins></div>
+        <ol class=commentlist><li>{COMMENT}</ol><div id=rightsidebar>{COMMENT}</div>""",
+        ONE,
+    ),
+    "harmless names": (f"<div class='commentary address shared'>{ONE}</div>", ONE),
+    "wrapper named after its sidebar": (
+        f"""<p>Welcome<div class=content-sidebar-wrap><article class='post comments-open'>
+        <header><h1>Title</h1></header><p>{ONE}<p class=share>Share</article>
+        <div class=sidebar>{COMMENT}</div></div>""",
+        f"Title {ONE}",
+    ),
+    "teaser with a headline": (
+        f"<div class=sidebar><article><h1>Other</h1>{COMMENT}</article></div><div>{ONE}</div>",
+        ONE,
+    ),
+    "headline in a named header": (
+        f"<div class=site-header>Site</div><div class=entry-header><h1>Title</h1></div><p>{ONE}",
+        f"Title {ONE}",
+    ),
+    "comments under a heading": (
+        f"<div><p>{ONE}</div><div><h3>2 Responses to “Title”</h3><p>{COMMENT}<p>{COMMENT}</div>",
+        ONE,
+    ),
+    "comments in a section": (f"<p>{ONE}<section><h2>Comments</h2><div>{COMMENT}</div>", ONE),
+    "comments end the article": (f"<article><p>{ONE}<h2>Comments (1)</h2><p>{COMMENT}", ONE),
+    "an article on comments": (f"<p>{ONE}<h2>Comments</h2><p>{TWO}", f"{ONE} Comments {TWO}"),
+    "count under the headline": (f"<h1>A</h1><h4>3 comments</h4><p>{ONE}", f"A 3 comments {ONE}"),
     "links in prose": (
         f'<p>See <a href="a>b">this</a>, <B>bo</B>ld.<p><a href=x>Source</a><p>{ONE}',
         f"See this, bold. Source {ONE}",
