@@ -7,133 +7,111 @@ if some continuation diverges from what the context's own suffix predicts. A sta
 continuations their discounted frequencies, and shares the rest as its suffix would. Every token is
 scored in the state of the longest suffix of its history.
 
-The frequency test bounds the states above the root, so they travel with the tasks. The vocabulary
-has no bound. It stays a table, and only the rare words, among which none is hot, are joined to it.
+The tree grows with the corpus, so its levels are tables. In logarithms, a text's score is the
+root's plus a weight for every sequence in the text: what its last symbol gains as a diverging
+continuation, and what the next symbol gains or loses if the sequence is a state. The weights of
+hot sequences travel with the tasks. All others are joined by their 64-bit hashes.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from itertools import islice
+from contextlib import contextmanager
+from contextvars import copy_context
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import islice, zip_longest
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.columns import named
-from clickyard.llm.arrays import as_lists, as_structs, owners_of, starts_of
+from clickyard.llm.arrays import as_lists, as_structs, owners_of, ranges
+from clickyard.llm.key_filter import KeyFilter, key_filter
 from clickyard.llm.texts import as_bytes, over_texts, pieces
 from clickyard.llm.words import split_words
-from clickyard.workspace import materialize
+from clickyard.session import task_count
+from clickyard.workspace import materialize, scratch_space
 
 _END = 0
 _DISCOUNT = 0.75
 _PIECES_PER_COUNT = 8
-_PARTIAL_TYPE = (
-    "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>"
+_TOKENS_PER_BUCKET = 1 << 19
+_BUCKETS_PER_TASK = 4
+_COUNTED = ("context", "suffix", "count")
+_PARTIAL_FIELDS = "n_tokens: bigint, n_known: bigint, base: double, gain: double"
+_XXHASH_SEED = 42
+_XXHASH_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
 )
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length, each a context from the level before and a symbol.
+    """The hot sequences of one length, by their hashes.
 
-    ``log_probabilities`` are those of the last symbols after their contexts. ``log_backoffs`` has
-    one entry per context: what all other symbols gain or lose there, 0 unless it is a state.
+    ``rare`` holds the other sequences that have a weight. Words need no such filter, since all are
+    looked up. ``states`` counts the states, hot or not, that predict this level's last symbols.
     """
 
     keys: pd.Index
     counts: np.ndarray
-    suffixes: np.ndarray
-    log_probabilities: np.ndarray
-    log_backoffs: np.ndarray
+    weights: np.ndarray
+    rare: KeyFilter | None
     states: int
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The bounded part of the tree. Its first level holds the frequent words, by their hashes."""
+    """The bounded part of the tree, which travels with the tasks. Its first level holds words.
 
-    levels: tuple[Level, ...]
+    ``root_mass`` divides a word's count plus one half. All unknown words share one further half.
+    """
 
-    def continuations(self, texts: list[bytes]) -> np.ndarray:
-        """The key of every occurrence of a sequence that might be frequent on the next level."""
-        walk = list(self._walk(*_tokens(texts)))
-        (symbols, _), (suffixes, contexts) = walk[0], walk[-1]
-        possible = (suffixes >= 0) & (contexts >= 0)
-        return contexts[possible] * len(self.levels[0].keys) + symbols[possible]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> "Contexts":
-        """Add a level from the frequent continuations and their counts."""
-        last, alphabet = self.levels[-1], len(self.levels[0].keys)
-        contexts, suffixes = np.divmod(keys, alphabet)
-        if len(self.levels) > 1:
-            suffixes = last.keys.get_indexer(last.suffixes[contexts] * alphabet + suffixes)
-        own = (counts - _DISCOUNT) / last.counts[contexts]
-        shorter = 10 ** last.log_probabilities[suffixes]
-        divergence = own * np.log(own / shorter) + (1 - own) * np.log((1 - own) / (1 - shorter))
-        diverges = last.counts[contexts] * divergence >= min_divergence
-
-        def left_over(probabilities: np.ndarray) -> np.ndarray:
-            return 1 - np.bincount(contexts, probabilities * diverges, len(last.keys))
-
-        backoffs = left_over(own) / left_over(shorter)
-        probabilities = np.where(diverges, own, shorter * backoffs[contexts])
-        states = len(np.unique(contexts[diverges]))
-        logs = np.log10(probabilities), np.log10(backoffs)
-        return Contexts((*self.levels, Level(pd.Index(keys), counts, suffixes, *logs, states)))
+    levels: tuple[Level, ...]
+    root_mass: float
 
     def partial_scores(self, texts: list[bytes]) -> pa.Array:
-        """All of each text's scores but the root's term for its rare words, which are listed."""
+        """Each text's scores as if only hot sequences were known, and the others to look up."""
         words, lengths = _tokens(texts)
-        walk = self._walk(words, lengths)
-        symbols, contexts = next(walk)
-        base = scores = _at(self.levels[0].log_probabilities, symbols, 0.0)
-        for level, (sequences, longer_contexts) in zip(self.levels[1:], walk):
-            backed_off = scores + _at(level.log_backoffs, contexts, 0.0)
-            scores, contexts = _at(level.log_probabilities, sequences, backed_off), longer_contexts
-        owners, rare = owners_of(lengths), symbols < 0
-        rare_counts = np.bincount(owners[rare], minlength=len(texts))
+        owners, places = owners_of(lengths), ranges(0, lengths)
+        gains, rare_lists = np.zeros(len(words)), {}
+        for depth, (level, (keys, fits)) in enumerate(zip(self.levels, _sequences(words, places))):
+            found = np.where(fits, level.keys.get_indexer(keys), -1)
+            gains += _at(level.weights, found)
+            rare = np.flatnonzero(fits & (found < 0))
+            if depth:
+                rare = rare[level.rare.may_hold(keys[rare])]
+            else:
+                counts = _at(level.counts, found)
+            rare_counts = np.bincount(owners[rare], minlength=len(texts))
+            rare_lists[f"rare_{depth}"] = as_lists(keys[rare], rare_counts)
         return as_structs(
             n_tokens=lengths,
-            n_known=lengths - rare_counts,
-            base=np.bincount(owners, base),
-            score=np.bincount(owners, scores),
-            rare=as_lists(words[rare], rare_counts),
+            n_known=np.bincount(owners[counts > 0], minlength=len(texts)),
+            base=np.bincount(owners, np.log10((counts + 0.5) / self.root_mass)),
+            gain=np.bincount(owners, gains),
+            **rare_lists,
         )
 
-    def _walk(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level: the sequence that ends at each token and the one before it, or else -1."""
-        alphabet = self.levels[0].keys
-        symbols = alphabet.get_indexer(words)
-        contexts = np.roll(symbols, 1)
-        contexts[starts_of(lengths)] = alphabet.get_indexer([_END])
-        yield symbols, contexts
-        for level in self.levels[1:]:
-            known = np.flatnonzero((contexts >= 0) & (symbols >= 0))
-            sequences = np.full(len(words), -1)
-            keys = contexts[known] * len(alphabet) + symbols[known]
-            sequences[known] = level.keys.get_indexer(keys)
-            contexts = np.roll(sequences, 1)
-            contexts[starts_of(lengths)] = -1
-            yield sequences, contexts
-
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``vocabulary`` has the ``count`` of every word by its 64-bit hash, the ``key``."""
+    """``rare`` has a table per level, of the words or weighted sequences that are not hot.
 
-    vocabulary: DataFrame
+    Their columns are the 64-bit hash, ``key``, the ``count`` and the ``weight``.
+    """
+
+    rare: tuple[DataFrame, ...]
     train_tokens: int
     distinct_tokens: int
-    contexts: Contexts = Contexts(())
-
-    @property
-    def root_mass(self) -> float:
-        """What a count plus one half is divided by. All unknown words share one further half."""
-        return self.train_tokens + 0.5 * (self.distinct_tokens + 1)
+    contexts: Contexts
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """One row for every row, whatever its id, over the whole text; a null text is empty.
@@ -141,27 +119,38 @@ class SuffixTree:
         ``n_tokens`` counts the end mark too, and ``n_known`` the tokens seen in training. ``score``
         is the text's log10 probability, and ``base_score`` that under the root alone.
         """
-        partial = over_texts(text, self.contexts.partial_scores, _PARTIAL_TYPE)
+        lists = "".join(f", rare_{depth}: array<bigint>" for depth in range(len(self.rare)))
+        of_hot = over_texts(text, self.contexts.partial_scores, f"struct<{_PARTIAL_FIELDS}{lists}>")
         rows = materialize(
-            docs.select(named(id_column).alias("id"), partial.alias("partial")).select(
+            docs.select(named(id_column).alias("id"), of_hot.alias("partial")).select(
                 "id", "partial.*", F.monotonically_increasing_id().alias("row")
             )
         )
-        rare_terms = (
-            rows.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key", "left")
-            .groupBy("row")
-            .agg(
-                F.count("count").alias("rare_known"),
-                F.sum(F.log10((F.zeroifnull("count") + 0.5) / self.root_mass)).alias("rare_base"),
+
+        def looked_up(depth: int) -> DataFrame:
+            word_count = F.when(F.lit(depth == 0), F.col("count"))
+            return materialize(
+                rows.select("row", F.explode(f"rare_{depth}").alias("key"))
+                .join(self.rare[depth].hint("shuffle_hash"), "key")
+                .groupBy("row")
+                .agg(
+                    F.count(word_count).alias("rare_known"),
+                    F.sum(F.log10((word_count + 0.5) / 0.5)).alias("rare_base"),
+                    F.sum("weight").alias("rare_gain"),
+                )
             )
-        )
+
+        # Level by level, so that only one level's shuffle lies on disk at a time.
+        terms = reduce(DataFrame.union, map(looked_up, range(len(self.rare))))
+        sums = (F.sum(name).alias(name) for name in terms.columns[1:])
+        rare_terms = terms.groupBy("row").agg(*sums)
+        base = F.col("base") + F.zeroifnull("rare_base")
         return rows.join(rare_terms, "row", "left").select(
             F.col("id").alias(id_column),
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-            (F.col("base") + F.zeroifnull("rare_base")).alias("base_score"),
-            (F.col("score") + F.zeroifnull("rare_base")).alias("score"),
+            base.alias("base_score"),
+            (base + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
@@ -175,26 +164,100 @@ def train_suffix_tree(
 ) -> SuffixTree:
     """Learn from all whole texts. A null text is empty, and repeated rows count every time.
 
-    A sequence is frequent if it has ``min_count`` occurrences and ``min_probability`` per token, so
-    a level has at most ``1 / min_probability`` of them. ``min_divergence`` is the Kullback-Leibler
-    divergence in nats, summed over a context's occurrences, that makes the context a state. Without
-    any text, the model gives every text the probability 1.
+    A sequence is frequent if it has ``min_count`` occurrences, however large the corpus.
+    ``min_divergence`` is the Kullback-Leibler divergence in nats, summed over a context's
+    occurrences, that makes the context a state. ``min_probability`` changes no score: from that
+    probability per token on a sequence is hot, so at most ``1 / min_probability`` of a level travel
+    with the tasks. Without any text, the model gives every text the probability 1.
     """
     if min_probability <= 0:
-        raise ValueError("min_probability must be positive; it bounds the size of the tree")
+        raise ValueError("min_probability must be positive; it bounds what is sent to the tasks")
     texts = docs.select(as_bytes(text))
-    vocabulary = materialize(_count(texts, lambda piece: _tokens(piece)[0]))
-    totals = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    tree = SuffixTree(vocabulary, *totals)
-    least = max(min_count, math.ceil(min_probability * tree.train_tokens))
+    with _scratch_steps(docs.sparkSession) as keep:
+        vocabulary = materialize(_count_words(texts))
+        tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        root_mass = tokens + 0.5 * (distinct + 1)
+        is_hot = F.col("count") >= max(min_count, math.ceil(min_probability * tokens))
+
+        root = {"probability": (F.col("count") + 0.5) / root_mass, "weight": F.lit(0.0)}
+        level = vocabulary.withColumns(root)
+        weighted, all_states = [level], []
+        for length in range(1, max_context + 1):
+            level, states = _grown(texts, tokens, level, length, min_count, min_divergence)
+            weighted.append(level.filter(is_hot | (F.col("weight") != 0)))
+            all_states.append(states)
+        state_counts = [1, *(states.count() for states in all_states)]
+        tables = [keep(_weights(*parts)) for parts in zip_longest(weighted, all_states)]
+
+    levels, rare = [], tuple(table.filter(~is_hot) for table in tables)
+    for depth, table in enumerate(tables):
+        keys, counts, weights = (own.to_numpy() for own in table.filter(is_hot).toArrow().columns)
+        others = key_filter(rare[depth]) if depth else None
+        levels.append(Level(pd.Index(keys), counts, weights, others, state_counts[depth]))
+    return SuffixTree(rare, tokens, distinct, Contexts(tuple(levels), root_mass))
+
+
+def _grown(
+    texts: DataFrame,
+    tokens: int,
+    level: DataFrame,
+    length: int,
+    min_count: int,
+    min_divergence: float,
+) -> tuple[DataFrame, DataFrame]:
+    """The level after that of ``length`` symbols, and those of its contexts that are states.
+
+    A level has the ``key``, ``count`` and ``weight`` of each frequent sequence, and the
+    ``probability`` of its last symbol after the others. A state's ``weight`` is its log10 backoff.
+    """
+    own, shorter, total = F.col("own"), F.col("shorter"), F.col("total")
+    divergence = own * F.log(own / shorter) + (1 - own) * F.log((1 - own) / (1 - shorter))
+    level = level.filter(F.col("count") >= min_count)
+    contexts = level.select("key", "count").toDF("context", "total")
+    suffixes = level.select("key", "probability").toDF("suffix", "shorter")
+
+    with _scratch_steps(texts.sparkSession) as keep:
+        counted = _count_continuations(texts, tokens, length, key_filter(level), min_count)
+        tested = materialize(
+            materialize(counted)
+            .join(suffixes.hint("shuffle_hash"), "suffix")
+            .withColumn("key", F.xxhash64("context", "suffix"))
+            .join(contexts.hint("shuffle_hash"), "context")
+            .withColumn("own", (F.col("count") - _DISCOUNT) / total)
+            .withColumn("own", F.when(total * divergence >= min_divergence, own))
+            .drop("suffix")
+        )
+        states = keep(
+            tested.filter(own.isNotNull())
+            .groupBy("context", "total")
+            .agg(((1 - F.sum(own)) / (1 - F.sum(shorter))).alias("backoff"))
+        )
+        backed_off = shorter * F.coalesce("backoff", F.lit(1.0))
+        grown = keep(
+            tested.join(states.drop("total").hint("shuffle_hash"), "context", "left").select(
+                "key",
+                "count",
+                F.coalesce(own, backed_off).alias("probability"),
+                F.zeroifnull(F.log10(own / backed_off)).alias("weight"),
+            )
+        )
+    return grown, states.select("context", total, F.log10("backoff")).toDF("key", "count", "weight")
 
-    words, counts = _frequent(vocabulary, least)
-    root = np.log10((counts + 0.5) / tree.root_mass)
-    contexts = Contexts((Level(pd.Index(words), counts, np.zeros(0), root, np.zeros(0), 1),))
-    while len(contexts.levels) <= max_context and len(counts):
-        keys, counts = _frequent(_count(texts, contexts.continuations), least)
-        contexts = contexts.grown(keys, counts, min_divergence)
-    return replace(tree, contexts=contexts)
+
+def _weights(sequences: DataFrame, states: DataFrame | None) -> DataFrame:
+    """Each sequence's weight as a continuation plus that as a state. The longest are no states."""
+    weights = sequences.select("key", "count", "weight")
+    if states is None:
+        return weights
+    return weights.union(states).groupBy("key", "count").agg(F.sum("weight").alias("weight"))
+
+
+@contextmanager
+def _scratch_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A scratch space, and a ``materialize`` for the results that are to outlast it."""
+    outside = copy_context()
+    with scratch_space(spark):
+        yield partial(outside.run, materialize)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +266,40 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), np.cumsum(words.counts), _END), words.counts + 1
 
 
-def _count(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Count keys over all texts. Several pieces together send a key once, however hot it is."""
+def _sequences(words: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length: the key of the sequence that ends at each token, and whether it fits the text."""
+    keys, length = words, 1
+    while True:
+        yield keys, places >= length - 2
+        keys, length = _xxhash64(_preceding(keys, places), keys), length + 1
+
+
+def _preceding(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.where(places > 0, np.roll(keys, 1), _END)
+
+
+def _xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for these bigint columns."""
+    first, second, third, fourth, fifth = map(np.uint64, _XXHASH_PRIMES)
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+    hashes = np.array([_XXHASH_SEED], np.uint64)
+    for column in columns:
+        lane = rotated(column.view(np.uint64) * second, 31) * first
+        hashes = rotated((hashes + (fifth + np.uint64(8))) ^ lane, 27) * first + fourth
+        hashes = (hashes ^ hashes >> np.uint64(33)) * second
+        hashes = (hashes ^ hashes >> np.uint64(29)) * third
+        hashes ^= hashes >> np.uint64(32)
+    return hashes.view(np.int64)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Count words over all texts. Several pieces together send a word once, however hot it is."""
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (keys_of(piece) for batch in batches for piece in pieces(batch[0]))
+        found = (_tokens(piece)[0] for batch in batches for piece in pieces(batch[0]))
         while several := list(islice(found, _PIECES_PER_COUNT)):
             keys, counts = np.unique(np.concatenate(several), return_counts=True)
             yield pa.record_batch({"key": keys, "count": counts})
@@ -216,13 +308,57 @@ def _count(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> Da
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _frequent(counted: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    table = materialize(counted.filter(F.col("count") >= least)).toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _count_continuations(
+    texts: DataFrame, tokens: int, length: int, frequent: KeyFilter, min_count: int
+) -> DataFrame:
+    """The ``count`` of each frequent sequence, by its ``context`` and ``suffix`` of ``length``.
 
+    Both of those must be ``frequent`` too, which rules out many sequences before they are counted.
+    Counts are shuffled as arrays, in hash buckets whose number grows with the ``tokens``.
+    """
+    buckets = max(tokens // _TOKENS_PER_BUCKET, _BUCKETS_PER_TASK * task_count(texts.sparkSession))
 
-def _at(values: np.ndarray, places: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-    found = np.broadcast_to(otherwise, places.shape).copy()
-    known = np.flatnonzero(places >= 0)
-    found[known] = values[places[known]]
-    return found
+    def occurrences(piece: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words, lengths = _tokens(piece)
+        places = ranges(0, lengths)
+        keys, _ = next(islice(_sequences(words, places), length - 1, None))
+        held = frequent.may_hold(keys)
+        at = np.flatnonzero(held & (np.roll(held, 1) | (places == 0)) & (places >= length - 1))
+        return _preceding(keys, places)[at], keys[at]
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (occurrences(piece) for batch in batches for piece in pieces(batch[0]))
+        while several := list(islice(found, _PIECES_PER_COUNT)):
+            contexts, suffixes = map(np.concatenate, zip(*several))
+            keys, *counted = _summed(contexts, suffixes, np.ones(len(contexts), np.int64))
+            used, sizes = np.unique((keys >> 32) * buckets >> 32, return_counts=True)
+            lists = (as_lists(column, sizes) for column in counted)
+            yield pa.record_batch({"bucket": used, **dict(zip(_COUNTED, lists))})
+
+    def count_bucket(parts: pa.Table) -> pa.Table:
+        columns = (parts[name].combine_chunks().flatten().to_numpy() for name in _COUNTED)
+        _, *counted = _summed(*columns)
+        kept = np.flatnonzero(counted[-1] >= min_count)
+        return pa.table({name: column[kept] for name, column in zip(_COUNTED, counted)})
+
+    arrays = ", ".join(f"{name} array<bigint>" for name in _COUNTED)
+    return (
+        texts.mapInArrow(count_pieces, f"bucket bigint, {arrays}")
+        .groupBy("bucket")
+        .applyInArrow(count_bucket, ", ".join(f"{name} bigint" for name in _COUNTED))
+    )
+
+
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The key, context, suffix and total count of every distinct sequence, ordered by key."""
+    keys = _xxhash64(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    first = order[starts]
+    return [keys[starts], contexts[first], suffixes[first], np.add.reduceat(counts[order], starts)]
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at the places, and 0 for the place -1."""
+    return np.append(values, 0)[places]

@@ -58,13 +58,14 @@ def phrased_texts(draw: random.Random, count: int) -> list[str]:
     ]
 
 
-@pytest.mark.parametrize(("depth", "min_probability"), [(3, 1e-6), (2, 0.002), (0, 1e-6)])
+@pytest.mark.parametrize(
+    ("depth", "min_probability"), [(3, 1e-6), (2, 0.002), (0, 1e-6), (3, 1.0)]
+)
 def test_scores_are_those_of_a_plain_tree(spark, clashing_columns, depth, min_probability):
     draw = random.Random(16)
     training = [*phrased_texts(draw, 300), None, "", "same again", "SAME\vagain"]
     tree = train_suffix_tree(frame(spark, "text string", zip(training)), depth, min_probability)
-    least = max(2, math.ceil(min_probability * tree.train_tokens))
-    probability, seen = plain_model(training, depth, least)
+    probability, seen = plain_model(training, depth, least=2)
     for context in [(END,), (b"old",), (b"red", b"old", b"oak"), (UNKNOWN, b"new")]:
         assert sum(probability(context, symbol) for symbol in (*seen, UNKNOWN)) == pytest.approx(1)
 
@@ -95,3 +96,12 @@ def test_only_contexts_that_tell_something_become_states(spark):
     scored = tree.score(frame(spark, SCHEMA, enumerate([natural, shuffled]))).orderBy("doc_id")
     (base, in_order), (same_base, out_of_order) = rows_of(scored.select("base_score", "score"))
     assert out_of_order < base == pytest.approx(same_base) and base < 1.2 * in_order
+
+
+def test_a_phrase_seen_twice_is_learnt_however_large_the_corpus(spark):
+    phrase = "purple herons wade slowly"
+    training = [phrase] * 2 + ["a " * 30_000] * 70
+    tree = train_suffix_tree(frame(spark, "text string", zip(training)))
+    scored = tree.score(frame(spark, SCHEMA, [(1, phrase)])).first()
+    assert tree.train_tokens > 2_000_000
+    assert scored.base_score < -25 and scored.score > -3
