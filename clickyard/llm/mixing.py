@@ -9,7 +9,7 @@ the targets bound their number.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from clickyard.llm.groups import unused_name
 # A key in a dimension's targets: the weight that all values without a key of their own share.
 OTHERS = ...
 
+LARGEST_FACTOR = 1e30
+
 Targets = Mapping[str, Mapping[object, float]]
 
 _log = logging.getLogger(__name__)
@@ -47,14 +49,22 @@ class Mixture:
 
     def draws(self, id_column: str = "doc_id", seed: int = 0) -> Column:
         """How often a row is drawn. It depends on the id and the seed, not on the partitioning."""
-        luck = draw_fraction(named(id_column), seed, "mixture")
-        return F.ceil(self.rate() - luck).cast("int")
+        return draws_at(self.rate(), id_column, seed)
 
     def sample(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
         """The drawn rows with all their columns. Rows with the same id, or none, fare alike."""
-        copy = unused_name(docs, "copy")
-        copies = F.array_repeat(F.lit(0), self.draws(id_column, seed))
-        return docs.withColumn(copy, F.explode(copies)).drop(copy)
+        return repeated(docs, self.draws(id_column, seed))
+
+
+def draws_at(rate: Column, id_column: str = "doc_id", seed: int = 0) -> Column:
+    """A whole number of draws that is ``rate`` on average, and fixed by the id and the seed."""
+    luck = draw_fraction(named(id_column), seed, "mixture")
+    return F.ceil(rate - luck).cast("int")
+
+
+def repeated(docs: DataFrame, draws: Column) -> DataFrame:
+    copy = unused_name(docs, "copy")
+    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), draws))).drop(copy)
 
 
 def fit_mixture(
@@ -83,6 +93,27 @@ def fit_mixture(
 
     budget = budget_share * supply.sum()
     supply = supply * np.prod([weight[cell] > 0 for weight, cell in zip(weights, cells)], axis=0)
+    fitted = raked(cells, supply, weights, budget, max_repeats, tolerance, max_sweeps)
+
+    def by_value(arrays: Sequence[np.ndarray]) -> Targets:
+        return {name: dict(zip(targets[name], x.tolist())) for name, x in zip(targets, arrays)}
+
+    return Mixture(*map(by_value, fitted), max_repeats)
+
+
+def raked(
+    cells: Sequence[np.ndarray],
+    supply: np.ndarray,
+    weights: Sequence[np.ndarray],
+    budget: float,
+    max_repeats: float,
+    tolerance: float,
+    max_sweeps: int,
+) -> tuple[list[np.ndarray], ...]:
+    """Per dimension: the factors, and the wanted and expected tokens, in the order of ``weights``.
+
+    ``cells`` has, per dimension, the place of each ``supply``'s value among those weights.
+    """
     wanted = [
         _fill_up(weight, max_repeats * np.bincount(cell, supply, len(weight)), budget)
         for weight, cell in zip(weights, cells)
@@ -94,43 +125,54 @@ def fit_mixture(
         drawn = supply * np.minimum(rates, max_repeats)
         return np.bincount(cells[dimension], drawn, len(wanted[dimension]))
 
-    for _ in range(max_sweeps):
-        worst_gap = 0.0
-        for dimension, goal in enumerate(wanted):
-            drawn = expected(dimension)
-            worst_gap = max(worst_gap, np.abs(drawn - goal).max())
-            corrected = factors[dimension] * goal / np.where(drawn > 0, drawn, 1)
-            factors[dimension] = np.minimum(corrected, 1e30)
-        if worst_gap <= tolerance * budget:
-            break
-    else:
-        _log.warning("a marginal misses its target by %.2g of the budget", worst_gap / budget)
+    def correct(dimension: int) -> float:
+        goal, drawn = wanted[dimension], expected(dimension)
+        corrected = factors[dimension] * goal / np.where(drawn > 0, drawn, 1)
+        factors[dimension] = np.minimum(corrected, LARGEST_FACTOR)
+        return np.abs(drawn - goal).sum()
 
-    def by_value(arrays: Sequence[np.ndarray]) -> Targets:
-        return {name: dict(zip(targets[name], x.tolist())) for name, x in zip(targets, arrays)}
+    sweep(correct, len(wanted), budget, tolerance, max_sweeps)
+    return factors, wanted, [expected(dimension) for dimension in range(len(wanted))]
 
-    outcome = [expected(dimension) for dimension in range(len(wanted))]
-    return Mixture(by_value(factors), by_value(wanted), by_value(outcome), max_repeats)
+
+def sweep(
+    correct: Callable[[int], float],
+    dimensions: int,
+    budget: float,
+    tolerance: float,
+    max_sweeps: int,
+) -> None:
+    """Correct the dimensions in turn until none is off by more than ``tolerance`` of the budget.
+
+    ``correct`` returns the gaps that it found, summed so that many small values count in full.
+    """
+    for _ in range(max_sweeps):
+        worst_gap = max(map(correct, range(dimensions)))
+        if worst_gap <= tolerance * budget:
+            return
+    _log.warning("a marginal misses its target by %.2g of the budget", worst_gap / budget)
 
 
 def tempered_targets(
     docs: DataFrame,
     dimensions: Sequence[str],
     exponent: float = 0.5,
-    named_values: int = 255,
+    named_values: int | None = None,
     tokens: str = "n_tokens",
 ) -> Targets:
     """Weights that follow each value's tokens to the power ``exponent``, which lifts small ones.
 
-    The ``named_values`` largest values of a dimension, null among them, get their own weight. All
-    others share the sum of theirs as ``OTHERS``.
+    Every value, null among them, gets its own weight. If ``named_values`` is given, only that many
+    of the largest do, and the others share the sum of theirs as ``OTHERS``. The weights are
+    collected, to be read or changed by hand; ``balancing.fit_tempered_mixture`` needs no such list.
     """
     targets = {}
     for dimension in dimensions:
         sizes = docs.groupBy(named(dimension).cast("string")).agg(F.sum(named(tokens)))
         weighted = sizes.toDF("value", "size").filter(F.col("size") > 0)
         weighted = weighted.select("value", F.pow("size", F.lit(exponent)).alias("weight"))
-        weights = dict(weighted.orderBy(F.desc("weight"), "value").take(named_values))
+        ranked = weighted.orderBy(F.desc("weight"), "value")
+        weights = dict(ranked.collect() if named_values is None else ranked.take(named_values))
         if len(weights) == named_values:
             total = weighted.agg(F.sum("weight")).first()[0]
             weights[OTHERS] = max(total - math.fsum(weights.values()), 0.0)

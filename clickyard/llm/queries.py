@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyard.llm.balancing import TemperedMixture, fit_tempered_mixture
 from clickyard.llm.decontamination import with_benchmark_matches
 from clickyard.llm.embedding_dedup import embedding_duplicates
 from clickyard.llm.jaccard import jaccard_join
 from clickyard.llm.line_dedup import dedup_lines
 from clickyard.llm.main_text import with_main_text
-from clickyard.llm.mixing import Mixture, fit_mixture, tempered_targets
+from clickyard.llm.mixing import draws_at
 from clickyard.llm.quality import train_quality
 from clickyard.llm.sharding import shard_of, with_shards
 from clickyard.llm.suffix_tree import train_suffix_tree
@@ -43,8 +44,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources, languages and topics are to get shares that follow the square root of their tokens.
     """
     profiles = mixing_profiles(DOCUMENTS.read(spark, data_dir))
-    mixture = balanced_mixture(profiles)
-    return profiles.withColumns({"probability": mixture.rate(), "sampled": mixture.draws() > 0})
+    rated = balanced_mixture(profiles).with_rate(profiles, "probability")
+    return rated.withColumn("sampled", draws_at(F.col("probability")) > 0)
 
 
 def jump_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +126,8 @@ def mixing_profiles(docs: DataFrame) -> DataFrame:
     return materialize(with_tokens_and_topic(docs).select("doc_id", *MIX_DIMENSIONS, "n_tokens"))
 
 
-def balanced_mixture(profiles: DataFrame) -> Mixture:
-    return fit_mixture(profiles, tempered_targets(profiles, MIX_DIMENSIONS), MIX_BUDGET_SHARE)
+def balanced_mixture(profiles: DataFrame) -> TemperedMixture:
+    return fit_tempered_mixture(profiles, MIX_DIMENSIONS, MIX_BUDGET_SHARE)
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
